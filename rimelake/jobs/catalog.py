@@ -7,12 +7,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from rimelake.jobs import enrich, extreme_cold, land, profile_dataset, rain_days
+from rimelake.jobs import (
+    enrich,
+    extreme_cold,
+    land,
+    profile_dataset,
+    query,
+    rain_days,
+    stream,
+    table,
+)
 from rimelake.jobs.base import EXIT_USAGE, UsageError
 
 JOBS = {
     module.JOB.name: module.JOB
-    for module in (land, profile_dataset, rain_days, extreme_cold, enrich)
+    for module in (land, profile_dataset, rain_days, extreme_cold, enrich, table, stream, query)
 }
 
 

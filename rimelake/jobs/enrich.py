@@ -61,7 +61,7 @@ def hashes(text: str) -> Hashes:
 def _declare(parameters: Parameters) -> None:
     add = parameters.add_argument
     add("--events", type=location, required=True, help="the events to enrich")
-    declare_store(parameters, required=True)
+    declare_store(parameters)
     add("--dump", type=location, help="keys, fields and values to load into the store first")
     add("--upserts", type=hashes, default=UPSERTS, help="hashes to set, as JSON; {} for none")
     add("--fields", nargs="+", default=ATTRIBUTES, help="fields to attach; the first is counted")

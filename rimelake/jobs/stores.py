@@ -7,14 +7,14 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from rimelake.jobs.base import Parameters, UsageError, location
+from rimelake.jobs.base import Parameters, location
 from rimelake.sources.hash_server import ServerHashStore, connect_through_monitors
 from rimelake.sources.hash_store import HashStore, TableHashStore
 
 
-def declare_store(parameters: Parameters, required: bool) -> None:
+def declare_store(parameters: Parameters) -> None:
     """Add ``--store`` and its alternative, ``--store-server``."""
-    choice = parameters.add_mutually_exclusive_group(required=required)
+    choice = parameters.add_mutually_exclusive_group(required=True)
     choice.add_argument("--store", type=location, help="folder of a store that needs no server")
     choice.add_argument(
         "--store-server",
@@ -27,7 +27,5 @@ def open_store(spark: SparkSession, options: Namespace) -> HashStore:
     """The store that the options name."""
     if options.store:
         return TableHashStore(spark, options.store)
-    if not options.store_server:
-        raise UsageError("one of the arguments --store --store-server is required")
     reader = partial(connect_through_monitors, replica=options.store_server == "replica")
     return ServerHashStore(connect_through_monitors, reader)
