@@ -31,7 +31,7 @@ def strict_date(text: Column) -> Column:
 
     Spark's own cast also accepts padding, one-digit months and trailing times.
     """
-    return F.when(text.rlike(rf"\A{ISO_DATE}\z"), text.try_cast("date"))
+    return F.when(text.rlike(rf"\A{ISO_DATE}\z"), text).try_cast("date")
 
 
 def hour_start(time: Column) -> Column:
@@ -43,6 +43,22 @@ def hour_start(time: Column) -> Column:
     return F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0))
 
 
+def day_block(date: str) -> Column:
+    """The number of the block of 64 days that holds the date."""
+    return F.shiftright(F.unix_date(date), 6)
+
+
+def day_bit(date: str) -> Column:
+    """The one bit of a ``bigint`` that stands for the date within its block."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.unix_date(date).bitwiseAND(63))
+
+
+def days_in_block(block: Column, bits: Column) -> Column:
+    """The dates of a block whose bits are set."""
+    marked = F.filter(F.lit(list(range(64))), lambda bit: F.getbit(bits, bit) == 1)
+    return F.transform(marked, lambda bit: F.date_from_unix_date(F.shiftleft(block, 6) + bit))
+
+
 def consecutive_days_id(keys: Sequence[str], date: str = "date") -> Column:
     """A number that rows of one key share exactly if they lie in one run of consecutive days.
 

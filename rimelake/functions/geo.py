@@ -7,6 +7,8 @@ distance are within that distance along every axis.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +37,11 @@ def distance_m(here: Column, there: Column) -> Column:
     return F.floor(2 * EARTH_RADIUS_M * F.asin(F.sqrt(haversine)) + 0.5)
 
 
+def chord_m(arc_m: float) -> float:
+    """Length of the straight line between two places that are this far apart."""
+    return 2 * EARTH_RADIUS_M * math.sin(min(arc_m / (2 * EARTH_RADIUS_M), math.pi / 2))
+
+
 def cell_of(here: Column, side_m: Column) -> Column:
     """Name of the grid cube with the given side that holds the place."""
     return _cell_name(side_m, *(F.floor(here[axis] / side_m) for axis in AXES))

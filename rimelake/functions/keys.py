@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A whole number as it is printed: no plus sign, no padding and no leading zeros.
+DECIMAL_NUMBER = "(0|-?[1-9][0-9]*)"
+
 
 @dataclass(frozen=True)
 class KeyScheme:
@@ -17,15 +21,13 @@ class KeyScheme:
 
     def key(self) -> Column:
         """The key of each row's id; null for a null id."""
-        return self._key_of(F.col(self.id_column))
+        return F.concat(F.lit(self.prefix), F.col(self.id_column).cast("string"))
 
     def owner(self, key: Column) -> Column:
         """The id whose key this is exactly; null for ``user:05``, ``User:5`` and the like."""
-        number = F.substr(key, F.lit(len(self.prefix) + 1)).try_cast("bigint")
-        return F.when(key.startswith(self.prefix) & (key == self._key_of(number)), number)
-
-    def _key_of(self, number: Column) -> Column:
-        return F.concat(F.lit(self.prefix), number.cast("string"))
+        # The pattern comes first because a cast that fails costs far more than a match.
+        is_exact = key.rlike(rf"\A{re.escape(self.prefix)}{DECIMAL_NUMBER}\z")
+        return F.when(is_exact, F.substr(key, F.lit(len(self.prefix) + 1))).try_cast("bigint")
 
 
 USER_KEYS = KeyScheme("user:", "user_id")

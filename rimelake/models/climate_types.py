@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimelake.sources.scratch import cached, materialize
-from rimelake.weather.daily import per_station_day
+from rimelake.weather.daily import days_of, month_sheets
 
 FEATURES = ["mean_temp", "temp_spread", "rain_share"]
 MIN_DAYS = 180
@@ -16,9 +16,11 @@ MIN_DAYS = 180
 
 def station_climates(observations: DataFrame, min_days: int = MIN_DAYS) -> DataFrame:
     """The features of the stations with enough days of both temperature and precipitation."""
-    measured = F.when(F.col("precipitation") >= 0, F.col("precipitation"))
+    sheets = month_sheets(observations, temp="avg(tempAvg)", rains="max(precipitation)")
+    rain = F.col("rains")[F.col("slot")]
     return (
-        per_station_day(observations, temp=F.avg("tempAvg"), rain=F.max(measured))
+        days_of(sheets, "temp", keep=F.lit(True))
+        .withColumn("rain", F.when(rain >= 0, rain))
         .groupBy("station_id")
         .agg(
             F.avg("temp").alias("mean_temp"),

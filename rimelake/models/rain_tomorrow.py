@@ -1,67 +1,66 @@
-"""The chance that a station's next day is a rain day, by logistic regression."""
+"""The chance that a station's next day is a rain day, as a second-order Markov chain.
+
+The chain has its own transition probabilities for every degree of wetness that a station can have
+shown so far. Training is one aggregation, and the model a small Parquet table that anyone can read.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rimelake.sources.datasets import from_rows
-from rimelake.sources.scratch import materialize
-from rimelake.weather.daily import daily_precipitation, is_rain
+from rimelake.sources.datasets import read_dataset, write_dataset
+from rimelake.weather.daily import by_station, days_of, is_rain, precipitation_sheets
 
-FEATURES = ["wet_yesterday", "wet_day_before", "wet_share", "wet_share_if_wet"]
-SHARE_STEPS = 40
-# Until a station has a past of its own, it is taken to have had this many days, a third of them wet.
+FEATURES = ["wet_yesterday", "wet_day_before", "wetness"]
+MODEL_SCHEMA = "wet_yesterday boolean, wet_day_before boolean, wetness int, probability double"
+WETNESS_STEPS = 20
+# Until a station has a past of its own, it is taken to have had this many days of usual weather.
 PRIOR_DAYS = 9
+USUAL_WET_SHARE = 1 / 3
+# A state with few examples leans on all that follow the same kind of day, by this many examples.
+SMOOTHING = 50
 
 
 def forecast_examples(observations: DataFrame) -> DataFrame:
     """Each measured day that follows a measured day: ``wet``, and features of earlier days only."""
     by_date = Window.partitionBy("station_id").orderBy("date")
     past = by_date.rowsBetween(Window.unboundedPreceding, -1)
-    wet = is_rain().cast("double")
 
     def wet_days_ago(days: int) -> Column:
         is_measured = F.lag("date", days).over(by_date) == F.date_sub("date", days)
-        return F.when(is_measured, F.lag(wet, days).over(by_date))
+        return F.when(is_measured, F.lag("wet", days).over(by_date))
 
-    share = (F.sum(wet).over(past) + PRIOR_DAYS / 3) / (F.count("*").over(past) + PRIOR_DAYS)
-    days = daily_precipitation(observations).select(
+    wet_days = F.count_if("wet").over(past) + PRIOR_DAYS * USUAL_WET_SHARE
+    share = wet_days / (F.count("*").over(past) + PRIOR_DAYS)
+    days = days_of(by_station(precipitation_sheets(observations)), "precipitation")
+    examples = days.withColumn("wet", is_rain()).select(
         "station_id",
         "date",
-        is_rain().alias("wet"),
+        "wet",
         wet_days_ago(1).alias("wet_yesterday"),
-        F.coalesce(wet_days_ago(2), wet_days_ago(1)).alias("wet_day_before"),
-        (F.rint(share * SHARE_STEPS) / SHARE_STEPS).alias("wet_share"),
+        wet_days_ago(2).alias("wet_day_before"),
+        F.floor(share * WETNESS_STEPS).cast("int").alias("wetness"),
+    )
+    return examples.where(F.isnotnull("wet_yesterday")).withColumn(
+        "wet_day_before", F.coalesce("wet_day_before", "wet_yesterday")
     )
-    interaction = F.col("wet_yesterday") * F.col("wet_share")
-    return days.where(F.isnotnull("wet_yesterday")).withColumn("wet_share_if_wet", interaction)
 
 
 def train(examples: DataFrame, model_location: str) -> None:
-    """Fit the model on all the examples and save it at a location that doesn't exist yet.
-
-    The features take few values, so the examples are counted by value in one pass and the optimiser
-    iterates over a few hundred weighted rows, with the same result as over the examples themselves.
-    """
-    counted = examples.groupBy(F.col("wet").cast("double").alias("label"), *FEATURES).count()
-    # Add-one smoothing, which keeps the fit defined where it never rains or nothing is known.
-    prior = [(label, *[0.0] * len(FEATURES), 1) for label in (0.0, 1.0)]
-    smoothed = counted.union(from_rows(examples.sparkSession, prior, counted.schema.toDDL()))
-    weighted = _with_feature_vector(materialize(smoothed, "examples"))
-    LogisticRegression(weightCol="count", regParam=1e-4).fit(weighted).save(str(model_location))
+    """Learn the ``probability`` of each state from all examples and save it, replacing a model."""
+    counts = examples.groupBy(FEATURES).agg(
+        F.count_if("wet").alias("wet"), F.count("*").alias("examples")
+    )
+    same_yesterday = Window.partitionBy("wet_yesterday")
+    usual = F.sum("wet").over(same_yesterday) / F.sum("examples").over(same_yesterday)
+    probability = (F.col("wet") + SMOOTHING * usual) / (F.col("examples") + SMOOTHING)
+    write_dataset(counts.select(*FEATURES, probability.alias("probability")), model_location)
 
 
 def score(examples: DataFrame, model_location: str) -> DataFrame:
-    """The truth and the saved model's ``probability`` of rain for each example."""
-    model = LogisticRegressionModel.load(str(model_location))
-    probability = vector_to_array("probability")[1].alias("probability")
-    scored = model.transform(_with_feature_vector(examples))
-    return scored.select("station_id", "date", "wet", probability)
-
-
-def _with_feature_vector(rows: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
+    """The truth and the saved model's ``probability``; a state it never met gets its wetness."""
+    model = read_dataset(examples.sparkSession, model_location, MODEL_SCHEMA)
+    probability = F.coalesce("probability", (F.col("wetness") + 0.5) / WETNESS_STEPS)
+    scored = examples.join(model, FEATURES, "left")
+    return scored.select("station_id", "date", "wet", probability.alias("probability"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rimelake.functions.numbers import finite
 from rimelake.sources.scratch import materialize
-from rimelake.users.enrichment import distinct_events, user_attributes
+from rimelake.users.enrichment import distinct_events, enrich_totals
 
 # The segments that the store is meant to hold, and the one assumed when nothing can be learnt.
 SEGMENTS = ("trial", "standard", "premium", "business")
@@ -23,16 +23,15 @@ def spending_profiles(events: DataFrame, dump: DataFrame) -> DataFrame:
     Amounts enter by the logarithm of their size, so refunds count and a huge one doesn't dominate.
     """
     known = F.when(F.col("segment").isin(*SEGMENTS), F.col("segment")).alias("known_segment")
-    return (
+    spending = (
         distinct_events(events.where(finite(F.col("amount")).isNotNull() & F.isnotnull("user_id")))
         .groupBy("user_id")
         .agg(
             F.avg(F.log1p(F.abs("amount"))).alias("log_amount"),
             F.log(F.count("*")).alias("log_events"),
         )
-        .join(user_attributes(dump, ["segment"]), "user_id", "left")
-        .select("user_id", known, *FEATURES)
     )
+    return enrich_totals(spending, dump, ["segment"]).select("user_id", known, *FEATURES)
 
 
 def predict_segments(profiles: DataFrame, hold_out_every: int) -> DataFrame:

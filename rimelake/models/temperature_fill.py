@@ -1,7 +1,8 @@
 """Estimates of missing daily temperatures.
 
-A day is estimated as the station's normal for the month plus an anomaly, which a linear regression
-learns from the station's closest earlier and later days and from the same day in its area.
+A day is estimated as the station's normal for the month plus an anomaly. Linear regressions learn
+that anomaly from the station's closest earlier and later days and, where other stations of its area
+have the day, from theirs as well.
 """
 
 from __future__ import annotations
@@ -11,18 +12,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rimelake.functions.numbers import clamp
+from rimelake.functions.slots import merge_slots
 from rimelake.operators.joins import lookup_join
 from rimelake.operators.proximity import locate, neighbourhoods
 from rimelake.sources.scratch import materialize
-from rimelake.weather.daily import STATION_DAY, per_station_day
-from rimelake.weather.neighbours import NEIGHBOUR_RADIUS_M
+from rimelake.weather.daily import DAY_SLOTS, STATION_DAY, by_station, days_of, month_sheets
+from rimelake.weather.neighbours import AREA_MONTH, NEIGHBOUR_RADIUS_M, in_areas
 
 MIN_TRAINING_DAYS = 30
 # Anomalies beyond 15 degrees are more often faulty readings than weather.
 MAX_ANOMALY = 150.0
 # The share of an anomaly that is typically left a day later.
 PERSISTENCE = 0.7
-FEATURES = ["bridged", "area_surprise"]
+# The features of each regression; a day is estimated by the first for which it has them all.
+REGRESSIONS = (("bridged", "area_anomaly"), ("bridged",))
 
 
 def estimate_temperatures(
@@ -33,73 +36,81 @@ def estimate_temperatures(
 ) -> DataFrame:
     """An ``estimate`` for each reported day without a temperature, and for each held-out day.
 
-    The temperatures of every month's ``held_out_day`` are hidden from the model at all stations, and
-    returned as ``observed`` to measure it by. Real gaps are easier: there, neighbours can help.
+    The temperatures of every month's ``held_out_day`` are hidden from the model at all stations,
+    and returned as ``observed`` to measure it by. Real gaps are easier: there, neighbours can help.
     """
-    days = per_station_day(observations, observed=F.avg("tempAvg")).withColumn(
-        "known", F.when(F.day("date") != held_out_day, F.col("observed"))
-    )
-    areas = neighbourhoods(locate(stations, "station_id"), "station_id", radius_m).drop("site")
-    days = materialize(_bridge(_anomalies(days)).join(areas, "station_id", "left"), "days")
-    featured = _with_area_surprise(days)
-
-    weights = _least_squares(featured.where(F.isnotnull("anomaly")), FEATURES, "anomaly")
-    estimate = sum((weight * F.col(name) for name, weight in weights.items()), F.col("normal"))
-    wanted = featured.where(F.isnull("anomaly"))
+    reported = F.bit_or(F.expr("shiftleft(1, slot)")).alias("reported")
+    sheets = _with_anomalies(month_sheets(observations, reported, temp="avg(tempAvg)"), held_out_day)
+    areas = neighbourhoods(locate(stations, "station_id"), "station_id", radius_m)
+    sheets = sheets.join(areas.select("station_id", "home", "areas"), "station_id", "left")
+    days = materialize(_featured_days(materialize(sheets, "sheets")), "days")
+
+    anomalies = [_regression(days, features, "anomaly") for features in REGRESSIONS]
+    estimate = F.col("normal") + F.coalesce(*anomalies)
+    wanted = days.where(F.isnull("anomaly"))
     return wanted.select(*STATION_DAY, "observed", estimate.alias("estimate"))
 
 
-def _anomalies(days: DataFrame) -> DataFrame:
-    """The ``normal`` and, on training days, the ``anomaly``, for stations with enough of those."""
+def _with_anomalies(sheets: DataFrame, held_out_day: int) -> DataFrame:
+    """Add the ``normal`` and the training days' ``anomaly``, for stations with enough of those."""
+    known = F.transform("temp", lambda temp, slot: F.when(slot != held_out_day - 1, temp))
+    total = F.aggregate(F.array_compact("known"), F.lit(0.0), lambda so_far, temp: so_far + temp)
     station = Window.partitionBy("station_id")
-    month = Window.partitionBy("station_id", F.month("date"))
-    overall = {"training_days": F.count("known").over(station), "mean": F.avg("known").over(station)}
+    month = Window.partitionBy("station_id", F.month("month_start"))
+    means = [F.try_divide(F.sum("total").over(w), F.sum("days").over(w)) for w in (month, station)]
+    anomaly = F.transform("known", lambda temp: clamp(temp - F.col("normal"), MAX_ANOMALY))
     return (
-        days.withColumns(overall)
+        by_station(sheets)
+        .withColumn("known", known)
+        .withColumns({"total": total, "days": F.size(F.array_compact("known"))})
+        .withColumns({"normal": F.coalesce(*means), "training_days": F.sum("days").over(station)})
         .where(F.col("training_days") >= MIN_TRAINING_DAYS)
-        .withColumn("normal", F.coalesce(F.avg("known").over(month), "mean"))
-        .withColumn("anomaly", clamp(F.col("known") - F.col("normal"), MAX_ANOMALY))
-        .select(*STATION_DAY, "observed", "normal", "anomaly")
+        .select("station_id", "month_start", "reported", "temp", "normal", anomaly.alias("anomaly"))
     )
 
 
+def _featured_days(sheets: DataFrame) -> DataFrame:
+    """Each reported day with its features, to which its own temperature adds nothing."""
+    totals = in_areas(sheets).groupBy(AREA_MONTH).agg(
+        merge_slots("sum", "anomaly", DAY_SLOTS).alias("area_total"),
+        merge_slots("count", "anomaly", DAY_SLOTS).alias("area_count"),
+    )
+    slot, own = F.col("slot"), F.col("anomaly")
+    others_total = F.col("area_total")[slot] - F.coalesce(own, F.lit(0.0))
+    others = F.col("area_count")[slot] - own.isNotNull().cast("int")
+    compared = by_station(lookup_join(sheets, totals, AREA_MONTH))
+    days = days_of(compared, "anomaly", keep=F.getbit("reported", slot) == 1).select(
+        *STATION_DAY,
+        F.when(own.isNull(), F.col("temp")[slot]).alias("observed"),
+        "normal",
+        "anomaly",
+        F.try_divide(others_total, others).alias("area_anomaly"),
+    )
+    return _bridge(days)
+
+
 def _bridge(days: DataFrame) -> DataFrame:
     """``bridged``: the anomaly to expect between the closest other training days on either side.
 
     It is the conditional mean of a series in which an anomaly fades by a fixed share each day.
     """
-
-    def closest(order: Column) -> tuple[Column, Column]:
-        side = Window.partitionBy("station_id").orderBy(order)
-        side = side.rowsBetween(Window.unboundedPreceding, -1)
-        date = F.last(F.when(F.isnotnull("anomaly"), F.col("date")), True).over(side)
-        left = F.pow(PERSISTENCE, F.abs(F.datediff("date", date)))
-        return F.coalesce(F.last("anomaly", True).over(side), F.lit(0.0)), F.coalesce(left, F.lit(0.0))
-
-    sides = dict(zip(["before", "a", "after", "b"], [*closest(F.asc("date")), *closest(F.desc("date"))]))
+    by_date = Window.partitionBy("station_id").orderBy("date")
+    sides = {}
+    for side in ("lag", "lead"):
+        date = F.expr(f"{side}(nvl2(anomaly, date, NULL)) IGNORE NULLS").over(by_date)
+        anomaly = F.expr(f"{side}(anomaly) IGNORE NULLS").over(by_date)
+        sides[f"{side}_anomaly"] = F.coalesce(anomaly, F.lit(0.0))
+        sides[f"{side}_left"] = F.coalesce(PERSISTENCE ** F.abs(F.datediff("date", date)), F.lit(0.0))
     before, a, after, b = map(F.col, sides)
     bridged = (a * (1 - b * b) * before + b * (1 - a * a) * after) / (1 - a * a * b * b)
     return days.withColumns(sides).withColumn("bridged", bridged).drop(*sides)
 
 
-def _with_area_surprise(days: DataFrame) -> DataFrame:
-    """``area_surprise``: by how much the area's other stations beat their own bridge that day."""
-    surprise = F.col("anomaly") - F.col("bridged")
-    sums = (
-        days.where(F.isnotnull("anomaly"))
-        .select(F.explode("areas").alias("home"), "date", surprise.alias("surprise"))
-        .groupBy("home", "date")
-        .agg(F.sum("surprise").alias("total"), F.count("*").alias("stations"))
-    )
-    others_total = F.col("total") - F.coalesce(surprise, F.lit(0.0))
-    others = F.col("stations") - surprise.isNotNull().cast("int")
-    mean = F.coalesce(F.try_divide(others_total, others), F.lit(0.0))
-    return lookup_join(days.drop("areas"), sums, ["home", "date"]).withColumn("area_surprise", mean)
-
-
-def _least_squares(rows: DataFrame, features: list[str], label: str) -> dict[str, float]:
-    """Regression weights from sums of products taken in one pass; 0 for a feature that never varies."""
-    products = [F.sum(F.col(a) * F.col(b)) for a in features for b in [*features, label]]
-    sums = np.array([value or 0.0 for value in rows.agg(*products).first()]).reshape(len(features), -1)
-    weights = np.linalg.lstsq(sums[:, :-1], sums[:, -1])[0]
-    return dict(zip(features, weights.round(6).tolist()))
+def _regression(rows: DataFrame, features: tuple[str, ...], label: str) -> Column:
+    """The least-squares prediction, learnt in one pass; a feature that never varies weighs 0."""
+    columns = [*features, label]
+    products = [F.sum(F.col(a) * F.col(b)) for a in features for b in columns]
+    totals = rows.dropna(subset=columns).agg(*products).first()
+    sums = np.array([total or 0.0 for total in totals]).reshape(len(features), -1)
+    weights = np.linalg.lstsq(sums[:, :-1], sums[:, -1])[0].round(6).tolist()
+    return sum(weight * F.col(name) for name, weight in zip(features, weights))

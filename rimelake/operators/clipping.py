@@ -6,17 +6,20 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rimelake.functions.slots import fill_slots
 from rimelake.operators.joins import lookup_join
 from rimelake.shipping import ship_with_tasks
 from rimelake.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
-MAX_VALUES_IN_TASK = 5_000
+# Histograms travel in blocks of this many adjacent values, a power of two.
+BLOCK = 32
+MAX_BLOCKS_IN_TASK = 200
 SUMMARY_SCHEMA = "kept bigint, dropped bigint, passes int, least int, greatest int, mean double"
 
 
@@ -25,7 +28,7 @@ def sigma_clip(
     keys: Sequence[str],
     column: str,
     sigmas: int = 3,
-    max_values_in_task: int = MAX_VALUES_IN_TASK,
+    max_blocks_in_task: int = MAX_BLOCKS_IN_TASK,
 ) -> DataFrame:
     """Summarise what is left of an int column in each group once clipping has settled.
 
@@ -33,58 +36,91 @@ def sigma_clip(
     mean of those left; ``passes`` counts the passes that dropped any. The test is made in whole
     numbers, so a value exactly at the limit always stays. Rows with a null key or value are ignored.
 
-    Groups are first reduced to histograms. One with up to ``max_values_in_task`` distinct values
-    settles inside a task; wider ones get the same result from one distributed aggregation per pass.
+    Groups are first reduced to histograms. One of up to ``max_blocks_in_task`` blocks settles inside
+    a task; wider ones get the same result from one distributed aggregation per pass.
     """
     if sigmas < 1:
         raise ValueError("clipping needs at least one standard deviation")
     values = rows.select(*keys, F.col(column).alias("value")).dropna()
-    histogram = materialize(values.groupBy(*keys, "value").count(), "histogram")
-    widths = histogram.groupBy(*keys).count()
-    wide = materialize(widths.where(F.col("count") > max_values_in_task).drop("count"), "wide")
+    blocks = materialize(
+        values.withColumn("slot", F.col("value").bitwiseAND(BLOCK - 1))
+        .groupBy(*keys, (F.col("value") - F.col("slot")).alias("first_value"))
+        .agg(fill_slots("count(*)", "slot", BLOCK).alias("counts")),
+        "histograms",
+    )
+    wide = blocks.groupBy(*keys).count().where(F.col("count") > max_blocks_in_task).drop("count")
     if wide.isEmpty():
-        return _clip_in_tasks(histogram, keys, sigmas)
-    return _clip_in_tasks(lookup_join(histogram, wide, keys, "anti"), keys, sigmas).unionByName(
-        _clip_by_aggregation(lookup_join(histogram, wide, keys, "semi"), keys, sigmas)
+        return _clip_in_tasks(blocks, keys, sigmas)
+    wide = materialize(wide, "wide")
+    return _clip_in_tasks(lookup_join(blocks, wide, keys, "anti"), keys, sigmas).unionByName(
+        _clip_by_aggregation(lookup_join(blocks, wide, keys, "semi"), keys, sigmas)
     )
 
 
-def tolerated_range(count: int, total: int, squares: int, sigmas: int) -> tuple[int, int]:
-    """The least and greatest whole number within ``sigmas`` standard deviations of the mean."""
-    reach = math.isqrt(sigmas**2 * (count * squares - total**2))
-    return -((reach - total) // count), (total + reach) // count
-
-
-def _settle(values: np.ndarray, counts: np.ndarray, sigmas: int) -> tuple:
-    """Clip one histogram, in Python integers because sums of squares outgrow 64 bits."""
-    values, counts = values.astype(object), counts.astype(object)
-    at_first, passes = counts.sum(), 0
-    while True:
-        count, weighted = counts.sum(), values * counts
-        low, high = tolerated_range(count, weighted.sum(), weighted @ values, sigmas)
-        inside = (values >= low) & (values <= high)
-        if inside.all():
-            mean = weighted.sum() / count
-            return count, at_first - count, passes, values.min(), values.max(), mean
-        values, counts, passes = values[inside], counts[inside], passes + 1
-
+def _tolerated(count: Sequence, total: Sequence, squares: Sequence, sigmas: int) -> np.ndarray:
+    """Per group, the least and greatest whole number within ``sigmas`` deviations of the mean."""
+    limits = []
+    for n, first, second in zip(map(int, count), map(int, total), map(int, squares)):
+        reach = math.isqrt(sigmas**2 * (n * second - first**2))
+        limits.append((-((reach - first) // n), (first + reach) // n))
+    return np.array(limits, np.int64).reshape(-1, 2).T
 
-def _clip_in_tasks(histogram: DataFrame, keys: Sequence[str], sigmas: int) -> DataFrame:
-    @F.pandas_udf(SUMMARY_SCHEMA)
-    def settle(values: pd.Series, counts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_settle(*group, sigmas) for group in zip(values, counts)])
 
-    groups = histogram.groupBy(*keys).agg(F.collect_list(F.struct("value", "count")).alias("bins"))
-    settled = groups.select(*keys, settle("bins.value", "bins.count").alias("summary"))
-    return settled.select(*keys, "summary.*")
+def _clip_in_tasks(blocks: DataFrame, keys: Sequence[str], sigmas: int) -> DataFrame:
+    @F.arrow_udf(SUMMARY_SCHEMA)
+    def settle(histograms: pa.Array) -> pa.Array:
+        first_values, counts = histograms.flatten().flatten()
+        counts = counts.flatten().to_numpy().reshape(-1, BLOCK)
+        block, slot = np.nonzero(counts)
+        group = np.repeat(np.arange(len(histograms)), histograms.value_lengths().to_numpy())
+        return _settle(group[block], first_values.to_numpy()[block] + slot, counts[block, slot], sigmas)
 
+    histogram = F.collect_list(F.struct("first_value", "counts"))
+    groups = blocks.repartition(*keys).groupBy(*keys).agg(histogram.alias("histogram"))
+    return groups.select(*keys, settle("histogram").alias("summary")).select(*keys, "summary.*")
 
-def _clip_by_aggregation(histogram: DataFrame, keys: Sequence[str], sigmas: int) -> DataFrame:
-    @F.pandas_udf("low bigint, high bigint")
-    def tolerated(count: pd.Series, total: pd.Series, squares: pd.Series) -> pd.DataFrame:
-        sums = zip(count, total, squares)
-        return pd.DataFrame([tolerated_range(*map(int, group), sigmas) for group in sums])
 
+def _settle(group: np.ndarray, values: np.ndarray, counts: np.ndarray, sigmas: int) -> pa.Array:
+    """Clip the histograms of many groups side by side; their bins come in the order of ``group``."""
+    # Python's integers take over where a sum of squares could outgrow 64 bits.
+    exact = np.int64 if int(counts.sum()) * int(np.abs(values).max()) ** 2 < 2**63 else object
+    at_first, passes = None, np.zeros(group[-1] + 1, np.int32)
+    while True:
+        starts = np.flatnonzero(np.diff(group, prepend=-1))
+        weighted = counts.astype(exact) * values
+        kept, total, squares = (
+            np.add.reduceat(terms, starts) for terms in (counts, weighted, weighted * values)
+        )
+        at_first = kept if at_first is None else at_first
+        low, high = _tolerated(kept, total, squares, sigmas)
+        inside = (values >= low[group]) & (values <= high[group])
+        if inside.all():
+            break
+        passes[np.unique(group[~inside])] += 1
+        group, values, counts = group[inside], values[inside], counts[inside]
+
+    summary = {
+        "kept": kept,
+        "dropped": at_first - kept,
+        "passes": passes,
+        "least": np.minimum.reduceat(values, starts).astype(np.int32),
+        "greatest": np.maximum.reduceat(values, starts).astype(np.int32),
+        "mean": (total / kept).astype(float),
+    }
+    return pa.record_batch(summary).to_struct_array()
+
+
+def _clip_by_aggregation(blocks: DataFrame, keys: Sequence[str], sigmas: int) -> DataFrame:
+    @F.arrow_udf("low bigint, high bigint")
+    def tolerated(count: pa.Array, total: pa.Array, squares: pa.Array) -> pa.Array:
+        limits = _tolerated(count.to_pylist(), total.to_pylist(), squares.to_pylist(), sigmas)
+        return pa.StructArray.from_arrays(list(limits), ["low", "high"])
+
+    histogram = (
+        blocks.select("*", F.posexplode("counts").alias("slot", "count"))
+        .where(F.col("count") > 0)
+        .select(*keys, (F.col("first_value") + F.col("slot")).alias("value"), "count")
+    )
     weighted = F.col("value").cast("decimal(10, 0)") * F.col("count")
     low, high = F.col("range.low"), F.col("range.high")
     states = None

@@ -26,26 +26,30 @@ def latest_writes(writes: DataFrame) -> DataFrame:
     )
 
 
+def value_of(field: str) -> Column:
+    """An entry's value under the field's name, null for the entries of other fields."""
+    return F.when(F.col("field") == field, F.col("value")).alias(field)
+
+
 def owned_fields(entries: DataFrame, scheme: KeyScheme, fields: Sequence[str]) -> DataFrame:
     """The entries of the given fields under the scheme's keys, with their owner's id added."""
     wanted = F.col("field").isin(*fields) & F.col("key").startswith(scheme.prefix)
     owned = entries.where(wanted).withColumn(scheme.id_column, scheme.owner(F.col("key")))
-    return owned.dropna(subset=[scheme.id_column])
+    return owned.where(F.isnotnull(scheme.id_column))
+
 
+def field_tables(dump: DataFrame, scheme: KeyScheme, fields: Sequence[str]) -> list[DataFrame]:
+    """For each field, a lookup table of the ids that have it and their values.
 
-def field_columns(fields: Sequence[str], recency: Column) -> list[Column]:
-    """Aggregates that turn entries into one column per field, holding its most recent value."""
+    A dump holds a key's field once, so these are plain filters: no pivot, and no shuffle.
+    """
     return [
-        F.max_by("value", F.when(F.col("field") == field, recency)).alias(field) for field in fields
+        owned_fields(dump, scheme, [field]).select(scheme.id_column, F.col("value").alias(field))
+        for field in fields
     ]
 
 
-def attribute_table(
-    entries: DataFrame, scheme: KeyScheme, fields: Sequence[str], recency: str | None = None
-) -> DataFrame:
-    """One row per id that has any of the fields, with a column for each.
-
-    ``recency`` names the column that decides between several entries of one field.
-    """
-    columns = field_columns(fields, F.col(recency) if recency else F.lit(0))
-    return owned_fields(entries, scheme, fields).groupBy(scheme.id_column).agg(*columns)
+def summarize_hashes(dump: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One row per key, with the values of the given fields and its ``field_count``."""
+    values = (F.max(value_of(field)).alias(field) for field in fields)
+    return dump.groupBy("key").agg(*values, F.count("*").cast("int").alias("field_count"))

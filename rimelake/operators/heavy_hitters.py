@@ -2,41 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rimelake.sources.scratch import materialize
+from rimelake.operators.joins import shuffle_partitions
+
+# A frequent-items sketch that tracks n values is off by at most this share of the total over n.
+SKETCH_ERROR = 3.5
 
 
 def heavy_hitters(rows: DataFrame, column: str, share: float, error: float) -> DataFrame:
     """Frequent non-null values with their estimated ``frequency`` and the exact ``total``.
 
-    Every value with at least ``share`` of the total is reported and none with less than
-    ``share - error``. Each Arrow batch passes on only the values that fill more than ``error`` of
-    it, so an estimate is never too high and at most ``error`` times the total too low.
+    An estimate is within ``error`` times the total of the truth. Every value with at least
+    ``share`` of the total is reported, and none with less than ``share - 2 * error``.
+
+    Each task fills a sketch of bounded size. They are merged in two stages, so that no single task
+    has to take the sketches of all others.
     """
-    if not 0 <= error < share <= 1:
-        raise ValueError("the error must lie below the share, and both between 0 and 1")
-
-    def frequent_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counted = batch.column(0).value_counts()
-            frequent = counted.filter(pc.greater(counted.field("counts"), error * len(batch)))
-            yield pa.record_batch(frequent.flatten(), [column, "frequency"])
-            # The batch's size travels under the null value.
-            size = [pa.nulls(1, batch.column(0).type), pa.array([len(batch)], pa.int64())]
-            yield pa.record_batch(size, [column, "frequency"])
-
-    values = rows.select(column).dropna()
-    partial = values.mapInArrow(frequent_in_batch, f"{values.schema.toDDL()}, frequency bigint")
-    sums = materialize(partial.groupBy(column).agg(F.sum("frequency").alias("frequency")), "hits")
-    total = sums.where(F.isnull(column)).select(F.max("frequency")).scalar()
+    if not 0 < 2 * error < share <= 1:
+        raise ValueError("the error must lie below half the share, and both between 0 and 1")
+    tracked = F.lit(math.ceil(SKETCH_ERROR / error))
+    most_reported = F.lit(math.ceil(1 / (share - 2 * error)))
+    lane = F.spark_partition_id() % shuffle_partitions(rows.sparkSession)
+    merged = (
+        rows.select(column, lane.alias("_lane"))
+        .dropna()
+        .groupBy("_lane")
+        .agg(
+            F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias("sketch"),
+            F.count("*").alias("total"),
+        )
+        .agg(
+            F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
+            F.sum("total").alias("total"),
+        )
+    )
+    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)
     return (
-        sums.dropna(subset=[column])
-        .withColumn("total", total)
+        merged.select(F.inline(F.when(F.col("total") > 0, leaders)), "total")
+        .toDF(column, "frequency", "total")
         .where(F.col("frequency") >= (share - error) * F.col("total"))
     )

@@ -1,4 +1,4 @@
-"""Joins of a large table, in which one key may hold most rows, with a lookup table."""
+"""Joins of a large table, in which one key may hold most rows, with lookup tables."""
 
 from __future__ import annotations
 
@@ -14,7 +14,12 @@ HOT_KEY_SAMPLE = 0.01
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame | Sequence[DataFrame],
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    shaped_like: DataFrame | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` that never sends a hot key of ``rows`` to one task.
 
@@ -24,21 +29,29 @@ def lookup_join(
     passes over joins that take an aggregate as input or that feed one.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``; the columns of ``rows`` keep their order.
+    Several lookups are joined one after another, with one shuffle of the rows at most. Hot keys are
+    judged from ``shaped_like``, if given: rows that are cheaper to read and have much the same keys.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup join can't be of type {how!r}")
-    keys = list(on)
-    lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    added = [] if how in ("semi", "anti") else [c for c in lookup.columns if c not in keys]
-    columns = [named(name) for name in rows.columns + added]
-
-    if not fits_broadcast(lookup) and (hot := hot_key_hashes(rows, keys)):
+    keys, columns = list(on), rows.columns
+    key_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
+    lookups = [lookup] if isinstance(lookup, DataFrame) else lookup
+    lookups = [table.withColumns(key_types) for table in lookups]
+    if how in ("left", "inner"):
+        columns += [name for table in lookups for name in table.columns if name not in keys]
+
+    needs_shuffle = not all(map(fits_broadcast, lookups))
+    if needs_shuffle and (hot := hot_key_hashes(shaped_like or rows, keys)):
         is_hot = F.xxhash64(*keys).isin(hot)
         last_salt = F.when(is_hot, shuffle_partitions(rows.sparkSession) - 1).otherwise(0)
+        every_salt = F.explode(F.sequence(F.lit(0), last_salt))
         rows = rows.withColumn(SALT, F.when(is_hot, row_salt(rows)).otherwise(0))
-        lookup = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        lookups = [table.withColumn(SALT, every_salt) for table in lookups]
         keys.append(SALT)
-    return rows.join(lookup, keys, how).select(columns)
+    for table in lookups:
+        rows = rows.join(table, keys, how)
+    return rows.select([named(name) for name in columns])
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:

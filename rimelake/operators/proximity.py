@@ -1,12 +1,13 @@
 """Exact neighbour searches on the globe, as joins on grid cells.
 
-Points with equal coordinates form one *site*. Searches run between sites, so any number of points
-in one place costs no more than a single one.
+Points with equal coordinates form one *site*. Searches start from sites, so any number of points in
+one place costs no more than a single one.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,12 @@ from rimelake.operators.joins import lookup_join
 from rimelake.operators.ranking import top_k_per_group
 from rimelake.sources.scratch import materialize
 
-# A cube of this side holds the whole globe.
+# A cube of this side holds the whole globe; a search uses cubes of up to twice the side.
 GLOBE_SIDE_M = 2**24
 CELL_SIDES_M = [2**level for level in range(26)]
+# An area with more sites than this is too crowded to compare each of them with all the others.
+CROWD = 200
+RADIUS_STEP = 4
 
 
 def locate(points: DataFrame, id_column: str) -> DataFrame:
@@ -33,35 +37,55 @@ def locate(points: DataFrame, id_column: str) -> DataFrame:
     )
 
 
-def sites_within(located: DataFrame, radius_m: int) -> DataFrame:
-    """Each ``site`` with every ``near_site`` within the radius, itself too, and ``distance_m``."""
-    sites = located.select("site", "place").distinct()
-    place, radius, side = F.col("place"), F.lit(radius_m), F.lit(radius_m + 1)
-    searches = sites.withColumn("cell", F.explode(geo.cells_within(place, radius, side)))
-    residents = sites.select(
-        F.col("site").alias("near_site"),
-        place.alias("near_place"),
-        geo.cell_of(place, side).alias("cell"),
-    )
-    distance = geo.distance_m(place, F.col("near_place")).alias("distance_m")
-    near = lookup_join(searches, residents, ["cell"], "inner").select("site", "near_site", distance)
-    return materialize(near.where(F.col("distance_m") <= radius_m), "near-sites")
-
-
 def neighbourhoods(located: DataFrame, id_column: str, radius_m: int) -> DataFrame:
-    """Overlapping areas, for comparing a point with aggregates in place of each neighbour.
+    """Place points in overlapping areas, so that what is near is found by an equi-join.
 
     An area is an inhabited grid cell with a margin. A point has one ``home`` and counts towards the
     at most eight ``areas`` whose margin covers it, its home among them. Everything within the
-    radius of a point counts towards the point's home; so may some points farther out.
+    radius of a point counts towards the point's home; so may some points farther out. Points that
+    share a ``tile``, on the other hand, are all within the radius of each other.
     """
-    place, radius, side = F.col("place"), F.lit(radius_m), F.lit(2 * (radius_m + 1))
+    place, radius, side = F.col("place"), F.lit(radius_m), F.lit(_area_side(radius_m))
     homed = located.withColumn("home", geo.cell_of(place, side))
     covered = homed.withColumn("area", F.explode(geo.cells_within(place, radius, side)))
     inhabited = homed.select(F.col("home").alias("area")).distinct()
     members = lookup_join(covered, inhabited, ["area"], "semi")
-    areas = members.groupBy(id_column, "site", "home").agg(F.collect_list("area").alias("areas"))
-    return materialize(areas, "neighbourhoods")
+    areas = members.groupBy(id_column, "site", "place", "home").agg(
+        F.collect_list("area").alias("areas")
+    )
+    tile_side = math.floor(geo.chord_m(radius_m) / math.sqrt(3))
+    tile = geo.cell_of(place, F.lit(tile_side)) if tile_side else F.col("site")
+    return materialize(areas.withColumn("tile", tile), "neighbourhoods")
+
+
+def pair_nearby(
+    seekers: DataFrame, residents: DataFrame, on: Sequence[str], radius_m: int
+) -> DataFrame:
+    """Join seekers with the residents within the radius that agree in ``on``; add ``distance_m``.
+
+    Seekers have the ``home`` and ``place``, and residents the ``areas`` and ``place``, that
+    ``neighbourhoods`` gave them for this radius. Their other column names must differ.
+    """
+    offered = residents.withColumn("home", F.explode("areas")).drop("areas")
+    paired = lookup_join(offered.withColumnRenamed("place", "near"), seekers, ["home", *on], "inner")
+    measured = paired.withColumn("distance_m", geo.distance_m(F.col("place"), F.col("near")))
+    return measured.where(F.col("distance_m") <= radius_m).drop("near")
+
+
+def widening_radii(located: DataFrame, radius_m: int, crowd: int = CROWD) -> list[int]:
+    """Rising radii up to the given one, the first so small that none of its areas is crowded.
+
+    A search for what is nearest can settle the crowded places with the small radii, and go on to
+    the next only where it found nothing. Without any crowd, there is just the given radius.
+    """
+    radii = [radius_m]
+    while radii[0] >= RADIUS_STEP:
+        cell = geo.cell_of(F.col("place"), F.lit(_area_side(radii[0])))
+        sites = located.groupBy(cell).agg(F.approx_count_distinct("site").alias("sites"))
+        if sites.where(F.col("sites") > crowd).isEmpty():
+            break
+        radii.insert(0, radii[0] // RADIUS_STEP)
+    return radii
 
 
 def nearest_neighbours(located: DataFrame, id_column: str, k: int) -> DataFrame:
@@ -98,6 +122,10 @@ def nearest_neighbours(located: DataFrame, id_column: str, k: int) -> DataFrame:
     )
 
 
+def _area_side(radius_m: int) -> int:
+    return 2 * (radius_m + 1)
+
+
 def _searches(in_cells: DataFrame, wanted: int) -> DataFrame:
     """For each site, the cells that are sure to hold its ``wanted`` nearest points.
 

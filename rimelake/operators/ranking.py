@@ -12,6 +12,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from rimelake.functions.columns import named
 from rimelake.operators.joins import SALT, row_salt
 
+GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def first_rows(rows: DataFrame, order_by: Sequence[str], limit: int) -> DataFrame:
     """The first ``limit`` rows in ascending order, nulls last, with a ``position`` from 1.
@@ -31,13 +33,16 @@ def top_k_per_group(
 ) -> DataFrame:
     """The first ``k`` rows of every group, with a ``position`` from 1.
 
-    Groups are first ranked in salted slices, so however large one is, the task that finishes it
-    sees at most ``k`` rows from each slice.
+    No group reaches a task whole. Spark itself cuts each group to ``k`` rows per task ahead of the
+    shuffle (``WindowGroupLimit``). Where ``k`` is too large for that, groups are first ranked in
+    salted slices.
     """
 
     def leaders(candidates: DataFrame, *group: str) -> DataFrame:
         position = F.row_number().over(Window.partitionBy(*group).orderBy(*order_by))
         return candidates.withColumn("position", position).where(F.col("position") <= k)
 
-    finalists = leaders(rows.withColumn(SALT, row_salt(rows)), *keys, SALT)
-    return leaders(finalists.drop(SALT, "position"), *keys)
+    if k > int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING)):
+        salted = rows.withColumn(SALT, row_salt(rows))
+        rows = leaders(salted, *keys, SALT).drop(SALT, "position")
+    return leaders(rows, *keys)

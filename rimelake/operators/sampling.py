@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimelake.functions.columns import named
+from rimelake.operators.joins import lookup_join
 from rimelake.operators.ranking import top_k_per_group
+from rimelake.sources.scratch import materialize
 
 MANTISSA_BITS = 53
+# The chance that a group has too few rows under its cutoff is below e to the minus this number.
+SAFETY = 50
 
 
 def sample_per_group(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
@@ -16,33 +22,44 @@ def sample_per_group(rows: DataFrame, key: str, size: int, seed: int) -> DataFra
 
     Every row waits an exponentially distributed time, derived from its content and the seed, and
     the earliest are taken. File layout and row order therefore don't matter. Identical rows are
-    counted first, and of their waits only the ``size`` earliest are ever generated.
+    counted first, and of their waits only the ``size`` earliest are ever generated. Rows that wait
+    far too long to have a chance are dropped before anything is sorted.
     """
     if size < 1:
         raise ValueError("the sample size must be at least 1")
     columns = [named(name) for name in rows.columns]
-    counted = rows.dropna(subset=[key]).groupBy(columns).agg(F.count("*").alias("_copies"))
-    totals = counted.groupBy(key).agg(F.sum("_copies").alias("group_rows"))
+    keyed = rows.dropna(subset=[key])
+    totals = materialize(keyed.groupBy(key).agg(F.count("*").alias("group_rows")), "totals")
+    counted = keyed.groupBy(columns).agg(F.count("*").alias("_copies"))
 
     # The hash skips nulls, so their places are hashed as well.
     identity = F.xxhash64(F.lit(seed), *columns, *(column.isNull() for column in columns))
+    hopeful = (
+        lookup_join(counted, totals, [key], "inner", shaped_like=keyed)
+        .withColumn("_identity", identity)
+        .where(_gap(F.lit(1)) <= _cutoff(size))
+    )
     copy_numbers = F.sequence(F.lit(1), F.least("_copies", F.lit(size)))
-    waiting = counted.withColumn("_copy", F.explode(copy_numbers)).select(
-        *columns, _ordered_wait(identity, F.col("_copy"), F.col("_copies")).alias("_wait")
+    waiting = hopeful.withColumn("_copy", F.explode(copy_numbers)).select(
+        *columns, "group_rows", _ordered_wait(F.col("_copy")).alias("_wait")
     )
-    drawn = top_k_per_group(waiting, [key], ["_wait"], size)
-    return drawn.join(totals, key).select(*columns, "group_rows")
+    return top_k_per_group(waiting, [key], ["_wait"], size).select(*columns, "group_rows")
 
 
-def _ordered_wait(identity: Column, rank: Column, copies: Column) -> Column:
-    """The ``rank``-th shortest of ``copies`` exponential waits.
+def _cutoff(size: int) -> Column:
+    """A wait that at least ``size`` rows of the group stay under, by Chernoff's bound."""
+    expected = size + SAFETY + math.sqrt(SAFETY**2 + 2 * size * SAFETY)
+    share = expected / F.col("group_rows")
+    return F.when(share < 1, -F.log1p(-share)).otherwise(math.inf)
 
-    The gaps between such waits are themselves exponential, at the rate of the copies still waiting.
-    """
 
-    def gap(number: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(identity, number), 64 - MANTISSA_BITS)
-        return -F.log((bits + 1) / 2.0**MANTISSA_BITS) / (copies - number + 1)
+def _gap(number: Column) -> Column:
+    """The time from one copy's wait to the next: exponential, at the rate of the copies left."""
+    bits = F.shiftrightunsigned(F.xxhash64("_identity", number), 64 - MANTISSA_BITS)
+    return -F.log((bits + 1) / 2.0**MANTISSA_BITS) / (F.col("_copies") - number + 1)
+
 
-    summed = F.aggregate(F.sequence(F.lit(1), rank), F.lit(0.0), lambda wait, n: wait + gap(n))
-    return F.when(rank == 1, gap(rank)).otherwise(summed)
+def _ordered_wait(rank: Column) -> Column:
+    """The ``rank``-th shortest wait among a row's copies."""
+    summed = F.aggregate(F.sequence(F.lit(1), rank), F.lit(0.0), lambda wait, n: wait + _gap(n))
+    return F.when(rank == 1, _gap(rank)).otherwise(summed)

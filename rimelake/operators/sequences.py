@@ -1,55 +1,116 @@
 """Ordered per-key calculations for keys whose rows may be too many for one task.
 
-A window partitioned by the key alone sorts a hot key in a single task. Here the rows are cut into
-chunks of even size along key and order, windows run inside the chunks, and what a chunk must know
-about its key's other chunks is handed over through one summary row per cut.
-
-Keys must not be null where their rows are to be related, and key and order together must be unique.
+A window partitioned by the key alone sorts a hot key in a single task. Here the timelines of hot
+keys are cut into chunks of even size, windows run inside the chunks, and what a chunk must know of
+the others is handed over through one row per chunk. All other keys stay whole and pay nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rimelake.sources.scratch import materialize
+from rimelake.operators.joins import shuffle_partitions
 
 CHUNK = "_chunk"
+SAMPLED_PER_CHUNK = 50
+
+
+class Cuts:
+    """Where to cut the timelines, judged from a sample of rows that are cheap to read.
+
+    A chunk holds about half as many rows as an average shuffle partition, so there are about twice
+    as many cuts as partitions at most. They affect only how work is spread, never a result.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> None:
+        self.keys, self.order_by = list(keys), list(order_by)
+        self._key = F.xxhash64(*keys)
+        self._position = F.struct(self._key.alias("key"), *order_by)
+
+        sample_size = 2 * shuffle_partitions(rows.sparkSession) * SAMPLED_PER_CHUNK
+        positions = rows.select(self._position.alias("cut"))
+        sample = positions.sample(min(1.0, sample_size / max(rows.count(), 1)), seed=0)
+        rank = F.row_number().over(Window.partitionBy("cut.key").orderBy("cut"))
+        chosen = sample.withColumn("rank", rank).where(F.col("rank") % SAMPLED_PER_CHUNK == 0)
+        cuts = chosen.select("cut.key", F.to_json("cut").alias("text")).collect()
+
+        self._count = len(cuts)
+        self.is_cut = self._key.isin(sorted({cut.key for cut in cuts}))
+        schema = f"array<{positions.schema['cut'].dataType.simpleString()}>"
+        self._cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(c.text for c in cuts)}]"), schema))
+
+    def with_chunks(self, rows: DataFrame) -> DataFrame:
+        """Add a chunk number that rises along each key's timeline, found by bisection."""
+
+        def advance(passed: Column, step: Column) -> Column:
+            is_passed = F.get(self._cuts, passed + step - 1) <= self._position
+            return F.when(is_passed, passed + step).otherwise(passed)
+
+        steps = [2**power for power in range(self._count.bit_length(), -1, -1)]
+        number = F.aggregate(F.lit(steps), F.lit(0), advance)
+        return rows.withColumn(CHUNK, F.when(self.is_cut, number).otherwise(0))
+
+    def last_chunk(self) -> Column:
+        """The number of the last chunk of a key that is cut."""
+        return F.size(F.filter(self._cuts, lambda cut: cut["key"] <= self._key))
 
 
-def carry_forward(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """Fill the nulls of each column with the key's last earlier value that isn't null."""
-    chunked = _cut_into_chunks(rows, [*keys, *order_by])
+def as_of(rows: DataFrame, changes: DataFrame, columns: Sequence[str], cuts: Cuts) -> DataFrame:
+    """Add to each row the last value that an earlier change of its key gave each of the columns.
+
+    Rows and changes are merged into one timeline per key, so no row is paired with all its key's
+    changes. A null in a change leaves that column as it was. An order column that one side lacks is
+    null there, and nulls come first; no row may have only nulls in its order.
+    """
+    keys, order_by = cuts.keys, cuts.order_by
+    marked = rows.withColumn("_is_row", F.lit(True))
+    timeline = cuts.with_chunks(marked.unionByName(changes, allowMissingColumns=True))
+
     order = F.struct(*order_by)
-    closing = chunked.groupBy(*keys, CHUNK).agg(
-        *(F.max_by(name, F.when(F.isnotnull(name), order)).alias(name) for name in columns)
+    closing = (
+        timeline.where(F.isnull("_is_row") & cuts.is_cut)
+        .groupBy(*keys, CHUNK)
+        .agg(*(F.max_by(name, F.when(F.isnotnull(name), order)).alias(name) for name in columns))
+    )
+    across = Window.partitionBy(*keys).orderBy(CHUNK)
+    # A chunk's closing values open all chunks up to the next one that has changes of its own.
+    opening = (
+        closing.withColumns({name: F.last(name, True).over(across) for name in columns})
+        .withColumn("_until", F.coalesce(F.lead(CHUNK).over(across), cuts.last_chunk()))
+        .where(F.col(CHUNK) < F.col("_until"))
+        .withColumn(CHUNK, F.explode(F.sequence(F.col(CHUNK) + 1, "_until")))
+        .drop("_until")
     )
-    earlier = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    inherited = {f"_inherited_{name}": F.last(name, True).over(earlier) for name in columns}
-    handover = closing.withColumns(inherited).select(*keys, CHUNK, *inherited)
 
     inside = Window.partitionBy(*keys, CHUNK).orderBy(*order_by)
     so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = {
-        name: F.coalesce(F.last(name, True).over(so_far), f"_inherited_{name}") for name in columns
-    }
-    return _hand_over(chunked, handover, keys).withColumns(filled).select(rows.columns)
+    return (
+        timeline.unionByName(opening, allowMissingColumns=True)
+        .withColumns({name: F.last(name, True).over(so_far) for name in columns})
+        .where("_is_row")
+        .select(*rows.columns, *columns)
+    )
 
 
-def value_periods(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+def value_periods(rows: DataFrame, value: str, cuts: Cuts) -> DataFrame:
     """One row per run of equal values: its ``version`` from 1, ``valid_from`` and ``valid_to``.
 
-    Values must not be null. A null time comes before all others and leaves ``valid_from`` open.
+    The cuts are ordered by one time, which is unique within a key. Keys and values must not be
+    null. A null time comes before all others and leaves ``valid_from`` open.
     """
-    chunked = _cut_into_chunks(rows.select(*keys, time, value), [*keys, time])
+    keys, (time,) = cuts.keys, cuts.order_by
+    chunked = cuts.with_chunks(rows.select(*keys, time, value))
     across = Window.partitionBy(*keys).orderBy(CHUNK)
     inside = Window.partitionBy(*keys, CHUNK).orderBy(time)
 
-    closing = chunked.groupBy(*keys, CHUNK).agg(F.max_by(value, F.struct(time)).alias(value))
+    closing = (
+        chunked.where(cuts.is_cut)
+        .groupBy(*keys, CHUNK)
+        .agg(F.max_by(value, F.struct(time)).alias(value))
+    )
     opening = closing.select(*keys, CHUNK, F.lag(value).over(across).alias("_opening"))
     changes = (
         _hand_over(chunked, opening, keys)
@@ -57,7 +118,11 @@ def value_periods(rows: DataFrame, keys: Sequence[str], time: str, value: str) -
         .where(~F.col(value).eqNullSafe(F.col("_previous")))
     )
 
-    tally = changes.groupBy(*keys, CHUNK).agg(F.count("*").alias("_runs"), F.min(time).alias(time))
+    tally = (
+        changes.where(cuts.is_cut)
+        .groupBy(*keys, CHUNK)
+        .agg(F.count("*").alias("_runs"), F.min(time).alias(time))
+    )
     surroundings = tally.select(
         *keys,
         CHUNK,
@@ -74,18 +139,6 @@ def value_periods(rows: DataFrame, keys: Sequence[str], time: str, value: str) -
     )
 
 
-def _cut_into_chunks(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Number the rows by range; the cuts come from a sample, so they are fixed by writing them."""
-    ranges = rows.repartitionByRange(*order_by).withColumn(CHUNK, F.spark_partition_id())
-    return materialize(ranges, "chunks")
-
-
 def _hand_over(chunked: DataFrame, handover: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attach what chunks learn from their neighbours.
-
-    A cut divides at most one key, so at most two rows per shuffle partition have anything to say.
-    That bounds the broadcast whatever the size of the data.
-    """
-    on = [*keys, CHUNK]
-    facts = [name for name in handover.columns if name not in on]
-    return chunked.join(F.broadcast(handover.dropna(how="all", subset=facts)), on, "left")
+    """Attach one row per chunk of a cut key; the number of cuts, not the data, bounds their size."""
+    return chunked.join(F.broadcast(handover), [*keys, CHUNK], "left")

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rimelake.operators.hashes import field_columns
+from rimelake.operators.hashes import summarize_hashes
 from rimelake.plans.fragments import COLD, LOOKUPS, WINNERS, WRITTEN_STORE
 from rimelake.sources.hash_store import TableHashStore
 from rimelake.sources.lake import HASH_WRITES, LATE_REPORTS, USER_EVENTS, USER_HASHES, WEATHER
@@ -76,8 +75,7 @@ def stream_hash_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's attributes and number of fields after a stream of writes updated the store."""
     store = TableHashStore.from_dump(USER_HASHES.read(spark, data_dir))
     replay(HASH_WRITES.read(spark, data_dir), lambda feed: users.apply_writes(feed, store))
-    attributes = field_columns(ATTRIBUTES, recency=F.lit(0))
-    return store.dump().groupBy("key").agg(*attributes, F.count("*").cast("int").alias("field_count"))
+    return summarize_hashes(store.dump(), ATTRIBUTES)
 
 
 STREAM_HASH_UPSERTS_SQL = f"""

@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimelake.functions.keys import KeyScheme
-from rimelake.operators.hashes import FIELD_LIST_TYPE, attribute_table
+from rimelake.operators.hashes import FIELD_LIST_TYPE, field_tables
 from rimelake.operators.joins import lookup_join
 from rimelake.sources.datasets import from_rows, require_columns
 from rimelake.sources.lake import USER_HASHES
 from rimelake.sources.scratch import scratch_location
 from rimelake.sources.snapshots import Snapshot
-from rimelake.sources.versioned import Change, VersionedTable, appending
+from rimelake.sources.versioned import Change, VersionedTable, appending, written_by
 
 MAX_UNFOLDED_UPSERTS = 32
+# The operation that writes a whole store, with each key's field once.
+FOLD = "fold"
 
 
 class HashStore(Protocol):
@@ -46,8 +48,9 @@ def hash_entries(spark: SparkSession, hashes: Mapping[str, Mapping[str, str]]) -
 class TableHashStore:
     """A store kept as a versioned table in shared storage, whose lookups are joins.
 
-    An upsert appends its entries under a rising number, so it costs no more than its own size, and
-    reads take each field's newest entry. Once many upserts have piled up, the next one folds them.
+    An upsert appends its entries under a rising number, so it costs no more than its own size.
+    Reads lay those entries over the folded bulk of the store, which a few of them don't make Spark
+    shuffle. Once many upserts have piled up, the next one folds them in.
     """
 
     def __init__(
@@ -70,19 +73,16 @@ class TableHashStore:
 
         def plan(base: Snapshot | None) -> Change:
             number = F.lit(base.version + 1 if base else 0).cast("bigint")
-            numbered = valid.withColumn("upsert", number)
-            if base is None or len(base.paths) < self._max_unfolded:
-                return appending(base, numbered)
-            stored = self.table.scan(base.schema, base.paths)
-            folded = _newest(numbered.unionByName(stored))
-            return Change("fold", rows=folded.withColumn("upsert", number))
+            if base and len(base.paths) <= self._max_unfolded:
+                return appending(base, valid.withColumn("upsert", number))
+            folded = _overlay(self._content(base), valid, valid) if base else valid
+            return Change(FOLD, rows=folded.withColumn("upsert", number))
 
         self.table.commit(plan, creating=True)
 
     def attach(self, rows: DataFrame, scheme: KeyScheme, fields: Sequence[str]) -> DataFrame:
-        """Join the rows with the wanted fields, reduced to one row per id beforehand."""
-        attributes = attribute_table(self._entries(), scheme, fields, recency="upsert")
-        return lookup_join(rows, attributes, [scheme.id_column])
+        """Join the rows with the wanted fields."""
+        return lookup_join(rows, field_tables(self.dump(), scheme, fields), [scheme.id_column])
 
     def read_hashes(self, keys: DataFrame) -> DataFrame:
         """Gather the fields of the wanted keys; those of other keys are never gathered."""
@@ -94,15 +94,20 @@ class TableHashStore:
     def dump(self) -> DataFrame:
         """The whole store, one row per ``key`` and ``field`` with its ``value``."""
         current = self.table.log.newest()
-        if current is not None and (current.version == 0 or current.operation == "fold"):
-            return self.table.scan(current.schema, current.paths).drop("upsert")
-        return _newest(self._entries())
-
-    def _entries(self) -> DataFrame:
-        if self.table.log.newest() is None:
-            return from_rows(self.table.spark, [], f"{USER_HASHES.schema}, upsert bigint")
-        return self.table.read()
-
-
-def _newest(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("key", "field").agg(F.max_by("value", "upsert").alias("value"))
+        return self._content(current) if current else hash_entries(self.table.spark, {})
+
+    def _content(self, snapshot: Snapshot) -> DataFrame:
+        folded = [path for path in snapshot.paths if written_by(path) == FOLD]
+        later = [path for path in snapshot.paths if written_by(path) != FOLD]
+        bulk = self.table.scan(snapshot.schema, folded).drop("upsert")
+        if not later:
+            return bulk
+        upserts = self.table.scan(snapshot.schema, later)
+        if [written_by(path) for path in later] == ["append"]:
+            return _overlay(bulk, upserts, upserts.drop("upsert"))
+        newest = upserts.groupBy("key", "field").agg(F.max_by("value", "upsert").alias("value"))
+        return _overlay(bulk, upserts, newest)
+
+
+def _overlay(entries: DataFrame, superseded: DataFrame, newer: DataFrame) -> DataFrame:
+    return entries.join(superseded, ["key", "field"], "anti").unionByName(newer)

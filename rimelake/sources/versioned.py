@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -167,16 +167,20 @@ class VersionedTable:
         target = self.snapshot(snapshot_id)
         return self.commit(lambda _: restoring(target, target.progress))
 
-    def split(self, snapshot: Snapshot, affected: Transform) -> FileSplit:
+    def split(
+        self, snapshot: Snapshot, affected: Transform, clear: Collection[str] = ()
+    ) -> FileSplit:
         """Find the files in which ``affected``, a filter on the table's rows, finds anything.
 
-        Rows carry a checksum of their file's name through the filter, which is far lighter in a
-        shuffle than the name. Two equal checksums merely cause a file to be rewritten needlessly.
+        Paths that are known to be ``clear`` of such rows are not read. Rows carry a checksum of
+        their file's name through the filter, which is far lighter in a shuffle than the name. Two
+        equal checksums merely cause a file to be rewritten needlessly.
         """
-        if not snapshot.paths:
-            return FileSplit([], None)
+        searched = set(snapshot.paths) - set(clear)
+        if not searched:
+            return FileSplit(snapshot.paths, None)
         checksum = F.crc32(F.col("_metadata.file_name").cast("binary"))
-        tagged = self.scan(snapshot.schema, snapshot.paths).withColumn("_file", checksum)
+        tagged = self.scan(snapshot.schema, searched).withColumn("_file", checksum)
         hits = {row[0] for row in affected(tagged).select("_file").distinct().collect()}
         return self.split_files(
             snapshot, lambda file: zlib.crc32(file.partition("/")[2].encode()) in hits
@@ -261,6 +265,11 @@ def table_name(name: str) -> str:
     return name
 
 
+def written_by(path: str) -> str:
+    """The operation that wrote a snapshot's path."""
+    return folder_of(path).rpartition("-")[0]
+
+
 def folder_of(path: str) -> str:
     """The folder of the write that a snapshot's path belongs to."""
     return path.partition("/")[0]

@@ -9,7 +9,7 @@ from rimelake.functions.keys import USER_KEYS
 from rimelake.functions.sketches import distinct_sketch, estimate_union
 from rimelake.operators.heavy_hitters import heavy_hitters
 from rimelake.sources.hash_store import HashStore
-from rimelake.users.enrichment import user_attributes
+from rimelake.users.enrichment import enrich_totals
 
 
 def publish_activity(events: DataFrame, store: HashStore) -> None:
@@ -42,7 +42,7 @@ def estimate_active_users(events: DataFrame, dump: DataFrame, window_days: int =
     """
     user_days = events.select("user_id", F.to_date("event_time").alias("day")).dropna().distinct()
     sketches = (
-        user_days.join(user_attributes(dump, ["segment"]), "user_id", "left")
+        enrich_totals(user_days, dump, ["segment"])
         .groupBy("day", "segment")
         .agg(distinct_sketch("user_id").alias("users"))
     )

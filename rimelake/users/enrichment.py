@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimelake.functions.keys import USER_KEYS
-from rimelake.operators.hashes import attribute_table, field_columns, owned_fields
+from rimelake.operators.hashes import field_tables, owned_fields, value_of
 from rimelake.operators.joins import lookup_join
-from rimelake.operators.sequences import carry_forward, value_periods
+from rimelake.operators.sequences import Cuts, as_of, value_periods
 from rimelake.sources.hash_store import HashStore
 from rimelake.sources.scratch import materialize
 from rimelake.sources.snapshots import Snapshot
@@ -35,12 +35,16 @@ def enrich_from_dump(
     rows: DataFrame, dump: DataFrame, fields: Sequence[str] = ATTRIBUTES
 ) -> DataFrame:
     """Add the fields of each row's user from a dump, which puts no load on the store."""
-    return lookup_join(rows, user_attributes(dump, fields), ["user_id"])
+    return lookup_join(rows, field_tables(dump, USER_KEYS, fields), ["user_id"])
 
 
-def user_attributes(dump: DataFrame, fields: Sequence[str] = ATTRIBUTES) -> DataFrame:
-    """One row per ``user_id`` that has any of the fields in the dump."""
-    return attribute_table(dump, USER_KEYS, fields)
+def enrich_totals(
+    totals: DataFrame, dump: DataFrame, fields: Sequence[str] = ATTRIBUTES
+) -> DataFrame:
+    """``enrich_from_dump`` for rows that are already reduced to a few per user, so none is hot."""
+    for table in field_tables(dump, USER_KEYS, fields):
+        totals = totals.join(table, "user_id", "left")
+    return totals
 
 
 def enrich_as_of(
@@ -48,31 +52,33 @@ def enrich_as_of(
 ) -> DataFrame:
     """Each event once, with the fields that its user had at ``event_time``.
 
-    The dump holds the values before any write, and serves events without a time. Events and changes
-    are merged into one timeline per user, so no event is ever paired with all its user's writes.
+    The dump holds the values before any write, and serves events without a time.
     """
-    changes = (
-        owned_fields(_dump_then_writes(dump, writes), USER_KEYS, fields)
-        .groupBy("user_id", F.col("written_at").alias("event_time"))
-        .agg(*field_columns(fields, F.col("write_id")))
-    )
-    timeline = distinct_events(events).unionByName(changes, allowMissingColumns=True)
-    # Nulls sort first, so a change precedes the events of its instant, and the dump everything.
-    filled = carry_forward(timeline, ["user_id"], ["event_time", "event_id"], fields)
-    return filled.where(F.isnotnull("event_id"))
+
+    def as_changes(entries: DataFrame, *order: Column | str) -> DataFrame:
+        owned = owned_fields(entries, USER_KEYS, fields)
+        return owned.select("user_id", *order, *map(value_of, fields))
+
+    accepted = writes.where(F.isnotnull("value"))
+    written = as_changes(accepted, F.col("written_at").alias("event_time"), "write_id")
+    changes = written.distinct().unionByName(as_changes(dump), allowMissingColumns=True)
+    # Nulls sort first, so a write precedes the events of its instant, and the dump everything.
+    timelines = events.unionByName(written, allowMissingColumns=True)
+    cuts = Cuts(timelines, ["user_id"], ["event_time", "event_id", "write_id"])
+    return as_of(distinct_events(events), changes, fields, cuts)
 
 
 def attribute_history(
     dump: DataFrame, writes: DataFrame, fields: Sequence[str] = ATTRIBUTES
 ) -> DataFrame:
     """The periods in which each key's fields held each value, numbered by ``version``."""
-    settled = (
-        _dump_then_writes(dump, writes)
-        .where(F.col("field").isin(*fields))
-        .groupBy("key", "field", "written_at")
-        .agg(F.max_by("value", "write_id").alias("value"))
+    is_wanted = F.col("field").isin(*fields)
+    accepted = writes.where(is_wanted & F.isnotnull("value"))
+    settled = accepted.groupBy("key", "field", "written_at").agg(
+        F.max_by("value", "write_id").alias("value")
     )
-    return value_periods(settled, ["key", "field"], "written_at", "value")
+    values = settled.unionByName(dump.where(is_wanted), allowMissingColumns=True)
+    return value_periods(values, "value", Cuts(accepted, ["key", "field"], ["written_at"]))
 
 
 def lookup_outcomes(events: DataFrame, dump: DataFrame) -> DataFrame:
@@ -103,7 +109,8 @@ def refresh_attributes(
 
     The store is asked once per user, and only files with a changed user are rewritten.
     """
-    held = table.read().select("user_id", F.struct(*fields).alias("held")).dropna().distinct()
+    users = table.read().where(F.isnotnull("user_id")).select("user_id", *fields).distinct()
+    held = materialize(users, "users").select("user_id", F.struct(*fields).alias("held"))
     changed = materialize(
         enrich_from_store(held, store, fields)
         .withColumn("fresh", F.struct(*fields))
@@ -129,12 +136,7 @@ def changed_attributes(
     """The events whose fields differ between two states, with ``old_`` and ``new_`` values."""
     old = before.select("event_id", "user_id", F.struct(*fields).alias("old"))
     new = after.select("event_id", F.struct(*fields).alias("new"))
-    values = [F.col(age)[field].alias(f"{age}_{field}") for field in fields for age in ("old", "new")]
+    ages = ("old", "new")
+    values = [F.col(age)[field].alias(f"{age}_{field}") for field in fields for age in ages]
     differing = old.join(new, "event_id").where(F.col("old") != F.col("new"))
     return differing.select("event_id", "user_id", *values)
-
-
-def _dump_then_writes(dump: DataFrame, writes: DataFrame) -> DataFrame:
-    """The accepted writes, and the dump as writes with a null time."""
-    accepted = writes.where(F.isnotnull("value"))
-    return accepted.unionByName(dump.withColumn("write_id", F.lit(0)), allowMissingColumns=True)

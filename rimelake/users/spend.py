@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rimelake.functions.numbers import finite, money_sum
 from rimelake.operators.ranking import top_k_per_group
-from rimelake.users.enrichment import distinct_events, user_attributes
+from rimelake.users.enrichment import distinct_events, enrich_totals
 
 
 def spend_by_attributes(events: DataFrame, dump: DataFrame) -> DataFrame:
@@ -44,9 +44,9 @@ def top_spenders(events: DataFrame, dump: DataFrame, per_segment: int) -> DataFr
 
 
 def _spend_per_user(events: DataFrame, dump: DataFrame) -> DataFrame:
-    return (
+    totals = (
         distinct_events(events)
         .groupBy("user_id")
         .agg(F.count("*").alias("n_events"), money_sum(finite(F.col("amount"))).alias("amount_sum"))
-        .join(user_attributes(dump), "user_id", "left")
     )
+    return enrich_totals(totals, dump)

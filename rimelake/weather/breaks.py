@@ -1,14 +1,13 @@
 """Breaks: lasting shifts in a station's temperatures, as after a move or a new instrument.
 
 Weather hides such a shift in the station's own series, but nearby stations share the weather. In
-the difference between a station and the mean of its area, a break stands out as a step.
+the difference between a station's monthly means and the median of its area, a break is a step.
 
-That mean is itself disturbed: it jumps whenever a warmer or colder station joins or leaves, and it
-echoes every member's breaks. So the comparison is repeated. Each pass takes the levels and breaks
-found so far out of all series, compares again, and accepts a new step only where no station of the
-area shows a clearer one at about the same time.
+That median is itself disturbed: it moves when a warmer or colder station joins or leaves, and a
+little with every member's breaks. So the comparison is repeated, each time with the levels and steps
+found so far taken out of all series. Last, each step is pinned to a day from the daily readings.
 
-A station's days, and an area's, travel as arrays in one row, which the calendar bounds.
+A station's months, and an area's, travel as arrays in one row, which the calendar bounds.
 """
 
 from __future__ import annotations
@@ -17,39 +16,45 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rimelake.functions.numbers import clamp
 from rimelake.operators.joins import lookup_join
 from rimelake.operators.proximity import locate, neighbourhoods
 from rimelake.shipping import ship_with_tasks
 from rimelake.sources.scratch import materialize
-from rimelake.weather.daily import daily_temperature
-from rimelake.weather.neighbours import NEIGHBOUR_RADIUS_M
+from rimelake.weather.daily import STATION_MONTH, days_of, temperature_sheets
+from rimelake.weather.neighbours import AREA_MONTH, NEIGHBOUR_RADIUS_M, in_areas
 
 ship_with_tasks(__name__)
 
-STEPS_TYPE = (
-    "array<struct<day: int, shift: double, score: double, share_after: double, is_new: boolean>>"
+# A station's offset in each of its months, and its steps. Months are named by their first day.
+FIT_SCHEMA = (
+    "offsets array<double>,"
+    " steps array<struct<last_before: int, first_after: int, before: double, after: double,"
+    " score: double>>"
 )
-# Turns the median absolute value of normal noise into its standard deviation.
-MAD_TO_SIGMA = 1.4826
-SPIKE_SIGMAS = 4
-SPIKE_WINDOW_DAYS = 15
-NOISE_BLOCK_DAYS = 5
+# Turns the median absolute difference of two normal values into the standard deviation of one.
+DIFFERENCE_TO_SIGMA = 1.0484
+# A day further than this from its month's median is a faulty reading rather than weather.
+SPIKE = 150
 
 
 @dataclass(frozen=True)
 class BreakRules:
-    """What counts as a break; shifts are in tenths of a degree and scores in standard errors."""
-
-    min_shift: float = 8.0
-    min_score: float = 6.0
-    min_days: int = 30
+    """What counts as a break; sizes are in tenths of a degree and scores in standard errors."""
+
+    min_shift: float = 10.0
+    min_score: float = 5.0
+    # A short series can look calmer than any station is.
+    min_noise: float = 2.5
+    min_months: int = 2
+    min_days_per_month: int = 24
     # With a single neighbour there is no telling which of the two stations shifted.
     min_neighbours: int = 2
     radius_m: int = NEIGHBOUR_RADIUS_M
-    max_passes: int = 8
+    comparisons: int = 3
 
 
 def detect_breaks(
@@ -60,21 +65,29 @@ def detect_breaks(
     Adding ``delta`` to the station's temperatures from ``start_date`` to ``end_date``, the stretch
     that the break ends, brings them to the station's latest level.
     """
+    if rules.comparisons < 1:
+        raise ValueError("at least one comparison is needed")
     areas = neighbourhoods(locate(stations, "station_id"), "station_id", rules.radius_m)
-    days = daily_temperature(observations).withColumn("day", F.unix_date("date"))
-    series = _as_arrays(days, "station_id", ["day", "temp"]).join(areas, "station_id")
-    series = materialize(series, "series")
-
-    no_steps = F.array().cast(STEPS_TYPE)
-    fits = _compare(series.withColumns({"level": F.lit(0.0), "steps": no_steps}), rules)
-    # Steps mean nothing until the stations' levels are known.
-    fits = fits.withColumn("steps", no_steps)
-    for _ in range(rules.max_passes):
-        proposals = _compare(series.join(fits, "station_id"), rules)
-        if proposals.where(F.array_contains("steps.is_new", True)).isEmpty():
-            return _corrections(proposals)
-        fits = _accept_clearest(proposals, areas, rules)
-    return _corrections(fits)
+    areas = areas.select("station_id", "home", "areas")
+    sheets = materialize(temperature_sheets(observations).join(areas, "station_id"), "sheets")
+    series = _monthly_series(sheets, rules).join(areas, "station_id")
+    series = materialize(series.withColumn("offsets", F.array_repeat(F.lit(0.0), F.size("month"))), "series")
+    for _ in range(rules.comparisons):
+        series = materialize(_compare(series, rules), "series")
+    return _corrections(_date_steps(series, sheets), sheets)
+
+
+def _monthly_series(sheets: DataFrame, rules: BreakRules) -> DataFrame:
+    """Per station, each ``month`` with enough days and its ``mean`` without spikes."""
+    middle = F.floor(F.size(F.array_compact("temp")) / 2).cast("int")
+    centred = sheets.withColumn("median", F.get(F.sort_array("temp", asc=False), middle))
+    months = (
+        days_of(centred, "temp", keep=F.abs(F.col("temp") - F.col("median")) <= SPIKE)
+        .groupBy("station_id", F.unix_date("month_start").alias("month"))
+        .agg(F.avg("temp").alias("mean"), F.count("*").alias("days"))
+        .where(F.col("days") >= rules.min_days_per_month)
+    )
+    return _as_arrays(months, "station_id", ["month", "mean"])
 
 
 def _as_arrays(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -84,128 +97,105 @@ def _as_arrays(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
 
 
 def _compare(series: DataFrame, rules: BreakRules) -> DataFrame:
-    """Fit each station's ``level`` and ``steps`` anew against its area's adjusted series."""
-
-    def adjusted(day: Column, temp: Column) -> Column:
-        def without(value: Column, step: Column) -> Column:
-            return value - step["shift"] * ((day >= step["day"]).cast("int") - step["share_after"])
+    """Fit each station's ``offsets`` and ``steps`` anew against its area's adjusted series."""
 
-        return F.aggregate("steps", temp - F.col("level"), without)
-
-    @F.pandas_udf(f"level double, steps {STEPS_TYPE}")
+    @F.pandas_udf(FIT_SCHEMA)
     def fit(stations: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame([_fit_station(station, rules) for station in stations.itertuples()])
 
-    series = series.withColumn("adjusted", F.zip_with("day", "temp", adjusted))
-    area_days = (
-        series.withColumn("home", F.explode("areas"))
-        .select("home", F.inline(F.arrays_zip("day", "adjusted")))
-        .groupBy("home", F.col("day").alias("area_day"))
-        .agg(F.sum("adjusted").alias("area_total"), F.count("*").alias("area_size"))
-    )
-    totals = _as_arrays(area_days, "home", ["area_day", "area_total", "area_size"])
-    compared = lookup_join(series, materialize(totals, "areas"), ["home"], "inner")
-    fitted = compared.select(
-        "station_id", F.col("day")[0].alias("first_day"), fit(F.struct("*")).alias("fit")
+    # Rounding bounds the distinct values that the exact median of a crowded area has to hold.
+    adjusted = F.rint((F.col("mean") - F.col("offsets")) * 10) / 10
+    area_months = (
+        in_areas(series)
+        .select("home", F.inline(F.arrays_zip("month", "mean", "offsets")))
+        .groupBy("home", F.col("month").alias("area_month"))
+        .agg(F.median(adjusted).alias("area_mean"), F.count("*").alias("stations"))
+        .where(F.col("stations") > rules.min_neighbours)
     )
-    return materialize(fitted.select("station_id", "first_day", "fit.*"), "fits")
+    references = _as_arrays(area_months, "home", ["area_month", "area_mean"])
+    compared = lookup_join(series, references, ["home"], "inner")
+    fitted = compared.withColumn("fit", fit(F.struct("month", "mean", "area_month", "area_mean")))
+    return fitted.select("station_id", "home", "areas", "month", "mean", "fit.*")
 
 
-def _accept_clearest(proposals: DataFrame, areas: DataFrame, rules: BreakRules) -> DataFrame:
-    """Drop the new steps that may be the echo of a clearer one; true ones come up again."""
-    claims = (
-        proposals.select("station_id", F.inline("steps"))
-        .where("is_new")
-        .join(areas, "station_id")
-        .withColumn("period", F.floor(F.col("day") / rules.min_days))
+def _date_steps(series: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Give each step the day from which the station is most clearly on its new level."""
+    first_days = (F.date_from_unix_date(name) for name in ("last_before", "first_after"))
+    steps = series.select("station_id", "home", F.inline("steps")).withColumn(
+        "month_start", F.explode(F.sequence(*first_days, F.make_ym_interval(months=F.lit(1))))
     )
-    clearest = (
-        claims.withColumn("home", F.explode("areas"))
-        .withColumn("period", F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)))
-        .groupBy("home", "period")
-        .agg(F.max_by("station_id", F.struct("score", "station_id")).alias("clearest"))
+    steps = materialize(steps, "steps")
+    offsets = series.select("station_id", F.inline(F.arrays_zip("month", "offsets"))).select(
+        "station_id", F.date_from_unix_date("month").alias("month_start"), "offsets"
     )
-    outdone = (
-        claims.join(clearest, ["home", "period"])
-        .where(F.col("clearest") != F.col("station_id"))
-        .groupBy("station_id")
-        .agg(F.collect_list("day").alias("outdone"))
+    members = lookup_join(in_areas(sheets), steps.select(AREA_MONTH), AREA_MONTH, "semi")
+    references = (
+        days_of(members.join(offsets, STATION_MONTH), "temp")
+        .groupBy("home", "date")
+        .agg(F.median(F.rint(F.col("temp") - F.col("offsets"))).alias("reference"))
+    )
+    own_days = days_of(steps.join(sheets.select(*STATION_MONTH, "temp"), STATION_MONTH), "temp")
+
+    # A day's vote runs from minus a half on the old level to plus a half on the new one.
+    shift = F.col("after") - F.col("before")
+    vote = clamp((F.col("temp") - F.col("reference") - F.col("before")) / shift - 0.5, 1.0)
+    from_here_on = Window.partitionBy("station_id", "first_after").orderBy(F.desc("date"))
+    return (
+        own_days.join(references, ["home", "date"])
+        .withColumn("votes", F.sum(vote).over(from_here_on))
+        .groupBy("station_id", "first_after", shift.alias("shift"), "score")
+        .agg(F.max_by("date", F.struct("votes", "date")).alias("break_date"))
     )
-    upheld = F.filter("steps", lambda s: ~F.array_contains("outdone", s["day"]).eqNullSafe(True))
-    judged = proposals.join(outdone, "station_id", "left").withColumn("steps", upheld)
-    return materialize(judged.drop("outdone"), "fits")
 
 
-def _corrections(fits: DataFrame) -> DataFrame:
-    index, step = F.col("index"), F.col("step")
-    start = F.coalesce(F.get("steps", index - 1)["day"], "first_day")
-    later_shifts = F.slice("steps.shift", index + 1, F.size("steps"))
-    delta = F.aggregate(later_shifts, F.lit(0.0), lambda total, shift: total + shift)
-    return fits.select("*", F.posexplode("steps").alias("index", "step")).select(
+def _corrections(breaks: DataFrame, sheets: DataFrame) -> DataFrame:
+    first_dates = days_of(sheets, "temp").groupBy("station_id").agg(F.min("date").alias("first"))
+    in_order = Window.partitionBy("station_id").orderBy("break_date", "first_after")
+    from_here_on = in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return breaks.join(first_dates, "station_id").select(
         "station_id",
-        F.date_from_unix_date(step["day"]).alias("break_date"),
-        F.round(step["shift"], 1).alias("shift"),
-        F.round(step["score"], 1).alias("score"),
-        F.date_from_unix_date(start).alias("start_date"),
-        F.date_from_unix_date(step["day"] - 1).alias("end_date"),
-        F.round(delta).cast("bigint").alias("delta"),
+        "break_date",
+        F.round("shift", 1).alias("shift"),
+        F.round("score", 1).alias("score"),
+        F.coalesce(F.lag("break_date").over(in_order), "first").alias("start_date"),
+        F.date_sub("break_date", 1).alias("end_date"),
+        F.round(F.sum("shift").over(from_here_on)).cast("bigint").alias("delta"),
     )
 
 
-def _fit_station(station: tuple, rules: BreakRules) -> tuple[float, list[tuple]]:
-    """The level and steps of one station against the mean of the others in its area."""
-    at = np.searchsorted(station.area_day, station.day)
-    others = station.area_size[at] - 1
-    usable = others >= rules.min_neighbours
-    if not usable.any():
-        return station.level, []
-    others_mean = (station.area_total[at] - station.adjusted)[usable] / others[usable]
-    days, excess = station.day[usable], _without_spikes(station.temp[usable] - others_mean)
-
-    # The station is part of the others' mean too, so it moves only its share of the way.
-    share = np.mean(others[usable] / (others[usable] + 1))
-    level = station.level + share * (excess.mean() - station.level)
-    cuts = sorted(_find_steps(excess, _noise(excess), rules))
-    means = [part.mean() for part in np.split(excess, [cut for cut, _ in cuts])]
+def _fit_station(station: tuple, rules: BreakRules) -> tuple[np.ndarray, list[tuple]]:
+    """Describe a station's excess over its area as levels that steps divide."""
+    months, own, area = np.intersect1d(station.month, station.area_month, return_indices=True)
+    if not len(months):
+        return np.zeros(len(station.month)), []
+    excess = station.mean[own] - station.area_mean[area]
+    noise = DIFFERENCE_TO_SIGMA * np.median(np.abs(np.diff(excess))) if len(excess) > 1 else 0.0
+    scores = _find_steps(excess, max(noise, rules.min_noise), rules)
+    while True:
+        cuts = sorted(scores)
+        levels = np.array([np.median(part) for part in np.split(excess, cuts)])
+        shifts = np.abs(np.diff(levels))
+        if not cuts or shifts.min() >= rules.min_shift:
+            break
+        # A few odd months can move a mean; a break also moves the median.
+        del scores[cuts[shifts.argmin()]]
     steps = [
-        (
-            int(days[cut]),
-            shift,
-            score,
-            np.mean(days >= days[cut]),
-            all(abs(days[cut] - known["day"]) >= rules.min_days for known in station.steps),
-        )
-        for (cut, score), shift in zip(cuts, np.diff(means))
+        (int(months[cut - 1]), int(months[cut]), before, after, scores[cut])
+        for cut, before, after in zip(cuts, levels, levels[1:])
     ]
-    return level, steps
-
-
-def _without_spikes(values: np.ndarray) -> np.ndarray:
-    window = pd.Series(values).rolling(SPIKE_WINDOW_DAYS, center=True, min_periods=1)
-    typical = window.median().to_numpy()
-    distance = np.abs(values - typical)
-    return np.where(distance > SPIKE_SIGMAS * MAD_TO_SIGMA * np.median(distance), typical, values)
-
-
-def _noise(values: np.ndarray) -> float:
-    """Noise per day, judged from changes between blocks of days, since days are not independent."""
-    blocks = values[: len(values) // NOISE_BLOCK_DAYS * NOISE_BLOCK_DAYS]
-    changes = np.diff(blocks.reshape(-1, NOISE_BLOCK_DAYS).mean(axis=1))
-    spread = MAD_TO_SIGMA * np.median(np.abs(changes)) if len(changes) else 0.0
-    return max(spread * np.sqrt(NOISE_BLOCK_DAYS / 2), 1.0)
+    return levels[np.searchsorted(months[cuts], station.month, side="right")], steps
 
 
-def _find_steps(values: np.ndarray, noise: float, rules: BreakRules) -> list[tuple[int, float]]:
-    """Positions and scores of steps, by splitting at the clearest one and searching both sides."""
-    before = np.arange(rules.min_days, len(values) - rules.min_days + 1)
+def _find_steps(values: np.ndarray, noise: float, rules: BreakRules) -> dict[int, float]:
+    """Scores of steps by position, from splitting at the clearest one and searching both sides."""
+    before = np.arange(rules.min_months, len(values) - rules.min_months + 1)
     if not len(before):
-        return []
+        return {}
     after, sums = len(values) - before, np.cumsum(values)[before - 1]
     shifts = np.abs((values.sum() - sums) / after - sums / before)
     scores = shifts / (noise * np.sqrt(1 / before + 1 / after))
-    best = scores.argmax()
-    if scores[best] < rules.min_score or shifts[best] < rules.min_shift:
-        return []
-    cut = before[best]
-    later = [(cut + at, score) for at, score in _find_steps(values[cut:], noise, rules)]
-    return [*_find_steps(values[:cut], noise, rules), (cut, scores[best]), *later]
+    if scores.max() < rules.min_score:
+        return {}
+    cut = int(before[scores.argmax()])
+    later = {cut + at: score for at, score in _find_steps(values[cut:], noise, rules).items()}
+    return _find_steps(values[:cut], noise, rules) | {cut: scores.max()} | later

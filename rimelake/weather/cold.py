@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rimelake.functions.dates import consecutive_days_id
 from rimelake.operators.ranking import top_k_per_group
 from rimelake.sources.snapshots import Snapshot
 from rimelake.sources.versioned import VersionedTable
-from rimelake.weather.daily import daily_low
+from rimelake.weather.daily import days_of, low_sheets, per_station_day
 
 # -82 degrees Celsius.
 EXTREME_LIMIT = -820
@@ -35,7 +35,7 @@ def save_cold_table(table: VersionedTable, rows: DataFrame) -> Snapshot:
 def cold_spells(observations: DataFrame, limit: int = EXTREME_LIMIT) -> DataFrame:
     """Each station's runs of consecutive days with a temperature at or below the limit."""
     return (
-        daily_low(cold_rows(observations, limit))
+        per_station_day(cold_rows(observations, limit), min_temp=F.min("tempAvg"))
         .withColumn("spell", consecutive_days_id(["station_id"]))
         .groupBy("station_id", "spell")
         .agg(
@@ -50,8 +50,16 @@ def cold_spells(observations: DataFrame, limit: int = EXTREME_LIMIT) -> DataFram
 
 
 def coldest_days(observations: DataFrame, stations: DataFrame, per_year: int) -> DataFrame:
-    """The coldest station-days of each year with the station's name and country."""
-    days = daily_low(observations).withColumn("year", F.year("date"))
+    """The coldest station-days of each year with the station's name and country.
+
+    A year's first days all lie on the sheets that come first by their own coldest day, so only
+    those are unpacked.
+    """
+    sheets = low_sheets(observations).withColumn("year", F.year("month_start"))
+    low = F.array_min("min_temp")
+    best_day_first = [low, "month_start", F.array_position("min_temp", low), "station_id"]
+    leading = top_k_per_group(sheets, ["year"], best_day_first, per_year).drop("position")
+    days = days_of(leading, "min_temp")
     coldest = top_k_per_group(days, ["year"], ["min_temp", "date", "station_id"], per_year)
     return coldest.join(stations, "station_id", "left").select(
         "year", "position", "station_id", "date", "min_temp", "name", "country"
@@ -63,17 +71,23 @@ def broken_records(observations: DataFrame) -> DataFrame:
 
     The first year in which a station has a month only sets the mark.
     """
-    by_date = Window.partitionBy("station_id", "month").orderBy("date")
-    earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
-    marks = (
-        daily_low(observations)
-        .withColumn("month", F.month("date"))
-        .withColumn("previous_low", F.min("min_temp").over(earlier))
-        .where(F.isnull("previous_low") | (F.col("min_temp") < F.col("previous_low")))
-    )
+    same_month = Window.partitionBy("station_id", "month")
+    marks = low_sheets(observations).withColumn("month", F.month("month_start"))
+    # A month without a record holds no day with one, so the first cut is made on whole sheets.
+    low = F.array_min("min_temp")
+    marks = _undercutting(marks, low, same_month.orderBy("month_start"))
+    by_date = same_month.orderBy("date")
+    marks = _undercutting(days_of(marks, "min_temp"), F.col("min_temp"), by_date)
     dated = marks.withColumns(
         {"previous_date": F.lag("date").over(by_date), "first_date": F.min("date").over(by_date)}
     )
     return dated.where(F.year("date") > F.year("first_date")).select(
         "station_id", "date", "min_temp", "previous_low", "previous_date"
     )
+
+
+def _undercutting(rows: DataFrame, low: Column, series: WindowSpec) -> DataFrame:
+    """The first row of a series and those lower than its ``previous_low``."""
+    earlier = series.rowsBetween(Window.unboundedPreceding, -1)
+    marked = rows.withColumn("previous_low", F.min(low).over(earlier))
+    return marked.where(F.isnull("previous_low") | (low < F.col("previous_low")))

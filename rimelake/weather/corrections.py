@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,10 +56,12 @@ def apply_batches(
     base = base or table.snapshot()
     deltas = materialize(net_deltas(corrections, "batch_no"), "deltas")
     issued = {row.batch_no for row in deltas.select("batch_no").distinct().collect()}
-    pending = sorted(issued - _settled(base))[:stop_after]
+    pending = sorted(issued - _settled(base))
+    run = _CorrectionRun(table, _effective(deltas.where(F.col("batch_no").isin(pending))))
+    chosen = pending[:stop_after]
     results = {}
-    for batches in [pending] if together else [[batch] for batch in pending]:
-        base = _commit_batches(table, deltas, batches, base)
+    for batches in [chosen] if together else [[batch] for batch in chosen]:
+        base = run.commit(batches, base)
         results |= dict.fromkeys(batches, base)
     return results
 
@@ -101,25 +105,40 @@ def limit_crossings(
     )
 
 
-def _commit_batches(
-    table: VersionedTable, deltas: DataFrame, batches: list[int], base: Snapshot
-) -> Snapshot:
-    def plan(snapshot: Snapshot) -> Change | None:
-        due = sorted(set(batches) - _settled(snapshot))
+class _CorrectionRun:
+    """Commits batches one after another without rewriting the archive for each of them.
+
+    Corrections are few but scattered over nearly all files. A commit therefore sets the rows that
+    any later batch corrects apart, in files of their own, and later commits rewrite only those.
+    """
+
+    def __init__(self, table: VersionedTable, deltas: DataFrame) -> None:
+        self._table, self._deltas = table, deltas
+        # Files never change, so a path without a row to correct stays so whoever commits next.
+        self._clear: Sequence[str] = []
+
+    def commit(self, batches: list[int], base: Snapshot) -> Snapshot:
+        return self._table.commit(lambda snapshot: self._plan(snapshot, batches), base=base)
+
+    def _plan(self, base: Snapshot, batches: list[int]) -> Change | None:
+        due = sorted(set(batches) - _settled(base))
         if not due:
             return None
-        net = deltas.where(F.col("batch_no").isin(due)).drop("batch_no")
-        if len(due) > 1:
-            net = net.groupBy(STATION_DAY).agg(F.sum("delta").alias("delta"))
-        net = _effective(net)
-        kept, rows = table.split(snapshot, lambda r: lookup_join(r, net, STATION_DAY, "semi"))
-        if rows is not None:
-            corrected = checked_add("tempAvg", F.coalesce("delta", F.lit(0)))
-            rows = lookup_join(rows, net, STATION_DAY).withColumn("tempAvg", corrected).drop("delta")
-        applied = [*snapshot.progress.get(APPLIED, []), *due]
-        return Change("correct", kept, rows, {**snapshot.progress, APPLIED: applied})
-
-    return table.commit(plan, base=base)
+        progress = {**base.progress, APPLIED: [*base.progress.get(APPLIED, []), *due]}
+        self._clear, rows = self._table.split(base, self._corrected_rows, self._clear)
+        if rows is None:
+            return Change("correct", base.paths, progress=progress)
+
+        net = self._deltas.where(F.col("batch_no").isin(due))
+        net = net.groupBy(STATION_DAY).agg(F.sum("delta").alias("delta"))
+        corrected = checked_add("tempAvg", F.coalesce("delta", F.lit(0)))
+        changed = lookup_join(self._corrected_rows(rows), net, STATION_DAY, shaped_like=rows)
+        changed = changed.withColumn("tempAvg", corrected).drop("delta").hint("rebalance")
+        others = lookup_join(rows, self._deltas, STATION_DAY, "anti")
+        return Change("correct", self._clear, others.unionByName(changed), progress)
+
+    def _corrected_rows(self, rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, self._deltas, STATION_DAY, "semi")
 
 
 def _effective(deltas: DataFrame) -> DataFrame:

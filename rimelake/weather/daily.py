@@ -1,9 +1,13 @@
-"""From raw observations to one row per station and day, or station and month.
+"""From raw observations to one value per station and day.
 
 The archive has no key: a station may report a day any number of times. Nearly every analysis
-therefore starts here. The aggregation is combined inside each task before the shuffle, so a busy
-station costs no more than a quiet one, and afterwards the calendar bounds every station's rows,
-which is what makes windows and joins per station safe.
+therefore starts here. Reports are combined inside each task before the shuffle, so a busy station
+costs no more than a quiet one, and afterwards the calendar bounds every station's rows, which is
+what makes windows and joins per station safe.
+
+Days travel as *month sheets*: one row per station and ``month_start``, with a reading as an array
+that has a ``slot`` for each day. Shuffles and joins then move a thirtieth of the rows, and
+``days_of`` unpacks a sheet wherever it has arrived.
 """
 
 from __future__ import annotations
@@ -11,7 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rimelake.functions.slots import fill_slots
+
 STATION_DAY = ["station_id", "date"]
+STATION_MONTH = ["station_id", "month_start"]
+DAY_SLOTS = 31
 MIN_DAYS_PER_MONTH = 20
 
 
@@ -52,27 +60,59 @@ def station_days(observations: DataFrame) -> DataFrame:
     )
 
 
-def daily_temperature(observations: DataFrame) -> DataFrame:
-    """``temp``, the mean of a day's temperatures, for the days that have one."""
-    return per_station_day(observations.where(F.isnotnull("tempAvg")), temp=F.avg("tempAvg"))
+def with_slots(days: DataFrame) -> DataFrame:
+    """Add where each ``date`` lies on a sheet: its ``month_start`` and its ``slot``, from 0."""
+    slotted = days.withColumn("slot", F.day("date") - 1)
+    return slotted.withColumn("month_start", F.date_sub("date", "slot"))
+
+
+def month_sheets(observations: DataFrame, *whole_month: Column, **per_day: str) -> DataFrame:
+    """Sheets with one array per SQL aggregate, ignoring rows that lack a station or date."""
+    identified = with_text_ids(observations.dropna(subset=STATION_DAY))
+    arrays = (fill_slots(sql, "slot", DAY_SLOTS).alias(name) for name, sql in per_day.items())
+    return with_slots(identified).groupBy(STATION_MONTH).agg(*arrays, *whole_month)
+
+
+def temperature_sheets(observations: DataFrame) -> DataFrame:
+    """Sheets of ``temp``, the mean of a day's temperatures."""
+    return month_sheets(observations.where(F.isnotnull("tempAvg")), temp="avg(tempAvg)")
 
 
-def daily_low(observations: DataFrame) -> DataFrame:
-    """``min_temp``, the lowest of a day's temperatures, for the days that have one."""
-    return per_station_day(observations.where(F.isnotnull("tempAvg")), min_temp=F.min("tempAvg"))
+def low_sheets(observations: DataFrame) -> DataFrame:
+    """Sheets of ``min_temp``, the lowest of a day's temperatures."""
+    return month_sheets(observations.where(F.isnotnull("tempAvg")), min_temp="min(tempAvg)")
 
 
-def daily_precipitation(observations: DataFrame) -> DataFrame:
-    """A day's largest ``precipitation``, for the days measured; negative values measure nothing."""
+def precipitation_sheets(observations: DataFrame) -> DataFrame:
+    """Sheets of a day's largest ``precipitation``; negative values measure nothing."""
     measured = observations.where(F.col("precipitation") >= 0)
-    return per_station_day(measured, precipitation=F.max("precipitation"))
+    return month_sheets(measured, precipitation="max(precipitation)")
+
+
+def days_of(sheets: DataFrame, reading: str, keep: Column | None = None) -> DataFrame:
+    """One row per ``date`` and ``slot`` that has the reading, or else for which ``keep`` is true."""
+    others = [name for name in sheets.columns if name != reading]
+    slots = sheets.select(*others, F.posexplode(reading).alias("slot", reading))
+    days = slots.where(F.isnotnull(reading) if keep is None else keep)
+    return days.withColumn("date", F.date_add("month_start", "slot"))
+
+
+def by_station(sheets: DataFrame) -> DataFrame:
+    """Line up each station's sheets, so that windows over their days need no further shuffle."""
+    return sheets.repartition("station_id").sortWithinPartitions(STATION_MONTH)
 
 
 def monthly_temperature(observations: DataFrame, min_days: int = MIN_DAYS_PER_MONTH) -> DataFrame:
     """``mean_temp`` and ``n_days`` of each station, year and month with enough days."""
     return (
-        daily_temperature(observations)
-        .groupBy("station_id", F.year("date").alias("year"), F.month("date").alias("month"))
+        days_of(temperature_sheets(observations), "temp")
+        .groupBy(STATION_MONTH)
         .agg(F.count("*").cast("int").alias("n_days"), F.avg("temp").alias("mean_temp"))
         .where(F.col("n_days") >= min_days)
+        .select("station_id", *year_and_month(), "n_days", "mean_temp")
     )
+
+
+def year_and_month() -> list[Column]:
+    """The ``year`` and ``month`` of a sheet."""
+    return [F.year("month_start").alias("year"), F.month("month_start").alias("month")]

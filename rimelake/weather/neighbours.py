@@ -1,47 +1,60 @@
-"""Using nearby stations to fill and to check a station's readings."""
+"""Using nearby stations to fill and to check a station's readings.
+
+Both jobs first narrow down the days that need a look at their neighbours. Only those are joined
+with the month sheets of the stations around them.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rimelake.functions.slots import merge_slots
 from rimelake.operators.joins import lookup_join
-from rimelake.operators.proximity import locate, neighbourhoods, sites_within
+from rimelake.operators.profile import union_all
+from rimelake.operators.proximity import CROWD, locate, neighbourhoods, pair_nearby, widening_radii
 from rimelake.sources.scratch import materialize
-from rimelake.weather.daily import STATION_DAY, daily_temperature, per_station_day
+from rimelake.weather.daily import (
+    DAY_SLOTS,
+    STATION_DAY,
+    STATION_MONTH,
+    days_of,
+    month_sheets,
+    temperature_sheets,
+)
 
 NEIGHBOUR_RADIUS_M = 50_000
 SITE_DAY = ["site", "date"]
+AREA_MONTH = ["home", "month_start"]
 
 
 def borrow_precipitation(
-    observations: DataFrame, stations: DataFrame, radius_m: int = NEIGHBOUR_RADIUS_M
+    observations: DataFrame,
+    stations: DataFrame,
+    radius_m: int = NEIGHBOUR_RADIUS_M,
+    crowd: int = CROWD,
 ) -> DataFrame:
     """For each reported day without precipitation, that of the nearest station that measured it.
 
-    Ties go to the smaller id. Without a donor in the radius, the donor's columns are null.
+    Ties go to the smaller id. Without a donor in the radius, the donor's columns are null. Where
+    stations crowd together, the search starts close by and widens only for the days still open.
     """
     located = locate(stations, "station_id")
-    measured = F.when(F.col("precipitation") >= 0, F.col("precipitation"))
-    days = per_station_day(observations, precipitation=F.max(measured))
-    days = materialize(days.join(located.drop("place"), "station_id", "left"), "days")
-
-    gaps = days.where(F.isnull("precipitation")).drop("precipitation")
-    offers = (
-        days.dropna()
-        .groupBy(F.col("site").alias("near_site"), "date")
-        .agg(F.min(F.struct(F.col("station_id").alias("donor_id"), "precipitation")).alias("offer"))
-    )
-    nearest = F.min(F.struct("distance_m", "offer.donor_id", "offer.precipitation"))
-    donors = (
-        gaps.select(SITE_DAY)
-        .distinct()
-        .join(sites_within(located, radius_m), "site")
-        .join(offers, ["near_site", "date"])
-        .groupBy(SITE_DAY)
-        .agg(nearest.alias("donor"))
-    )
-    return lookup_join(gaps, donors, SITE_DAY).select(
+    # A day without a measurement is negative here, and one without a report is null.
+    sheets = month_sheets(observations, precipitation="max(coalesce(precipitation, -1))")
+    sheets = materialize(sheets, "sheets")
+    gaps = days_of(sheets, "precipitation", keep=F.col("precipitation") < 0).drop("precipitation")
+
+    answers = []
+    *inner_radii, _ = widening_radii(located, radius_m, crowd)
+    for reach in inner_radii:
+        tried = materialize(_nearest_donors(gaps, sheets, located, reach), "donors")
+        answers.append(tried.where(F.isnotnull("donor")))
+        gaps = tried.where(F.isnull("donor")).drop("donor")
+    answers.append(_nearest_donors(gaps, sheets, located, radius_m))
+    return union_all(answers).select(
         *STATION_DAY, "donor.donor_id", "donor.distance_m", "donor.precipitation"
     )
 
@@ -52,27 +65,30 @@ def suspect_temperatures(
     radius_m: int = NEIGHBOUR_RADIUS_M,
     tolerance: float = 100,
     min_neighbours: int = 3,
+    crowd: int = CROWD,
 ) -> DataFrame:
     """Station-days further than ``tolerance`` from the median of the stations within the radius.
 
-    ``delta`` would bring the day to that median. A median lies between its extremes, so a day close
-    to both extremes of its area is cleared without looking at single neighbours. The few that are
-    left are compared with every neighbour.
+    ``delta`` would bring the day to that median. Nearly all days are cleared by figures of their
+    whole area. The few that are left are compared with every neighbour.
     """
     located = locate(stations, "station_id")
     areas = neighbourhoods(located, "station_id", radius_m)
-    days = materialize(daily_temperature(observations).join(areas, "station_id"), "days")
-    suspects = materialize(_far_from_an_extreme(days, tolerance, min_neighbours), "suspects")
+    sheets = materialize(temperature_sheets(observations).join(areas, "station_id"), "sheets")
+    suspects = _far_from_an_extreme(sheets, tolerance, min_neighbours)
+    if len(widening_radii(located, radius_m, crowd)) > 1:
+        suspects = _far_from_many(materialize(suspects, "suspects"), sheets, tolerance)
+    suspects = materialize(suspects, "suspects")
 
+    around = _readings_around(suspects, sheets, "temp", radius_m)
+    tallies = around.groupBy(*SITE_DAY, F.col("temp").alias("near_temp")).count()
+    # A station's own reading is among those around its site.
+    others = F.col("count") - (F.col("near_temp") == F.col("temp")).cast("int")
     reading = [*SITE_DAY, "temp"]
-    readings = days.groupBy(reading).count().toDF("near_site", "date", "near_temp", "stations")
-    is_own = (F.col("near_site") == F.col("site")) & (F.col("near_temp") == F.col("temp"))
-    others = F.col("stations") - is_own.cast("int")
     verdicts = (
         suspects.select(reading)
         .distinct()
-        .join(sites_within(located, radius_m), "site")
-        .join(readings, ["near_site", "date"])
+        .join(tallies, SITE_DAY)
         .groupBy(reading)
         .agg(
             F.sum(others).cast("int").alias("neighbours"),
@@ -81,17 +97,69 @@ def suspect_temperatures(
         .withColumn("delta", F.col("neighbour_median") - F.col("temp"))
         .where((F.col("neighbours") >= min_neighbours) & (F.abs("delta") > tolerance))
     )
-    return lookup_join(suspects, verdicts, reading, "inner").drop("site")
+    flagged = lookup_join(suspects.select("station_id", *reading), verdicts, reading, "inner")
+    return flagged.drop("site")
+
+
+def in_areas(rows: DataFrame) -> DataFrame:
+    """Each row once for every area that it counts towards, with that area as its ``home``."""
+    return rows.withColumn("home", F.explode("areas"))
+
+
+def _readings_around(days: DataFrame, sheets: DataFrame, reading: str, radius_m: int) -> DataFrame:
+    """For each site and date of the days, the reading of every station within the radius."""
+    wanted = F.bit_or(F.expr("shiftleft(1, slot)")).alias("wanted")
+    seekers = materialize(days.groupBy(*AREA_MONTH, "site", "place").agg(wanted), "seekers")
+    residents = sheets.select(*STATION_MONTH, "place", "areas", reading)
+    nearby = pair_nearby(seekers, residents, ["month_start"], radius_m)
+    return days_of(nearby, reading, keep=(F.getbit("wanted", "slot") == 1) & F.isnotnull(reading))
 
 
-def _far_from_an_extreme(days: DataFrame, tolerance: float, min_neighbours: int) -> DataFrame:
-    low, temp, high = F.col("low"), F.col("temp"), F.col("high")
-    unsettled = (
-        days.select(F.explode("areas").alias("home"), "date", "temp")
-        .groupBy("home", "date")
-        .agg(F.min(temp).alias("low"), F.max(temp).alias("high"), F.count("*").alias("stations"))
-        .where((high - low > tolerance) & (F.col("stations") > min_neighbours))
+def _nearest_donors(
+    gaps: DataFrame, sheets: DataFrame, located: DataFrame, radius_m: int
+) -> DataFrame:
+    areas = neighbourhoods(located, "station_id", radius_m)
+    placed = gaps.join(areas, "station_id", "left")
+    offers = _readings_around(
+        placed.dropna(subset=["site"]), sheets.join(areas, "station_id"), "precipitation", radius_m
+    )
+    nearest = F.min(F.struct("distance_m", F.col("station_id").alias("donor_id"), "precipitation"))
+    donors = offers.where(F.col("precipitation") >= 0).groupBy(SITE_DAY).agg(nearest.alias("donor"))
+    return lookup_join(placed, donors, SITE_DAY).select(*gaps.columns, "donor")
+
+
+def _far_from_an_extreme(sheets: DataFrame, tolerance: float, min_neighbours: int) -> DataFrame:
+    """A median lies between the extremes, so a day close to both of its area's is in the clear."""
+    extremes = (
+        in_areas(sheets)
+        .groupBy(AREA_MONTH)
+        .agg(
+            merge_slots("min", "temp", DAY_SLOTS).alias("lows"),
+            merge_slots("max", "temp", DAY_SLOTS).alias("highs"),
+            F.count("*").alias("stations"),
+        )
+        .where(F.col("stations") > min_neighbours)
     )
-    compared = lookup_join(days, unsettled, ["home", "date"], "inner")
-    far = compared.where(F.greatest(temp - low, high - temp) > tolerance)
-    return far.select(*STATION_DAY, "temp", "site")
+    temp, slot = F.col("temp"), F.col("slot")
+    is_far = F.greatest(temp - F.col("lows")[slot], F.col("highs")[slot] - temp) > tolerance
+    far = days_of(lookup_join(sheets, extremes, AREA_MONTH, "inner"), "temp", keep=is_far)
+    return far.select(*STATION_DAY, "temp", "site", "place", "tile", *AREA_MONTH, "slot")
+
+
+def _far_from_many(suspects: DataFrame, sheets: DataFrame, tolerance: float) -> DataFrame:
+    """In a crowd, one faulty reading is an extreme for everyone, so count the far readings.
+
+    A suspect differs from at least half of its neighbours. The rest of its tile are neighbours for
+    certain, and all that differ are in its area.
+    """
+    by_temp = Window.partitionBy("home", "date").orderBy("temp")
+    reach = math.floor(tolerance)
+    close = F.sum("count").over(by_temp.rangeBetween(-reach, reach))
+    far = F.sum("count").over(Window.partitionBy("home", "date")) - close
+    tallies = days_of(in_areas(sheets), "temp").groupBy("home", "date", "temp").count()
+    far_readings = tallies.select("home", "date", "temp", far.alias("far"))
+    tiles = days_of(sheets, "temp").groupBy("tile", "date").agg(F.count("*").alias("in_tile"))
+
+    counted = lookup_join(suspects, far_readings, ["home", "date", "temp"], "inner")
+    counted = lookup_join(counted, tiles, ["tile", "date"], "inner", shaped_like=suspects)
+    return counted.where(2 * F.col("far") >= F.col("in_tile") - 1).select(suspects.columns)

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from rimelake.functions.sketches import distinct_sketch, estimate_union
 from rimelake.operators.clipping import sigma_clip
-from rimelake.weather.daily import STATION_DAY, per_station_day, with_text_ids
+from rimelake.weather.daily import STATION_DAY, by_station, days_of, month_sheets, with_text_ids
 
 
 def station_coverage(observations: DataFrame, stations: DataFrame) -> DataFrame:
     """Date range, missing days and longest outage of every station, registered or observed."""
     previous = F.lag("date").over(Window.partitionBy("station_id").orderBy("date"))
     observed = (
-        per_station_day(observations, n_rows=F.count("*"))
+        days_of(by_station(month_sheets(observations, n_rows="sum(1)")), "n_rows")
         .withColumn("gap", F.datediff("date", previous).cast("bigint") - 1)
         .groupBy("station_id")
         .agg(

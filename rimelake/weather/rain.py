@@ -7,17 +7,25 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rimelake.functions.dates import DateLike, consecutive_days_id, parse_date, strict_date
+from rimelake.functions.dates import DateLike, day_bit, day_block, parse_date, strict_date
 from rimelake.operators.joins import lookup_join, prefilter
 from rimelake.weather.daily import (
     STATION_DAY,
-    daily_precipitation,
+    STATION_MONTH,
+    by_station,
+    days_of,
     is_rain,
     is_station,
     per_station_day,
+    precipitation_sheets,
     with_text_ids,
+    year_and_month,
 )
 
+# These put a measure ahead of a date in one number. Ordering by a struct would make Spark sort.
+DATE_RANGE = 2**32
+DAYS_OF_YEAR = 366
+
 
 def station_slice(observations: DataFrame, station: str, dates: Iterable[DateLike]) -> DataFrame:
     """One station's rows on the given dates; a malformed date is refused."""
@@ -32,13 +40,24 @@ def count_rain_days(observations: DataFrame) -> DataFrame:
 
 
 def rain_per_station(observations: DataFrame) -> DataFrame:
-    """Each station's rows, rainy rows and distinct rainy dates; null ids form one group."""
-    counts = observations.groupBy("station_id").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(is_rain()).alias("rain_days"),
-        F.count_distinct(F.when(is_rain(), F.col("date"))).alias("rain_dates"),
+    """Each station's rows, rainy rows and distinct rainy dates; null ids form one group.
+
+    Rainy dates are marked as bits, so only one row per station and block of days is shuffled.
+    """
+    blocks = (
+        with_text_ids(observations)
+        .groupBy("station_id", day_block("date"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(is_rain()).alias("rain_days"),
+            F.bit_or(F.when(is_rain(), day_bit("date"))).alias("rainy"),
+        )
+    )
+    return blocks.groupBy("station_id").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("rain_days").alias("rain_days"),
+        F.sum(F.coalesce(F.bit_count("rainy"), F.lit(0))).alias("rain_dates"),
     )
-    return with_text_ids(counts)
 
 
 def answer_requests(requests: DataFrame, observations: DataFrame) -> DataFrame:
@@ -73,17 +92,18 @@ def rain_by_country(observations: DataFrame, stations: DataFrame) -> DataFrame:
 
     ``level`` tells a subtotal's nulls from the null country of unregistered stations.
     """
+    sums = ["measured_days", "rain_days", "precipitation_sum"]
     months = (
-        daily_precipitation(observations)
-        .groupBy("station_id", F.year("date").alias("year"), F.month("date").alias("month"))
+        days_of(precipitation_sheets(observations), "precipitation")
+        .groupBy(STATION_MONTH)
         .agg(
             F.count("*").alias("measured_days"),
             F.count_if(is_rain()).alias("rain_days"),
             F.sum("precipitation").alias("precipitation_sum"),
         )
+        .select("station_id", *year_and_month(), *sums)
     )
     level = F.lit(["month", "year", "country", "total"])[F.bit_count(F.grouping_id())]
-    sums = ["measured_days", "rain_days", "precipitation_sum"]
     return (
         months.join(stations.select("station_id", "country"), "station_id", "left")
         .rollup("country", "year", "month")
@@ -98,21 +118,28 @@ def rain_by_country(observations: DataFrame, stations: DataFrame) -> DataFrame:
 
 def longest_spells(observations: DataFrame) -> DataFrame:
     """Per station, the number of wet and of dry spells and the longest, the earliest on a tie."""
-    kind = F.when(is_rain(), "wet").otherwise("dry")
-    spells = (
-        daily_precipitation(observations)
-        .withColumn("kind", kind)
-        .withColumn("spell", consecutive_days_id(["station_id", "kind"]))
-        .groupBy("station_id", "kind", "spell")
-        .agg(F.count("*").cast("int").alias("days"), F.min("date").alias("start_date"))
+    by_date = Window.partitionBy("station_id").orderBy("date")
+    goes_on = (F.datediff(F.lead("date").over(by_date), "date") == 1) & (
+        F.lead("wet").over(by_date) == F.col("wet")
+    )
+    last_days = (
+        _measured_days(observations)
+        .withColumn("wet", is_rain())
+        .withColumns({"days_so_far": F.row_number().over(by_date), "goes_on": goes_on})
+        .where(~F.col("goes_on").eqNullSafe(True))
     )
-    longest = F.max("days")
-    start = F.min_by("start_date", F.struct(-F.col("days"), "start_date"))
-    return spells.groupBy("station_id", "kind").agg(
-        F.count("*").alias("spells"),
-        longest.alias("longest_days"),
-        start.alias("start_date"),
-        F.date_add(start, longest - 1).alias("end_date"),
+    length = F.col("days_so_far") - F.lag("days_so_far", 1, 0).over(by_date)
+    longest = F.max("length")
+    end_date = F.max_by("date", F.col("length").cast("bigint") * DATE_RANGE - F.unix_date("date"))
+    return (
+        last_days.withColumn("length", length)
+        .groupBy("station_id", F.when(F.col("wet"), "wet").otherwise("dry").alias("kind"))
+        .agg(
+            F.count("*").alias("spells"),
+            longest.alias("longest_days"),
+            F.date_sub(end_date, longest - 1).alias("start_date"),
+            end_date.alias("end_date"),
+        )
     )
 
 
@@ -125,16 +152,22 @@ def wettest_periods(observations: DataFrame, days: int) -> DataFrame:
         raise ValueError("a period has at least one day")
     by_date = Window.partitionBy("station_id").orderBy("date")
     period = by_date.rowsBetween(1 - days, Window.currentRow)
-    periods = daily_precipitation(observations).select(
+    periods = _measured_days(observations).select(
         "station_id",
-        F.year("date").alias("year"),
         F.col("date").alias("end_date"),
         F.sum("precipitation").over(period).alias("precipitation_sum"),
         F.count_if(is_rain()).over(period).cast("int").alias("rain_days"),
         (F.datediff("date", F.lag("date", days - 1).over(by_date)) == days - 1).alias("unbroken"),
     )
-    wettest_first = Window.partitionBy("station_id", "year").orderBy(
-        F.desc("precipitation_sum"), "end_date"
+    wetness = F.col("precipitation_sum") * DAYS_OF_YEAR - F.dayofyear("end_date")
+    figures = ["end_date", "precipitation_sum", "rain_days"]
+    return (
+        periods.where("unbroken")
+        .withColumn("wetness", wetness)
+        .groupBy("station_id", F.year("end_date").alias("year"))
+        .agg(*(F.max_by(name, "wetness").alias(name) for name in figures))
     )
-    ranked = periods.where("unbroken").withColumn("position", F.row_number().over(wettest_first))
-    return ranked.where(F.col("position") == 1).drop("unbroken", "position")
+
+
+def _measured_days(observations: DataFrame) -> DataFrame:
+    return days_of(by_station(precipitation_sheets(observations)), "precipitation")

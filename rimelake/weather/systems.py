@@ -1,16 +1,24 @@
-"""Rain systems: rain days linked through nearby stations and adjoining dates."""
+"""Rain systems: rain days linked through nearby stations and adjoining dates.
+
+The graph is not one of single rain days. The stations of a tile are all near each other, so a run
+of days on which it rained anywhere in the tile, a *spell*, is connected as it is. Spells are the
+nodes, and two of them share an edge or two however many of their stations touch.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rimelake.functions.dates import day_bit, day_block, days_in_block
 from rimelake.operators.components import connected_components
 from rimelake.operators.joins import lookup_join
-from rimelake.operators.proximity import locate, sites_within
+from rimelake.operators.proximity import locate, neighbourhoods, pair_nearby
 from rimelake.sources.scratch import materialize
-from rimelake.weather.daily import daily_precipitation, is_rain
-from rimelake.weather.neighbours import NEIGHBOUR_RADIUS_M, SITE_DAY
+from rimelake.weather.daily import days_of, is_rain, precipitation_sheets
+from rimelake.weather.neighbours import NEIGHBOUR_RADIUS_M
+
+TILE_DAY = ["tile", "date"]
 
 
 def find_rain_systems(
@@ -19,21 +27,20 @@ def find_rain_systems(
     """One row per rain system, with its dates, first station, extent and precipitation.
 
     Rain days of located stations are linked if they lie at most a day and the radius apart, and a
-    system is all that chains of links connect. The graph's nodes are whole wet spells of a site,
-    whose days are linked anyway, which makes it several times smaller than one of single days.
+    system is all that chains of links connect.
     """
-    located = locate(stations, "station_id")
-    rainy = daily_precipitation(observations.where(is_rain()))
-    rain_days = materialize(rainy.join(located.drop("place"), "station_id"), "rain-days")
-    spell_days = _number_spells(rain_days.select(SITE_DAY).distinct())
-    links = _links(spell_days, sites_within(located, radius_m))
-    systems = connected_components(links, locality=["month"]).toDF("spell", "system")
+    areas = neighbourhoods(locate(stations, "station_id"), "station_id", radius_m)
+    sheets = precipitation_sheets(observations.where(is_rain())).join(areas, "station_id")
+    rain_days = days_of(materialize(sheets, "sheets"), "precipitation")
+    spell_days = _number_spells(rain_days.select(TILE_DAY).distinct())
+    links = _links(_contacts(rain_days, radius_m), spell_days)
+    systems = connected_components(links, locality=["block"]).toDF("spell", "system")
 
     labelled = spell_days.join(systems, "spell", "left").select(
-        *SITE_DAY, F.coalesce("system", "spell").alias("system")
+        *TILE_DAY, F.coalesce("system", "spell").alias("system")
     )
     by_station = (
-        lookup_join(rain_days, labelled, SITE_DAY, "inner")
+        lookup_join(rain_days, labelled, TILE_DAY, "inner")
         .groupBy("system", "station_id")
         .agg(
             F.min("date").alias("start_date"),
@@ -56,10 +63,10 @@ def find_rain_systems(
     )
 
 
-def _number_spells(site_days: DataFrame) -> DataFrame:
+def _number_spells(tile_days: DataFrame) -> DataFrame:
     """Give each day the number of its spell; the numbers are arbitrary, so writing fixes them."""
-    by_date = Window.partitionBy("site").orderBy("date")
-    marked = site_days.withColumns(
+    by_date = Window.partitionBy("tile").orderBy("date")
+    marked = tile_days.withColumns(
         {
             "is_first": ~F.lag("date").over(by_date).eqNullSafe(F.date_sub("date", 1)),
             "is_last": ~F.lead("date").over(by_date).eqNullSafe(F.date_add("date", 1)),
@@ -68,17 +75,44 @@ def _number_spells(site_days: DataFrame) -> DataFrame:
     return materialize(marked.withColumn("spell", F.last("spell", True).over(by_date)), "spells")
 
 
-def _links(spell_days: DataFrame, near_sites: DataFrame) -> DataFrame:
-    """Two spells touch exactly if one begins during the other or on the day after it."""
-    touching = F.sequence("date", F.date_add("date", F.col("is_last").cast("int")))
-    ongoing = spell_days.select(
-        F.col("site").alias("near_site"),
-        F.col("spell").alias("dst"),
-        F.explode(touching).alias("date"),
+def _contacts(rain_days: DataFrame, radius_m: int) -> DataFrame:
+    """The dates on which rain in a ``tile`` begins to touch rain in a ``near_tile``.
+
+    A site is ``damp`` on its wet days and the days after them, and rain touches where one site is
+    wet and a near one damp. Both are held as bits, so a pair of sites is tested once per block of
+    days, and its result is merged into that of the two tiles before anything is shuffled.
+    """
+    with_next_day = F.explode(F.array("date", F.date_add("date", 1)))
+    sites = materialize(
+        rain_days.withColumn("day", with_next_day)
+        .groupBy("tile", "place", "home", "areas", day_block("day").alias("block"))
+        .agg(
+            F.bit_or(F.when(F.col("day") == F.col("date"), day_bit("day"))).alias("wet"),
+            F.bit_or(day_bit("day")).alias("damp"),
+        ),
+        "sites",
     )
+    seekers = sites.select("tile", "place", "home", "block", "wet").dropna()
+    residents = sites.select(F.col("tile").alias("near_tile"), "place", "areas", "block", "damp")
+    touching = F.col("touching")
+    beginnings = touching.bitwiseAND(F.bitwise_not(F.shiftleft(touching, 1)))
     return (
-        spell_days.where("is_first")
-        .join(near_sites.where(F.col("site") != F.col("near_site")), "site")
-        .join(ongoing, ["near_site", "date"])
-        .select(F.col("spell").alias("src"), "dst", F.trunc("date", "month").alias("month"))
+        pair_nearby(seekers, residents, ["block"], radius_m)
+        .where(F.col("tile") != F.col("near_tile"))
+        .groupBy("tile", "near_tile", "block")
+        .agg(F.bit_or(F.col("wet").bitwiseAND(F.col("damp"))).alias("touching"))
+        .withColumn("date", F.explode(days_in_block(F.col("block"), beginnings)))
+        .drop("touching")
+    )
+
+
+def _links(contacts: DataFrame, spell_days: DataFrame) -> DataFrame:
+    """Contacts as edges between spells; a tile has few neighbours, so no key of the joins is hot."""
+    damp_days = F.sequence("date", F.date_add("date", F.col("is_last").cast("int")))
+    wet = spell_days.select(*TILE_DAY, F.col("spell").alias("src"))
+    damp = spell_days.select(
+        F.col("tile").alias("near_tile"),
+        F.explode(damp_days).alias("date"),
+        F.col("spell").alias("dst"),
     )
+    return contacts.join(wet, TILE_DAY).join(damp, ["near_tile", "date"]).select("src", "dst", "block")
