@@ -53,12 +53,6 @@ def day_bit(date: str) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.unix_date(date).bitwiseAND(63))
 
 
-def days_in_block(block: Column, bits: Column) -> Column:
-    """The dates of a block whose bits are set."""
-    marked = F.filter(F.lit(list(range(64))), lambda bit: F.getbit(bits, bit) == 1)
-    return F.transform(marked, lambda bit: F.date_from_unix_date(F.shiftleft(block, 6) + bit))
-
-
 def consecutive_days_id(keys: Sequence[str], date: str = "date") -> Column:
     """A number that rows of one key share exactly if they lie in one run of consecutive days.
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000.0
 AXES = ("x", "y", "z")
+# Far more than the rounding error of a position.
+MARGIN_M = 0.001
 
 
 def is_located(latitude: Column, longitude: Column) -> Column:
@@ -33,8 +35,36 @@ def distance_m(here: Column, there: Column) -> Column:
     """Great-circle distance between two places, in whole metres."""
     north = F.pow(F.sin((there["phi"] - here["phi"]) / 2), 2)
     east = F.pow(F.sin((there["lam"] - here["lam"]) / 2), 2)
-    haversine = F.least(north + F.cos(here["phi"]) * F.cos(there["phi"]) * east, F.lit(1.0))
-    return F.floor(2 * EARTH_RADIUS_M * F.asin(F.sqrt(haversine)) + 0.5)
+    return _arc_m(F.sqrt(north + F.cos(here["phi"]) * F.cos(there["phi"]) * east))
+
+
+def box(low: Column, high: Column) -> Column:
+    """The box between two corners; a single place is both corners of its own."""
+    return F.struct(low.alias("low"), high.alias("high"))
+
+
+def bounding_box(places: Column) -> Column:
+    """Aggregate: the smallest box around the places."""
+    parts = ("phi", "lam", *AXES)
+    low = F.struct(*(F.min(places[part]).alias(part) for part in parts))
+    high = F.struct(*(F.max(places[part]).alias(part) for part in parts))
+    return box(low, high)
+
+
+def distance_bounds(here: Column, there: Column) -> tuple[Column, Column]:
+    """The least and greatest ``distance_m`` between places in two boxes; exact for two places."""
+    gap = span = F.lit(0.0)
+    for axis in AXES:
+        ahead = there["low"][axis] - here["high"][axis]
+        behind = here["low"][axis] - there["high"][axis]
+        gap += F.pow(F.greatest(ahead, behind, F.lit(0.0)), 2)
+        span += F.pow(F.least(ahead, behind), 2)
+
+    def bound(chord: Column) -> Column:
+        exact = F.when(gap == span, distance_m(here["low"], there["low"]))
+        return exact.otherwise(_arc_m(chord / (2 * EARTH_RADIUS_M)))
+
+    return bound(F.sqrt(gap) - MARGIN_M), bound(F.sqrt(span) + MARGIN_M)
 
 
 def chord_m(arc_m: float) -> float:
@@ -63,5 +93,9 @@ def cells_within(here: Column, radius_m: Column, side_m: Column) -> Column:
     return F.flatten(F.transform(xs, slab))
 
 
+def _arc_m(share_of_diameter: Column) -> Column:
+    return F.floor(2 * EARTH_RADIUS_M * F.asin(F.least(share_of_diameter, F.lit(1.0))) + 0.5)
+
+
 def _cell_name(side_m: Column, *indices: Column) -> Column:
-    return F.concat_ws(":", side_m.cast("bigint"), *indices)
+    return F.concat_ws(":", side_m.cast("double"), *indices)

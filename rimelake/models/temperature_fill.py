@@ -7,25 +7,28 @@ have the day, from theirs as well.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rimelake.functions.numbers import clamp
 from rimelake.functions.slots import merge_slots
+from rimelake.models.least_squares import LeastSquares
 from rimelake.operators.joins import lookup_join
-from rimelake.operators.proximity import locate, neighbourhoods
+from rimelake.operators.proximity import Neighbourhoods, in_areas
 from rimelake.sources.scratch import materialize
 from rimelake.weather.daily import DAY_SLOTS, STATION_DAY, by_station, days_of, month_sheets
-from rimelake.weather.neighbours import AREA_MONTH, NEIGHBOUR_RADIUS_M, in_areas
+from rimelake.weather.neighbours import AREA_MONTH, NEIGHBOUR_RADIUS_M
 
 MIN_TRAINING_DAYS = 30
 # Anomalies beyond 15 degrees are more often faulty readings than weather.
 MAX_ANOMALY = 150.0
 # The share of an anomaly that is typically left a day later.
 PERSISTENCE = 0.7
-# The features of each regression; a day is estimated by the first for which it has them all.
-REGRESSIONS = (("bridged", "area_anomaly"), ("bridged",))
+# A day is estimated by the first regression for which it has all the features.
+REGRESSIONS = (
+    LeastSquares("anomaly", ("bridged", "area_anomaly")),
+    LeastSquares("anomaly", ("bridged",)),
+)
 
 
 def estimate_temperatures(
@@ -39,16 +42,17 @@ def estimate_temperatures(
     The temperatures of every month's ``held_out_day`` are hidden from the model at all stations,
     and returned as ``observed`` to measure it by. Real gaps are easier: there, neighbours can help.
     """
-    reported = F.bit_or(F.expr("shiftleft(1, slot)")).alias("reported")
-    sheets = _with_anomalies(month_sheets(observations, reported, temp="avg(tempAvg)"), held_out_day)
-    areas = neighbourhoods(locate(stations, "station_id"), "station_id", radius_m)
-    sheets = sheets.join(areas.select("station_id", "home", "areas"), "station_id", "left")
-    days = materialize(_featured_days(materialize(sheets, "sheets")), "days")
+    reported = F.expr("bit_or(shiftleft(1, slot)) AS reported")
+    sheets = month_sheets(observations, reported, temp="avg(tempAvg)")
+    areas = Neighbourhoods(stations, "station_id", radius_m).points
+    sheets = _with_anomalies(sheets, held_out_day).join(
+        areas.select("station_id", "home", "areas"), "station_id", "left"
+    )
+    days = materialize(_fold_training_days(_featured_days(materialize(sheets, "sheets"))), "days")
 
-    anomalies = [_regression(days, features, "anomaly") for features in REGRESSIONS]
-    estimate = F.col("normal") + F.coalesce(*anomalies)
-    wanted = days.where(F.isnull("anomaly"))
-    return wanted.select(*STATION_DAY, "observed", estimate.alias("estimate"))
+    sums = days.agg(*(F.sum(name).alias(name) for name in _products())).first().asDict()
+    estimate = F.col("normal") + F.coalesce(*(model.prediction(sums) for model in REGRESSIONS))
+    return days.dropna(subset=["date"]).select(*STATION_DAY, "observed", estimate.alias("estimate"))
 
 
 def _with_anomalies(sheets: DataFrame, held_out_day: int) -> DataFrame:
@@ -95,22 +99,27 @@ def _bridge(days: DataFrame) -> DataFrame:
     It is the conditional mean of a series in which an anomaly fades by a fixed share each day.
     """
     by_date = Window.partitionBy("station_id").orderBy("date")
-    sides = {}
-    for side in ("lag", "lead"):
-        date = F.expr(f"{side}(nvl2(anomaly, date, NULL)) IGNORE NULLS").over(by_date)
-        anomaly = F.expr(f"{side}(anomaly) IGNORE NULLS").over(by_date)
-        sides[f"{side}_anomaly"] = F.coalesce(anomaly, F.lit(0.0))
-        sides[f"{side}_left"] = F.coalesce(PERSISTENCE ** F.abs(F.datediff("date", date)), F.lit(0.0))
-    before, a, after, b = map(F.col, sides)
+
+    def closest(direction: str) -> tuple[Column, Column]:
+        date = F.expr(f"{direction}(nvl2(anomaly, date, NULL)) IGNORE NULLS").over(by_date)
+        anomaly = F.expr(f"{direction}(anomaly) IGNORE NULLS").over(by_date)
+        share_left = PERSISTENCE ** F.abs(F.datediff("date", date))
+        return F.coalesce(anomaly, F.lit(0.0)), F.coalesce(share_left, F.lit(0.0))
+
+    names = ["before", "share_before", "after", "share_after"]
+    flanked = days.withColumns(dict(zip(names, [*closest("lag"), *closest("lead")])))
+    before, a, after, b = map(F.col, names)
     bridged = (a * (1 - b * b) * before + b * (1 - a * a) * after) / (1 - a * a * b * b)
-    return days.withColumns(sides).withColumn("bridged", bridged).drop(*sides)
+    return flanked.withColumn("bridged", bridged).drop(*names)
+
+
+def _fold_training_days(days: DataFrame) -> DataFrame:
+    """Keep the days to be estimated; a station's other days become one dateless row of sums."""
+    figures = [name for name in days.columns if name not in ("station_id", "anomaly")]
+    wanted = [F.when(F.isnull("anomaly"), F.col(name)).alias(name) for name in figures]
+    sums = (F.sum(product).alias(name) for name, product in _products().items())
+    return days.groupBy("station_id", *wanted).agg(*sums)
 
 
-def _regression(rows: DataFrame, features: tuple[str, ...], label: str) -> Column:
-    """The least-squares prediction, learnt in one pass; a feature that never varies weighs 0."""
-    columns = [*features, label]
-    products = [F.sum(F.col(a) * F.col(b)) for a in features for b in columns]
-    totals = rows.dropna(subset=columns).agg(*products).first()
-    sums = np.array([total or 0.0 for total in totals]).reshape(len(features), -1)
-    weights = np.linalg.lstsq(sums[:, :-1], sums[:, -1])[0].round(6).tolist()
-    return sum(weight * F.col(name) for name, weight in zip(features, weights))
+def _products() -> dict[str, Column]:
+    return {name: value for model in REGRESSIONS for name, value in model.products().items()}

@@ -1,8 +1,9 @@
-"""Joins of a large table, in which one key may hold most rows, with lookup tables."""
+"""Combining tables, above all a large one, in which one key may hold most rows, with lookups."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,11 @@ SALT = "_salt"
 HOT_KEY_SAMPLE = 0.01
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more DataFrames with the same columns."""
+    return reduce(DataFrame.unionByName, parts)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame | Sequence[DataFrame],

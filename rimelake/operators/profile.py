@@ -2,21 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimelake.functions.columns import named
+from rimelake.operators.joins import union_all
 from rimelake.sources.datasets import SchemaMismatch, from_rows
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """The rows of one or more DataFrames with the same columns."""
-    return reduce(DataFrame.unionByName, parts)
-
-
 def describe_dataset(rows: DataFrame, date_column: str) -> DataFrame:
     """One row per column with its declaration and an example, and the dataset's size and dates.
 

@@ -1,15 +1,11 @@
-"""Exact neighbour searches on the globe, as joins on grid cells.
-
-Points with equal coordinates form one *site*. Searches start from sites, so any number of points in
-one place costs no more than a single one.
-"""
+"""Exact neighbour searches on the globe, as joins on grid cells."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimelake.functions import geo
@@ -20,13 +16,15 @@ from rimelake.sources.scratch import materialize
 # A cube of this side holds the whole globe; a search uses cubes of up to twice the side.
 GLOBE_SIDE_M = 2**24
 CELL_SIDES_M = [2**level for level in range(26)]
-# An area with more sites than this is too crowded to compare each of them with all the others.
-CROWD = 200
-RADIUS_STEP = 4
+# In an area with more points than this, points are never paired one by one.
+CROWD = 500
 
 
 def locate(points: DataFrame, id_column: str) -> DataFrame:
-    """The id, ``site`` and ``place`` of the points whose latitude and longitude are usable."""
+    """The id, ``site`` and ``place`` of the points whose latitude and longitude are usable.
+
+    Points with equal coordinates share a site.
+    """
     latitude, longitude = F.col("latitude"), F.col("longitude")
     # All longitudes meet at a pole.
     meridian = F.when(F.abs(latitude) < 90, longitude).otherwise(0.0)
@@ -37,55 +35,83 @@ def locate(points: DataFrame, id_column: str) -> DataFrame:
     )
 
 
-def neighbourhoods(located: DataFrame, id_column: str, radius_m: int) -> DataFrame:
-    """Place points in overlapping areas, so that what is near is found by an equi-join.
-
-    An area is an inhabited grid cell with a margin. A point has one ``home`` and counts towards the
-    at most eight ``areas`` whose margin covers it, its home among them. Everything within the
-    radius of a point counts towards the point's home; so may some points farther out. Points that
-    share a ``tile``, on the other hand, are all within the radius of each other.
-    """
-    place, radius, side = F.col("place"), F.lit(radius_m), F.lit(_area_side(radius_m))
-    homed = located.withColumn("home", geo.cell_of(place, side))
-    covered = homed.withColumn("area", F.explode(geo.cells_within(place, radius, side)))
-    inhabited = homed.select(F.col("home").alias("area")).distinct()
-    members = lookup_join(covered, inhabited, ["area"], "semi")
-    areas = members.groupBy(id_column, "site", "place", "home").agg(
-        F.collect_list("area").alias("areas")
-    )
-    tile_side = math.floor(geo.chord_m(radius_m) / math.sqrt(3))
-    tile = geo.cell_of(place, F.lit(tile_side)) if tile_side else F.col("site")
-    return materialize(areas.withColumn("tile", tile), "neighbourhoods")
-
+class Neighbourhoods:
+    """Points placed in overlapping areas, so that what is near is found by an equi-join.
 
-def pair_nearby(
-    seekers: DataFrame, residents: DataFrame, on: Sequence[str], radius_m: int
-) -> DataFrame:
-    """Join seekers with the residents within the radius that agree in ``on``; add ``distance_m``.
+    An area is an inhabited grid cell with a margin of the radius. Besides the columns of
+    ``locate``, ``points`` has:
 
-    Seekers have the ``home`` and ``place``, and residents the ``areas`` and ``place``, that
-    ``neighbourhoods`` gave them for this radius. Their other column names must differ.
+    * ``home``: the area of the point's own cell. It covers everything within the radius.
+    * ``areas``: the at most eight areas that cover the point, and ``sparse_areas``, those of them
+      that cover no more than ``crowd`` points.
+    * ``crowded`` and ``near_crowd``: whether its home, or any of its areas, covers more.
+    * ``tile``: a cell so small that all its points are within the radius of each other.
     """
-    offered = residents.withColumn("home", F.explode("areas")).drop("areas")
-    paired = lookup_join(offered.withColumnRenamed("place", "near"), seekers, ["home", *on], "inner")
-    measured = paired.withColumn("distance_m", geo.distance_m(F.col("place"), F.col("near")))
-    return measured.where(F.col("distance_m") <= radius_m).drop("near")
-
-
-def widening_radii(located: DataFrame, radius_m: int, crowd: int = CROWD) -> list[int]:
-    """Rising radii up to the given one, the first so small that none of its areas is crowded.
 
-    A search for what is nearest can settle the crowded places with the small radii, and go on to
-    the next only where it found nothing. Without any crowd, there is just the given radius.
-    """
-    radii = [radius_m]
-    while radii[0] >= RADIUS_STEP:
-        cell = geo.cell_of(F.col("place"), F.lit(_area_side(radii[0])))
-        sites = located.groupBy(cell).agg(F.approx_count_distinct("site").alias("sites"))
-        if sites.where(F.col("sites") > crowd).isEmpty():
-            break
-        radii.insert(0, radii[0] // RADIUS_STEP)
-    return radii
+    def __init__(
+        self, points: DataFrame, id_column: str, radius_m: int, crowd: int = CROWD
+    ) -> None:
+        if radius_m < 0:
+            raise ValueError("the radius must not be negative")
+        self.id_column, self.radius_m = id_column, radius_m
+        self.area_side_m = 2.0 * (radius_m + 1)
+        # A quarter of a metre is lost in rounding, and keeps the side above zero.
+        self.tile_side_m = geo.chord_m(radius_m + 0.25) / math.sqrt(3)
+        self.points = materialize(self._arrange(locate(points, id_column), crowd), "neighbourhoods")
+
+    def has_crowds(self) -> bool:
+        """Whether any point is ``crowded``."""
+        return not self.points.where("crowded").isEmpty()
+
+    def cells_in_reach(self) -> Column:
+        """The cells of the areas' size that can hold a point within the radius of ``place``."""
+        return geo.cells_within(F.col("place"), F.lit(self.radius_m), F.lit(self.area_side_m))
+
+    def pairs(
+        self, seekers: DataFrame, residents: DataFrame, on: Sequence[str], **offered: str
+    ) -> DataFrame:
+        """Join seekers with the residents within the radius that agree in ``on``.
+
+        Both sides have columns of ``points``. A seeker gains ``distance_m`` and the residents'
+        columns that are ``offered`` under new names. Seekers that are ``crowded`` are left to the
+        searches in ``crowds``, so the crowd limit bounds both sides of every key of this join.
+        """
+        offers = residents.select(
+            F.explode("sparse_areas").alias("home"),
+            *on,
+            F.col("place").alias("_near"),
+            *(F.col(column).alias(name) for name, column in offered.items()),
+        )
+        # Both sides grow with the data, and are far larger in memory than Spark estimates.
+        paired = seekers.where(~F.col("crowded")).join(offers.hint("merge"), ["home", *on])
+        measured = paired.withColumn("distance_m", geo.distance_m(F.col("place"), F.col("_near")))
+        return measured.where(F.col("distance_m") <= self.radius_m).drop("_near")
+
+    def _arrange(self, located: DataFrame, crowd: int) -> DataFrame:
+        homed = located.withColumn("home", geo.cell_of(F.col("place"), F.lit(self.area_side_m)))
+        covered = homed.withColumn("area", F.explode(self.cells_in_reach()))
+        is_home, is_crowd = F.col("area") == F.col("home"), F.col("points") > crowd
+        sizes = (
+            covered.groupBy("area")
+            .agg(F.count("*").alias("points"), F.bool_or(is_home).alias("inhabited"))
+            .where("inhabited")
+        )
+        return (
+            lookup_join(covered, sizes, ["area"], "inner")
+            .groupBy(homed.columns)
+            .agg(
+                F.collect_list("area").alias("areas"),
+                F.collect_list(F.when(~is_crowd, F.col("area"))).alias("sparse_areas"),
+                F.bool_or(is_crowd & is_home).alias("crowded"),
+                F.bool_or(is_crowd).alias("near_crowd"),
+            )
+            .withColumn("tile", geo.cell_of(F.col("place"), F.lit(self.tile_side_m)))
+        )
+
+
+def in_areas(rows: DataFrame) -> DataFrame:
+    """Each row once for every one of its ``areas``, with that area as its ``home``."""
+    return rows.withColumn("home", F.explode("areas"))
 
 
 def nearest_neighbours(located: DataFrame, id_column: str, k: int) -> DataFrame:
@@ -122,10 +148,6 @@ def nearest_neighbours(located: DataFrame, id_column: str, k: int) -> DataFrame:
     )
 
 
-def _area_side(radius_m: int) -> int:
-    return 2 * (radius_m + 1)
-
-
 def _searches(in_cells: DataFrame, wanted: int) -> DataFrame:
     """For each site, the cells that are sure to hold its ``wanted`` nearest points.
 

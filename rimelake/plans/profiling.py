@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rimelake.jobs import profile_dataset
-from rimelake.operators.profile import column_stats, dataset_overview, union_all
+from rimelake.operators.joins import union_all
+from rimelake.operators.profile import column_stats, dataset_overview
 from rimelake.operators.ranking import first_rows
 from rimelake.operators.sampling import sample_per_group
 from rimelake.plans.fragments import DATED

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimelake.jobs import extreme_cold
-from rimelake.operators.profile import union_all
+from rimelake.operators.joins import union_all
 from rimelake.plans.fragments import COLD, ISSUED, WINNERS
 from rimelake.sources.lake import CORRECTIONS, LATE_REPORTS, STATIONS, WEATHER
 from rimelake.sources.scratch import scratch_location

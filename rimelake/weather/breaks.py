@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from rimelake.functions.numbers import clamp
 from rimelake.operators.joins import lookup_join
-from rimelake.operators.proximity import locate, neighbourhoods
+from rimelake.operators.proximity import Neighbourhoods, in_areas
 from rimelake.shipping import ship_with_tasks
 from rimelake.sources.scratch import materialize
 from rimelake.weather.daily import STATION_MONTH, days_of, temperature_sheets
-from rimelake.weather.neighbours import AREA_MONTH, NEIGHBOUR_RADIUS_M, in_areas
+from rimelake.weather.neighbours import AREA_MONTH, NEIGHBOUR_RADIUS_M
 
 ship_with_tasks(__name__)
 
@@ -67,7 +67,7 @@ def detect_breaks(
     """
     if rules.comparisons < 1:
         raise ValueError("at least one comparison is needed")
-    areas = neighbourhoods(locate(stations, "station_id"), "station_id", rules.radius_m)
+    areas = Neighbourhoods(stations, "station_id", rules.radius_m).points
     areas = areas.select("station_id", "home", "areas")
     sheets = materialize(temperature_sheets(observations).join(areas, "station_id"), "sheets")
     series = _monthly_series(sheets, rules).join(areas, "station_id")

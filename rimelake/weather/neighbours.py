@@ -1,33 +1,25 @@
 """Using nearby stations to fill and to check a station's readings.
 
-Both jobs first narrow down the days that need a look at their neighbours. Only those are joined
-with the month sheets of the stations around them.
+Where stations are sparse, a station's days are joined with the month sheets of those around it.
+Where they crowd together, the same answers come from searches over whole cells of stations.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rimelake.functions.slots import merge_slots
-from rimelake.operators.joins import lookup_join
-from rimelake.operators.profile import union_all
-from rimelake.operators.proximity import CROWD, locate, neighbourhoods, pair_nearby, widening_radii
+from rimelake.operators.crowds import cover_crowds, nearest_in_crowds
+from rimelake.operators.joins import lookup_join, union_all
+from rimelake.operators.proximity import CROWD, Neighbourhoods, in_areas
 from rimelake.sources.scratch import materialize
-from rimelake.weather.daily import (
-    DAY_SLOTS,
-    STATION_DAY,
-    STATION_MONTH,
-    days_of,
-    month_sheets,
-    temperature_sheets,
-)
+from rimelake.weather.daily import STATION_DAY, days_of, month_sheets, temperature_sheets
 
 NEIGHBOUR_RADIUS_M = 50_000
-SITE_DAY = ["site", "date"]
 AREA_MONTH = ["home", "month_start"]
+VIEW_DAY = ["view", "date"]
+# In a crowd, temperatures are counted in bands, of which this many span the tolerance.
+BANDS = 8
 
 
 def borrow_precipitation(
@@ -38,24 +30,27 @@ def borrow_precipitation(
 ) -> DataFrame:
     """For each reported day without precipitation, that of the nearest station that measured it.
 
-    Ties go to the smaller id. Without a donor in the radius, the donor's columns are null. Where
-    stations crowd together, the search starts close by and widens only for the days still open.
+    Ties go to the smaller id. Without a donor in the radius, the donor's columns are null.
     """
-    located = locate(stations, "station_id")
+    near = Neighbourhoods(stations, "station_id", radius_m, crowd)
     # A day without a measurement is negative here, and one without a report is null.
-    sheets = month_sheets(observations, precipitation="max(coalesce(precipitation, -1))")
-    sheets = materialize(sheets, "sheets")
-    gaps = days_of(sheets, "precipitation", keep=F.col("precipitation") < 0).drop("precipitation")
-
-    answers = []
-    *inner_radii, _ = widening_radii(located, radius_m, crowd)
-    for reach in inner_radii:
-        tried = materialize(_nearest_donors(gaps, sheets, located, reach), "donors")
-        answers.append(tried.where(F.isnotnull("donor")))
-        gaps = tried.where(F.isnull("donor")).drop("donor")
-    answers.append(_nearest_donors(gaps, sheets, located, radius_m))
-    return union_all(answers).select(
-        *STATION_DAY, "donor.donor_id", "donor.distance_m", "donor.precipitation"
+    sheets = month_sheets(observations, rain="max(coalesce(precipitation, -1))")
+    sheets = materialize(sheets.join(near.points, "station_id", "left"), "sheets")
+    gaps = days_of(sheets, "rain", keep=F.col("rain") < 0)
+
+    paired = near.pairs(gaps, sheets, ["month_start"], donor_id="station_id", near_rain="rain")
+    paired = paired.withColumn("precipitation", F.col("near_rain")[F.col("slot")])
+    offers = [paired.where(F.col("precipitation") >= 0)]
+    if near.has_crowds():
+        offers.append(_donors_in_crowds(near, gaps, sheets))
+
+    donor = F.struct("distance_m", "donor_id", "precipitation").alias("donor")
+    return (
+        union_all(offer.select(*STATION_DAY, donor) for offer in offers)
+        .unionByName(gaps.select(STATION_DAY), allowMissingColumns=True)
+        .groupBy(STATION_DAY)
+        .agg(F.min("donor").alias("donor"))
+        .select(*STATION_DAY, "donor.donor_id", "donor.distance_m", "donor.precipitation")
     )
 
 
@@ -69,97 +64,110 @@ def suspect_temperatures(
 ) -> DataFrame:
     """Station-days further than ``tolerance`` from the median of the stations within the radius.
 
-    ``delta`` would bring the day to that median. Nearly all days are cleared by figures of their
-    whole area. The few that are left are compared with every neighbour.
+    ``delta`` would bring the day to that median. Such a day is that far from at least half of its
+    neighbours, a test that clears nearly all days before any median is taken.
     """
-    located = locate(stations, "station_id")
-    areas = neighbourhoods(located, "station_id", radius_m)
-    sheets = materialize(temperature_sheets(observations).join(areas, "station_id"), "sheets")
-    suspects = _far_from_an_extreme(sheets, tolerance, min_neighbours)
-    if len(widening_radii(located, radius_m, crowd)) > 1:
-        suspects = _far_from_many(materialize(suspects, "suspects"), sheets, tolerance)
-    suspects = materialize(suspects, "suspects")
-
-    around = _readings_around(suspects, sheets, "temp", radius_m)
-    tallies = around.groupBy(*SITE_DAY, F.col("temp").alias("near_temp")).count()
-    # A station's own reading is among those around its site.
-    others = F.col("count") - (F.col("near_temp") == F.col("temp")).cast("int")
-    reading = [*SITE_DAY, "temp"]
-    verdicts = (
-        suspects.select(reading)
-        .distinct()
-        .join(tallies, SITE_DAY)
-        .groupBy(reading)
-        .agg(
-            F.sum(others).cast("int").alias("neighbours"),
-            F.percentile("near_temp", 0.5, others).alias("neighbour_median"),
-        )
+    if tolerance <= 0:
+        raise ValueError("the tolerance must be above zero")
+    near = Neighbourhoods(stations, "station_id", radius_m, crowd)
+    sheets = materialize(temperature_sheets(observations).join(near.points, "station_id"), "sheets")
+    medians = _medians_by_pairs(near, sheets, tolerance, min_neighbours)
+    if near.has_crowds():
+        medians = medians.unionByName(_medians_in_crowds(near, sheets, tolerance))
+    return (
+        medians.withColumn("neighbours", F.col("neighbours").cast("int"))
         .withColumn("delta", F.col("neighbour_median") - F.col("temp"))
         .where((F.col("neighbours") >= min_neighbours) & (F.abs("delta") > tolerance))
     )
-    flagged = lookup_join(suspects.select("station_id", *reading), verdicts, reading, "inner")
-    return flagged.drop("site")
-
-
-def in_areas(rows: DataFrame) -> DataFrame:
-    """Each row once for every area that it counts towards, with that area as its ``home``."""
-    return rows.withColumn("home", F.explode("areas"))
 
 
-def _readings_around(days: DataFrame, sheets: DataFrame, reading: str, radius_m: int) -> DataFrame:
-    """For each site and date of the days, the reading of every station within the radius."""
-    wanted = F.bit_or(F.expr("shiftleft(1, slot)")).alias("wanted")
-    seekers = materialize(days.groupBy(*AREA_MONTH, "site", "place").agg(wanted), "seekers")
-    residents = sheets.select(*STATION_MONTH, "place", "areas", reading)
-    nearby = pair_nearby(seekers, residents, ["month_start"], radius_m)
-    return days_of(nearby, reading, keep=(F.getbit("wanted", "slot") == 1) & F.isnotnull(reading))
+def _donors_in_crowds(near: Neighbourhoods, gaps: DataFrame, sheets: DataFrame) -> DataFrame:
+    offer = F.struct(F.col("station_id").alias("donor_id"), F.col("rain").alias("precipitation"))
+    measured = days_of(sheets, "rain", keep=F.col("rain") >= 0).withColumn("offer", offer)
+    donors = nearest_in_crowds(near, gaps, measured, ["date"])
+    seekers = gaps.where("crowded").select(*STATION_DAY, "site")
+    return lookup_join(seekers, donors, ["site", "date"], "inner").select("*", "offer.*")
 
 
-def _nearest_donors(
-    gaps: DataFrame, sheets: DataFrame, located: DataFrame, radius_m: int
+def _medians_by_pairs(
+    near: Neighbourhoods, sheets: DataFrame, tolerance: float, min_neighbours: int
 ) -> DataFrame:
-    areas = neighbourhoods(located, "station_id", radius_m)
-    placed = gaps.join(areas, "station_id", "left")
-    offers = _readings_around(
-        placed.dropna(subset=["site"]), sheets.join(areas, "station_id"), "precipitation", radius_m
+    def with_neighbours(seekers: DataFrame) -> DataFrame:
+        pairs = near.pairs(seekers, sheets, ["month_start"], near_id="station_id", near_temp="temp")
+        return pairs.where(F.col("near_id") != F.col("station_id"))
+
+    near_temp = F.col("near_temp")[F.col("slot")]
+    suspects = (
+        days_of(with_neighbours(sheets), "temp", keep=F.abs(near_temp - F.col("temp")) > tolerance)
+        .groupBy(*STATION_DAY, "temp", *AREA_MONTH, "slot", "place", "crowded")
+        .agg(F.count("*").alias("disputes"))
+        .where(2 * F.col("disputes") >= min_neighbours)
     )
-    nearest = F.min(F.struct("distance_m", F.col("station_id").alias("donor_id"), "precipitation"))
-    donors = offers.where(F.col("precipitation") >= 0).groupBy(SITE_DAY).agg(nearest.alias("donor"))
-    return lookup_join(placed, donors, SITE_DAY).select(*gaps.columns, "donor")
-
-
-def _far_from_an_extreme(sheets: DataFrame, tolerance: float, min_neighbours: int) -> DataFrame:
-    """A median lies between the extremes, so a day close to both of its area's is in the clear."""
-    extremes = (
-        in_areas(sheets)
-        .groupBy(AREA_MONTH)
-        .agg(
-            merge_slots("min", "temp", DAY_SLOTS).alias("lows"),
-            merge_slots("max", "temp", DAY_SLOTS).alias("highs"),
-            F.count("*").alias("stations"),
-        )
-        .where(F.col("stations") > min_neighbours)
+    return (
+        with_neighbours(suspects)
+        .groupBy(*STATION_DAY, "temp")
+        .agg(F.count(near_temp).alias("neighbours"), F.median(near_temp).alias("neighbour_median"))
     )
-    temp, slot = F.col("temp"), F.col("slot")
-    is_far = F.greatest(temp - F.col("lows")[slot], F.col("highs")[slot] - temp) > tolerance
-    far = days_of(lookup_join(sheets, extremes, AREA_MONTH, "inner"), "temp", keep=is_far)
-    return far.select(*STATION_DAY, "temp", "site", "place", "tile", *AREA_MONTH, "slot")
 
 
-def _far_from_many(suspects: DataFrame, sheets: DataFrame, tolerance: float) -> DataFrame:
-    """In a crowd, one faulty reading is an extreme for everyone, so count the far readings.
+def _medians_in_crowds(near: Neighbourhoods, sheets: DataFrame, tolerance: float) -> DataFrame:
+    """Medians from how often each temperature occurs in the cells around a suspect."""
+    cover, sheets = cover_crowds(near), sheets.where("near_crowd")
+    suspects = _far_from_many(days_of(sheets, "temp"), tolerance)
+    suspects = lookup_join(suspects, cover.views, ["site"], "inner", shaped_like=sheets)
+    suspects = materialize(suspects, "suspects")
+
+    in_cells = days_of(sheets.join(cover.members, "station_id"), "temp")
+    tallies = in_cells.groupBy("cell", "date", "temp").count()
+    wanted = lookup_join(suspects.select(VIEW_DAY).distinct(), cover.cells, ["view"], "inner")
+    around = lookup_join(wanted, tallies, ["cell", "date"], "inner")
+
+    def without_own(middle: Column) -> Column:
+        return F.when(middle["value"] < F.col("temp"), middle["value"]).otherwise(middle["next"])
+
+    median = (without_own(F.col("lower")) + without_own(F.col("upper"))) / 2
+    compared = lookup_join(suspects, _middle_readings(around), VIEW_DAY, "inner")
+    return compared.select(*STATION_DAY, "temp", "neighbours", median.alias("neighbour_median"))
+
 
-    A suspect differs from at least half of its neighbours. The rest of its tile are neighbours for
-    certain, and all that differ are in its area.
+def _far_from_many(days: DataFrame, tolerance: float) -> DataFrame:
+    """The days of crowded stations that may be far from half of their neighbours.
+
+    The rest of a station's tile are neighbours for certain, and all that are far are in its area.
+    """
+    days = days.withColumn("band", F.floor(F.col("temp") * BANDS / tolerance))
+    area_day = Window.partitionBy("home", "date")
+    surely_close = area_day.orderBy("band").rangeBetween(2 - BANDS, BANDS - 2)
+    far = F.sum("count").over(area_day) - F.sum("count").over(surely_close)
+    bands = in_areas(days).groupBy("home", "date", "band").count().withColumn("far", far)
+    tiles = days.groupBy("tile", "date").agg((F.count("*") - 1).alias("certain"))
+
+    crowded = days.where("crowded").select(*STATION_DAY, "temp", "band", "site", "tile", "home")
+    counted = lookup_join(crowded, bands, ["home", "date", "band"], "inner")
+    counted = lookup_join(counted, tiles, ["tile", "date"], "inner", shaped_like=crowded)
+    return counted.where(2 * F.col("far") >= F.col("certain")).select(*STATION_DAY, "temp", "site")
+
+
+def _middle_readings(tallies: DataFrame) -> DataFrame:
+    """Per view and day, the ``lower`` and ``upper`` middle of all readings but one.
+
+    Each is the ``value`` at its rank if the reading left out lies above that, else the ``next``.
     """
-    by_temp = Window.partitionBy("home", "date").orderBy("temp")
-    reach = math.floor(tolerance)
-    close = F.sum("count").over(by_temp.rangeBetween(-reach, reach))
-    far = F.sum("count").over(Window.partitionBy("home", "date")) - close
-    tallies = days_of(in_areas(sheets), "temp").groupBy("home", "date", "temp").count()
-    far_readings = tallies.select("home", "date", "temp", far.alias("far"))
-    tiles = days_of(sheets, "temp").groupBy("tile", "date").agg(F.count("*").alias("in_tile"))
-
-    counted = lookup_join(suspects, far_readings, ["home", "date", "temp"], "inner")
-    counted = lookup_join(counted, tiles, ["tile", "date"], "inner", shaped_like=suspects)
-    return counted.where(2 * F.col("far") >= F.col("in_tile") - 1).select(suspects.columns)
+    view_day = Window.partitionBy(VIEW_DAY)
+    ranked = (
+        tallies.groupBy(*VIEW_DAY, "temp")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("last_rank", F.sum("count").over(view_day.orderBy("temp")))
+        .withColumn("half", F.sum("count").over(view_day) / 2)
+    )
+
+    def readings_at(rank: Column) -> Column:
+        value = F.min(F.when(F.col("last_rank") >= rank, F.col("temp")))
+        following = F.min(F.when(F.col("last_rank") > rank, F.col("temp")))
+        return F.struct(value.alias("value"), following.alias("next"))
+
+    return ranked.groupBy(VIEW_DAY).agg(
+        (F.sum("count") - 1).alias("neighbours"),
+        readings_at(F.floor("half")).alias("lower"),
+        readings_at(F.ceil("half")).alias("upper"),
+    )

@@ -1,118 +1,141 @@
 """Rain systems: rain days linked through nearby stations and adjoining dates.
 
 The graph is not one of single rain days. The stations of a tile are all near each other, so a run
-of days on which it rained anywhere in the tile, a *spell*, is connected as it is. Spells are the
-nodes, and two of them share an edge or two however many of their stations touch.
+of days of one month on which it rained anywhere in the tile, a *spell*, is connected as it is.
+Spells are the nodes, and two of them share an edge or two however many of their stations touch.
+
+A month's rain days are the ``bits`` of one number: bit n for its n-th day, and bit 0 for its *eve*,
+the last day of the month before. All joins on the way to the graph are therefore joins of months.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rimelake.functions.dates import day_bit, day_block, days_in_block
 from rimelake.operators.components import connected_components
+from rimelake.operators.crowds import shared_in_crowds
 from rimelake.operators.joins import lookup_join
-from rimelake.operators.proximity import locate, neighbourhoods, pair_nearby
+from rimelake.operators.proximity import CROWD, Neighbourhoods
 from rimelake.sources.scratch import materialize
-from rimelake.weather.daily import days_of, is_rain, precipitation_sheets
+from rimelake.weather.daily import DAY_SLOTS, days_of, is_rain, month_sheets
 from rimelake.weather.neighbours import NEIGHBOUR_RADIUS_M
 
-TILE_DAY = ["tile", "date"]
+TILE_MONTH = ["tile", "month_start"]
 
 
 def find_rain_systems(
-    observations: DataFrame, stations: DataFrame, radius_m: int = NEIGHBOUR_RADIUS_M
+    observations: DataFrame,
+    stations: DataFrame,
+    radius_m: int = NEIGHBOUR_RADIUS_M,
+    crowd: int = CROWD,
 ) -> DataFrame:
     """One row per rain system, with its dates, first station, extent and precipitation.
 
     Rain days of located stations are linked if they lie at most a day and the radius apart, and a
     system is all that chains of links connect.
     """
-    areas = neighbourhoods(locate(stations, "station_id"), "station_id", radius_m)
-    sheets = precipitation_sheets(observations.where(is_rain())).join(areas, "station_id")
-    rain_days = days_of(materialize(sheets, "sheets"), "precipitation")
-    spell_days = _number_spells(rain_days.select(TILE_DAY).distinct())
-    links = _links(_contacts(rain_days, radius_m), spell_days)
-    systems = connected_components(links, locality=["block"]).toDF("spell", "system")
-
-    labelled = spell_days.join(systems, "spell", "left").select(
-        *TILE_DAY, F.coalesce("system", "spell").alias("system")
-    )
-    by_station = (
-        lookup_join(rain_days, labelled, TILE_DAY, "inner")
-        .groupBy("system", "station_id")
-        .agg(
-            F.min("date").alias("start_date"),
-            F.max("date").alias("end_date"),
-            F.count("*").alias("rain_days"),
-            F.sum("precipitation").alias("precipitation_sum"),
-        )
-    )
-    return (
-        by_station.groupBy("system")
-        .agg(
-            F.min("start_date").alias("start_date"),
-            F.min_by("station_id", F.struct("start_date", "station_id")).alias("first_station"),
-            F.max("end_date").alias("end_date"),
-            F.count("*").alias("n_stations"),
-            F.sum("rain_days").alias("rain_days"),
-            F.sum("precipitation_sum").alias("precipitation_sum"),
-        )
-        .drop("system")
-    )
+    near = Neighbourhoods(stations, "station_id", radius_m, crowd)
+    bits = F.expr("bit_or(shiftleft(2L, slot)) AS bits")
+    sheets = month_sheets(observations.where(is_rain()), bits, rain="max(precipitation)")
+    sheets = materialize(sheets.join(near.points, "station_id"), "sheets")
 
+    wet = _with_eves(sheets.drop("rain"))
+    spells = _number_spells(wet)
+    edges = _links_between_tiles(_contacts(near, wet), spells).unionByName(_links_over_eves(spells))
+    systems = connected_components(edges, locality=["month_start"]).toDF("spell", "system")
 
-def _number_spells(tile_days: DataFrame) -> DataFrame:
-    """Give each day the number of its spell; the numbers are arbitrary, so writing fixes them."""
-    by_date = Window.partitionBy("tile").orderBy("date")
-    marked = tile_days.withColumns(
-        {
-            "is_first": ~F.lag("date").over(by_date).eqNullSafe(F.date_sub("date", 1)),
-            "is_last": ~F.lead("date").over(by_date).eqNullSafe(F.date_add("date", 1)),
-        }
-    ).withColumn("spell", F.when(F.col("is_first"), F.monotonically_increasing_id()))
-    return materialize(marked.withColumn("spell", F.last("spell", True).over(by_date)), "spells")
+    sheets = lookup_join(sheets.select("station_id", *TILE_MONTH, "rain"), spells, TILE_MONTH)
+    spell = _spell_of(F.col("spells"), F.col("slot") + 1)
+    days = days_of(sheets, "rain").select("station_id", "date", "rain", spell.alias("spell"))
+    labelled = lookup_join(days, systems, ["spell"])
+    return _sum_up(labelled.withColumn("system", F.coalesce("system", "spell")))
 
 
-def _contacts(rain_days: DataFrame, radius_m: int) -> DataFrame:
-    """The dates on which rain in a ``tile`` begins to touch rain in a ``near_tile``.
+def _with_eves(sheets: DataFrame) -> DataFrame:
+    """Add a sheet to the next month for each one with rain on its last day."""
+    ends_wet = F.getbit("bits", F.day(F.last_day("month_start"))) == 1
+    eve = {"month_start": F.add_months("month_start", 1), "bits": F.lit(1).cast("bigint")}
+    return sheets.unionByName(sheets.where(ends_wet).withColumns(eve))
 
-    A site is ``damp`` on its wet days and the days after them, and rain touches where one site is
-    wet and a near one damp. Both are held as bits, so a pair of sites is tested once per block of
-    days, and its result is merged into that of the two tiles before anything is shuffled.
+
+def _number_spells(wet: DataFrame) -> DataFrame:
+    """The ``spells`` of each tile and month: where each starts, and a number to count them from.
+
+    The numbers are arbitrary, so writing them down fixes them.
     """
-    with_next_day = F.explode(F.array("date", F.date_add("date", 1)))
-    sites = materialize(
-        rain_days.withColumn("day", with_next_day)
-        .groupBy("tile", "place", "home", "areas", day_block("day").alias("block"))
-        .agg(
-            F.bit_or(F.when(F.col("day") == F.col("date"), day_bit("day"))).alias("wet"),
-            F.bit_or(day_bit("day")).alias("damp"),
-        ),
-        "sites",
+    months = wet.groupBy(TILE_MONTH).agg(_run_starts(F.bit_or("bits")).alias("starts"))
+    base = (F.monotonically_increasing_id() * DAY_SLOTS).alias("base")
+    numbered = months.select(*TILE_MONTH, F.struct("starts", base).alias("spells"))
+    return materialize(numbered, "spells")
+
+
+def _spell_of(spells: Column, day: Column) -> Column:
+    """The number of the last spell that starts on or before a day of the month."""
+    later_starts = F.call_function("shiftright", spells["starts"], day + 1)
+    return spells["base"] + F.bit_count(later_starts)
+
+
+def _contacts(near: Neighbourhoods, wet: DataFrame) -> DataFrame:
+    """The days on which rain in a ``tile`` has rain of that day or the last in a ``near_tile``."""
+    damp = wet.withColumn("bits", F.expr("bits | shiftleft(bits, 1)"))
+    contacts = (
+        near.pairs(wet, damp, ["month_start"], near_tile="tile", near_bits="bits")
+        .where(F.col("tile") != F.col("near_tile"))
+        .select(*TILE_MONTH, "near_tile", F.expr("bits & near_bits AS bits"))
     )
-    seekers = sites.select("tile", "place", "home", "block", "wet").dropna()
-    residents = sites.select(F.col("tile").alias("near_tile"), "place", "areas", "block", "damp")
-    touching = F.col("touching")
-    beginnings = touching.bitwiseAND(F.bitwise_not(F.shiftleft(touching, 1)))
+    if near.has_crowds():
+        contacts = contacts.unionByName(shared_in_crowds(near, wet, damp, ["month_start"]))
+    return contacts.groupBy(*TILE_MONTH, "near_tile").agg(F.bit_or("bits").alias("bits"))
+
+
+def _links_between_tiles(contacts: DataFrame, spells: DataFrame) -> DataFrame:
+    """One edge per unbroken contact; a tile has few neighbours, so no key of the joins is hot."""
+    near_spells = spells.withColumnsRenamed({"tile": "near_tile", "spells": "near_spells"})
     return (
-        pair_nearby(seekers, residents, ["block"], radius_m)
-        .where(F.col("tile") != F.col("near_tile"))
-        .groupBy("tile", "near_tile", "block")
-        .agg(F.bit_or(F.col("wet").bitwiseAND(F.col("damp"))).alias("touching"))
-        .withColumn("date", F.explode(days_in_block(F.col("block"), beginnings)))
-        .drop("touching")
+        contacts.join(spells, TILE_MONTH)
+        .join(near_spells, ["near_tile", "month_start"])
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(DAY_SLOTS))))
+        .where(F.getbit(_run_starts(F.col("bits")), "day") == 1)
+        .select(
+            _spell_of(F.col("spells"), F.col("day")).alias("src"),
+            _spell_of(F.col("near_spells"), F.col("day")).alias("dst"),
+            "month_start",
+        )
     )
 
 
-def _links(contacts: DataFrame, spell_days: DataFrame) -> DataFrame:
-    """Contacts as edges between spells; a tile has few neighbours, so no key of the joins is hot."""
-    damp_days = F.sequence("date", F.date_add("date", F.col("is_last").cast("int")))
-    wet = spell_days.select(*TILE_DAY, F.col("spell").alias("src"))
-    damp = spell_days.select(
-        F.col("tile").alias("near_tile"),
-        F.explode(damp_days).alias("date"),
-        F.col("spell").alias("dst"),
+def _links_over_eves(spells: DataFrame) -> DataFrame:
+    """A spell that starts on an eve carries on the last spell of the month before."""
+    month_before = F.lag("spells").over(Window.partitionBy("tile").orderBy("month_start"))
+    return (
+        spells.withColumn("month_before", month_before)
+        .where(F.getbit("spells.starts", F.lit(0)) == 1)
+        .select(
+            _spell_of(F.col("spells"), F.lit(0)).alias("src"),
+            _spell_of(F.col("month_before"), F.lit(DAY_SLOTS)).alias("dst"),
+            "month_start",
+        )
     )
-    return contacts.join(wet, TILE_DAY).join(damp, ["near_tile", "date"]).select("src", "dst", "block")
+
+
+def _sum_up(days: DataFrame) -> DataFrame:
+    stations = days.groupBy("system", "station_id").agg(
+        F.min("date").alias("start_date"),
+        F.max("date").alias("end_date"),
+        F.count("*").alias("rain_days"),
+        F.sum("rain").alias("precipitation_sum"),
+    )
+    systems = stations.groupBy("system").agg(
+        F.min("start_date").alias("start_date"),
+        F.min_by("station_id", F.struct("start_date", "station_id")).alias("first_station"),
+        F.max("end_date").alias("end_date"),
+        F.count("*").alias("n_stations"),
+        F.sum("rain_days").alias("rain_days"),
+        F.sum("precipitation_sum").alias("precipitation_sum"),
+    )
+    return systems.drop("system")
+
+
+def _run_starts(bits: Column) -> Column:
+    return bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
