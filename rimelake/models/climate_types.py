@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rimelake.sources.scratch import cached, materialize
+from rimelake.session import side_by_side
+from rimelake.sources.scratch import materialize
 from rimelake.weather.daily import days_of, month_sheets
 
 FEATURES = ["mean_temp", "temp_spread", "rain_share"]
@@ -33,18 +34,21 @@ def station_climates(observations: DataFrame, min_days: int = MIN_DAYS) -> DataF
     )
 
 
-def cluster_climates(climates: DataFrame, types: int, restarts: int = 3, seed: int = 0) -> DataFrame:
+def cluster_climates(climates: DataFrame, types: int, starts: int = 3, seed: int = 0) -> DataFrame:
     """Add a ``cluster`` from 0, found on standardised features.
 
-    k-means can settle in a poor optimum, so the tightest of several starts is kept.
+    k-means can settle in a poor optimum, so several starts run side by side and the tightest wins.
     """
     climates = materialize(climates, "climates")
     if climates.isEmpty():
         return climates.withColumn("cluster", F.lit(0))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="raw").transform(climates)
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vectors)
-    kmeans = KMeans(k=types, maxIter=100, predictionCol="cluster")
-    with cached(scaler.transform(vectors)) as scaled:
-        fits = kmeans.fit(scaled, [{kmeans.seed: seed + start} for start in range(restarts)])
-    tightest = min(fits, key=lambda fit: fit.summary.trainingCost)
+    scaled = scaler.transform(vectors)
+
+    def fit(start: int) -> KMeansModel:
+        return KMeans(k=types, maxIter=100, seed=seed + start, predictionCol="cluster").fit(scaled)
+
+    models = side_by_side(climates.sparkSession, fit, range(starts))
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(scaled).select(*climates.columns, "cluster")

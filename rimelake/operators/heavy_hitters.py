@@ -35,6 +35,8 @@ def heavy_hitters(rows: DataFrame, column: str, share: float, error: float) -> D
             F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias("sketch"),
             F.count("*").alias("total"),
         )
+        # Without a group, Spark fails to combine sketches in a task that receives none.
+        .groupBy(F.lit("all"))
         .agg(
             F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
             F.sum("total").alias("total"),
@@ -42,7 +44,7 @@ def heavy_hitters(rows: DataFrame, column: str, share: float, error: float) -> D
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)
     return (
-        merged.select(F.inline(F.when(F.col("total") > 0, leaders)), "total")
+        merged.select(F.inline(leaders), "total")
         .toDF(column, "frequency", "total")
         .where(F.col("frequency") >= (share - error) * F.col("total"))
     )

@@ -1,16 +1,23 @@
-"""The Spark session of a submitted job, with storage settings from the environment."""
+"""The Spark session of a job: its storage settings, and working with it."""
 
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 ENDPOINT_VARIABLE = "OBJECT_STORE_ENDPOINT"
 ACCESS_KEY_VARIABLE = "OBJECT_STORE_ACCESS_KEY"
 SECRET_KEY_VARIABLE = "OBJECT_STORE_SECRET_KEY"
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def object_store_settings(environment: Mapping[str, str]) -> dict[str, str]:
     """Hadoop settings that bind ``s3a://`` locations to the store the environment names."""
@@ -34,11 +41,36 @@ def start_session(job_name: str, environment: Mapping[str, str] = os.environ) ->
     """Start a job's session; the master and the resources are left to ``spark-submit``.
 
     Storage settings go into the Hadoop configuration rather than the Spark one, so that the keys
-    appear neither on a command line nor in ``spark.conf``.
+    appear neither on a command line nor in ``spark.conf``. A job serves no web page; its stages
+    can be followed in Spark's event log.
     """
     settings = object_store_settings(environment)
-    spark = SparkSession.builder.appName(f"rimelake-{job_name}").getOrCreate()
+    builder = SparkSession.builder.appName(f"rimelake-{job_name}")
+    spark = builder.config("spark.ui.enabled", "false").getOrCreate()
     hadoop = spark.sparkContext._jsc.hadoopConfiguration()
     for name, value in settings.items():
         hadoop.set(name, value)
     return spark
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, fill in the settings for which the session has no value of its own."""
+    missing = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
+
+def side_by_side(
+    spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]
+) -> list[Result]:
+    """Run independent Spark actions at once, under the caller's job group, and wait for all."""
+    with ThreadPoolExecutor(max(len(items), 1)) as threads:
+        # Each thread is wrapped anew, because a wrapper has only one copy of the job's properties.
+        running = [threads.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [future.result() for future in running]

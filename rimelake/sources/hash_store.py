@@ -76,7 +76,7 @@ class TableHashStore:
             if base and len(base.paths) <= self._max_unfolded:
                 return appending(base, valid.withColumn("upsert", number))
             folded = _overlay(self._content(base), valid, valid) if base else valid
-            return Change(FOLD, rows=folded.withColumn("upsert", number))
+            return Change(FOLD, rows=[folded.withColumn("upsert", number)])
 
         self.table.commit(plan, creating=True)
 

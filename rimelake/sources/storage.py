@@ -45,12 +45,6 @@ def make_folder(spark: SparkSession, location: str) -> None:
     filesystem.mkdirs(path)
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    """Length of one file."""
-    filesystem, path = _resolve(spark, location)
-    return filesystem.getFileStatus(path).getLen()
-
-
 def read_text(spark: SparkSession, location: str) -> str:
     """Content of a small UTF-8 file."""
     filesystem, path = _resolve(spark, location)

@@ -15,7 +15,7 @@ from rimelake.sources import storage
 from rimelake.sources.datasets import require_columns
 from rimelake.sources.scratch import materialize
 from rimelake.sources.snapshots import Snapshot
-from rimelake.sources.versioned import Change, VersionedTable, folder_of
+from rimelake.sources.versioned import Change, VersionedTable, folder_of, path_of
 
 TARGET_FILE_BYTES = 256 * 1024**2
 
@@ -74,16 +74,12 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> Sna
     """
 
     def plan(base: Snapshot) -> Change | None:
-        sizes = {
-            file: storage.size_in_bytes(table.spark, storage.join(table.data_folder, file))
-            for file in table.files(base)
-        }
-        small = {file for file, size in sizes.items() if size < target_bytes / 2}
-        merged_files = math.ceil(sum(sizes[file] for file in small) / target_bytes)
+        small = _files_under(table, base, target_bytes // 2)
+        merged_files = math.ceil(sum(small.values()) / target_bytes)
         if merged_files >= len(small):
             return None if base.operation == "compact" else Change("compact", base.paths)
-        kept, rows = table.split_files(base, small.__contains__)
-        return Change("compact", kept, rows.repartition(merged_files))
+        kept, rows = table.split_files(base, lambda file: file in small)
+        return Change("compact", kept, [rows.repartition(merged_files)])
 
     return table.commit(plan)
 
@@ -116,6 +112,16 @@ def expire_snapshots(table: VersionedTable, keep: int = 1) -> Expiry:
     return Expiry(len(expired), removed, released)
 
 
+def _files_under(table: VersionedTable, snapshot: Snapshot, limit_bytes: int) -> dict[str, int]:
+    """The sizes of a snapshot's small files, from Spark's own listing; no file is opened."""
+    if not snapshot.paths:
+        return {}
+    locations = [storage.join(table.data_folder, path) for path in snapshot.paths]
+    files = table.spark.read.format("binaryFile").load(locations).select("path", "length")
+    small = files.where(F.col("length") < limit_bytes).collect()
+    return {path_of(file.path): file.length for file in small}
+
+
 def _unused_locations(
     table: VersionedTable, expired: list[Snapshot], kept: list[Snapshot]
 ) -> list[str]:

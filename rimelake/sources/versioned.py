@@ -1,15 +1,15 @@
 """Versioned tables over plain Parquet.
 
-Data files are never changed. A change is an ordinary Spark job that writes a new folder, followed by
-one small commit that names the files making up the new state. Readers see all of a change or none
-of it, a stopped writer leaves the last state intact, and earlier states stay readable.
+Data files are never changed. A change is an ordinary Spark job that writes a new folder, followed
+by one small commit that names the files making up the new state. Readers see all of a change or
+none of it, a stopped writer leaves the last state intact, and earlier states stay readable.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -33,13 +33,14 @@ Transform = Callable[[DataFrame], DataFrame]
 class Change:
     """The next state of a table: stored paths that are ``kept`` and new ``rows`` to write.
 
-    The schema is that of the rows; without rows it is ``schema``, or else stays as it is. So does
-    the progress unless it is given.
+    Each set of rows gets a folder of its own, and these follow the kept paths in the snapshot. The
+    schema is that of the rows; without rows it is ``schema``, or else stays as it is. So does the
+    progress unless it is given.
     """
 
     operation: str
     kept: Sequence[str] = ()
-    rows: DataFrame | None = None
+    rows: Sequence[DataFrame] = ()
     progress: Mapping[str, Any] | None = None
     schema: StructType | None = None
 
@@ -107,8 +108,7 @@ class VersionedTable:
 
     def files(self, snapshot: Snapshot) -> set[str]:
         """The paths of all data files of a snapshot."""
-        uris = self.scan(snapshot.schema, snapshot.paths).inputFiles()
-        return {"/".join(uri.split("/")[-2:]) for uri in uris}
+        return set(map(path_of, self.scan(snapshot.schema, snapshot.paths).inputFiles()))
 
     def create_if_missing(self, schema: StructType) -> Snapshot:
         """Create the table without rows, unless it exists."""
@@ -117,7 +117,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> Snapshot:
         """Create the table or replace its rows and schema; its history is kept."""
-        return self.commit(lambda _: Change("replace", rows=rows, progress={}), creating=True)
+        return self.commit(lambda _: Change("replace", rows=[rows], progress={}), creating=True)
 
     def append(self, rows: DataFrame) -> Snapshot:
         """Add rows, creating the table if it is missing."""
@@ -144,7 +144,7 @@ class VersionedTable:
 
         def plan(base: Snapshot) -> Change | None:
             kept, rows = self.split(base, affected)
-            return None if rows is None else Change(operation, kept, transform(rows))
+            return None if rows is None else Change(operation, kept, [transform(rows)])
 
         return self.commit(plan)
 
@@ -155,37 +155,39 @@ class VersionedTable:
         """
         require_columns(rows, base.schema.toDDL())
         on = keys.columns
-        kept, touched = self.split(base, lambda stored: lookup_join(stored, keys, on, "semi"))
+        kept, touched = self.narrow(base, lambda stored: lookup_join(stored, keys, on, "semi"))
         if touched is None:
             survivors = self.scan(base.schema, [])
         else:
             survivors = lookup_join(touched, keys, on, "anti")
-        return Change("merge", kept, survivors.unionByName(rows, allowMissingColumns=True))
+        return Change("merge", kept, [survivors.unionByName(rows, allowMissingColumns=True)])
 
     def rollback(self, snapshot_id: int) -> Snapshot:
         """Make an earlier state current again, as a new snapshot; no data is copied."""
         target = self.snapshot(snapshot_id)
         return self.commit(lambda _: restoring(target, target.progress))
 
-    def split(
-        self, snapshot: Snapshot, affected: Transform, clear: Collection[str] = ()
-    ) -> FileSplit:
+    def split(self, snapshot: Snapshot, affected: Transform) -> FileSplit:
         """Find the files in which ``affected``, a filter on the table's rows, finds anything.
 
-        Paths that are known to be ``clear`` of such rows are not read. Rows carry a checksum of
-        their file's name through the filter, which is far lighter in a shuffle than the name. Two
-        equal checksums merely cause a file to be rewritten needlessly.
+        Rows carry a checksum of their file's name through the filter, which is far lighter in a
+        shuffle than the name. Two equal checksums merely cause a file to be rewritten needlessly.
         """
-        searched = set(snapshot.paths) - set(clear)
-        if not searched:
-            return FileSplit(snapshot.paths, None)
+        if not snapshot.paths:
+            return FileSplit([], None)
         checksum = F.crc32(F.col("_metadata.file_name").cast("binary"))
-        tagged = self.scan(snapshot.schema, searched).withColumn("_file", checksum)
+        tagged = self.scan(snapshot.schema, snapshot.paths).withColumn("_file", checksum)
         hits = {row[0] for row in affected(tagged).select("_file").distinct().collect()}
         return self.split_files(
             snapshot, lambda file: zlib.crc32(file.partition("/")[2].encode()) in hits
         )
 
+    def narrow(self, snapshot: Snapshot, affected: Transform) -> FileSplit:
+        """``split`` for a change that is made in any case; a lone file is not worth searching."""
+        if len(snapshot.paths) == 1 and len(self.files(snapshot)) == 1:
+            return FileSplit([], self.scan(snapshot.schema, snapshot.paths))
+        return self.split(snapshot, affected)
+
     def split_files(self, snapshot: Snapshot, is_touched: Callable[[str], bool]) -> FileSplit:
         """Divide a snapshot by a test on its files; folders without a touched file stay whole."""
         files = self.files(snapshot)
@@ -223,34 +225,35 @@ class VersionedTable:
         progress = change.progress
         if progress is None:
             progress = base.progress if base else {}
-        if change.rows is None:
-            schema = change.schema or base.schema
-            return self.log.add(base, change.operation, schema, change.kept, progress)
-
-        folder = storage.reserve(self.data_folder, change.operation)
+        schema = change.rows[0].schema.toNullable() if change.rows else change.schema or base.schema
+        folders = [storage.reserve(self.data_folder, change.operation) for _ in change.rows]
         try:
-            change.rows.write.parquet(folder)
+            for rows, folder in zip(change.rows, folders):
+                rows.write.parquet(folder)
         except Exception:
-            storage.remove_own(self.spark, folder)
+            self._discard(folders)
             raise
-        paths = [*change.kept, folder.rpartition("/")[2]]
-        schema = change.rows.schema.toNullable()
+        paths = [*change.kept, *(folder.rpartition("/")[2] for folder in folders)]
         try:
             return self.log.add(base, change.operation, schema, paths, progress)
         except CommitConflict:
             # After any other error the commit may have gone through, so the files must stay.
-            storage.remove_own(self.spark, folder)
+            self._discard(folders)
             raise
 
+    def _discard(self, folders: Iterable[str]) -> None:
+        for folder in folders:
+            storage.remove_own(self.spark, folder)
+
 
 def appending(base: Snapshot | None, rows: DataFrame) -> Change:
     """The change that adds rows with exactly the table's columns."""
     if base is None:
-        return Change("append", rows=rows)
+        return Change("append", rows=[rows])
     require_columns(rows, base.schema.toDDL())
     if extra := set(rows.columns) - set(base.schema.names):
         raise SchemaMismatch(f"the table has no column {min(extra)}")
-    return Change("append", base.paths, rows.select(base.schema.names))
+    return Change("append", base.paths, [rows.select(base.schema.names)])
 
 
 def restoring(target: Snapshot, progress: Mapping[str, Any]) -> Change:
@@ -265,6 +268,11 @@ def table_name(name: str) -> str:
     return name
 
 
+def path_of(file_uri: str) -> str:
+    """A data file's path as snapshots name it."""
+    return "/".join(file_uri.split("/")[-2:])
+
+
 def written_by(path: str) -> str:
     """The operation that wrote a snapshot's path."""
     return folder_of(path).rpartition("-")[0]

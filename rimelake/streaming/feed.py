@@ -8,11 +8,19 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rimelake.session import default_settings
 from rimelake.sources.snapshots import Snapshot
 from rimelake.sources.versioned import Change, VersionedTable, appending
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No row is ever too late here, so state is never evicted. It therefore lives on the executors'
+# disks rather than their heap, and a delivery saves only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
@@ -74,8 +82,7 @@ class Feed:
     ) -> StreamingQuery:
         """Start, or resume from the checkpoint, passing each delivery to ``handle``.
 
-        No row is ever too late here, so state is never evicted. Unless the session chooses a state
-        store, it is therefore kept in RocksDB rather than on the executors' heap.
+        The stream runs with those of the ``STATE_SETTINGS`` that the session leaves open.
         """
 
         def each_batch(rows: DataFrame, number: int) -> None:
@@ -89,10 +96,5 @@ class Feed:
             .option("checkpointLocation", str(self.checkpoint))
             .trigger(**trigger)
         )
-        if self.spark.conf.get(STATE_STORE_SETTING, None):
+        with default_settings(self.spark, STATE_SETTINGS):
             return writer.start()
-        self.spark.conf.set(STATE_STORE_SETTING, STATE_ON_DISK)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.unset(STATE_STORE_SETTING)

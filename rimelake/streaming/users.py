@@ -62,7 +62,7 @@ def total_hourly_spend(feed: Feed, store: HashStore, table: VersionedTable) -> S
                     money_sum(F.col("amount_sum")).alias("amount_sum"),
                 )
             )
-            return Change("update", rows=totals)
+            return Change("update", rows=[totals])
 
         with cached(delivery.rows):
             delivery.commit(table, plan)

@@ -1,9 +1,7 @@
-"""Correcting temperatures in a versioned table: singly, in numbered batches, and taking one back."""
+"""Correcting temperatures in a versioned table: singly, in batches, and taking a batch back."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from rimelake.functions.numbers import checked_add
 from rimelake.operators.joins import lookup_join
 from rimelake.sources.scratch import materialize
 from rimelake.sources.snapshots import Snapshot, UnknownSnapshot
-from rimelake.sources.versioned import Change, VersionedTable, restoring
+from rimelake.sources.versioned import Change, FileSplit, VersionedTable, restoring
 from rimelake.weather.cold import EXTREME_LIMIT
 from rimelake.weather.daily import STATION_DAY, is_station, with_text_ids
 
@@ -57,7 +55,7 @@ def apply_batches(
     deltas = materialize(net_deltas(corrections, "batch_no"), "deltas")
     issued = {row.batch_no for row in deltas.select("batch_no").distinct().collect()}
     pending = sorted(issued - _settled(base))
-    run = _CorrectionRun(table, _effective(deltas.where(F.col("batch_no").isin(pending))))
+    run = _CorrectionRun(table, deltas, pending)
     chosen = pending[:stop_after]
     results = {}
     for batches in [chosen] if together else [[batch] for batch in chosen]:
@@ -108,38 +106,58 @@ def limit_crossings(
 class _CorrectionRun:
     """Commits batches one after another without rewriting the archive for each of them.
 
-    Corrections are few but scattered over nearly all files. A commit therefore sets the rows that
-    any later batch corrects apart, in files of their own, and later commits rewrite only those.
+    Corrections are few but scattered over nearly all files. The first commit therefore sets the
+    rows that any pending batch corrects apart, in its last folder. Unless another writer comes in
+    between, later commits rewrite only that folder and search nothing.
     """
 
-    def __init__(self, table: VersionedTable, deltas: DataFrame) -> None:
-        self._table, self._deltas = table, deltas
-        # Files never change, so a path without a row to correct stays so whoever commits next.
-        self._clear: Sequence[str] = []
+    def __init__(self, table: VersionedTable, deltas: DataFrame, pending: list[int]) -> None:
+        self._table, self._pending = table, pending
+        self._deltas = _effective(deltas.where(F.col("batch_no").isin(pending)))
+        self._planned: Change | None = None
+        self._own_commits: dict[int, FileSplit] = {}
 
     def commit(self, batches: list[int], base: Snapshot) -> Snapshot:
-        return self._table.commit(lambda snapshot: self._plan(snapshot, batches), base=base)
+        """Commit those of the batches that the table lacks as one snapshot."""
+
+        def plan(snapshot: Snapshot) -> Change | None:
+            due = sorted(set(batches) - _settled(snapshot))
+            self._planned = self._correcting(snapshot, due) if due else None
+            return self._planned
+
+        result = self._table.commit(plan, base=base)
+        if self._planned:
+            apart = result.paths[-1:] if self._planned.rows else []
+            self._own_commits[result.snapshot_id] = FileSplit(
+                [path for path in result.paths if path not in apart],
+                self._table.scan(result.schema, apart) if apart else None,
+            )
+        return result
 
-    def _plan(self, base: Snapshot, batches: list[int]) -> Change | None:
-        due = sorted(set(batches) - _settled(base))
-        if not due:
-            return None
-        progress = {**base.progress, APPLIED: [*base.progress.get(APPLIED, []), *due]}
-        self._clear, rows = self._table.split(base, self._corrected_rows, self._clear)
+    def _correcting(self, base: Snapshot, due: list[int]) -> Change:
+        known = self._own_commits.get(base.snapshot_id)
+        kept, rows = known or self._table.narrow(base, self._to_correct)
         if rows is None:
-            return Change("correct", base.paths, progress=progress)
-
-        net = self._deltas.where(F.col("batch_no").isin(due))
-        net = net.groupBy(STATION_DAY).agg(F.sum("delta").alias("delta"))
-        corrected = checked_add("tempAvg", F.coalesce("delta", F.lit(0)))
-        changed = lookup_join(self._corrected_rows(rows), net, STATION_DAY, shaped_like=rows)
-        changed = changed.withColumn("tempAvg", corrected).drop("delta").hint("rebalance")
-        others = lookup_join(rows, self._deltas, STATION_DAY, "anti")
-        return Change("correct", self._clear, others.unionByName(changed), progress)
+            written = []
+        elif known or due[-1] == self._pending[-1] or len(rows.inputFiles()) == 1:
+            written = [self._corrected(rows, due, rows)]
+        else:
+            others = lookup_join(rows, self._deltas, STATION_DAY, "anti")
+            written = [others, self._corrected(self._to_correct(rows), due, rows).hint("rebalance")]
+        progress = {**base.progress, APPLIED: [*base.progress.get(APPLIED, []), *due]}
+        return Change("correct", kept, written, progress)
 
-    def _corrected_rows(self, rows: DataFrame) -> DataFrame:
+    def _to_correct(self, rows: DataFrame) -> DataFrame:
         return lookup_join(rows, self._deltas, STATION_DAY, "semi")
 
+    def _corrected(self, rows: DataFrame, due: list[int], stored: DataFrame) -> DataFrame:
+        net = self._deltas.where(F.col("batch_no").isin(due)).drop("batch_no")
+        if len(due) > 1:
+            net = net.groupBy(STATION_DAY).agg(F.sum("delta").alias("delta"))
+        corrected = checked_add("tempAvg", F.coalesce("delta", F.lit(0)))
+        joined = lookup_join(rows, net, STATION_DAY, shaped_like=stored)
+        return joined.withColumn("tempAvg", corrected).drop("delta")
+
 
 def _effective(deltas: DataFrame) -> DataFrame:
     return deltas.dropna().where(F.col("delta") != 0)
