@@ -76,3 +76,9 @@ def positive(text: str) -> int:
     if int(text) < 1:
         raise ValueError(f"{text} is not positive")
     return int(text)
+
+
+def assignment(text: str) -> tuple[str, str]:
+    """A parameter of the form ``name=value``."""
+    name, value = text.split("=", 1)
+    return name.strip(), value

@@ -12,8 +12,9 @@ from rimelake.sources.datasets import land_dataset
 
 
 def _declare(parameters: Parameters) -> None:
-    parameters.add_argument("--source", type=location, required=True, help="dataset to copy")
-    parameters.add_argument("--destination", type=location, required=True, help="folder of the copy")
+    add = parameters.add_argument
+    add("--source", type=location, required=True, help="dataset to copy")
+    add("--destination", type=location, required=True, help="folder of the copy")
 
 
 def _work(spark: SparkSession, options: Namespace) -> int:

@@ -10,16 +10,16 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from rimelake.jobs.base import Job, Parameters, UsageError, location
+from rimelake.jobs.base import Job, Parameters, UsageError, assignment, location
 from rimelake.plans.catalog import named_queries
 from rimelake.reporting import log_preview
 from rimelake.sources.datasets import write_dataset
 from rimelake.sources.scratch import scratch_location
 
 
-def assignment(text: str) -> tuple[str, Any]:
+def keyword(text: str) -> tuple[str, Any]:
     """A parameter of the form ``name=value``; the value is JSON if it can be, else text."""
-    name, value = text.split("=", 1)
+    name, value = assignment(text)
     try:
         return name, json.loads(value)
     except json.JSONDecodeError:
@@ -31,7 +31,7 @@ def _declare(parameters: Parameters) -> None:
     add("name", choices=named_queries(), metavar="NAME", help="one of %(choices)s")
     add("--data", type=location, required=True, help="folder of the lake's tables")
     add("--output", type=location, help="folder for the result")
-    add("--set", type=assignment, nargs="+", default=[], help="the query's parameters, name=value")
+    add("--set", type=keyword, nargs="+", default=[], help="the query's parameters, name=value")
 
 
 def _work(spark: SparkSession, options: Namespace) -> int:

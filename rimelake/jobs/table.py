@@ -1,4 +1,4 @@
-"""Load, correct, revise, roll back or maintain a versioned table of observations."""
+"""Load, change, roll back, maintain or export a versioned table of observations."""
 
 from __future__ import annotations
 
@@ -8,9 +8,9 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rimelake.jobs.base import Job, Parameters, location, positive
+from rimelake.jobs.base import Job, Parameters, assignment, location, positive
 from rimelake.reporting import log_preview, report
-from rimelake.sources.datasets import read_dataset
+from rimelake.sources.datasets import read_dataset, write_dataset
 from rimelake.sources.lake import CORRECTIONS, LATE_REPORTS, STATIONS, WEATHER, LakeTable
 from rimelake.sources.upkeep import compact, expire_snapshots
 from rimelake.sources.versioned import VersionedTable
@@ -28,6 +28,9 @@ def _declare(parameters: Parameters) -> None:
         return action
 
     with_input("load", "create or replace the table", "the observations")
+    update = actions.add_parser("update", help="set columns of the rows that meet a condition")
+    update.add_argument("--set", type=assignment, nargs="+", required=True, help="column=SQL")
+    update.add_argument("--where", required=True, help="a condition in Spark SQL")
     with_input("correct", "apply the batches that the table lacks", "the corrections")
     withdraw = with_input("withdraw", "take one batch back", "the corrections")
     withdraw.add_argument("--batch", type=int, required=True)
@@ -37,6 +40,9 @@ def _declare(parameters: Parameters) -> None:
     rollback.add_argument("snapshot_id", type=int)
     maintain = actions.add_parser("maintain", help="merge small files and expire old snapshots")
     maintain.add_argument("--keep", type=positive, required=True, help="snapshots to keep")
+    export = actions.add_parser("export", help="write one snapshot as a plain dataset")
+    export.add_argument("output", type=location, help="folder of the dataset")
+    export.add_argument("--snapshot-id", type=int, help="by default the current one")
     actions.add_parser("history", help="only log the newest snapshots")
 
 
@@ -49,6 +55,8 @@ def _work(spark: SparkSession, options: Namespace) -> int:
     match options.action:
         case "load":
             table.replace(given(WEATHER))
+        case "update":
+            table.update({name: F.expr(sql) for name, sql in options.set}, F.expr(options.where))
         case "correct":
             apply_batches(table, given(CORRECTIONS))
         case "withdraw":
@@ -62,6 +70,8 @@ def _work(spark: SparkSession, options: Namespace) -> int:
         case "maintain":
             compact(table)
             report(f"Expired {expire_snapshots(table, options.keep).snapshots} snapshots")
+        case "export":
+            return write_dataset(table.read(options.snapshot_id), options.output).count()
     log_preview("Newest snapshots", table.history().orderBy(F.desc("version")))
     return table.read().count()
 

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from rimelake.functions.numbers import finite
 from rimelake.sources.scratch import materialize
-from rimelake.users.enrichment import distinct_events, enrich_totals
+from rimelake.users.enrichment import SEGMENTS, distinct_events, enrich_totals
 
-# The segments that the store is meant to hold, and the one assumed when nothing can be learnt.
-SEGMENTS = ("trial", "standard", "premium", "business")
+# The segment that is assumed when there is nothing to learn from.
 DEFAULT_SEGMENT = "standard"
 FEATURES = ["log_amount", "log_events"]
 
@@ -52,4 +51,5 @@ def predict_segments(profiles: DataFrame, hold_out_every: int) -> DataFrame:
         label = F.array_position(F.lit(seen), F.col("known_segment")) - 1
         model = NaiveBayes(modelType="gaussian").fit(training.withColumn("label", label))
         users, predicted = model.transform(users), F.lit(seen)[F.col("prediction").cast("int")]
-    return users.select("user_id", "known_segment", "held_out", predicted.alias("predicted_segment"))
+    predicted = predicted.alias("predicted_segment")
+    return users.select("user_id", "known_segment", "held_out", predicted)

@@ -34,10 +34,10 @@ def sigma_clip(
 
     A pass drops all values strictly more than ``sigmas`` population standard deviations from the
     mean of those left; ``passes`` counts the passes that dropped any. The test is made in whole
-    numbers, so a value exactly at the limit always stays. Rows with a null key or value are ignored.
+    numbers, so a value exactly at the limit stays. Rows with a null key or value are ignored.
 
-    Groups are first reduced to histograms. One of up to ``max_blocks_in_task`` blocks settles inside
-    a task; wider ones get the same result from one distributed aggregation per pass.
+    Groups are first reduced to histograms. One of up to ``max_blocks_in_task`` blocks settles in a
+    task; wider ones get the same result from one distributed aggregation per pass.
     """
     if sigmas < 1:
         raise ValueError("clipping needs at least one standard deviation")
@@ -73,7 +73,8 @@ def _clip_in_tasks(blocks: DataFrame, keys: Sequence[str], sigmas: int) -> DataF
         counts = counts.flatten().to_numpy().reshape(-1, BLOCK)
         block, slot = np.nonzero(counts)
         group = np.repeat(np.arange(len(histograms)), histograms.value_lengths().to_numpy())
-        return _settle(group[block], first_values.to_numpy()[block] + slot, counts[block, slot], sigmas)
+        values = first_values.to_numpy()[block] + slot
+        return _settle(group[block], values, counts[block, slot], sigmas)
 
     histogram = F.collect_list(F.struct("first_value", "counts"))
     groups = blocks.repartition(*keys).groupBy(*keys).agg(histogram.alias("histogram"))
@@ -81,7 +82,7 @@ def _clip_in_tasks(blocks: DataFrame, keys: Sequence[str], sigmas: int) -> DataF
 
 
 def _settle(group: np.ndarray, values: np.ndarray, counts: np.ndarray, sigmas: int) -> pa.Array:
-    """Clip the histograms of many groups side by side; their bins come in the order of ``group``."""
+    """Clip the histograms of many groups at once; their bins come in the order of ``group``."""
     # Python's integers take over where a sum of squares could outgrow 64 bits.
     exact = np.int64 if int(counts.sum()) * int(np.abs(values).max()) ** 2 < 2**63 else object
     at_first, passes = None, np.zeros(group[-1] + 1, np.int32)

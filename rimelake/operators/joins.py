@@ -36,7 +36,7 @@ def lookup_join(
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``; the columns of ``rows`` keep their order.
     Several lookups are joined one after another, with one shuffle of the rows at most. Hot keys are
-    judged from ``shaped_like``, if given: rows that are cheaper to read and have much the same keys.
+    judged from ``shaped_like``, if given: rows with much the same keys that are cheaper to read.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup join can't be of type {how!r}")

@@ -46,7 +46,7 @@ def describe_dataset(rows: DataFrame, date_column: str) -> DataFrame:
 def column_stats(rows: DataFrame) -> DataFrame:
     """Per column: nulls, the exact number of distinct values, and the least and greatest as text.
 
-    Each column is scanned and counted by value on its own, so only its distinct values are shuffled.
+    Each column is scanned and counted by value on its own, so only distinct values are shuffled.
     """
     value, copies = F.col("value"), F.col("count")
     return union_all(

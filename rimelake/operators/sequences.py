@@ -140,5 +140,5 @@ def value_periods(rows: DataFrame, value: str, cuts: Cuts) -> DataFrame:
 
 
 def _hand_over(chunked: DataFrame, handover: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Attach one row per chunk of a cut key; the number of cuts, not the data, bounds their size."""
+    """Attach one row per chunk of a cut key; the cuts, not the data, bound this broadcast."""
     return chunked.join(F.broadcast(handover), [*keys, CHUNK], "left")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rimelake.operators.proximity import locate, nearest_neighbours
 from rimelake.plans.fragments import DAYS, DISTANCES
 from rimelake.sources.lake import STATIONS, WEATHER
-from rimelake.weather.breaks import BreakRules, detect_breaks
+from rimelake.weather.breaks import BreakRules, detect_breaks, trends_without_breaks
 from rimelake.weather.neighbours import (
     NEIGHBOUR_RADIUS_M,
     borrow_precipitation,
@@ -56,7 +56,7 @@ QUALIFY row_number() OVER (PARTITION BY station_id, date ORDER BY distance_m, do
 def propose_corrections(
     spark: SparkSession, data_dir: str, radius_m: int = NEIGHBOUR_RADIUS_M, tolerance: int = 100
 ) -> DataFrame:
-    """Temperatures that disagree sharply with nearby stations, and the delta that would mend each."""
+    """Temperatures that disagree sharply with nearby stations, and the deltas to mend them."""
     observations, stations = WEATHER.read(spark, data_dir), STATIONS.read(spark, data_dir)
     return suspect_temperatures(observations, stations, radius_m, tolerance)
 
@@ -85,3 +85,9 @@ def detect_station_breaks(spark: SparkSession, data_dir: str, **rules: float) ->
     """Lasting shifts in a station's temperatures against its neighbours, with their corrections."""
     observations, stations = WEATHER.read(spark, data_dir), STATIONS.read(spark, data_dir)
     return detect_breaks(observations, stations, BreakRules(**rules))
+
+
+def homogenised_temperature_trend(spark: SparkSession, data_dir: str, **rules: float) -> DataFrame:
+    """The trend of each station that has breaks, before and after they are corrected."""
+    breaks = detect_station_breaks(spark, data_dir, **rules)
+    return trends_without_breaks(WEATHER.read(spark, data_dir), breaks)

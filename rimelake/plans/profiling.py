@@ -12,8 +12,8 @@ from rimelake.operators.sampling import sample_per_group
 from rimelake.plans.fragments import DATED
 from rimelake.reporting import PREVIEW_ROWS, log_preview
 from rimelake.sources.lake import STATIONS, TABLES, WEATHER
+from rimelake.weather import quality
 from rimelake.weather.daily import with_text_ids
-from rimelake.weather.quality import estimate_extent, plausible_temperatures, station_coverage
 
 
 def profile_weather_dataset(
@@ -78,7 +78,7 @@ PROFILE_COLUMN_STATS_SQL = "UNION ALL".join(
 
 def profile_station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's date range, completeness and longest outage, silent stations included."""
-    return station_coverage(WEATHER.read(spark, data_dir), STATIONS.read(spark, data_dir))
+    return quality.station_coverage(WEATHER.read(spark, data_dir), STATIONS.read(spark, data_dir))
 
 
 PROFILE_STATION_COVERAGE_SQL = f"""
@@ -97,9 +97,25 @@ FROM stepped d FULL JOIN stations s ON d.station_id = s.station_id GROUP BY 1, 2
 """
 
 
+def unregistered_station_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's ids that the register lacks, and the registered id that each likely means."""
+    return quality.unregistered_ids(WEATHER.read(spark, data_dir), STATIONS.read(spark, data_dir))
+
+
+UNREGISTERED_STATION_IDS_SQL = """
+SELECT station_id, n_rows, (
+    SELECT if(count(*) = 1, min(s.station_id), NULL) FROM stations s
+    WHERE upper(regexp_replace(s.station_id, '[^A-Za-z0-9]', '', 'g'))
+        = nullif(upper(regexp_replace(w.station_id, '[^A-Za-z0-9]', '', 'g')), '')
+) AS likely_id
+FROM (SELECT decode(station_id) AS station_id, count(*) AS n_rows FROM weather GROUP BY ALL) w
+ANTI JOIN stations USING (station_id) WHERE station_id IS NOT NULL
+"""
+
+
 def approx_weather_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated stations and station-days of the archive, per year and overall."""
-    return estimate_extent(WEATHER.read(spark, data_dir))
+    return quality.estimate_extent(WEATHER.read(spark, data_dir))
 
 
 def sample_station_rows(
@@ -112,4 +128,4 @@ def sample_station_rows(
 
 def clip_temperature_outliers(spark: SparkSession, data_dir: str, sigmas: int = 3) -> DataFrame:
     """Each station's plausible temperatures per month of the year, with outliers clipped away."""
-    return plausible_temperatures(WEATHER.read(spark, data_dir), sigmas)
+    return quality.plausible_temperatures(WEATHER.read(spark, data_dir), sigmas)

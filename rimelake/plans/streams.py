@@ -34,7 +34,8 @@ def stream_land_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_LAND_REPORTS_SQL = """
-SELECT received_day, count(*) FILTER (usable) AS landed, count(*) FILTER (NOT usable) AS quarantined,
+SELECT received_day, count(*) FILTER (usable) AS landed,
+       count(*) FILTER (NOT usable) AS quarantined,
        (max(received_day - date) FILTER (usable))::INT AS max_delay_days
 FROM (
     SELECT DISTINCT *, received_at::DATE AS received_day,

@@ -16,7 +16,9 @@ from rimelake.sources.scratch import scratch_location
 def run_jobs_by_name(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Submit landing, the three weather jobs and enrichment by name; return each one's figure."""
     work_dir = work_dir or scratch_location(spark, "jobs")
-    landed, warehouse, store = (storage.join(work_dir, n) for n in ("weather", "warehouse", "store"))
+    landed, warehouse, store = (
+        storage.join(work_dir, name) for name in ("weather", "warehouse", "store")
+    )
     events, dump = USER_EVENTS.location(data_dir), USER_HASHES.location(data_dir)
     submissions = {
         "land": ["--source", WEATHER.location(data_dir), "--destination", landed],

@@ -4,11 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rimelake.plans.fragments import DAYS, ISSUED, MONTHS
+from rimelake.plans.fragments import COLD, DATED, DAYS, ISSUED, MONTHS
 from rimelake.sources.lake import CORRECTIONS, STATIONS, WEATHER
 from rimelake.weather import climate, cold
 from rimelake.weather.cold import EXTREME_LIMIT
-from rimelake.weather.corrections import limit_crossings
+from rimelake.weather.corrections import limit_crossings, preview_corrections
+from rimelake.weather.daily import with_text_ids
+
+
+def extreme_cold(spark: SparkSession, data_dir: str, limit: int = EXTREME_LIMIT) -> DataFrame:
+    """The observations at or below the limit, straight from the archive."""
+    return with_text_ids(cold.cold_rows(WEATHER.read(spark, data_dir), limit))
+
+
+EXTREME_COLD_SQL = f"WITH {COLD} SELECT * FROM cold"
 
 
 def extreme_cold_spells(
@@ -44,6 +53,24 @@ WHERE (tempAvg <= -820) <> (tempAvg + delta <= -820)
 """
 
 
+def correction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the corrections: how many rows each would change, or why it changes none."""
+    return preview_corrections(WEATHER.read(spark, data_dir), CORRECTIONS.read(spark, data_dir))
+
+
+CORRECTION_OUTCOMES_SQL = f"""
+WITH {DATED}, {ISSUED}
+SELECT c.*,
+       CASE WHEN c.station_id IS NULL OR c.date IS NULL OR delta IS NULL THEN 'incomplete'
+            WHEN delta = 0 THEN 'zero_delta'
+            WHEN count(d.date) = 0 THEN 'no_observation'
+            WHEN count(tempAvg) = 0 THEN 'no_temperature' ELSE 'applies' END AS outcome,
+       count(tempAvg) FILTER (delta <> 0) AS rows_changed
+FROM issued c LEFT JOIN dated d ON d.station_id = c.station_id AND d.date = c.date
+GROUP BY 1, 2, 3, 4, 5
+"""
+
+
 def coldest_days_by_year(spark: SparkSession, data_dir: str, per_year: int = 10) -> DataFrame:
     """The coldest station-days of each year, with station name and country."""
     observations, stations = WEATHER.read(spark, data_dir), STATIONS.read(spark, data_dir)

@@ -12,7 +12,7 @@ from rimelake.sources.hash_store import HashStore, TableHashStore
 from rimelake.sources.lake import HASH_WRITES, USER_EVENTS, USER_HASHES
 from rimelake.sources.scratch import materialize, scratch_location
 from rimelake.sources.versioned import VersionedTable
-from rimelake.users import activity, enrichment, spend
+from rimelake.users import activity, enrichment, hygiene, spend
 
 
 def enrich_events_from_store(
@@ -179,6 +179,26 @@ FROM lookups GROUP BY 1, 2
 """
 
 
+def store_hygiene_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many country and segment entries of the store are out of reach, untidy or in order."""
+    return hygiene.attribute_findings(USER_HASHES.read(spark, data_dir))
+
+
+STORE_HYGIENE_REPORT_SQL = """
+SELECT attribute,
+       CASE WHEN key IS DISTINCT FROM 'user:' || try_cast(key[6:] AS BIGINT) THEN 'stray_key'
+            WHEN field <> attribute THEN 'misspelt_field'
+            WHEN regexp_full_match(value, pattern) THEN 'ok'
+            WHEN regexp_full_match(trim(value, ' '), pattern, 'i') THEN 'untidy_value'
+            ELSE 'unknown_value' END AS finding,
+       count(*) AS entries, min(key) AS example_key
+FROM user_hashes
+JOIN (VALUES ('country', '[A-Z]{2}'), ('segment', 'trial|standard|premium|business'))
+    AS rules(attribute, pattern) ON attribute = lower(trim(field, ' '))
+GROUP BY 1, 2
+"""
+
+
 def spend_by_country_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, users and amounts by country and segment, with subtotals."""
     events, dump = USER_EVENTS.read(spark, data_dir), USER_HASHES.read(spark, data_dir)
@@ -207,7 +227,8 @@ users AS (
     FROM enriched WHERE user_id IS NOT NULL AND isfinite(amount) GROUP BY ALL
 )
 SELECT segment,
-       (row_number() OVER (PARTITION BY segment ORDER BY amount_sum DESC, user_id))::INT AS position,
+       (row_number() OVER (PARTITION BY segment ORDER BY amount_sum DESC, user_id))::INT
+           AS position,
        user_id, country, n_events, amount_sum
 FROM users QUALIFY position <= 10
 """

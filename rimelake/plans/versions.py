@@ -94,7 +94,9 @@ VERSION_DIFF_SQL = f"""
 WITH {COLD}
 SELECT station_id, date, tempAvg, count(*) FILTER (NOT is_new) AS rows_before,
        count(*) FILTER (is_new) AS rows_after
-FROM (SELECT *, false AS is_new FROM cold UNION ALL SELECT *, true FROM ({CORRECTED_COLD_TABLE_SQL}))
+FROM (
+    SELECT *, false AS is_new FROM cold UNION ALL SELECT *, true FROM ({CORRECTED_COLD_TABLE_SQL})
+)
 GROUP BY ALL HAVING rows_before <> rows_after
 """
 
@@ -136,7 +138,8 @@ FROM steps LEFT JOIN states USING (step) GROUP BY ALL
 
 def version_rollback(spark: SparkSession, data_dir: str, batch_no: int = 2) -> DataFrame:
     """The cold table after all correction batches were applied and one was withdrawn."""
-    table, corrections = _cold_table(WEATHER.read(spark, data_dir)), CORRECTIONS.read(spark, data_dir)
+    table = _cold_table(WEATHER.read(spark, data_dir))
+    corrections = CORRECTIONS.read(spark, data_dir)
     apply_batches(table, corrections)
     withdraw_batch(table, corrections, batch_no)
     return with_text_ids(table.read())
@@ -144,7 +147,9 @@ def version_rollback(spark: SparkSession, data_dir: str, batch_no: int = 2) -> D
 
 VERSION_ROLLBACK_SQL = f"""
 WITH {COLD}, {ISSUED},
-upheld AS (SELECT station_id, date, sum(delta) AS delta FROM issued WHERE batch_no <> 2 GROUP BY ALL)
+upheld AS (
+    SELECT station_id, date, sum(delta) AS delta FROM issued WHERE batch_no <> 2 GROUP BY ALL
+)
 SELECT station_id, date, (tempAvg + coalesce(delta, 0))::INT AS tempAvg
 FROM cold LEFT JOIN upheld USING (station_id, date)
 """
@@ -254,7 +259,8 @@ def delete_unregistered_stations(spark: SparkSession, data_dir: str) -> DataFram
 
 
 DELETE_UNREGISTERED_STATIONS_SQL = """
-SELECT decode(w.station_id) AS station_id, count(*) AS rows_before, count(s.station_id) AS rows_after
+SELECT decode(w.station_id) AS station_id, count(*) AS rows_before,
+       count(s.station_id) AS rows_after
 FROM weather w LEFT JOIN stations s ON s.station_id = decode(w.station_id) GROUP BY w.station_id
 """
 

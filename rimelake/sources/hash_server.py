@@ -40,7 +40,7 @@ def connect_through_monitors(replica: bool = False) -> Any:
     try:
         from redis.sentinel import Sentinel
     except ImportError as error:
-        raise ImportError("a store on a server needs the redis package on every executor") from error
+        raise ImportError("a store on a server needs the redis package on the executors") from error
 
     addresses = (item.strip().rpartition(":") for item in os.environ[MONITORS_VARIABLE].split(","))
     monitors = Sentinel(

@@ -11,11 +11,9 @@ from rimelake.sources.scratch import cached
 from rimelake.sources.versioned import VersionedTable
 from rimelake.streaming.feed import Delivery, Feed
 from rimelake.weather.cold import EXTREME_LIMIT, cold_rows
-from rimelake.weather.daily import STATION_DAY, with_text_ids
+from rimelake.weather.daily import STATION_DAY, STATION_MONTH, with_text_ids
 from rimelake.weather.revisions import PRECEDENCE
 
-STATION_MONTH = ["station_id", "month_start"]
-
 
 def collect_cold_rows(
     feed: Feed, table: VersionedTable, limit: int = EXTREME_LIMIT
@@ -80,7 +78,8 @@ def count_monthly_rain(feed: Feed, table: VersionedTable) -> StreamingQuery:
 
     def handle(delivery: Delivery) -> None:
         with cached(delivery.rows) as rows:
-            delivery.commit(table, lambda base: table.merging(base, rows.select(STATION_MONTH), rows))
+            months = rows.select(STATION_MONTH)
+            delivery.commit(table, lambda base: table.merging(base, months, rows))
 
     table.create_if_missing(counts.schema)
     return feed.start(counts, handle, "update")

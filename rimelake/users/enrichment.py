@@ -17,6 +17,8 @@ from rimelake.sources.snapshots import Snapshot
 from rimelake.sources.versioned import VersionedTable
 
 ATTRIBUTES = ("country", "segment")
+# The segments that the store is meant to hold.
+SEGMENTS = ("trial", "standard", "premium", "business")
 
 
 def distinct_events(events: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ Weather hides such a shift in the station's own series, but nearby stations shar
 the difference between a station's monthly means and the median of its area, a break is a step.
 
 That median is itself disturbed: it moves when a warmer or colder station joins or leaves, and a
-little with every member's breaks. So the comparison is repeated, each time with the levels and steps
-found so far taken out of all series. Last, each step is pinned to a day from the daily readings.
+little with every member's breaks. So the comparison is repeated, each time with the levels and
+steps found so far taken out of all series. Last, the daily readings pin each step to a day.
 
 A station's months, and an area's, travel as arrays in one row, which the calendar bounds.
 """
@@ -24,6 +24,7 @@ from rimelake.operators.joins import lookup_join
 from rimelake.operators.proximity import Neighbourhoods, in_areas
 from rimelake.shipping import ship_with_tasks
 from rimelake.sources.scratch import materialize
+from rimelake.weather.climate import temperature_trends
 from rimelake.weather.daily import STATION_MONTH, days_of, temperature_sheets
 from rimelake.weather.neighbours import AREA_MONTH, NEIGHBOUR_RADIUS_M
 
@@ -71,12 +72,35 @@ def detect_breaks(
     areas = areas.select("station_id", "home", "areas")
     sheets = materialize(temperature_sheets(observations).join(areas, "station_id"), "sheets")
     series = _monthly_series(sheets, rules).join(areas, "station_id")
-    series = materialize(series.withColumn("offsets", F.array_repeat(F.lit(0.0), F.size("month"))), "series")
+    no_offsets = F.array_repeat(F.lit(0.0), F.size("month"))
+    series = materialize(series.withColumn("offsets", no_offsets), "series")
     for _ in range(rules.comparisons):
         series = materialize(_compare(series, rules), "series")
     return _corrections(_date_steps(series, sheets), sheets)
 
 
+def homogenise(observations: DataFrame, breaks: DataFrame) -> DataFrame:
+    """All observations, with each break's ``delta`` added to the temperatures of its stretch."""
+    stretch = F.struct("start_date", "end_date", "delta")
+    stretches = breaks.groupBy("station_id").agg(F.collect_list(stretch).alias("stretches"))
+    date = F.col("date")
+    current = F.filter("stretches", lambda each: date.between(each["start_date"], each["end_date"]))
+    delta = F.coalesce(F.get(current, 0)["delta"], F.lit(0))
+    joined = lookup_join(observations, stretches, ["station_id"])
+    return joined.withColumn("tempAvg", F.col("tempAvg") + delta).drop("stretches")
+
+
+def trends_without_breaks(observations: DataFrame, breaks: DataFrame) -> DataFrame:
+    """For stations with ``breaks``, the trend per decade as observed and once homogenised."""
+    breaks = materialize(breaks, "breaks")
+    result = breaks.groupBy("station_id").agg(F.count("*").alias("breaks"))
+    observed = lookup_join(observations, breaks, ["station_id"], "semi")
+    for name, rows in {"observed": observed, "homogenised": homogenise(observed, breaks)}.items():
+        trend = F.col("trend_per_decade").alias(f"{name}_trend")
+        result = result.join(temperature_trends(rows).select("station_id", trend), "station_id")
+    return result
+
+
 def _monthly_series(sheets: DataFrame, rules: BreakRules) -> DataFrame:
     """Per station, each ``month`` with enough days and its ``mean`` without spikes."""
     middle = F.floor(F.size(F.array_compact("temp")) / 2).cast("int")

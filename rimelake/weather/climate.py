@@ -87,7 +87,8 @@ def network_series(observations: DataFrame, iterations: int) -> DataFrame:
     )
     # An offset is its normal less the mean anomaly of the years it covers. So a year's anomaly is
     # its plain departure from the normals plus a bias that depends only on those sets of years.
-    coverages = materialize(series.groupBy(F.col("values.year").alias("years")).count(), "coverages")
+    coverages = series.groupBy(F.col("values.year").alias("years")).count()
+    coverages = materialize(coverages, "coverages")
     departure = dict(years.select("year", "departure").collect())
     bias = dict.fromkeys(departure, 0.0)
     for _ in range(iterations - 1):
@@ -103,8 +104,8 @@ def temperature_quantiles(observations: DataFrame) -> DataFrame:
     """
     quantiles = F.percentile_approx("tempAvg", [0.01, 0.5, 0.99], QUANTILE_ACCURACY)
     named = (quantiles[index].alias(name) for index, name in enumerate(["p01", "p50", "p99"]))
-    readings = observations.dropna(subset=["station_id", "tempAvg"])
-    return with_text_ids(readings.groupBy("station_id").agg(F.count("*").alias("n_readings"), *named))
+    stations = observations.dropna(subset=["station_id", "tempAvg"]).groupBy("station_id")
+    return with_text_ids(stations.agg(F.count("*").alias("n_readings"), *named))
 
 
 def _coverage_bias(coverages: DataFrame, anomalies: dict[int, float]) -> dict[int, float]:

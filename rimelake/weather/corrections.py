@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from rimelake.functions.dates import DateLike, parse_date
 from rimelake.functions.numbers import checked_add
-from rimelake.operators.joins import lookup_join
+from rimelake.operators.joins import lookup_join, prefilter
 from rimelake.sources.scratch import materialize
 from rimelake.sources.snapshots import Snapshot, UnknownSnapshot
 from rimelake.sources.versioned import Change, FileSplit, VersionedTable, restoring
 from rimelake.weather.cold import EXTREME_LIMIT
-from rimelake.weather.daily import STATION_DAY, is_station, with_text_ids
+from rimelake.weather.daily import STATION_DAY, is_station, per_station_day, with_text_ids
 
 # The entries of a snapshot's progress that list batch numbers.
 APPLIED, WITHDRAWN = "applied_batches", "withdrawn_batches"
@@ -53,8 +53,7 @@ def apply_batches(
     """
     base = base or table.snapshot()
     deltas = materialize(net_deltas(corrections, "batch_no"), "deltas")
-    issued = {row.batch_no for row in deltas.select("batch_no").distinct().collect()}
-    pending = sorted(issued - _settled(base))
+    pending = sorted(_batches_in(deltas) - _settled(base))
     run = _CorrectionRun(table, deltas, pending)
     chosen = pending[:stop_after]
     results = {}
@@ -75,6 +74,9 @@ def withdraw_batch(table: VersionedTable, corrections: DataFrame, batch_no: int)
         if batch_no not in base.progress.get(APPLIED, []):
             return None
         target = _state_before(table, batch_no)
+        undone = set(base.progress[APPLIED]) - _settled(target) - {batch_no}
+        if lost := undone - _batches_in(corrections):
+            raise ValueError(f"withdrawing would lose batch {min(lost)}, which was not given")
         withdrawn = sorted({*base.progress.get(WITHDRAWN, []), batch_no})
         return restoring(target, {**target.progress, WITHDRAWN: withdrawn})
 
@@ -83,6 +85,26 @@ def withdraw_batch(table: VersionedTable, corrections: DataFrame, batch_no: int)
     return table.snapshot()
 
 
+def preview_corrections(observations: DataFrame, corrections: DataFrame) -> DataFrame:
+    """What each correction would do on its own: its ``outcome`` and the ``rows_changed``.
+
+    Applying a batch passes over those that change nothing in silence, though most are mistakes.
+    """
+    once = corrections.select("correction_id", "batch_no", *STATION_DAY, "delta").distinct()
+    relevant = prefilter(observations, corrections.select(STATION_DAY))
+    days = per_station_day(relevant, readings=F.count("tempAvg"))
+    outcome = (
+        F.when(F.isnull("station_id") | F.isnull("date") | F.isnull("delta"), "incomplete")
+        .when(F.col("delta") == 0, "zero_delta")
+        .when(F.isnull("readings"), "no_observation")
+        .when(F.col("readings") == 0, "no_temperature")
+        .otherwise("applies")
+    )
+    rows_changed = F.when(F.col("outcome") == "applies", F.col("readings")).otherwise(0)
+    judged = lookup_join(once, days, STATION_DAY).withColumn("outcome", outcome)
+    return judged.withColumn("rows_changed", rows_changed).drop("readings")
+
+
 def limit_crossings(
     observations: DataFrame, corrections: DataFrame, limit: int = EXTREME_LIMIT
 ) -> DataFrame:
@@ -163,6 +185,10 @@ def _effective(deltas: DataFrame) -> DataFrame:
     return deltas.dropna().where(F.col("delta") != 0)
 
 
+def _batches_in(corrections: DataFrame) -> set[int]:
+    return {row.batch_no for row in corrections.select("batch_no").distinct().collect()}
+
+
 def _settled(snapshot: Snapshot) -> set[int]:
     return {*snapshot.progress.get(APPLIED, []), *snapshot.progress.get(WITHDRAWN, [])}
 

@@ -90,7 +90,7 @@ def precipitation_sheets(observations: DataFrame) -> DataFrame:
 
 
 def days_of(sheets: DataFrame, reading: str, keep: Column | None = None) -> DataFrame:
-    """One row per ``date`` and ``slot`` that has the reading, or else for which ``keep`` is true."""
+    """One row per ``date`` and ``slot`` that has the reading, or else where ``keep`` is true."""
     others = [name for name in sheets.columns if name != reading]
     slots = sheets.select(*others, F.posexplode(reading).alias("slot", reading))
     days = slots.where(F.isnotnull(reading) if keep is None else keep)

@@ -77,7 +77,7 @@ def reload_years(delivery: DataFrame, location: str, years: Iterable[int]) -> Da
 
     Spark stages the new files and swaps only those years' folders in, so other years are not
     touched and a stopped reload is completed by running it again. A delivery without any row of a
-    chosen year that the archive holds is taken to be broken, and refused before anything is written.
+    chosen year that the archive holds is taken to be broken, and refused before any write.
     """
     spark = require_columns(delivery, WEATHER.schema).sparkSession
     chosen = sorted(set(years))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from rimelake.functions.sketches import distinct_sketch, estimate_union
 from rimelake.operators.clipping import sigma_clip
+from rimelake.operators.joins import lookup_join
+from rimelake.sources.scratch import materialize
 from rimelake.weather.daily import STATION_DAY, by_station, days_of, month_sheets, with_text_ids
 
 
@@ -30,6 +32,20 @@ def station_coverage(observations: DataFrame, stations: DataFrame) -> DataFrame:
     return register.join(observed, "station_id", "full").fillna(False).fillna(0)
 
 
+def unregistered_ids(observations: DataFrame, stations: DataFrame) -> DataFrame:
+    """The ids that the register lacks, with their rows and the ``likely_id`` that was meant.
+
+    That is the one registered id with the same letters and digits, whatever their case.
+    """
+    spelling = F.nullif(F.upper(F.regexp_replace("station_id", "[^A-Za-z0-9]", "")), F.lit(""))
+    unambiguous = F.when(F.count("*") == 1, F.min("station_id")).alias("likely_id")
+    spellings = stations.groupBy(spelling.alias("spelling")).agg(unambiguous)
+    observed = with_text_ids(observations.dropna(subset=["station_id"])).groupBy("station_id")
+    unknown = observed.agg(F.count("*").alias("n_rows")).join(stations, "station_id", "anti")
+    unknown = materialize(unknown.withColumn("spelling", spelling), "unregistered")
+    return lookup_join(unknown, spellings, ["spelling"]).drop("spelling")
+
+
 def estimate_extent(observations: DataFrame) -> DataFrame:
     """Rows, and estimates of distinct stations and station-days, per year and (null) overall.
 

@@ -71,9 +71,11 @@ def refresh_cold_table(
         .when(F.isnull("rows_after"), "delete")
         .otherwise("update")
     )
+    before = revised_days(refreshed.parent_id, "rows_before", "old_temp")
+    after = revised_days(refreshed.snapshot_id, "rows_after", "new_temp")
     return with_text_ids(
-        revised.join(revised_days(refreshed.parent_id, "rows_before", "old_temp"), STATION_DAY, "left")
-        .join(revised_days(refreshed.snapshot_id, "rows_after", "new_temp"), STATION_DAY, "left")
+        revised.join(before, STATION_DAY, "left")
+        .join(after, STATION_DAY, "left")
         .dropna(how="all", subset=["rows_before", "rows_after"])
         .select(*STATION_DAY, action.alias("action"), "rows_before", "old_temp", "new_temp")
         .fillna({"rows_before": 0})
@@ -92,6 +94,6 @@ def delete_unregistered(archive: VersionedTable, stations: DataFrame) -> Snapsho
 
 def _newer_than(winners: DataFrame, archive: DataFrame) -> DataFrame:
     precedence = F.struct(*PRECEDENCE)
-    merged = archive.where(F.isnotnull("report_id")).select(*STATION_DAY, precedence.alias("stored"))
+    merged = archive.dropna(subset=["report_id"]).select(*STATION_DAY, precedence.alias("stored"))
     compared = winners.join(merged, STATION_DAY, "left")
     return compared.where(F.isnull("stored") | (precedence > F.col("stored"))).drop("stored")

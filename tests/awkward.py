@@ -40,7 +40,8 @@ PLACES = {
 UNREGISTERED = [None, "asm00094998", "ASM00094998 ", "AYM00089606\n", "😀", "ZZZ00000001"]
 STATION_IDS = [*PLACES, *UNREGISTERED]
 USERS = [*range(-2, 45), 2**63 - 1, -(2**63)]
-STRAY_KEYS = ["user:05", "User:5", "user:5:cart", "user:", "user:+5", "user: 6", "user:-0", "", "s:1"]
+STRAY_KEYS = ["user:05", "User:5", "user:5:cart", "user:", "user:+5", "user: 6", "user:-0"]
+STRAY_KEYS += ["", "s:1"]
 FIELDS = ["country", "segment", "Country", "event_count", "", "é"]
 VALUES = ["trial", "standard", "premium", "business", "RU", " RU", "", "ぬ", "PREMIUM", "x" * 500]
 
@@ -151,7 +152,8 @@ def _requests(chance: random.Random) -> list[tuple]:
 
 def _moment(chance: random.Random) -> object:
     """Few distinct instants, so ties abound; they span an hour that New York's clocks skipped."""
-    return at("2023-03-12", 1800 * chance.randrange(8) + 86_400 * chance.choice([0, 0, 1, 6, 7, 20]))
+    half_hours, days = chance.randrange(8), chance.choice([0, 0, 1, 6, 7, 20])
+    return at("2023-03-12", 1800 * half_hours + 86_400 * days)
 
 
 def _events(chance: random.Random) -> list[tuple]:

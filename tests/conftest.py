@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from rimelake.sources.versioned import VersionedTable
 from tests.awkward import write_awkward_lake
 from tests.support import AS_IF_LARGE, settings, write_lake
 
@@ -16,6 +17,11 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # The inputs are too small to repay the JVM's optimising compiler.
+        .config(
+            "spark.driver.extraJavaOptions",
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        )
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -33,6 +39,12 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def table(spark, tmp_path):
+    """A versioned table that doesn't exist yet, at a location that needs escaping in a URI."""
+    return VersionedTable(spark, str(tmp_path / "a table 100%"))
+
+
 @pytest.fixture(scope="session")
 def small_lake():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

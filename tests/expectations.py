@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from rimelake.plans.fragments import COLD, DATED, DAYS, DISTANCES, LOOKUPS
+from rimelake.plans.temperature import STATION_TEMPERATURE_TREND_SQL
 from tests.support import assert_rows, rows_of, sql
 
 TEXT_ROWS = "SELECT decode(station_id) AS station_id, date, tempAvg, precipitation FROM weather"
@@ -82,7 +83,8 @@ def approx_weather_profile(result: DataFrame, data_dir: str) -> None:
     exact = fetch(
         data_dir,
         f"""WITH {DATED} SELECT year(date), count(*), count(DISTINCT station_id),
-            count(DISTINCT (station_id, date)) FROM dated GROUP BY ROLLUP (1) HAVING count(*) > 0""",
+            count(DISTINCT (station_id, date))
+            FROM dated GROUP BY ROLLUP (1) HAVING count(*) > 0""",
     )
     for found, truth in zip(rows_of(result), exact, strict=True):
         assert found[:2] == truth[:2] and all(map(is_near, found[2:], truth[2:]))
@@ -187,7 +189,8 @@ def rain_systems(result: DataFrame, data_dir: str) -> None:
                 linked = ((date.toordinal() + shift, other) for shift in (-1, 0, 1))
                 members += [unvisited.pop(key) for key in linked if key in unvisited]
         dates, stations, amounts = zip(*members)
-        systems.append((*min(members)[:2], max(dates), len(set(stations)), len(dates), sum(amounts)))
+        start = min(members)[:2]
+        systems.append((*start, max(dates), len(set(stations)), len(dates), sum(amounts)))
     assert_rows(result, systems)
 
 
@@ -212,12 +215,27 @@ def detect_station_breaks(result: DataFrame, data_dir: str) -> None:
         assert (levels[True] - levels[False]).median() / shift > 0.5
 
 
+def homogenised_temperature_trend(result: DataFrame, data_dir: str) -> None:
+    """A step shows as a false trend, so taking the steps out must flatten the trends overall."""
+    assert_columns(
+        result, "station_id string, breaks bigint, observed_trend double, homogenised_trend double"
+    )
+    trends = {row[0]: row[-1] for row in fetch(data_dir, STATION_TEMPERATURE_TREND_SQL)}
+    stations = rows_of(result)
+    for station, breaks, observed, homogenised in stations:
+        assert breaks >= 1 and math.isfinite(homogenised)
+        assert math.isclose(observed, trends[station], abs_tol=1e-6)
+    if len(stations) >= 5:
+        assert sum(abs(row[3]) for row in stations) < sum(abs(row[2]) for row in stations)
+
+
 def rain_tomorrow_model(result: DataFrame, data_dir: str) -> None:
     assert_columns(result, "station_id string, date date, wet boolean, probability double")
     examples = fetch(
         data_dir,
         f"""WITH {DAYS} SELECT a.station_id, a.date, a.rain > 0
-        FROM station_days a JOIN station_days b ON b.station_id = a.station_id AND b.date = a.date - 1
+        FROM station_days a
+        JOIN station_days b ON b.station_id = a.station_id AND b.date = a.date - 1
         WHERE a.rain IS NOT NULL AND b.rain IS NOT NULL""",
     )
     training, scored = [row[2] for row in examples if row[1].year < 2018], rows_of(result)
@@ -232,9 +250,11 @@ def temperature_fill_model(result: DataFrame, data_dir: str) -> None:
     assert_columns(result, "station_id string, date date, observed double, estimate double")
     wanted = fetch(
         data_dir,
-        f"""WITH {DAYS}, marked AS (SELECT *, if(day(date) <> 15, temp, NULL) AS known FROM station_days)
-        SELECT station_id, date, temp, coalesce(avg(known) OVER (PARTITION BY station_id, month(date)),
-                                                avg(known) OVER (PARTITION BY station_id))
+        f"""WITH {DAYS},
+        marked AS (SELECT *, if(day(date) <> 15, temp, NULL) AS known FROM station_days)
+        SELECT station_id, date, temp,
+               coalesce(avg(known) OVER (PARTITION BY station_id, month(date)),
+                        avg(known) OVER (PARTITION BY station_id))
         FROM marked QUALIFY count(known) OVER (PARTITION BY station_id) >= 30 AND known IS NULL""",
     )
     assert_rows(result.drop("estimate"), [row[:3] for row in wanted])

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import datetime
+import io
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rimelake.operators.joins import union_all
 from rimelake.sources.lake import TABLES
 
 # Makes small data take the paths of large data: no broadcasts, and no merging of partitions.
@@ -55,6 +59,16 @@ def write_parquet(path: Path, rows: Iterable[Sequence], schema: str) -> str:
     return str(path)
 
 
+def spread(spark: SparkSession, folder: Path, parts: Iterable[Iterable], schema: str) -> DataFrame:
+    """Rows stored in one file per part, so that each part is read by a task of its own."""
+    files = [write_parquet(folder / f"{n}.parquet", rows, schema) for n, rows in enumerate(parts)]
+    return union_all(spark.read.parquet(file) for file in files)
+
+
+def files_below(folder: Path | str) -> set[Path]:
+    return set(Path(folder).rglob("*.parquet"))
+
+
 def write_lake(folder: Path, **rows: Iterable[Sequence]) -> str:
     """A data folder with the given rows; the other tables are empty."""
     for table in TABLES:
@@ -97,8 +111,14 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
 
 
 def physical_plan(rows: DataFrame) -> str:
-    mode = rows.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-    return rows._jdf.queryExecution().explainString(mode)
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_share_of_a_task(rows: DataFrame) -> float:
+    tasks = Counter(rows.select(F.spark_partition_id(), "*").toArrow().column(0).to_pylist())
+    return max(tasks.values()) / tasks.total()
 
 
 def _sort_key(value: object) -> tuple:
