@@ -51,6 +51,11 @@ def bounding_box(places: Column) -> Column:
     return box(low, high)
 
 
+def extent_m(*boxes: Column) -> Column:
+    """The longest edge of any of the boxes."""
+    return F.greatest(*(each["high"][axis] - each["low"][axis] for each in boxes for axis in AXES))
+
+
 def distance_bounds(here: Column, there: Column) -> tuple[Column, Column]:
     """The least and greatest ``distance_m`` between places in two boxes; exact for two places."""
     gap = span = F.lit(0.0)

@@ -2,7 +2,7 @@
 
 These searches compare whole grid cells, by the boxes around their points. A cell that is certainly
 within reach, or certainly of no use, is settled at once, however many points it holds. The others
-stay *open* and are cut into their eight parts for the next pass. Distances between single sites are
+stay *open* and are cut into smaller parts for the next pass. Distances between single sites are
 exact, so every search comes to an end.
 
 All inputs have the columns that ``Neighbourhoods`` gave their points.
@@ -10,6 +10,7 @@ All inputs have the columns that ``Neighbourhoods`` gave their points.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -34,15 +35,29 @@ class Cover(NamedTuple):
     members: DataFrame
 
 
+class _Cut(NamedTuple):
+    """How a pass divides cells into parts, by the sides of both."""
+
+    cell_m: float
+    part_m: float
+
+    def parts(self, points: DataFrame, on: Sequence[str] = (), *aggregates: Column) -> DataFrame:
+        """Each inhabited ``part`` of each ``cell``, and the ``box`` around its points."""
+        place = F.col("place")
+        cell, part = (geo.cell_of(place, F.lit(side_m)) for side_m in self)
+        grouped = points.groupBy(cell.alias("cell"), part.alias("part"), *on)
+        return grouped.agg(geo.bounding_box(place).alias("box"), *aggregates)
+
+
 def cover_crowds(near: Neighbourhoods) -> Cover:
     """Describe what is around each crowded site; only the rim of its circle needs small cells."""
     residents = near.points.where("near_crowd")
+    least, greatest = _distance_bounds_from_place()
+    next_search = _next_search(greatest > near.radius_m, "box")
 
-    def compare(searches: DataFrame, side_m: float) -> DataFrame:
-        least, greatest = _distance_bounds_from_place()
-        is_open = (greatest > near.radius_m).alias("open")
-        paired = lookup_join(searches, _parts(residents, side_m), ["cell"], "inner")
-        return paired.where(least <= near.radius_m).select("site", "place", _next_cell(), is_open)
+    def compare(searches: DataFrame, cut: _Cut) -> DataFrame:
+        paired = lookup_join(searches, cut.parts(residents), ["cell"], "inner")
+        return paired.where(least <= near.radius_m).select("site", "place", *next_search)
 
     passes = _descend(_first_searches(near, near.points), near.area_side_m, compare)
     cells = F.sort_array(F.collect_list("cell"))
@@ -73,17 +88,19 @@ def nearest_in_crowds(
     def offer_at(distance_m: Column) -> Column:
         return F.struct(distance_m.alias("distance_m"), F.col("first.offer").alias("offer"))
 
-    def compare(searches: DataFrame, side_m: float) -> DataFrame:
-        parts = _parts(residents.where("near_crowd"), side_m, on, first)
-        least, _ = _distance_bounds_from_place()
-        found = offer_at(geo.distance_m(F.col("place"), F.col("first.place")))
+    found = offer_at(geo.distance_m(F.col("place"), F.col("first.place")))
+    least, _ = _distance_bounds_from_place()
+    may_be_better = offer_at(F.col("least")) < F.col("best")
+
+    def compare(searches: DataFrame, cut: _Cut) -> DataFrame:
+        parts = cut.parts(residents.where("near_crowd"), on, first)
         return (
-            lookup_join(searches, parts, ["cell", *on], "inner")
-            .where(least <= near.radius_m)
-            .withColumn("best", F.min(found).over(Window.partitionBy(search)))
-            .withColumn("open", offer_at(least) < F.col("best"))
-            .where(F.col("open") | (found == F.col("best")))
-            .select(*search, "place", _next_cell(), "best", "open")
+            lookup_join(searches, parts, ["cell", *on], "inner", may_broadcast=False)
+            .withColumns({"least": least, "found": found})
+            .withColumn("best", F.min("found").over(Window.partitionBy(search)))
+            .where(F.col("least") <= near.radius_m)
+            .where(may_be_better | (F.col("found") == F.col("best")))
+            .select(*search, "place", "best", *_next_search(may_be_better, "box"))
         )
 
     passes = _descend(_first_searches(near, seekers, on), near.area_side_m, compare)
@@ -102,20 +119,18 @@ def shared_in_crowds(
     tiles = ["tile", "near_tile", *on]
     seekers, residents = seekers.where("crowded"), residents.where("near_crowd")
     as_near = {name: f"near_{name}" for name in ("tile", "cell", "part", "box", "held")}
+    held = F.bit_or("bits").alias("held")
+    least, greatest = geo.distance_bounds(F.col("box"), F.col("near_box"))
 
-    def compare(searches: DataFrame, side_m: float) -> DataFrame:
-        held = F.bit_or("bits").alias("held")
-        here = _parts(seekers, side_m, on, held)
-        there = _parts(residents, side_m, on, held).withColumnsRenamed(as_near)
-        paired = lookup_join(searches, here, ["cell", *on], "inner")
+    def compare(searches: DataFrame, cut: _Cut) -> DataFrame:
+        there = cut.parts(residents, on, held).withColumnsRenamed(as_near)
+        paired = lookup_join(searches, cut.parts(seekers, on, held), ["cell", *on], "inner")
         paired = lookup_join(paired, there, ["near_cell", *on], "inner", shaped_like=searches)
-        least, greatest = geo.distance_bounds(F.col("box"), F.col("near_box"))
         in_reach = paired.where(least <= near.radius_m).select(
             *tiles,
-            _next_cell(),
+            *_next_search(greatest > near.radius_m, "box", "near_box"),
             F.col("near_part").alias("near_cell"),
             F.expr("bits & held & near_held").alias("bits"),
-            (greatest > near.radius_m).alias("open"),
         )
         return _without_known_bits(materialize(in_reach.where("bits != 0"), "in-reach"), tiles)
 
@@ -134,33 +149,34 @@ def shared_in_crowds(
 
 
 def _descend(
-    searches: DataFrame, side_m: float, compare: Callable[[DataFrame, float], DataFrame]
+    searches: DataFrame, side_m: float, compare: Callable[[DataFrame, _Cut], DataFrame]
 ) -> dict[float, DataFrame]:
-    """Compare with ever smaller parts until nothing is ``open``; the results by the parts' side."""
-    passes = {}
+    """Compare with ever smaller parts until nothing is ``open``; the results by the parts' side.
+
+    Sides that are longer than the ``extent`` of everything still open are skipped.
+    """
+    passes, extent_m = {}, side_m / 2
     searches = materialize(searches, "searches")
-    while not passes or not searches.isEmpty():
-        passes[side_m / 2] = materialize(compare(searches, side_m), "searches")
-        side_m /= 2
-        searches = passes[side_m].where("open").drop("open")
+    while extent_m:
+        halvings = max(1, math.ceil(math.log2(side_m / extent_m)))
+        cut = _Cut(side_m, side_m / 2**halvings)
+        side_m = cut.part_m
+        passes[side_m] = materialize(compare(searches, cut), "searches")
+        searches = passes[side_m].where("open")
+        extent_m = searches.agg(F.max("extent")).first()[0]
     return passes
 
 
+def _next_search(is_open: Column, *boxes: str) -> list[Column]:
+    extent = geo.extent_m(*map(F.col, boxes))
+    return [F.col("part").alias("cell"), is_open.alias("open"), extent.alias("extent")]
+
+
 def _first_searches(near: Neighbourhoods, seekers: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     sites = seekers.where("crowded").select("site", "place", *on).distinct()
     return sites.withColumn("cell", F.explode(near.cells_in_reach()))
 
 
-def _parts(
-    points: DataFrame, side_m: float, on: Sequence[str] = (), *aggregates: Column
-) -> DataFrame:
-    """Each inhabited ``part`` of each ``cell`` with this side, and the ``box`` of its points."""
-    place = F.col("place")
-    cell, part = geo.cell_of(place, F.lit(side_m)), geo.cell_of(place, F.lit(side_m / 2))
-    grouped = points.groupBy(cell.alias("cell"), part.alias("part"), *on)
-    return grouped.agg(geo.bounding_box(place).alias("box"), *aggregates)
-
-
 def _without_known_bits(compared: DataFrame, tiles: Sequence[str]) -> DataFrame:
     """One settled row per pair of tiles, and the open rows that could still add a bit to it."""
     settled = compared.where(~F.col("open")).groupBy(*tiles, "open").agg(F.bit_or("bits"))
@@ -176,7 +192,3 @@ def _without_known_bits(compared: DataFrame, tiles: Sequence[str]) -> DataFrame:
 
 def _distance_bounds_from_place() -> tuple[Column, Column]:
     return geo.distance_bounds(geo.box(F.col("place"), F.col("place")), F.col("box"))
-
-
-def _next_cell() -> Column:
-    return F.col("part").alias("cell")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -12,6 +14,8 @@ from rimelake.functions.columns import named
 
 SALT = "_salt"
 HOT_KEY_SAMPLE = 0.01
+# A hot key is cut into slices so small that this many fill an average shuffle partition.
+SLICES_PER_PARTITION = 16
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -26,17 +30,20 @@ def lookup_join(
     how: str = "left",
     *,
     shaped_like: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` that never sends a hot key of ``rows`` to one task.
 
     A lookup under the session's broadcast threshold is left to Spark, which then doesn't shuffle
-    the rows at all. Beyond it, the rows of hot keys, null included, are salted over all tasks and
+    the rows at all. Beyond it, the rows of hot keys, null included, are salted into slices and
     only those keys' lookup rows are copied. Adaptive skew handling can't be relied on for this: it
     passes over joins that take an aggregate as input or that feed one.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``; the columns of ``rows`` keep their order.
     Several lookups are joined one after another, with one shuffle of the rows at most. Hot keys are
     judged from ``shaped_like``, if given: rows with much the same keys that are cheaper to read.
+    Turn ``may_broadcast`` off for a much-exploded lookup, which Spark takes to be as small as the
+    rows that it came from.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"a lookup join can't be of type {how!r}")
@@ -47,16 +54,15 @@ def lookup_join(
     if how in ("left", "inner"):
         columns += [name for table in lookups for name in table.columns if name not in keys]
 
-    needs_shuffle = not all(map(fits_broadcast, lookups))
-    if needs_shuffle and (hot := hot_key_hashes(shaped_like or rows, keys)):
-        is_hot = F.xxhash64(*keys).isin(hot)
-        last_salt = F.when(is_hot, shuffle_partitions(rows.sparkSession) - 1).otherwise(0)
-        every_salt = F.explode(F.sequence(F.lit(0), last_salt))
-        rows = rows.withColumn(SALT, F.when(is_hot, row_salt(rows)).otherwise(0))
+    needs_shuffle = not (may_broadcast and all(map(fits_broadcast, lookups)))
+    if needs_shuffle and (hot := hot_key_shares(shaped_like or rows, keys)):
+        slices = _slices_per_key(hot, keys, shuffle_partitions(rows.sparkSession))
+        every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
+        rows = rows.withColumn(SALT, row_salt(rows, slices))
         lookups = [table.withColumn(SALT, every_salt) for table in lookups]
         keys.append(SALT)
     for table in lookups:
-        rows = rows.join(table, keys, how)
+        rows = rows.join(table if may_broadcast else table.hint("merge"), keys, how)
     return rows.select([named(name) for name in columns])
 
 
@@ -74,32 +80,40 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would fill more than half of an average shuffle partition.
+def hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """By hash, the share of each key that would fill over half of an average shuffle partition.
 
     They are judged from a sample, which affects only how work is spread, never a result. By their
     definition they number less than twice the partitions.
     """
-    shares = 2 * shuffle_partitions(rows.sparkSession)
+    most = 2 * shuffle_partitions(rows.sparkSession)
     sample = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0)
     counts = sample.select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
-    sizes = dict(counts.orderBy(F.desc("count")).limit(shares + 1).collect())
+    sizes = dict(counts.orderBy(F.desc("count")).limit(most + 1).collect())
     total = sizes.pop(None, 0)
-    return [key for key, size in sizes.items() if size * shares > total]
+    return {key: size / total for key, size in sizes.items() if size * most > total}
 
 
-def row_salt(rows: DataFrame) -> Column:
-    """A number below the shuffle partition count that spreads rows, even identical ones.
+def row_salt(rows: DataFrame, slices: Column) -> Column:
+    """A number below ``slices`` that spreads rows, even identical ones.
 
     It depends on a row's content and input partition but not on the order of rows, so a task that
     is run again after an executor loss sends every row where it went the first time.
     """
     hashable = [named(name) for name, kind in rows.dtypes if "<" not in kind and kind != "variant"]
-    spread = F.xxhash64(F.spark_partition_id(), *hashable)
-    return F.pmod(spread, shuffle_partitions(rows.sparkSession)).cast("int")
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), slices).cast("int")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _slices_per_key(hot: dict[int, float], keys: Sequence[str], partitions: int) -> Column:
+    """Rounded up to powers of two, so that a row is tested against only a few sets of keys."""
+    by_slices = defaultdict(list)
+    for key, share in hot.items():
+        by_slices[2 ** math.ceil(math.log2(share * partitions * SLICES_PER_PARTITION))].append(key)
+    choices = (F.when(F.xxhash64(*keys).isin(some), slices) for slices, some in by_slices.items())
+    return F.coalesce(*choices, F.lit(1))

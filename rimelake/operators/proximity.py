@@ -128,7 +128,8 @@ def nearest_neighbours(located: DataFrame, id_column: str, k: int) -> DataFrame:
     residents = in_cells.select(
         "cell", F.col(id_column).alias("neighbour_id"), F.col("place").alias("near_place")
     )
-    found = lookup_join(residents, _searches(in_cells, k + 1), ["cell"], "inner").select(
+    searches = _searches(in_cells, k + 1)
+    found = lookup_join(residents, searches, ["cell"], "inner", may_broadcast=False).select(
         "site",
         geo.distance_m(F.col("place"), F.col("near_place")).alias("distance_m"),
         "neighbour_id",

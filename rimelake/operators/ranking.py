@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from rimelake.functions.columns import named
-from rimelake.operators.joins import SALT, row_salt
+from rimelake.operators.joins import SALT, row_salt, shuffle_partitions
 
 GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -43,6 +43,6 @@ def top_k_per_group(
         return candidates.withColumn("position", position).where(F.col("position") <= k)
 
     if k > int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING)):
-        salted = rows.withColumn(SALT, row_salt(rows))
+        salted = rows.withColumn(SALT, row_salt(rows, F.lit(shuffle_partitions(rows.sparkSession))))
         rows = leaders(salted, *keys, SALT).drop(SALT, "position")
     return leaders(rows, *keys)

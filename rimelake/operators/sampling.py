@@ -55,7 +55,8 @@ def _cutoff(size: int) -> Column:
 
 def _gap(number: Column) -> Column:
     """The time from one copy's wait to the next: exponential, at the rate of the copies left."""
-    bits = F.shiftrightunsigned(F.xxhash64("_identity", number), 64 - MANTISSA_BITS)
+    # Equal numbers of different types have different hashes.
+    bits = F.shiftrightunsigned(F.xxhash64("_identity", number.cast("bigint")), 64 - MANTISSA_BITS)
     return -F.log((bits + 1) / 2.0**MANTISSA_BITS) / (F.col("_copies") - number + 1)
 
 

@@ -4,15 +4,17 @@ Weather hides such a shift in the station's own series, but nearby stations shar
 the difference between a station's monthly means and the median of its area, a break is a step.
 
 That median is itself disturbed: it moves when a warmer or colder station joins or leaves, and a
-little with every member's breaks. So the comparison is repeated, each time with the levels and
-steps found so far taken out of all series. Last, the daily readings pin each step to a day.
+little with every member's breaks. So a first comparison only brings all stations to one level. It
+is then repeated in search of steps, each time with the levels and steps found so far taken out of
+all series. Last, the daily readings pin each step to a day.
 
 A station's months, and an area's, travel as arrays in one row, which the calendar bounds.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -66,15 +68,16 @@ def detect_breaks(
     Adding ``delta`` to the station's temperatures from ``start_date`` to ``end_date``, the stretch
     that the break ends, brings them to the station's latest level.
     """
-    if rules.comparisons < 1:
-        raise ValueError("at least one comparison is needed")
+    if rules.comparisons < 2:
+        raise ValueError("one comparison is needed for the levels and at least one for the steps")
     areas = Neighbourhoods(stations, "station_id", rules.radius_m).points
     areas = areas.select("station_id", "home", "areas")
     sheets = materialize(temperature_sheets(observations).join(areas, "station_id"), "sheets")
     series = _monthly_series(sheets, rules).join(areas, "station_id")
     no_offsets = F.array_repeat(F.lit(0.0), F.size("month"))
     series = materialize(series.withColumn("offsets", no_offsets), "series")
-    for _ in range(rules.comparisons):
+    series = materialize(_compare(series, replace(rules, min_score=math.inf)), "series")
+    for _ in range(rules.comparisons - 1):
         series = materialize(_compare(series, rules), "series")
     return _corrections(_date_steps(series, sheets), sheets)
 

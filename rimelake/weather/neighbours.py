@@ -6,6 +6,8 @@ Where they crowd together, the same answers come from searches over whole cells
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ VIEW_DAY = ["view", "date"]
 # In a crowd, temperatures are counted in bands, of which this many span the tolerance.
 BANDS = 8
 
+_join_unpacked = partial(lookup_join, how="inner", may_broadcast=False)
+
 
 def borrow_precipitation(
     observations: DataFrame,
@@ -119,8 +123,8 @@ def _medians_in_crowds(near: Neighbourhoods, sheets: DataFrame, tolerance: float
 
     in_cells = days_of(sheets.join(cover.members, "station_id"), "temp")
     tallies = in_cells.groupBy("cell", "date", "temp").count()
-    wanted = lookup_join(suspects.select(VIEW_DAY).distinct(), cover.cells, ["view"], "inner")
-    around = lookup_join(wanted, tallies, ["cell", "date"], "inner")
+    wanted = _join_unpacked(suspects.select(VIEW_DAY).distinct(), cover.cells, ["view"])
+    around = _join_unpacked(wanted, tallies, ["cell", "date"])
 
     def without_own(middle: Column) -> Column:
         return F.when(middle["value"] < F.col("temp"), middle["value"]).otherwise(middle["next"])
@@ -143,8 +147,8 @@ def _far_from_many(days: DataFrame, tolerance: float) -> DataFrame:
     tiles = days.groupBy("tile", "date").agg((F.count("*") - 1).alias("certain"))
 
     crowded = days.where("crowded").select(*STATION_DAY, "temp", "band", "site", "tile", "home")
-    counted = lookup_join(crowded, bands, ["home", "date", "band"], "inner")
-    counted = lookup_join(counted, tiles, ["tile", "date"], "inner", shaped_like=crowded)
+    counted = _join_unpacked(crowded, bands, ["home", "date", "band"])
+    counted = _join_unpacked(counted, tiles, ["tile", "date"], shaped_like=crowded)
     return counted.where(2 * F.col("far") >= F.col("certain")).select(*STATION_DAY, "temp", "site")
 
 
