@@ -139,8 +139,8 @@ def _compare(series: DataFrame, rules: BreakRules) -> DataFrame:
         .agg(F.median(adjusted).alias("area_mean"), F.count("*").alias("stations"))
         .where(F.col("stations") > rules.min_neighbours)
     )
-    references = _as_arrays(area_months, "home", ["area_month", "area_mean"])
-    compared = lookup_join(series, references, ["home"], "inner")
+    area_series = _as_arrays(area_months, "home", ["area_month", "area_mean"])
+    compared = lookup_join(series, area_series, ["home"], "inner")
     fitted = compared.withColumn("fit", fit(F.struct("month", "mean", "area_month", "area_mean")))
     return fitted.select("station_id", "home", "areas", "month", "mean", "fit.*")
 
@@ -156,19 +156,19 @@ def _date_steps(series: DataFrame, sheets: DataFrame) -> DataFrame:
         "station_id", F.date_from_unix_date("month").alias("month_start"), "offsets"
     )
     members = lookup_join(in_areas(sheets), steps.select(AREA_MONTH), AREA_MONTH, "semi")
-    references = (
+    area_days = (
         days_of(members.join(offsets, STATION_MONTH), "temp")
         .groupBy("home", "date")
-        .agg(F.median(F.rint(F.col("temp") - F.col("offsets"))).alias("reference"))
+        .agg(F.median(F.rint(F.col("temp") - F.col("offsets"))).alias("area_temp"))
     )
     own_days = days_of(steps.join(sheets.select(*STATION_MONTH, "temp"), STATION_MONTH), "temp")
 
     # A day's vote runs from minus a half on the old level to plus a half on the new one.
     shift = F.col("after") - F.col("before")
-    vote = clamp((F.col("temp") - F.col("reference") - F.col("before")) / shift - 0.5, 1.0)
+    vote = clamp((F.col("temp") - F.col("area_temp") - F.col("before")) / shift - 0.5, 1.0)
     from_here_on = Window.partitionBy("station_id", "first_after").orderBy(F.desc("date"))
     return (
-        own_days.join(references, ["home", "date"])
+        own_days.join(area_days, ["home", "date"])
         .withColumn("votes", F.sum(vote).over(from_here_on))
         .groupBy("station_id", "first_after", shift.alias("shift"), "score")
         .agg(F.max_by("date", F.struct("votes", "date")).alias("break_date"))
