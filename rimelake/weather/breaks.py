@@ -29,6 +29,7 @@ from rimelake.sources.scratch import materialize
 from rimelake.weather.climate import temperature_trends
 from rimelake.weather.daily import STATION_MONTH, days_of, temperature_sheets
 from rimelake.weather.neighbours import AREA_MONTH, NEIGHBOUR_RADIUS_M
+from rimelake.weather.steps import StepRules, fit_levels
 
 ship_with_tasks(__name__)
 
@@ -38,21 +39,14 @@ FIT_SCHEMA = (
     " steps array<struct<last_before: int, first_after: int, before: double, after: double,"
     " score: double>>"
 )
-# Turns the median absolute difference of two normal values into the standard deviation of one.
-DIFFERENCE_TO_SIGMA = 1.0484
 # A day further than this from its month's median is a faulty reading rather than weather.
 SPIKE = 150
 
 
 @dataclass(frozen=True)
-class BreakRules:
-    """What counts as a break; sizes are in tenths of a degree and scores in standard errors."""
-
-    min_shift: float = 10.0
-    min_score: float = 5.0
-    # A short series can look calmer than any station is.
-    min_noise: float = 2.5
-    min_months: int = 2
+class BreakRules(StepRules):
+    """What counts as a step, and how stations are compared with their areas."""
+
     min_days_per_month: int = 24
     # With a single neighbour there is no telling which of the two stations shifted.
     min_neighbours: int = 2
@@ -191,38 +185,14 @@ def _corrections(breaks: DataFrame, sheets: DataFrame) -> DataFrame:
 
 
 def _fit_station(station: tuple, rules: BreakRules) -> tuple[np.ndarray, list[tuple]]:
-    """Describe a station's excess over its area as levels that steps divide."""
+    """A station's row of ``FIT_SCHEMA``."""
     months, own, area = np.intersect1d(station.month, station.area_month, return_indices=True)
     if not len(months):
         return np.zeros(len(station.month)), []
-    excess = station.mean[own] - station.area_mean[area]
-    noise = DIFFERENCE_TO_SIGMA * np.median(np.abs(np.diff(excess))) if len(excess) > 1 else 0.0
-    scores = _find_steps(excess, max(noise, rules.min_noise), rules)
-    while True:
-        cuts = sorted(scores)
-        levels = np.array([np.median(part) for part in np.split(excess, cuts)])
-        shifts = np.abs(np.diff(levels))
-        if not cuts or shifts.min() >= rules.min_shift:
-            break
-        # A few odd months can move a mean; a break also moves the median.
-        del scores[cuts[shifts.argmin()]]
+    numbers = months.astype("datetime64[D]").astype("datetime64[M]").astype(int)
+    cuts, scores, levels = fit_levels(numbers, station.mean[own] - station.area_mean[area], rules)
     steps = [
-        (int(months[cut - 1]), int(months[cut]), before, after, scores[cut])
-        for cut, before, after in zip(cuts, levels, levels[1:])
+        (int(months[cut - 1]), int(months[cut]), before, after, score)
+        for cut, before, after, score in zip(cuts, levels, levels[1:], scores)
     ]
     return levels[np.searchsorted(months[cuts], station.month, side="right")], steps
-
-
-def _find_steps(values: np.ndarray, noise: float, rules: BreakRules) -> dict[int, float]:
-    """Scores of steps by position, from splitting at the clearest one and searching both sides."""
-    before = np.arange(rules.min_months, len(values) - rules.min_months + 1)
-    if not len(before):
-        return {}
-    after, sums = len(values) - before, np.cumsum(values)[before - 1]
-    shifts = np.abs((values.sum() - sums) / after - sums / before)
-    scores = shifts / (noise * np.sqrt(1 / before + 1 / after))
-    if scores.max() < rules.min_score:
-        return {}
-    cut = int(before[scores.argmax()])
-    later = {cut + at: score for at, score in _find_steps(values[cut:], noise, rules).items()}
-    return _find_steps(values[:cut], noise, rules) | {cut: scores.max()} | later
