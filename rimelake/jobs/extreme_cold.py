@@ -12,7 +12,6 @@ from rimelake.functions.dates import DateLike, parse_date
 from rimelake.jobs.base import Job, Parameters, location
 from rimelake.reporting import log_preview, report
 from rimelake.sources.datasets import read_dataset
-from rimelake.sources.lake import WEATHER
 from rimelake.sources.versioned import VersionedTable, table_name
 from rimelake.weather.cold import EXTREME_LIMIT, cold_rows, save_cold_table
 from rimelake.weather.corrections import correct_station_day
@@ -47,7 +46,7 @@ def run(
     """
     day = parse_date(date)
     cold = VersionedTable.in_warehouse(spark, warehouse, table)
-    save_cold_table(cold, cold_rows(read_dataset(spark, dataset, WEATHER.schema), limit))
+    save_cold_table(cold, cold_rows(read_dataset(spark, dataset), limit))
     noted = cold.snapshot().snapshot_id
     report(f"Saved {table} as snapshot {noted}")
     correct_station_day(cold, station, day, increment)

@@ -12,7 +12,6 @@ from rimelake.functions.dates import DateLike, parse_date
 from rimelake.jobs.base import Job, Parameters, location
 from rimelake.reporting import log_preview, report
 from rimelake.sources.datasets import from_rows, read_dataset
-from rimelake.sources.lake import WEATHER
 from rimelake.weather.rain import count_rain_days, station_slice
 
 # The question that is asked unless another is given.
@@ -24,7 +23,7 @@ def run(
     spark: SparkSession, dataset: str, station: str = STATION, dates: Iterable[DateLike] = DATES
 ) -> DataFrame:
     """Log some of the selected rows and the count, and return the count as one row."""
-    selected = station_slice(read_dataset(spark, dataset, WEATHER.schema), station, dates)
+    selected = station_slice(read_dataset(spark, dataset), station, dates)
     log_preview("Selected observations", selected)
     answer = count_rain_days(selected).first()
     report(f"Rain days: {answer.rain_days}")

@@ -20,6 +20,8 @@ from rimelake.weather.daily import DAY_SLOTS, STATION_DAY, by_station, days_of,
 from rimelake.weather.neighbours import AREA_MONTH, NEIGHBOUR_RADIUS_M
 
 MIN_TRAINING_DAYS = 30
+# No air is 100 degrees from freezing; holding readings to that keeps a fault out of the normals.
+MAX_TEMPERATURE = 1000.0
 # Anomalies beyond 15 degrees are more often faulty readings than weather.
 MAX_ANOMALY = 150.0
 # The share of an anomaly that is typically left a day later.
@@ -57,7 +59,9 @@ def estimate_temperatures(
 
 def _with_anomalies(sheets: DataFrame, held_out_day: int) -> DataFrame:
     """Add the ``normal`` and the training days' ``anomaly``, for stations with enough of those."""
-    known = F.transform("temp", lambda temp, slot: F.when(slot != held_out_day - 1, temp))
+    known = F.transform(
+        "temp", lambda temp, slot: F.when(slot != held_out_day - 1, clamp(temp, MAX_TEMPERATURE))
+    )
     total = F.aggregate(F.array_compact("known"), F.lit(0.0), lambda so_far, temp: so_far + temp)
     station = Window.partitionBy("station_id")
     month = Window.partitionBy("station_id", F.month("month_start"))

@@ -66,7 +66,8 @@ def detect_breaks(
         raise ValueError("one comparison is needed for the levels and at least one for the steps")
     areas = Neighbourhoods(stations, "station_id", rules.radius_m).points
     areas = areas.select("station_id", "home", "areas")
-    sheets = materialize(temperature_sheets(observations).join(areas, "station_id"), "sheets")
+    sheets = temperature_sheets(observations, F.min("date").alias("first_date"))
+    sheets = materialize(sheets.join(areas, "station_id"), "sheets")
     series = _monthly_series(sheets, rules).join(areas, "station_id")
     no_offsets = F.array_repeat(F.lit(0.0), F.size("month"))
     series = materialize(series.withColumn("offsets", no_offsets), "series")
@@ -170,7 +171,7 @@ def _date_steps(series: DataFrame, sheets: DataFrame) -> DataFrame:
 
 
 def _corrections(breaks: DataFrame, sheets: DataFrame) -> DataFrame:
-    first_dates = days_of(sheets, "temp").groupBy("station_id").agg(F.min("date").alias("first"))
+    first_dates = sheets.groupBy("station_id").agg(F.min("first_date").alias("first"))
     in_order = Window.partitionBy("station_id").orderBy("break_date", "first_after")
     from_here_on = in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     return breaks.join(first_dates, "station_id").select(

@@ -20,8 +20,13 @@ def monthly_anomalies(observations: DataFrame) -> DataFrame:
         "n_years": F.count("*").over(same_month).cast("int"),
         "normal": F.avg("mean_temp").over(same_month),
     }
-    anomaly = snap_to_zero(F.col("mean_temp") - F.col("normal"))
-    return monthly_temperature(observations).withColumns(normals).withColumn("anomaly", anomaly)
+    figures = ("mean_temp", "normal", "anomaly")
+    return (
+        monthly_temperature(observations)
+        .withColumns(normals)
+        .withColumn("anomaly", F.col("mean_temp") - F.col("normal"))
+        .withColumns({name: snap_to_zero(F.col(name)) for name in figures})
+    )
 
 
 def temperature_trends(

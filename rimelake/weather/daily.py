@@ -67,15 +67,19 @@ def with_slots(days: DataFrame) -> DataFrame:
 
 
 def month_sheets(observations: DataFrame, *whole_month: Column, **per_day: str) -> DataFrame:
-    """Sheets with one array per SQL aggregate, ignoring rows that lack a station or date."""
+    """Sheets of the rows that have a station and a date.
+
+    Each SQL aggregate in ``per_day`` fills an array; those of the ``whole_month`` are added as is.
+    """
     identified = with_text_ids(observations.dropna(subset=STATION_DAY))
     arrays = (fill_slots(sql, "slot", DAY_SLOTS).alias(name) for name, sql in per_day.items())
     return with_slots(identified).groupBy(STATION_MONTH).agg(*arrays, *whole_month)
 
 
-def temperature_sheets(observations: DataFrame) -> DataFrame:
+def temperature_sheets(observations: DataFrame, *whole_month: Column) -> DataFrame:
     """Sheets of ``temp``, the mean of a day's temperatures."""
-    return month_sheets(observations.where(F.isnotnull("tempAvg")), temp="avg(tempAvg)")
+    measured = observations.where(F.isnotnull("tempAvg"))
+    return month_sheets(measured, *whole_month, temp="avg(tempAvg)")
 
 
 def low_sheets(observations: DataFrame) -> DataFrame:

@@ -5,26 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rimelake.functions.dates import day_bit, day_block
 from rimelake.functions.sketches import distinct_sketch, estimate_union
 from rimelake.operators.clipping import sigma_clip
 from rimelake.operators.joins import lookup_join
 from rimelake.sources.scratch import materialize
-from rimelake.weather.daily import STATION_DAY, by_station, days_of, month_sheets, with_text_ids
+from rimelake.weather.daily import STATION_DAY, with_text_ids
 
 
 def station_coverage(observations: DataFrame, stations: DataFrame) -> DataFrame:
-    """Date range, missing days and longest outage of every station, registered or observed."""
-    previous = F.lag("date").over(Window.partitionBy("station_id").orderBy("date"))
+    """Date range, missing days and longest outage of every station, registered or observed.
+
+    Reported dates are marked as bits, so only one row per station and block of days is shuffled.
+    """
+    blocks = (
+        with_text_ids(observations.dropna(subset=STATION_DAY))
+        .groupBy("station_id", day_block("date"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.bit_or(day_bit("date")).alias("reported"),
+        )
+    )
+    previous = F.lag("last_date").over(Window.partitionBy("station_id").orderBy("first_date"))
+    gap_before = F.datediff("first_date", previous).cast("bigint") - 1
+    gap_inside = F.length(F.array_max(F.split(F.btrim(F.bin("reported"), F.lit("0")), "1+")))
+    n_dates = F.sum(F.bit_count("reported"))
+    span = F.datediff(F.max("last_date"), F.min("first_date")) + 1
     observed = (
-        days_of(by_station(month_sheets(observations, n_rows="sum(1)")), "n_rows")
-        .withColumn("gap", F.datediff("date", previous).cast("bigint") - 1)
+        blocks.withColumn("gap", F.greatest(gap_before, gap_inside))
         .groupBy("station_id")
         .agg(
             F.sum("n_rows").alias("n_rows"),
-            F.count("*").alias("n_dates"),
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-            F.sum("gap").alias("missing_days"),
+            n_dates.alias("n_dates"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            (span - n_dates).alias("missing_days"),
             F.max("gap").alias("longest_gap"),
         )
     )

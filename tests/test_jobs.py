@@ -8,7 +8,7 @@ from rimelake.jobs.base import EXIT_FAILED, EXIT_USAGE, UsageError
 from rimelake.jobs.catalog import JOBS, main, submit
 from rimelake.reporting import PREFIX, PREVIEW_ROWS
 from rimelake.sources.lake import CORRECTIONS, LATE_REPORTS, STATIONS, WEATHER
-from tests.support import assert_rows, at, day, write_lake, write_parquet
+from tests.support import assert_rows, at, day, files_below, write_lake, write_parquet
 
 DAY = day("2022-07-30")
 ROWS = [(b"A", DAY, -900, 1)] * 25 + [(b"A", DAY, 0, 0), (b"a", DAY, -820, 1)]
@@ -43,6 +43,27 @@ def test_the_increment_does_not_accumulate_over_reruns(spark, dataset, tmp_path)
     assert_rows(spark.read.parquet(str(tmp_path / "out")), [(b"A", DAY, -700)] * 25)
 
 
+def test_the_weather_jobs_take_other_number_types_and_further_columns(spark, tmp_path):
+    schema = "name string, station_id binary, date date, tempAvg smallint, precipitation bigint"
+    wider = write_parquet(tmp_path / "wider.parquet", [("x", *row) for row in ROWS], schema)
+    arguments = ["--dataset", wider, "--station", "a"]
+    assert submit("rain_days", arguments, spark) == 1
+    assert submit("extreme_cold", [*arguments, "--date", DAY, "--warehouse", tmp_path], spark) == 26
+
+
+def test_jobs_work_on_a_file_system_other_than_the_local_one(spark, dataset, tmp_path):
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.lake.link./data", tmp_path.as_uri())
+    landed, warehouse = "viewfs://lake/data/landed", "viewfs://lake/data/warehouse"
+    arguments = ["--dataset", landed, "--warehouse", warehouse, "--station", "a", "--date", DAY]
+    for _ in range(2):
+        assert submit("land", ["--source", dataset, "--destination", landed], spark) == len(ROWS)
+    assert submit("extreme_cold", arguments, spark) == 26
+    table = f"{warehouse}/weather/extreme_cold"
+    assert submit("table", [table, "maintain", "--keep", 1], spark) == 26
+    assert len(files_below(tmp_path / "warehouse")) == 1
+
+
 def test_a_table_is_kept_from_the_command_line(spark, table, tmp_path):
     def run(*arguments):
         return submit("table", [table.location, *arguments], spark)

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from rimelake.functions.numbers import INT_MAX
 from rimelake.models.climate_types import cluster_climates
 from rimelake.models.rain_tomorrow import forecast_examples, score, train
 from rimelake.models.segments import predict_segments, spending_profiles
@@ -64,7 +65,8 @@ def test_neighbours_fill_real_gaps_and_held_out_days_stay_hidden(
     spark, tmp_path, true_temperatures
 ):
     gaps = dict.fromkeys(random.Random(0).sample(sorted(true_temperatures), 300))
-    observations, stations = network(spark, tmp_path, true_temperatures | gaps)
+    absurd = {("S1", day(START)): INT_MAX}
+    observations, stations = network(spark, tmp_path, true_temperatures | gaps | absurd)
     estimates = rows_of(estimate_temperatures(observations, stations, 15).drop("observed"))
     errors = [abs(row[2] - true_temperatures[row[:2]]) for row in estimates if row[1].day != 15]
     assert sum(errors) / len(errors) < 7
