@@ -50,7 +50,8 @@ def estimate_temperatures(
     sheets = _with_anomalies(sheets, held_out_day).join(
         areas.select("station_id", "home", "areas"), "station_id", "left"
     )
-    days = materialize(_fold_training_days(_featured_days(materialize(sheets, "sheets"))), "days")
+    days = _featured_days(materialize(sheets, "sheets"), held_out_day)
+    days = materialize(_fold_training_days(days), "days")
 
     sums = days.agg(*(F.sum(name).alias(name) for name in _products())).first().asDict()
     estimate = F.col("normal") + F.coalesce(*(model.prediction(sums) for model in REGRESSIONS))
@@ -66,33 +67,39 @@ def _with_anomalies(sheets: DataFrame, held_out_day: int) -> DataFrame:
     station = Window.partitionBy("station_id")
     month = Window.partitionBy("station_id", F.month("month_start"))
     means = [F.try_divide(F.sum("total").over(w), F.sum("days").over(w)) for w in (month, station)]
-    anomaly = F.transform("known", lambda temp: clamp(temp - F.col("normal"), MAX_ANOMALY))
+    # Whole tenths are as exact as the readings, and compress far better than fractions.
+    anomaly = F.transform("known", lambda temp: F.rint(clamp(temp - F.col("normal"), MAX_ANOMALY)))
     return (
         by_station(sheets)
         .withColumn("known", known)
         .withColumns({"total": total, "days": F.size(F.array_compact("known"))})
         .withColumns({"normal": F.coalesce(*means), "training_days": F.sum("days").over(station)})
         .where(F.col("training_days") >= MIN_TRAINING_DAYS)
-        .select("station_id", "month_start", "reported", "temp", "normal", anomaly.alias("anomaly"))
+        .withColumns({"anomaly": anomaly, "held_out": F.get("temp", held_out_day - 1)})
+        .select("station_id", "month_start", "reported", "held_out", "normal", "anomaly")
     )
 
 
-def _featured_days(sheets: DataFrame) -> DataFrame:
+def _featured_days(sheets: DataFrame, held_out_day: int) -> DataFrame:
     """Each reported day with its features, to which its own temperature adds nothing."""
-    totals = in_areas(sheets).groupBy(AREA_MONTH).agg(
-        merge_slots("sum", "anomaly", DAY_SLOTS).alias("area_total"),
-        merge_slots("count", "anomaly", DAY_SLOTS).alias("area_count"),
+
+    def mean_of_others(own: Column, slot: Column) -> Column:
+        others = F.col("area_count")[slot] - own.isNotNull().cast("int")
+        mean = F.try_divide(F.col("area_total")[slot] - F.coalesce(own, F.lit(0.0)), others)
+        return F.rint(mean)
+
+    total = merge_slots("sum", "anomaly", DAY_SLOTS).alias("area_total")
+    count = merge_slots("count", "anomaly", DAY_SLOTS).alias("area_count")
+    areas = in_areas(sheets).groupBy(AREA_MONTH).agg(total, count)
+    compared = lookup_join(sheets, areas, AREA_MONTH).withColumn(
+        "area_anomaly", F.transform("anomaly", mean_of_others)
     )
-    slot, own = F.col("slot"), F.col("anomaly")
-    others_total = F.col("area_total")[slot] - F.coalesce(own, F.lit(0.0))
-    others = F.col("area_count")[slot] - own.isNotNull().cast("int")
-    compared = by_station(lookup_join(sheets, totals, AREA_MONTH))
-    days = days_of(compared, "anomaly", keep=F.getbit("reported", slot) == 1).select(
+    days = days_of(by_station(compared), "anomaly", keep=F.getbit("reported", "slot") == 1).select(
         *STATION_DAY,
-        F.when(own.isNull(), F.col("temp")[slot]).alias("observed"),
+        F.when(F.col("slot") == held_out_day - 1, F.col("held_out")).alias("observed"),
         "normal",
         "anomaly",
-        F.try_divide(others_total, others).alias("area_anomaly"),
+        F.col("area_anomaly")[F.col("slot")].alias("area_anomaly"),
     )
     return _bridge(days)
 

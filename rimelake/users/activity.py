@@ -9,7 +9,7 @@ from rimelake.functions.keys import USER_KEYS
 from rimelake.functions.sketches import distinct_sketch, estimate_union
 from rimelake.operators.heavy_hitters import heavy_hitters
 from rimelake.sources.hash_store import HashStore
-from rimelake.users.enrichment import enrich_totals
+from rimelake.users.enrichment import enrich_from_dump
 
 
 def publish_activity(events: DataFrame, store: HashStore) -> None:
@@ -40,9 +40,9 @@ def estimate_active_users(events: DataFrame, dump: DataFrame, window_days: int =
 
     Each day's users go into one sketch. Windows merge sketches, so no event is copied per window.
     """
-    user_days = events.select("user_id", F.to_date("event_time").alias("day")).dropna().distinct()
+    user_days = events.select("user_id", F.to_date("event_time").alias("day")).dropna()
     sketches = (
-        enrich_totals(user_days, dump, ["segment"])
+        enrich_from_dump(user_days, dump, ["segment"])
         .groupBy("day", "segment")
         .agg(distinct_sketch("user_id").alias("users"))
     )

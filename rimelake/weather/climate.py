@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -123,5 +125,6 @@ def _coverage_bias(coverages: DataFrame, anomalies: dict[int, float]) -> dict[in
 
 
 def _by_year(values: dict[int, float]) -> Column:
-    text = F.lit(",".join(f"{year}:{value!r}" for year, value in values.items()) or None)
-    return F.str_to_map(text).cast("map<int, double>")
+    """A constant map, sent as one literal rather than as two for every year."""
+    entries = json.dumps([{"year": year, "value": value} for year, value in values.items()])
+    return F.map_from_entries(F.from_json(F.lit(entries), "array<struct<year:int,value:double>>"))

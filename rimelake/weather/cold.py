@@ -9,7 +9,7 @@ from rimelake.functions.dates import consecutive_days_id
 from rimelake.operators.ranking import top_k_per_group
 from rimelake.sources.snapshots import Snapshot
 from rimelake.sources.versioned import VersionedTable
-from rimelake.weather.daily import days_of, low_sheets, per_station_day
+from rimelake.weather.daily import days_of, low_sheets, per_station_day, with_text_ids
 
 # -82 degrees Celsius.
 EXTREME_LIMIT = -820
@@ -52,14 +52,17 @@ def cold_spells(observations: DataFrame, limit: int = EXTREME_LIMIT) -> DataFram
 def coldest_days(observations: DataFrame, stations: DataFrame, per_year: int) -> DataFrame:
     """The coldest station-days of each year with the station's name and country.
 
-    A year's first days all lie on the sheets that come first by their own coldest day, so only
-    those are unpacked.
+    A first scan finds each station's low of the year. No day warmer than the lows of ``per_year``
+    stations can make the list, so the second scan drops nearly every row ahead of its shuffle.
     """
-    sheets = low_sheets(observations).withColumn("year", F.year("month_start"))
-    low = F.array_min("min_temp")
-    best_day_first = [low, "month_start", F.array_position("min_temp", low), "station_id"]
-    leading = top_k_per_group(sheets, ["year"], best_day_first, per_year).drop("position")
-    days = days_of(leading, "min_temp")
+    year = F.year("date")
+    readings = observations.dropna(subset=list(COLD_COLUMNS)).withColumn("year", year)
+    lows = with_text_ids(readings).groupBy("year", "station_id").agg(F.min("tempAvg").alias("low"))
+    bounds = top_k_per_group(lows, ["year"], ["low"], per_year).where(F.col("position") == per_year)
+    # The calendar bounds this broadcast: it has one row per year.
+    bounded = readings.join(F.broadcast(bounds.select("year", "low")), "year", "left")
+    contenders = bounded.where(F.isnull("low") | (F.col("tempAvg") <= F.col("low")))
+    days = per_station_day(contenders, min_temp=F.min("tempAvg")).withColumn("year", year)
     coldest = top_k_per_group(days, ["year"], ["min_temp", "date", "station_id"], per_year)
     return coldest.join(stations, "station_id", "left").select(
         "year", "position", "station_id", "date", "min_temp", "name", "country"

@@ -96,6 +96,9 @@ def _donors_in_crowds(near: Neighbourhoods, gaps: DataFrame, sheets: DataFrame)
 def _medians_by_pairs(
     near: Neighbourhoods, sheets: DataFrame, tolerance: float, min_neighbours: int
 ) -> DataFrame:
+    # Spark would infer this filter for one join only, and then not let both share a shuffle.
+    sheets = sheets.where(F.isnotnull("temp"))
+
     def with_neighbours(seekers: DataFrame) -> DataFrame:
         pairs = near.pairs(seekers, sheets, ["month_start"], near_id="station_id", near_temp="temp")
         return pairs.where(F.col("near_id") != F.col("station_id"))

@@ -10,6 +10,7 @@ from rimelake.functions.numbers import INT_MAX, INT_MIN
 from tests.support import at, day, write_lake
 
 NAN, INFINITY = float("nan"), float("inf")
+ENDS_OF_TIME = [at("0001-01-01"), at("1969-12-31 23:59:59.999999"), at("9999-12-31 23:59:59")]
 BUSY = "XAA99999999"
 PLACES = {
     "ASM00094998": (-54.5, 158.95),
@@ -116,10 +117,11 @@ def _ordinary(weather: list[tuple]) -> list[tuple]:
 def _late_reports(chance: random.Random, weather: list[tuple]) -> list[tuple]:
     targets = [row[:2] for row in _ordinary(weather)]
     targets += [(b"POLE0000001", day("2022-12-25", offset)) for offset in range(14)]
+    times = [at("2023-01-01 23:58", 60 * minutes) for minutes in (0, 1, 2, 3000)]
     return [
         (
             report_id,
-            at("2023-01-01 23:58", 60 * chance.choice([0, 1, 2, 3000])),
+            chance.choice(times * 5 + ENDS_OF_TIME),
             *chance.choice(targets),
             _maybe(chance, chance.choice([-900, -820, -819, 40]), 0.2),
             _maybe(chance, chance.choice([-1, 0, 7]), 0.2),
@@ -152,6 +154,8 @@ def _requests(chance: random.Random) -> list[tuple]:
 
 def _moment(chance: random.Random) -> object:
     """Few distinct instants, so ties abound; they span an hour that New York's clocks skipped."""
+    if chance.random() < 0.1:
+        return chance.choice(ENDS_OF_TIME)
     half_hours, days = chance.randrange(8), chance.choice([0, 0, 1, 6, 7, 20])
     return at("2023-03-12", 1800 * half_hours + 86_400 * days)
 

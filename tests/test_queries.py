@@ -4,7 +4,7 @@ import pytest
 
 from rimelake.plans.catalog import named_queries, statement_of
 from tests import expectations
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, settings
 
 QUERIES = named_queries()
 WITHOUT_SQL = [name for name, query in QUERIES.items() if statement_of(query) is None]
@@ -32,3 +32,9 @@ def test_on_awkward_tables_without_broadcasts(spark, name, awkward_lake, as_if_l
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(spark, name, empty_lake):
     check(spark, name, empty_lake)
+
+
+@pytest.mark.parametrize("name", ["network_temperature_series", "rain_days_for_requests"])
+def test_without_ansi_mode(spark, name, awkward_lake):
+    with settings(spark, {"spark.sql.ansi.enabled": "false"}):
+        check(spark, name, awkward_lake)
