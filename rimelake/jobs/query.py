@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import json
 import sys
-from argparse import Namespace
+from argparse import Namespace, RawDescriptionHelpFormatter
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -27,8 +27,13 @@ def keyword(text: str) -> tuple[str, Any]:
 
 
 def _declare(parameters: Parameters) -> None:
+    queries = named_queries()
+    parameters.formatter_class = RawDescriptionHelpFormatter
+    parameters.epilog = "queries:\n" + "\n".join(
+        f"  {name}\n      {query.__doc__.splitlines()[0]}" for name, query in queries.items()
+    )
     add = parameters.add_argument
-    add("name", choices=named_queries(), metavar="NAME", help="one of %(choices)s")
+    add("name", choices=queries, metavar="NAME", help="one of the queries below")
     add("--data", type=location, required=True, help="folder of the lake's tables")
     add("--output", type=location, help="folder for the result")
     add("--set", type=keyword, nargs="+", default=[], help="the query's parameters, name=value")

@@ -55,7 +55,8 @@ def lookup_join(
         columns += [name for table in lookups for name in table.columns if name not in keys]
 
     needs_shuffle = not (may_broadcast and all(map(fits_broadcast, lookups)))
-    if needs_shuffle and (hot := hot_key_shares(shaped_like or rows, keys)):
+    shape = rows if shaped_like is None else shaped_like
+    if needs_shuffle and not fits_broadcast(shape) and (hot := hot_key_shares(shape, keys)):
         slices = _slices_per_key(hot, keys, shuffle_partitions(rows.sparkSession))
         every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
         rows = rows.withColumn(SALT, row_salt(rows, slices))

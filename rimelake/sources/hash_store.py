@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rimelake.functions.keys import KeyScheme
 from rimelake.operators.hashes import FIELD_LIST_TYPE, field_tables
-from rimelake.operators.joins import lookup_join
+from rimelake.operators.joins import fits_broadcast, lookup_join, prefilter
 from rimelake.sources.datasets import from_rows, require_columns
 from rimelake.sources.lake import USER_HASHES
 from rimelake.sources.scratch import scratch_location
@@ -81,8 +81,12 @@ class TableHashStore:
         self.table.commit(plan, creating=True)
 
     def attach(self, rows: DataFrame, scheme: KeyScheme, fields: Sequence[str]) -> DataFrame:
-        """Join the rows with the wanted fields."""
-        return lookup_join(rows, field_tables(self.dump(), scheme, fields), [scheme.id_column])
+        """Join the rows with the wanted fields; a few rows never make Spark shuffle the store."""
+        tables = [
+            table if fits_broadcast(table) else prefilter(table, rows.select(scheme.id_column))
+            for table in field_tables(self.dump(), scheme, fields)
+        ]
+        return lookup_join(rows, tables, [scheme.id_column])
 
     def read_hashes(self, keys: DataFrame) -> DataFrame:
         """Gather the fields of the wanted keys; those of other keys are never gathered."""

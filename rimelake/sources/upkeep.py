@@ -79,7 +79,8 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> Sna
         if merged_files >= len(small):
             return None if base.operation == "compact" else Change("compact", base.paths)
         kept, rows = table.split_files(base, lambda file: file in small)
-        return Change("compact", kept, [rows.repartition(merged_files)])
+        # Without a shuffle, rows that lay together stay together, and updates stay narrow.
+        return Change("compact", kept, [rows.coalesce(merged_files)])
 
     return table.commit(plan)
 

@@ -21,7 +21,7 @@ from rimelake.sources.hash_server import ServerHashStore
 from rimelake.sources.hash_store import TableHashStore, hash_entries
 from rimelake.sources.lake import USER_EVENTS, USER_HASHES
 from rimelake.users.enrichment import enrich_from_dump, enrich_from_store
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, physical_plan, rows_of, settings
 
 ship_with_tasks(__name__)
 
@@ -113,6 +113,16 @@ def test_a_server_is_asked_once_per_key_and_batch(spark, tmp_path):
     assert FakeClient(tmp_path).exchanges() == [asked]
 
 
+def test_a_few_events_narrow_a_large_store_ahead_of_the_shuffle(spark):
+    entries = ("concat('user:', id) AS key", "'country' AS field", "md5(string(id)) AS value")
+    store = TableHashStore.from_dump(spark.range(5000).selectExpr(*entries))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        events = from_rows(spark, [(1, 7, 1.0), (2, -7, 1.0)], EVENT_SCHEMA)
+        enriched = enrich_from_store(events, store, ["country"])
+        assert "BroadcastHashJoin LeftSemi" in physical_plan(enriched)
+        assert_rows(enriched.selectExpr("event_id", "country = md5('7')"), [(1, True), (2, None)])
+
+
 def test_piled_up_upserts_are_folded_in(spark, tmp_path):
     store = TableHashStore(spark, str(tmp_path), max_unfolded=2)
     for value in "edcba":
