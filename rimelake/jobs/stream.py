@@ -25,6 +25,7 @@ def _declare(parameters: Parameters) -> None:
             stream.add_argument(option, type=location, required=True)
         stream.add_argument("--interval", help="keep running and look this often, as in '1 minute'")
         stream.add_argument("--max-files", type=positive, default=Feed.max_files_per_delivery)
+        stream.add_argument("--state-partitions", type=positive, help="fixed by the first start")
         return stream
 
     cold = kind("extreme_cold", "append cold observations to a table", "--table")
@@ -37,7 +38,14 @@ def _declare(parameters: Parameters) -> None:
 
 
 def _start(spark: SparkSession, options: Namespace) -> StreamingQuery:
-    feed = Feed(spark, options.inbox, options.checkpoint, options.interval, options.max_files)
+    feed = Feed(
+        spark,
+        options.inbox,
+        options.checkpoint,
+        options.interval,
+        options.max_files,
+        options.state_partitions,
+    )
     if options.kind == "hash_upserts":
         return users.apply_writes(feed, open_store(spark, options))
     table = VersionedTable(spark, options.table)

@@ -49,7 +49,7 @@ def stream_rain_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly rain-day counts per station, kept current as reports and revisions arrive."""
     table = _new_table(spark, "monthly-rain")
     replay(LATE_REPORTS.read(spark, data_dir), lambda feed: weather.count_monthly_rain(feed, table))
-    return table.read()
+    return table.read().drop("days")
 
 
 STREAM_RAIN_DAYS_SQL = f"""

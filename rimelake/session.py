@@ -54,16 +54,19 @@ def start_session(job_name: str, environment: Mapping[str, str] = os.environ) ->
 
 
 @contextmanager
-def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Inside the block, fill in the settings for which the session has no value of its own."""
-    missing = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, defaults[name])
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session inside the block, and put them back afterwards."""
+    earlier = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def side_by_side(

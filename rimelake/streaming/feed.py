@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rimelake.session import default_settings
+from rimelake.session import settings
 from rimelake.sources.snapshots import Snapshot
 from rimelake.sources.versioned import Change, VersionedTable, appending
 
@@ -58,6 +58,7 @@ class Feed:
     """A folder in which Parquet files arrive, and the checkpoint of the one stream reading it.
 
     Without an ``interval``, such as ``"1 minute"``, a stream handles what has arrived and stops.
+    ``state_partitions``, by default the session's shuffle partitions, is fixed by the first start.
     """
 
     spark: SparkSession
@@ -65,6 +66,7 @@ class Feed:
     checkpoint: str
     interval: str | None = None
     max_files_per_delivery: int = 10_000
+    state_partitions: int | None = None
 
     def read(self, schema: str) -> DataFrame:
         """The stream of arriving rows under a declared schema."""
@@ -96,5 +98,8 @@ class Feed:
             .option("checkpointLocation", str(self.checkpoint))
             .trigger(**trigger)
         )
-        with default_settings(self.spark, STATE_SETTINGS):
+        chosen = {name: self.spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        if self.state_partitions:
+            chosen["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with settings(self.spark, chosen):
             return writer.start()

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rimelake.operators.joins import estimated_bytes, shuffle_partitions
 from rimelake.sources import storage
 from rimelake.sources.scratch import scratch_location
 from rimelake.streaming.feed import Feed
 
 DELIVERIES = 3
+BYTES_PER_STATE_PARTITION = 32 * 1024**2
 
 
 def replay(
@@ -24,7 +26,8 @@ def replay(
     """
     spark = rows.sparkSession
     waiting, work = scratch_location(spark, "deliveries"), scratch_location(spark, "feed")
-    feed = Feed(spark, storage.join(work, "inbox"), storage.join(work, "checkpoint"))
+    inbox, checkpoint = storage.join(work, "inbox"), storage.join(work, "checkpoint")
+    feed = Feed(spark, inbox, checkpoint, state_partitions=_state_partitions(rows))
     storage.make_folder(spark, feed.inbox)
     dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
     dealt.write.partitionBy("delivery").parquet(waiting)
@@ -32,3 +35,10 @@ def replay(
         if storage.exists(spark, storage.join(waiting, name)):
             storage.move_own(spark, storage.join(waiting, name), storage.join(feed.inbox, name))
         start(feed).awaitTermination()
+
+
+def _state_partitions(rows: DataFrame) -> int:
+    """Spark never merges partitions of state, and each costs every delivery a commit."""
+    spark = rows.sparkSession
+    needed = estimated_bytes(rows) // BYTES_PER_STATE_PARTITION
+    return min(max(needed, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))

@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from rimelake.sources.lake import LATE_REPORTS, WEATHER
 from rimelake.sources.scratch import cached
-from rimelake.sources.versioned import VersionedTable
+from rimelake.sources.snapshots import Snapshot
+from rimelake.sources.versioned import Change, VersionedTable
 from rimelake.streaming.feed import Delivery, Feed
 from rimelake.weather.cold import EXTREME_LIMIT, cold_rows
-from rimelake.weather.daily import STATION_DAY, STATION_MONTH, with_text_ids
-from rimelake.weather.revisions import PRECEDENCE
+from rimelake.weather.daily import STATION_MONTH, with_slots, with_text_ids
+from rimelake.weather.revisions import winning_reports
+
+# The kinds of day that are counted, and what a day's winning report must say to be one.
+DAY_KINDS = {"reported": "true", "measured": "precipitation >= 0", "rain": "precipitation > 0"}
+MONTHLY_RAIN_SCHEMA = (
+    "station_id string, month_start date, reported_days int, measured_days int, rain_days int,"
+    " days struct<reported: bigint, measured: bigint, rain: bigint>"
+)
 
 
 def collect_cold_rows(
@@ -58,28 +67,39 @@ def arrivals_per_day(landed: DataFrame, quarantined: DataFrame) -> DataFrame:
 def count_monthly_rain(feed: Feed, table: VersionedTable) -> StreamingQuery:
     """Keep each station's monthly counts of reported, measured and rainy days current.
 
-    A month's state is the winning report of each of its up to 31 days. A revision can therefore
-    take a rain day back, and only the months that a delivery touches are merged into the table.
+    The stream's state holds the winning report of each station-day. Beside its counts, a month's
+    row marks its ``days`` of each kind as bits. A delivery overwrites the bits of the days that it
+    touches, so a revision can take a rain day back.
     """
-    report = F.struct(*PRECEDENCE, "precipitation")
-    winners = F.array(*(F.max(F.when(F.col("day") == day, report)) for day in range(1, 32)))
-    counts = (
-        with_text_ids(feed.read(LATE_REPORTS.schema).dropna(subset=STATION_DAY))
-        .withColumns({"month_start": F.trunc("date", "month"), "day": F.day("date")})
-        .groupBy(STATION_MONTH)
-        .agg(F.array_compact(winners)["precipitation"].alias("values"))
-        .select(
-            *STATION_MONTH,
-            F.size("values").alias("reported_days"),
-            F.size(F.filter("values", lambda value: value >= 0)).alias("measured_days"),
-            F.size(F.filter("values", lambda value: value > 0)).alias("rain_days"),
-        )
-    )
 
     def handle(delivery: Delivery) -> None:
-        with cached(delivery.rows) as rows:
-            months = rows.select(STATION_MONTH)
-            delivery.commit(table, lambda base: table.merging(base, months, rows))
+        with cached(_mark_days(delivery.rows)) as months:
+            delivery.commit(table, lambda base: _revising(table, base, months))
 
-    table.create_if_missing(counts.schema)
-    return feed.start(counts, handle, "update")
+    table.create_if_missing(StructType.fromDDL(MONTHLY_RAIN_SCHEMA))
+    return feed.start(winning_reports(feed.read(LATE_REPORTS.schema)), handle, "update")
+
+
+def _mark_days(winners: DataFrame) -> DataFrame:
+    marks = (
+        F.expr(f"bit_or(if({condition}, shiftleft(1L, slot), 0))").alias(kind)
+        for kind, condition in DAY_KINDS.items()
+    )
+    months = with_slots(with_text_ids(winners)).groupBy(STATION_MONTH)
+    return months.agg(F.struct(*marks).alias("news"))
+
+
+def _revising(table: VersionedTable, base: Snapshot, months: DataFrame) -> Change:
+    def revised(kind: str) -> Column:
+        bits = F.expr(f"(days.{kind} & ~news.reported) | news.{kind}")
+        return F.coalesce(bits, f"news.{kind}", f"days.{kind}")
+
+    kept, stored = table.narrow(base, lambda rows: rows.join(months, STATION_MONTH, "semi"))
+    if stored is None:
+        stored = table.scan(base.schema, [])
+    rows = stored.join(months, STATION_MONTH, "full").select(
+        *STATION_MONTH,
+        *(F.bit_count(revised(kind)).alias(f"{kind}_days") for kind in DAY_KINDS),
+        F.struct(*(revised(kind).alias(kind) for kind in DAY_KINDS)).alias("days"),
+    )
+    return Change("merge", kept, [rows])

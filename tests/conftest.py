@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from rimelake.session import settings
 from rimelake.sources.versioned import VersionedTable
 from tests.awkward import write_awkward_lake
-from tests.support import AS_IF_LARGE, settings, write_lake
+from tests.support import AS_IF_LARGE, write_lake
 
 
 @pytest.fixture(scope="session")

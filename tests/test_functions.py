@@ -11,9 +11,10 @@ from rimelake.functions import geo
 from rimelake.functions.dates import hour_start, parse_date, strict_date
 from rimelake.functions.keys import USER_KEYS
 from rimelake.functions.numbers import INT_MAX, checked_add, finite, money_sum
+from rimelake.session import settings
 from rimelake.sources.datasets import from_rows
 from tests.awkward import STRAY_KEYS
-from tests.support import assert_rows, at, day, rows_of, settings
+from tests.support import assert_rows, at, day, rows_of
 
 MALFORMED_DATES = ["", "2022-7-30", " 2022-07-30", "2022-07-30\n", "2023-02-29", "0000-01-01"]
 MALFORMED_DATES += ["20220730", "2022-07-30T00:00", "２０２２-07-30", "2022-W30-6"]

@@ -14,6 +14,7 @@ import pytest
 
 from rimelake.functions.keys import USER_KEYS
 from rimelake.jobs.enrich import EVENT_SCHEMA, UPSERTS
+from rimelake.session import settings
 from rimelake.shipping import ship_with_tasks
 from rimelake.sources import hash_server
 from rimelake.sources.datasets import from_rows
@@ -21,7 +22,7 @@ from rimelake.sources.hash_server import ServerHashStore
 from rimelake.sources.hash_store import TableHashStore, hash_entries
 from rimelake.sources.lake import USER_EVENTS, USER_HASHES
 from rimelake.users.enrichment import enrich_from_dump, enrich_from_store
-from tests.support import assert_rows, physical_plan, rows_of, settings
+from tests.support import assert_rows, physical_plan, rows_of
 
 ship_with_tasks(__name__)
 

@@ -13,9 +13,10 @@ from rimelake.operators.components import connected_components
 from rimelake.operators.heavy_hitters import heavy_hitters
 from rimelake.operators.ranking import GROUP_LIMIT_SETTING, top_k_per_group
 from rimelake.operators.sampling import sample_per_group
+from rimelake.session import settings
 from rimelake.sources.datasets import from_rows
 from tests.expectations import clip_by_definition
-from tests.support import assert_rows, rows_of, settings
+from tests.support import assert_rows, rows_of
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark, as_if_large):

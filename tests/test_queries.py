@@ -3,8 +3,9 @@
 import pytest
 
 from rimelake.plans.catalog import named_queries, statement_of
+from rimelake.session import settings
 from tests import expectations
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql
 
 QUERIES = named_queries()
 WITHOUT_SQL = [name for name, query in QUERIES.items() if statement_of(query) is None]

@@ -4,10 +4,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from rimelake.session import side_by_side
+from rimelake.session import settings, side_by_side
 from rimelake.sources import storage
 from rimelake.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
-from tests.support import files_below, settings
+from tests.support import files_below
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):

@@ -83,7 +83,9 @@ def test_only_a_newer_report_takes_a_rain_day_back(feed, table, run_with_crash):
         [report(1, NOON, 0, 5), report(2, A_YEAR_LATER, 30, 5)],
         [report(3, NOON, 0, None), report(4, NOON, 30, 0)],
     )
-    assert_rows(table.read(), [("A", DAY, 2, 1, 1)])
+    first, last = 1, 1 << 30
+    days = {"reported": first | last, "measured": last, "rain": last}
+    assert_rows(table.read(), [("A", DAY, 2, 1, 1, days)])
 
 
 def test_an_event_is_written_once_however_late_it_returns(feed, store, table, run_with_crash):
