@@ -50,6 +50,8 @@ class BreakRules(StepRules):
     min_days_per_month: int = 24
     # With a single neighbour there is no telling which of the two stations shifted.
     min_neighbours: int = 2
+    # After an area has had too few stations for longer, nothing ties its new level to the old.
+    max_area_gap_months: int = 6
     radius_m: int = NEIGHBOUR_RADIUS_M
     comparisons: int = 3
 
@@ -186,14 +188,21 @@ def _corrections(breaks: DataFrame, sheets: DataFrame) -> DataFrame:
 
 
 def _fit_station(station: tuple, rules: BreakRules) -> tuple[np.ndarray, list[tuple]]:
-    """A station's row of ``FIT_SCHEMA``."""
+    """A station's row of ``FIT_SCHEMA``; each unbroken era of its area is fitted on its own."""
     months, own, area = np.intersect1d(station.month, station.area_month, return_indices=True)
     if not len(months):
         return np.zeros(len(station.month)), []
-    numbers = months.astype("datetime64[D]").astype("datetime64[M]").astype(int)
-    cuts, scores, levels = fit_levels(numbers, station.mean[own] - station.area_mean[area], rules)
-    steps = [
-        (int(months[cut - 1]), int(months[cut]), before, after, score)
-        for cut, before, after, score in zip(cuts, levels, levels[1:], scores)
-    ]
-    return levels[np.searchsorted(months[cuts], station.month, side="right")], steps
+    excess = station.mean[own] - station.area_mean[area]
+    numbers = station.area_month.astype("datetime64[D]").astype("datetime64[M]").astype(int)
+    eras = np.cumsum(np.diff(numbers, prepend=numbers[0]) - 1 > rules.max_area_gap_months)[area]
+
+    level_from, steps = {}, []
+    for era in np.unique(eras):
+        within = eras == era
+        dates = months[within]
+        cuts, scores, levels = fit_levels(numbers[area][within], excess[within], rules)
+        level_from |= zip(dates[[0, *cuts]], levels)
+        for cut, before, after, score in zip(cuts, levels, levels[1:], scores):
+            steps.append((int(dates[cut - 1]), int(dates[cut]), before, after, score))
+    offsets = pd.Series(level_from).reindex(station.month).ffill().bfill()
+    return offsets.to_numpy(), steps

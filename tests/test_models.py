@@ -61,6 +61,17 @@ def test_planted_breaks_are_found_dated_and_undone(spark, tmp_path, true_tempera
     assert len(errors) == len(shifted) and sum(abs(error) > 3 for error in errors) <= 6
 
 
+def test_a_wholly_new_set_of_neighbours_is_no_break(spark, tmp_path, true_temperatures):
+    first_days = dict.fromkeys(["S3", "S4", "S5"], day(START, 1400))
+    last_days = dict.fromkeys(["S0", "S1"], day(START, 800))
+    reported = {
+        (station, date): value
+        for (station, date), value in true_temperatures.items()
+        if first_days.get(station, date) <= date <= last_days.get(station, date)
+    }
+    assert_rows(detect_breaks(*network(spark, tmp_path, reported)), [])
+
+
 def test_neighbours_fill_real_gaps_and_held_out_days_stay_hidden(
     spark, tmp_path, true_temperatures
 ):
