@@ -1,9 +1,17 @@
 """Referring to columns whose names come from a file rather than from code."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def named(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the rows' own columns has."""
+    taken, name = {column.lower() for column in rows.columns}, f"_{name}"
+    while name in taken:
+        name = f"_{name}"
+    return name

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rimelake.operators.joins import lookup_join
 from rimelake.shipping import ship_with_tasks
-from rimelake.sources.scratch import materialize
+from rimelake.sources.scratch import materialize, release
 
 ship_with_tasks(__name__)
 
@@ -27,22 +27,24 @@ def connected_components(edges: DataFrame, locality: Sequence[str] = ()) -> Data
     ``locality`` names columns in which connected edges tend to agree. The first pass groups by
     them and so usually settles most of the graph.
     """
+    is_link = F.col("root") != F.col("component")
     passes: list[DataFrame] = []
     while True:
-        merged = _contract(edges, () if passes else locality, seed=len(passes))
-        is_link = F.col("root") != F.col("component")
-        passes.append(merged.where(~is_link).select("node", "component"))
-        links = merged.where(is_link).select("root", "component").toDF("src", "dst")
+        passes.append(_contract(edges, () if passes else locality, seed=len(passes)))
+        links = passes[-1].where(is_link).select("root", "component").toDF("src", "dst")
         if links.isEmpty():
             break
         edges = links.distinct()
 
     labels = passes.pop()
     while passes:
-        merged = lookup_join(passes.pop(), labels.toDF("component", "merged"), ["component"])
+        finer, coarser = passes.pop(), labels
+        mergers = coarser.select("node", "component").toDF("component", "merged")
+        merged = lookup_join(finer.where(~is_link), mergers, ["component"])
         labels = merged.select("node", F.coalesce("merged", "component").alias("component"))
         labels = materialize(labels, "components")
-    return labels
+        release(finer, coarser)
+    return labels.select("node", "component")
 
 
 def _contract(edges: DataFrame, locality: Sequence[str], seed: int) -> DataFrame:
@@ -70,10 +72,10 @@ def _merge_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     by_rank = np.argsort(np.r_[src_rank, dst_rank][first], kind="stable")
     left, right = np.argsort(by_rank)[ends].reshape(2, -1)
     nodes = nodes[by_rank]
-    yield pa.record_batch({"node": nodes, "root": nodes[_least_connected(left, right, len(nodes))]})
+    yield pa.record_batch({"node": nodes, "root": nodes[least_connected(left, right, len(nodes))]})
 
 
-def _least_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+def least_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """For the nodes 0 to ``size - 1``, the least node that each is connected to."""
     parent = np.arange(size)
     while len(left):

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rimelake.functions.columns import named
+from rimelake.functions.columns import named, spare_name
 
 SALT = "_salt"
 HOT_KEY_SAMPLE = 0.01
@@ -59,9 +59,10 @@ def lookup_join(
     if needs_shuffle and not fits_broadcast(shape) and (hot := hot_key_shares(shape, keys)):
         slices = _slices_per_key(hot, keys, shuffle_partitions(rows.sparkSession))
         every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
-        rows = rows.withColumn(SALT, row_salt(rows, slices))
-        lookups = [table.withColumn(SALT, every_salt) for table in lookups]
-        keys.append(SALT)
+        salt = spare_name(rows, "salt")
+        rows = rows.withColumn(salt, row_salt(rows, slices))
+        lookups = [table.withColumn(salt, every_salt) for table in lookups]
+        keys.append(salt)
     for table in lookups:
         rows = rows.join(table if may_broadcast else table.hint("merge"), keys, how)
     return rows.select([named(name) for name in columns])

@@ -5,14 +5,18 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rimelake.session import settings
 from rimelake.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _application_folders: dict[str, str] = {}
+_table_locations: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,12 +44,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once into a scratch table and return that table.
 
     This cuts the lineage like a checkpoint. Unlike one, it leaves later steps column pruning,
-    filter pushdown and a true size to choose their joins by.
+    filter pushdown and a true size to choose their joins by. The shuffles that led to the table are
+    freed as soon as it is written.
     """
     spark = rows.sparkSession
     location = scratch_location(spark, label)
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    with settings(spark, FREE_SHUFFLES):
+        rows.write.parquet(location)
+    table = spark.read.schema(rows.schema).parquet(location)
+    _table_locations[table] = location
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the storage of tables that ``materialize`` returned and that nothing will read again."""
+    for table in tables:
+        storage.remove_own(table.sparkSession, _table_locations.pop(table))
 
 
 @contextmanager
