@@ -34,6 +34,7 @@ DELETIONS = "array<struct<segment: int, key: bigint>>"
 LOOKUP_COST = 8
 BLOCK_BYTES = 2 << 20
 BLOCK_TEXTS = 1024
+SIEVE_BITS = 1 << 27
 # The low bits of a block's number say what kind of sets it holds.
 PROBING, SETTLED, KINDS = 1, 2, 4
 
@@ -126,7 +127,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     """
     surplus = jaccard_join(docs, width, threshold).surplus()
     digest, place = spare_name(docs, "digest"), spare_name(docs, "place")
-    keyed = docs.withColumn(digest, digest_of(text_of()))
+    doubtful, others = _sieve(docs, surplus)
+    keyed = doubtful.withColumn(digest, digest_of(text_of()))
     listed = keyed["doc_id"].eqNullSafe(surplus["doc_id"]) & (keyed[digest] == surplus["digest"])
     kept = keyed.join(surplus, listed, "anti")
     if not (repeated_heads := surplus.where("is_head")).isEmpty():
@@ -134,7 +136,24 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
         position = F.row_number().over(Window.partitionBy(digest).orderBy(content))
         repeats = keyed.join(repeated_heads, listed, "semi").withColumn(place, position)
         kept = kept.union(repeats.where(F.col(place) == 1).drop(place))
-    return kept.drop(digest)
+    return others.union(kept.drop(digest))
+
+
+def _sieve(docs: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that may have one of the wanted ids, and those that certainly don't.
+
+    Only the former need to be shuffled for an exact join. The test is a broadcast bitmap of fixed
+    size; where the ids would fill it, every document counts as doubtful.
+    """
+    if wanted.count() > SIEVE_BITS // 2:
+        return docs, docs.limit(0)
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SIEVE_BITS))
+    word, bits = spare_name(docs, "word"), spare_name(docs, "bits")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+    bitmap = wanted.groupBy(F.shiftright(slot, 6).alias(word)).agg(F.bit_or(bit).alias(bits))
+    is_set = (F.col(word) == F.shiftright(slot, 6)) & (F.col(bits).bitwiseAND(bit) != 0)
+    doubtful, others = (docs.join(F.broadcast(bitmap), is_set, how) for how in ("semi", "anti"))
+    return doubtful, others
 
 
 def _precedence() -> Column:
