@@ -6,6 +6,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,19 @@ SALT = "_salt"
 HOT_KEY_SAMPLE = 0.01
 # A hot key is cut into slices so small that this many fill an average shuffle partition.
 SLICES_PER_PARTITION = 16
+# What a row of a few keys takes in a broadcast, however well its file is compressed.
+BROADCAST_ROW_BYTES = 64
+
+
+class HotKeys(NamedTuple):
+    """By ``hash``, the share of each key that would fill over half an average shuffle partition.
+
+    They affect only how work is spread, never a result, and by their definition they number less
+    than twice the partitions. The hash may lump keys together, as a month does its days.
+    """
+
+    hash: Column
+    shares: dict[int, float]
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -30,6 +44,7 @@ def lookup_join(
     how: str = "left",
     *,
     shaped_like: DataFrame | None = None,
+    hot: HotKeys | None = None,
     may_broadcast: bool = True,
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` that never sends a hot key of ``rows`` to one task.
@@ -40,8 +55,9 @@ def lookup_join(
     passes over joins that take an aggregate as input or that feed one.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``; the columns of ``rows`` keep their order.
-    Several lookups are joined one after another, with one shuffle of the rows at most. Hot keys are
-    judged from ``shaped_like``, if given: rows with much the same keys that are cheaper to read.
+    Several lookups are joined one after another, with one shuffle of the rows at most. Unless the
+    ``hot`` keys are given, finding them costs a scan of the rows' keys, or of ``shaped_like``: rows
+    with much the same keys that are cheaper to read.
     Turn ``may_broadcast`` off for a much-exploded lookup, which Spark takes to be as small as the
     rows that it came from.
     """
@@ -56,8 +72,10 @@ def lookup_join(
 
     needs_shuffle = not (may_broadcast and all(map(fits_broadcast, lookups)))
     shape = rows if shaped_like is None else shaped_like
-    if needs_shuffle and not fits_broadcast(shape) and (hot := hot_key_shares(shape, keys)):
-        slices = _slices_per_key(hot, keys, shuffle_partitions(rows.sparkSession))
+    if needs_shuffle and hot is None and not fits_broadcast(shape):
+        hot = hot_keys(shape.select(*keys).sample(HOT_KEY_SAMPLE, seed=0), F.xxhash64(*keys))
+    if needs_shuffle and hot and hot.shares:
+        slices = _slices_per_key(hot, shuffle_partitions(rows.sparkSession))
         every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
         salt = spare_name(rows, "salt")
         rows = rows.withColumn(salt, row_salt(rows, slices))
@@ -68,12 +86,16 @@ def lookup_join(
     return rows.select([named(name) for name in columns])
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+def prefilter(rows: DataFrame, wanted: DataFrame, count: int = 0) -> DataFrame:
     """Drop rows whose key isn't among ``wanted``, provided that this takes no shuffle.
 
-    It only saves work ahead of an aggregation; the exact join must still follow.
+    It only saves work ahead of an aggregation; the exact join must still follow. Give the ``count``
+    of wanted keys if they come from an explosion, which Spark's size estimate ignores.
     """
-    return lookup_join(rows, wanted, wanted.columns, "semi") if fits_broadcast(wanted) else rows
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if fits_broadcast(wanted) and count * BROADCAST_ROW_BYTES <= threshold:
+        return lookup_join(rows, wanted, wanted.columns, "semi")
+    return rows
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -86,18 +108,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
-    """By hash, the share of each key that would fill over half of an average shuffle partition.
-
-    They are judged from a sample, which affects only how work is spread, never a result. By their
-    definition they number less than twice the partitions.
-    """
+def hot_keys(rows: DataFrame, key_hash: Column, weight: Column | None = None) -> HotKeys:
+    """The hot keys of some rows, each of which may stand for ``weight`` rows."""
     most = 2 * shuffle_partitions(rows.sparkSession)
-    sample = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0)
-    counts = sample.select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
+    weighted = rows.select(key_hash, F.lit(1) if weight is None else weight).toDF("hash", "rows")
+    counts = weighted.rollup("hash").agg(F.sum("rows").alias("count"))
     sizes = dict(counts.orderBy(F.desc("count")).limit(most + 1).collect())
     total = sizes.pop(None, 0)
-    return {key: size / total for key, size in sizes.items() if size * most > total}
+    return HotKeys(key_hash, {key: n / total for key, n in sizes.items() if n * most > total})
 
 
 def row_salt(rows: DataFrame, slices: Column) -> Column:
@@ -116,10 +134,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _slices_per_key(hot: dict[int, float], keys: Sequence[str], partitions: int) -> Column:
+def _slices_per_key(hot: HotKeys, partitions: int) -> Column:
     """Rounded up to powers of two, so that a row is tested against only a few sets of keys."""
     by_slices = defaultdict(list)
-    for key, share in hot.items():
+    for key, share in hot.shares.items():
         by_slices[2 ** math.ceil(math.log2(share * partitions * SLICES_PER_PARTITION))].append(key)
-    choices = (F.when(F.xxhash64(*keys).isin(some), slices) for slices, some in by_slices.items())
+    choices = (F.when(hot.hash.isin(some), slices) for slices, some in by_slices.items())
     return F.coalesce(*choices, F.lit(1))

@@ -78,7 +78,7 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> Sna
         merged_files = math.ceil(sum(small.values()) / target_bytes)
         if merged_files >= len(small):
             return None if base.operation == "compact" else Change("compact", base.paths)
-        kept, rows = table.split_files(base, lambda file: file in small)
+        kept, rows, _ = table.split_files(base, lambda file: file in small)
         # Without a shuffle, rows that lay together stay together, and updates stay narrow.
         return Change("compact", kept, [rows.coalesce(merged_files)])
 

@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rimelake.operators.joins import lookup_join
+from rimelake.operators.joins import HotKeys, hot_keys, lookup_join
 from rimelake.reporting import report
 from rimelake.sources import storage
 from rimelake.sources.datasets import SchemaMismatch, from_rows, require_columns
+from rimelake.sources.scratch import materialize, release
 from rimelake.sources.snapshots import CommitConflict, Snapshot, SnapshotLog, UnknownSnapshot
 
 COMMIT_ATTEMPTS = 10
@@ -36,6 +37,9 @@ class Change:
     Each set of rows gets a folder of its own, and these follow the kept paths in the snapshot. The
     schema is that of the rows; without rows it is ``schema``, or else stays as it is. So does the
     progress unless it is given.
+
+    ``apart`` names a boolean column of a lone set of rows, which isn't stored. One write then fills
+    two folders, and the rows for which it is true go to the second.
     """
 
     operation: str
@@ -43,6 +47,14 @@ class Change:
     rows: Sequence[DataFrame] = ()
     progress: Mapping[str, Any] | None = None
     schema: StructType | None = None
+    apart: str | None = None
+
+
+class KeyGroups(NamedTuple):
+    """Keys stated compactly: as a ``group`` that is never null, and one ``bit`` of a number."""
+
+    group: Column
+    bit: Column
 
 
 class FileSplit(NamedTuple):
@@ -50,6 +62,7 @@ class FileSplit(NamedTuple):
 
     kept: Sequence[str]
     rows: DataFrame | None
+    hot: HotKeys | None = None
 
 
 class VersionedTable:
@@ -143,23 +156,24 @@ class VersionedTable:
         """Pass the files that hold ``affected`` rows through ``transform``, if there are any."""
 
         def plan(base: Snapshot) -> Change | None:
-            kept, rows = self.split(base, affected)
+            kept, rows, _ = self.split(base, affected)
             return None if rows is None else Change(operation, kept, [transform(rows)])
 
         return self.commit(plan)
 
-    def merging(self, base: Snapshot, keys: DataFrame, rows: DataFrame) -> Change:
+    def merging(
+        self, base: Snapshot, keys: DataFrame, groups: KeyGroups, rows: DataFrame
+    ) -> Change:
         """The change that takes out all rows with one of the distinct ``keys`` and adds ``rows``.
 
         The new rows may bring further columns, which are null in the others.
         """
         require_columns(rows, base.schema.toDDL())
-        on = keys.columns
-        kept, touched = self.narrow(base, lambda stored: lookup_join(stored, keys, on, "semi"))
+        kept, touched, hot = self.split_by_keys(base, keys, groups)
         if touched is None:
             survivors = self.scan(base.schema, [])
         else:
-            survivors = lookup_join(touched, keys, on, "anti")
+            survivors = lookup_join(touched, keys, keys.columns, "anti", hot=hot)
         return Change("merge", kept, [survivors.unionByName(rows, allowMissingColumns=True)])
 
     def rollback(self, snapshot_id: int) -> Snapshot:
@@ -168,25 +182,28 @@ class VersionedTable:
         return self.commit(lambda _: restoring(target, target.progress))
 
     def split(self, snapshot: Snapshot, affected: Transform) -> FileSplit:
-        """Find the files in which ``affected``, a filter on the table's rows, finds anything.
+        """Find the files in which ``affected``, a filter on the table's rows, finds anything."""
+        return self._split_at(snapshot, affected(self._tagged(snapshot)))
 
-        Rows carry a checksum of their file's name through the filter, which is far lighter in a
-        shuffle than the name. Two equal checksums merely cause a file to be rewritten needlessly.
-        """
-        if not snapshot.paths:
-            return FileSplit([], None)
-        checksum = F.crc32(F.col("_metadata.file_name").cast("binary"))
-        tagged = self.scan(snapshot.schema, snapshot.paths).withColumn("_file", checksum)
-        hits = {row[0] for row in affected(tagged).select("_file").distinct().collect()}
-        return self.split_files(
-            snapshot, lambda file: zlib.crc32(file.partition("/")[2].encode()) in hits
-        )
+    def split_by_keys(
+        self, snapshot: Snapshot, keys: DataFrame, groups: KeyGroups, *, others: bool = False
+    ) -> FileSplit:
+        """Find the files that hold one of the keys or, with ``others``, any key but those.
 
-    def narrow(self, snapshot: Snapshot, affected: Transform) -> FileSplit:
-        """``split`` for a change that is made in any case; a lone file is not worth searching."""
-        if len(snapshot.paths) == 1 and len(self.files(snapshot)) == 1:
-            return FileSplit([], self.scan(snapshot.schema, snapshot.paths))
-        return self.split(snapshot, affected)
+        A file's rows are combined into their groups before anything is shuffled. The groups' sizes
+        also show the table's hot keys, so the join that follows needn't look for them.
+        """
+        group, bits = groups.group.alias("key_group"), F.bit_or(groups.bit)
+        stored = self._tagged(snapshot).groupBy(group, "_file")
+        stored = materialize(stored.agg(bits.alias("held"), F.count("*").alias("rows")), "keys")
+        wanted = keys.dropna().groupBy(group).agg(bits.alias("wanted"))
+        # A group has a row per file at most, so no key of this join is hot.
+        compared = stored.join(wanted, "key_group", "left").fillna({"wanted": 0})
+        hits = compared.where("(held & ~wanted) != 0" if others else "(held & wanted) != 0")
+        kept, rows, _ = self._split_at(snapshot, hits)
+        shares = hot_keys(stored, F.xxhash64("key_group"), F.col("rows")).shares
+        release(stored)
+        return FileSplit(kept, rows, HotKeys(F.xxhash64(groups.group), shares))
 
     def split_files(self, snapshot: Snapshot, is_touched: Callable[[str], bool]) -> FileSplit:
         """Divide a snapshot by a test on its files; folders without a touched file stay whole."""
@@ -225,11 +242,15 @@ class VersionedTable:
         progress = change.progress
         if progress is None:
             progress = base.progress if base else {}
-        schema = change.rows[0].schema.toNullable() if change.rows else change.schema or base.schema
-        folders = [storage.reserve(self.data_folder, change.operation) for _ in change.rows]
+        parts = [change.rows[0].drop(change.apart)] * 2 if change.apart else change.rows
+        schema = parts[0].schema.toNullable() if parts else change.schema or base.schema
+        folders = [storage.reserve(self.data_folder, change.operation) for _ in parts]
         try:
-            for rows, folder in zip(change.rows, folders):
-                rows.write.parquet(folder)
+            if change.apart:
+                self._write_apart(change.rows[0], change.apart, folders)
+            else:
+                for rows, folder in zip(parts, folders):
+                    rows.write.parquet(folder)
         except Exception:
             self._discard(folders)
             raise
@@ -241,6 +262,31 @@ class VersionedTable:
             self._discard(folders)
             raise
 
+    def _tagged(self, snapshot: Snapshot) -> DataFrame:
+        """The rows with a checksum of their ``_file``'s path, which is light in a shuffle.
+
+        Two equal checksums merely cause a file to be rewritten needlessly.
+        """
+        checksum = F.crc32(F.substring_index("_metadata.file_path", "/", -2).cast("binary"))
+        rows = self.scan(snapshot.schema, snapshot.paths)
+        return rows.withColumn("_file", checksum if snapshot.paths else F.lit(0))
+
+    def _split_at(self, snapshot: Snapshot, tagged: DataFrame) -> FileSplit:
+        hits = {row[0] for row in tagged.select("_file").distinct().collect()}
+        return self.split_files(snapshot, lambda file: zlib.crc32(file.encode()) in hits)
+
+    def _write_apart(self, rows: DataFrame, flag: str, folders: Sequence[str]) -> None:
+        staging = storage.reserve(self.data_folder, "staging")
+        try:
+            rows.write.partitionBy(flag).parquet(staging)
+            for value, folder in zip(("false", "true"), folders):
+                if storage.exists(self.spark, part := storage.join(staging, f"{flag}={value}")):
+                    storage.move_own(self.spark, part, folder)
+                else:
+                    storage.make_folder(self.spark, folder)
+        finally:
+            self._discard([staging])
+
     def _discard(self, folders: Iterable[str]) -> None:
         for folder in folders:
             storage.remove_own(self.spark, folder)

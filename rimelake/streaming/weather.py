@@ -69,7 +69,8 @@ def count_monthly_rain(feed: Feed, table: VersionedTable) -> StreamingQuery:
 
     The stream's state holds the winning report of each station-day. Beside its counts, a month's
     row marks its ``days`` of each kind as bits. A delivery overwrites the bits of the days that it
-    touches, so a revision can take a rain day back.
+    touches, so a revision can take a rain day back. The table is laid out by month, so a delivery
+    rewrites only the files of its own months.
     """
 
     def handle(delivery: Delivery) -> None:
@@ -94,7 +95,13 @@ def _revising(table: VersionedTable, base: Snapshot, months: DataFrame) -> Chang
         bits = F.expr(f"(days.{kind} & ~news.reported) | news.{kind}")
         return F.coalesce(bits, f"news.{kind}", f"days.{kind}")
 
-    kept, stored = table.narrow(base, lambda rows: rows.join(months, STATION_MONTH, "semi"))
+    # The calendar bounds this list, and as a filter it lets the scan skip other months' files.
+    delivered = months.select(F.unix_date("month_start")).distinct().collect()
+    listed = ", ".join(f"date_from_unix_date({day})" for (day,) in delivered)
+    is_delivered = F.expr(f"month_start IN ({listed or 'NULL'})")
+    kept, stored, _ = table.split(
+        base, lambda rows: rows.where(is_delivered).join(months, STATION_MONTH, "semi")
+    )
     if stored is None:
         stored = table.scan(base.schema, [])
     rows = stored.join(months, STATION_MONTH, "full").select(
@@ -102,4 +109,4 @@ def _revising(table: VersionedTable, base: Snapshot, months: DataFrame) -> Chang
         *(F.bit_count(revised(kind)).alias(f"{kind}_days") for kind in DAY_KINDS),
         F.struct(*(revised(kind).alias(kind) for kind in DAY_KINDS)).alias("days"),
     )
-    return Change("merge", kept, [rows])
+    return Change("merge", kept, [rows.orderBy("month_start", "station_id")])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +14,20 @@ from rimelake.sources.scratch import materialize
 from rimelake.sources.snapshots import Snapshot, UnknownSnapshot
 from rimelake.sources.versioned import Change, FileSplit, VersionedTable, restoring
 from rimelake.weather.cold import EXTREME_LIMIT
-from rimelake.weather.daily import STATION_DAY, is_station, per_station_day, with_text_ids
+from rimelake.weather.daily import (
+    STATION_DAY,
+    is_station,
+    per_station_day,
+    station_day_groups,
+    with_text_ids,
+)
 
 # The entries of a snapshot's progress that list batch numbers.
 APPLIED, WITHDRAWN = "applied_batches", "withdrawn_batches"
+# The entry that says which batches' rows are all in the last folder of which version.
+SET_APART = "set_apart"
 # Operations that lose nothing when they are rolled back and the batches are applied anew.
-REPLAYABLE = {"correct", "rollback", "compact"}
+REPLAYABLE = {"correct", "withdraw", "rollback", "compact"}
 
 
 def correct_station_day(
@@ -53,12 +63,11 @@ def apply_batches(
     """
     base = base or table.snapshot()
     deltas = materialize(net_deltas(corrections, "batch_no"), "deltas")
-    pending = sorted(_batches_in(deltas) - _settled(base))
-    run = _CorrectionRun(table, deltas, pending)
-    chosen = pending[:stop_after]
+    run = _CorrectionRun(table, deltas, base)
+    chosen = sorted(run.pending)[:stop_after]
     results = {}
     for batches in [chosen] if together else [[batch] for batch in chosen]:
-        base = run.commit(batches, base)
+        base = table.commit(partial(run.plan, batches), base=base)
         results |= dict.fromkeys(batches, base)
     return results
 
@@ -66,18 +75,21 @@ def apply_batches(
 def withdraw_batch(table: VersionedTable, corrections: DataFrame, batch_no: int) -> Snapshot:
     """Roll back to the state before a batch and apply the later ones again.
 
-    The batch is noted as withdrawn, so no later run brings it back. A run that stops half-way is
-    completed by running it again. It refuses to roll back over changes that it couldn't replay.
+    The batch is noted as withdrawn, even if it wasn't applied yet, so no run brings it in. A run
+    that stops half-way is completed by running it again. It refuses to roll back over changes that
+    it couldn't replay.
     """
 
     def plan(base: Snapshot) -> Change | None:
-        if batch_no not in base.progress.get(APPLIED, []):
+        if batch_no in base.progress.get(WITHDRAWN, []):
             return None
+        withdrawn = sorted([*base.progress.get(WITHDRAWN, []), batch_no])
+        if batch_no not in base.progress.get(APPLIED, []):
+            return Change("withdraw", base.paths, progress={**base.progress, WITHDRAWN: withdrawn})
         target = _state_before(table, batch_no)
         undone = set(base.progress[APPLIED]) - _settled(target) - {batch_no}
         if lost := undone - _batches_in(corrections):
             raise ValueError(f"withdrawing would lose batch {min(lost)}, which was not given")
-        withdrawn = sorted({*base.progress.get(WITHDRAWN, []), batch_no})
         return restoring(target, {**target.progress, WITHDRAWN: withdrawn})
 
     table.commit(plan)
@@ -129,56 +141,47 @@ class _CorrectionRun:
     """Commits batches one after another without rewriting the archive for each of them.
 
     Corrections are few but scattered over nearly all files. The first commit therefore sets the
-    rows that any pending batch corrects apart, in its last folder. Unless another writer comes in
-    between, later commits rewrite only that folder and search nothing.
+    rows that any pending batch corrects apart, in its last folder, and notes a checksum of each
+    batch's station-days. Later commits, after a restart too, rewrite only that folder and search
+    nothing, unless another writer came in between or the batch has changed.
     """
 
-    def __init__(self, table: VersionedTable, deltas: DataFrame, pending: list[int]) -> None:
-        self._table, self._pending = table, pending
-        self._deltas = _effective(deltas.where(F.col("batch_no").isin(pending)))
-        self._planned: Change | None = None
-        self._own_commits: dict[int, FileSplit] = {}
-
-    def commit(self, batches: list[int], base: Snapshot) -> Snapshot:
-        """Commit those of the batches that the table lacks as one snapshot."""
-
-        def plan(snapshot: Snapshot) -> Change | None:
-            due = sorted(set(batches) - _settled(snapshot))
-            self._planned = self._correcting(snapshot, due) if due else None
-            return self._planned
-
-        result = self._table.commit(plan, base=base)
-        if self._planned:
-            apart = result.paths[-1:] if self._planned.rows else []
-            self._own_commits[result.snapshot_id] = FileSplit(
-                [path for path in result.paths if path not in apart],
-                self._table.scan(result.schema, apart) if apart else None,
-            )
-        return result
-
-    def _correcting(self, base: Snapshot, due: list[int]) -> Change:
-        known = self._own_commits.get(base.snapshot_id)
-        kept, rows = known or self._table.narrow(base, self._to_correct)
-        if rows is None:
-            written = []
-        elif known or due[-1] == self._pending[-1] or len(rows.inputFiles()) == 1:
-            written = [self._corrected(rows, due, rows)]
-        else:
-            others = lookup_join(rows, self._deltas, STATION_DAY, "anti")
-            written = [others, self._corrected(self._to_correct(rows), due, rows).hint("rebalance")]
+    def __init__(self, table: VersionedTable, deltas: DataFrame, base: Snapshot) -> None:
+        deltas = deltas.where(~F.col("batch_no").isin(*_settled(base)))
+        checksums = deltas.groupBy("batch_no").agg(F.bit_xor(F.xxhash64(*STATION_DAY, "delta")))
+        self.pending: dict[int, int] = dict(checksums.collect())
+        self._table, self._deltas = table, _effective(deltas)
+
+    def plan(self, batches: list[int], base: Snapshot) -> Change | None:
+        """The change that applies those of the batches that the table lacks."""
+        if not (due := sorted(set(batches) - _settled(base))):
+            return None
         progress = {**base.progress, APPLIED: [*base.progress.get(APPLIED, []), *due]}
-        return Change("correct", kept, written, progress)
-
-    def _to_correct(self, rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, self._deltas, STATION_DAY, "semi")
-
-    def _corrected(self, rows: DataFrame, due: list[int], stored: DataFrame) -> DataFrame:
-        net = self._deltas.where(F.col("batch_no").isin(due)).drop("batch_no")
-        if len(due) > 1:
-            net = net.groupBy(STATION_DAY).agg(F.sum("delta").alias("delta"))
-        corrected = checked_add("tempAvg", F.coalesce("delta", F.lit(0)))
-        joined = lookup_join(rows, net, STATION_DAY, shaped_like=stored)
-        return joined.withColumn("tempAvg", corrected).drop("delta")
+        note = progress.pop(SET_APART, None)
+        is_apart = note == self._note(base.version, _settled(base))
+        if is_apart:
+            split = FileSplit(base.paths[:-1], self._table.scan(base.schema, base.paths[-1:]))
+        else:
+            days = self._deltas.select(STATION_DAY)
+            split = self._table.split_by_keys(base, days, station_day_groups())
+        if split.rows is None:
+            return Change("correct", split.kept, progress=progress)
+
+        now = F.when(F.col("batch_no").isin(due), F.col("delta")).otherwise(0)
+        net = self._deltas.groupBy(STATION_DAY).agg(F.sum(now).alias("delta"))
+        rows = lookup_join(split.rows, net, STATION_DAY, hot=split.hot)
+        rows = rows.withColumn("tempAvg", checked_add("tempAvg", F.coalesce("delta", F.lit(0))))
+        note = self._note(base.version + 1, {*_settled(base), *due})
+        if note["batches"]:
+            progress[SET_APART] = note
+        if is_apart or not note["batches"]:
+            return Change("correct", split.kept, [rows.drop("delta")], progress)
+        flagged = rows.withColumn("is_corrected", F.isnotnull("delta")).drop("delta")
+        return Change("correct", split.kept, [flagged], progress, apart="is_corrected")
+
+    def _note(self, version: int, settled: set[int]) -> dict:
+        batches = {str(n): checksum for n, checksum in self.pending.items() if n not in settled}
+        return {"version": version, "batches": batches}
 
 
 def _effective(deltas: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimelake.functions.slots import fill_slots
+from rimelake.sources.versioned import KeyGroups
 
 STATION_DAY = ["station_id", "date"]
 STATION_MONTH = ["station_id", "month_start"]
@@ -33,6 +34,13 @@ def is_rain() -> Column:
     return F.col("precipitation") > 0
 
 
+def station_day_groups() -> KeyGroups:
+    """Station-days as the bits of their months, alike for binary ids and for text."""
+    station, month = F.col("station_id").cast("binary"), F.trunc("date", "month")
+    group = F.struct(station.alias("station"), month.alias("month"))
+    return KeyGroups(group, F.expr("shiftleft(1L, day(date))"))
+
+
 def with_text_ids(rows: DataFrame) -> DataFrame:
     """Show binary station ids as text; they still compare and sort by their bytes."""
     return rows.withColumn("station_id", F.col("station_id").cast("string"))

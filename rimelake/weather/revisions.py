@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from rimelake.operators.joins import lookup_join, prefilter
 from rimelake.sources.scratch import materialize
 from rimelake.sources.snapshots import Snapshot
-from rimelake.sources.versioned import Change, VersionedTable
+from rimelake.sources.versioned import Change, KeyGroups, VersionedTable
 from rimelake.weather.cold import EXTREME_LIMIT, cold_rows
-from rimelake.weather.daily import STATION_DAY, with_text_ids
+from rimelake.weather.daily import STATION_DAY, station_day_groups, with_text_ids
 
 # Of several reports of one station-day, the greatest in these columns wins.
 PRECEDENCE = ("received_at", "report_id")
@@ -46,7 +46,7 @@ def merge_reports(archive: VersionedTable, reports: DataFrame) -> Snapshot:
             news = materialize(_newer_than(winners, archive.read(base.snapshot_id)), "winners")
             if news.isEmpty():
                 return None
-        return archive.merging(base, news.select(STATION_DAY), news)
+        return archive.merging(base, news.select(STATION_DAY), station_day_groups(), news)
 
     return archive.commit(plan)
 
@@ -60,7 +60,8 @@ def refresh_cold_table(
     """
     winners = materialize(winning_reports(reports), "winners")
     revised = winners.select(STATION_DAY)
-    refreshed = table.commit(lambda base: table.merging(base, revised, cold_rows(winners, limit)))
+    cold = cold_rows(winners, limit)
+    refreshed = table.commit(lambda base: table.merging(base, revised, station_day_groups(), cold))
 
     def revised_days(snapshot_id: int, rows: str, temperature: str) -> DataFrame:
         stored = prefilter(table.read(snapshot_id), revised).groupBy(STATION_DAY)
@@ -85,11 +86,16 @@ def refresh_cold_table(
 def delete_unregistered(archive: VersionedTable, stations: DataFrame) -> Snapshot:
     """Delete the rows whose station id is null or not in the register; none makes no snapshot."""
     register = stations.select("station_id")
-    return archive.rewrite(
-        "delete",
-        affected=lambda rows: lookup_join(rows, register, ["station_id"], "anti"),
-        transform=lambda rows: lookup_join(rows, register, ["station_id"], "semi"),
-    )
+    by_station = KeyGroups(F.struct(F.col("station_id").cast("binary").alias("id")), F.lit(1))
+
+    def plan(base: Snapshot) -> Change | None:
+        kept, rows, hot = archive.split_by_keys(base, register, by_station, others=True)
+        if rows is None:
+            return None
+        registered = lookup_join(rows, register, ["station_id"], "semi", hot=hot)
+        return Change("delete", kept, [registered])
+
+    return archive.commit(plan)
 
 
 def _newer_than(winners: DataFrame, archive: DataFrame) -> DataFrame:

@@ -131,3 +131,21 @@ def test_deleting_again_makes_no_snapshot(spark, archive):
     deleted = delete_unregistered(archive, register)
     assert delete_unregistered(archive, register) == deleted
     assert list(temperatures(archive)) == ["A", "C", "D"]
+
+
+def test_a_batch_can_be_withdrawn_before_it_is_applied(spark, archive):
+    corrections, without_second = issue(spark, BATCHES), CORRECTED | {"A": 101, "C": 0}
+    apply_batches(archive, corrections, stop_after=1)
+    withdrawn = withdraw_batch(archive, corrections, 2)
+    assert temperatures(archive) == without_second
+    assert withdrawn.progress == {"applied_batches": [1, 3], "withdrawn_batches": [2]}
+    assert apply_batches(archive, corrections) == {}
+    assert withdraw_batch(archive, corrections, 2).snapshot_id == withdrawn.snapshot_id
+    withdraw_batch(archive, corrections, 1)
+    assert temperatures(archive) == without_second | {"A": 100}
+
+
+def test_a_batch_that_grew_during_a_stop_reaches_rows_that_were_not_set_apart(spark, archive):
+    apply_batches(archive, issue(spark, BATCHES), stop_after=1)
+    apply_batches(archive, issue(spark, [*BATCHES, (3, "B", 7)]))
+    assert temperatures(archive) == CORRECTED | {"B": 7}

@@ -1,8 +1,9 @@
 """Lookup joins give a plain join's rows and spread a hot key."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from rimelake.operators.joins import hot_key_shares, lookup_join, prefilter
+from rimelake.operators.joins import hot_keys, lookup_join, prefilter
 from tests.support import assert_rows, largest_share_of_a_task, physical_plan, rows_of
 
 
@@ -26,7 +27,7 @@ def test_salting_changes_no_row(rows, lookup, how, as_if_large):
 
 
 def test_no_task_gets_a_hot_key_whole(rows, lookup, as_if_large):
-    assert len(hot_key_shares(rows, ["key"])) == 2
+    assert len(hot_keys(rows, F.xxhash64("key")).shares) == 2
     assert largest_share_of_a_task(rows.join(lookup, "key", "left")) > 1 / 3
     assert largest_share_of_a_task(lookup_join(rows, lookup, ["key"])) < 0.2
 

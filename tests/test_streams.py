@@ -127,3 +127,16 @@ def test_a_lost_checkpoint_does_not_double_the_table(spark, feed, table, tmp_pat
         weather.collect_cold_rows(afresh, table).awaitTermination()
     assert table.read().count() == 1
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
+def test_a_delivery_for_one_month_leaves_other_months_files_alone(feed, table, as_if_large):
+    def deliver(name, months, first_id):
+        days = [(f"S{n}".encode(), day(f"2022-{month:02}-05")) for month in months for n in range(30)]
+        reports = [(first_id + n, NOON, *key, 0, first_id) for n, key in enumerate(days)]
+        write_parquet(Path(feed.inbox, f"{name}.parquet"), reports, LATE_REPORTS.schema)
+        weather.count_monthly_rain(feed, table).awaitTermination()
+        return table.files(table.snapshot())
+
+    whole_year, revised = deliver("year", range(1, 13), 0), deliver("may", [5], 1000)
+    assert len(whole_year) == 8 and len(whole_year - revised) <= 2
+    assert_rows(table.read().groupBy("rain_days").count(), [(0, 330), (1, 30)])
