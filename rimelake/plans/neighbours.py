@@ -8,6 +8,7 @@ from rimelake.operators.proximity import locate, nearest_neighbours
 from rimelake.plans.fragments import DAYS, DISTANCES
 from rimelake.sources.lake import STATIONS, WEATHER
 from rimelake.weather.breaks import BreakRules, detect_breaks, trends_without_breaks
+from rimelake.weather.maps import rain_share_grid
 from rimelake.weather.neighbours import (
     NEIGHBOUR_RADIUS_M,
     borrow_precipitation,
@@ -89,5 +90,38 @@ def detect_station_breaks(spark: SparkSession, data_dir: str, **rules: float) ->
 
 def homogenised_temperature_trend(spark: SparkSession, data_dir: str, **rules: float) -> DataFrame:
     """The trend of each station that has breaks, before and after they are corrected."""
-    breaks = detect_station_breaks(spark, data_dir, **rules)
-    return trends_without_breaks(WEATHER.read(spark, data_dir), breaks)
+    observations, stations = WEATHER.read(spark, data_dir), STATIONS.read(spark, data_dir)
+    return trends_without_breaks(observations, stations, BreakRules(**rules))
+
+
+def rain_day_map(
+    spark: SparkSession, data_dir: str, radius_m: int = NEIGHBOUR_RADIUS_M
+) -> DataFrame:
+    """The yearly share of rain days on a half-degree grid, from the stations around each point."""
+    observations, stations = WEATHER.read(spark, data_dir), STATIONS.read(spark, data_dir)
+    return rain_share_grid(observations, stations, radius_m)
+
+
+RAIN_DAY_MAP_SQL = f"""
+WITH {DAYS}, {DISTANCES},
+years AS (
+    SELECT station_id, year(date)::INT AS year, count(*) AS measured,
+           count(*) FILTER (rain > 0) AS wet
+    FROM station_days WHERE rain IS NOT NULL GROUP BY ALL
+),
+points AS (
+    SELECT (n // 720)::INT AS grid_row, (n % 720)::INT AS grid_col,
+           radians(-89.75 + grid_row / 2) AS phi, radians(-179.75 + grid_col / 2) AS lam
+    FROM range(360 * 720) AS numbers(n)
+),
+reach AS (
+    SELECT station_id, grid_row, grid_col,
+           round(2 * 6371000 * asin(sqrt(least(1, sin((b.phi - a.phi) / 2) ** 2
+               + cos(a.phi) * cos(b.phi) * sin((b.lam - a.lam) / 2) ** 2)))) AS distance_m,
+           1 / greatest(distance_m, 1) ** 2 AS weight
+    FROM located a JOIN points b ON b.phi BETWEEN a.phi - 0.008 AND a.phi + 0.008
+)
+SELECT year, grid_row, grid_col, count(*) AS n_stations,
+       sum(weight * wet) / sum(weight * measured) AS rain_share
+FROM years JOIN reach USING (station_id) WHERE distance_m <= 50000 GROUP BY ALL
+"""

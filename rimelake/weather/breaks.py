@@ -1,59 +1,51 @@
 """Breaks: lasting shifts in a station's temperatures, as after a move or a new instrument.
 
 Weather hides such a shift in the station's own series, but nearby stations share the weather. In
-the difference between a station's monthly means and the median of its area, a break is a step.
+the daily difference between a station and a neighbour, a break is a step. It is the station's own
+if most of its neighbours show it. The comparison is then repeated with the steps found so far taken
+out of the neighbours' series. Last, the daily readings pin each step to a day.
 
-That median is itself disturbed: it moves when a warmer or colder station joins or leaves, and a
-little with every member's breaks. So a first comparison only brings all stations to one level. It
-is then repeated in search of steps, each time with the levels and steps found so far taken out of
-all series. Last, the daily readings pin each step to a day.
-
-A station's months, and an area's, travel as arrays in one row, which the calendar bounds.
+The months of a pair of stations travel as an array in one row, which the calendar bounds.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from rimelake.functions.numbers import clamp
+from rimelake.functions.numbers import checked_add, clamp, snap_to_zero
 from rimelake.operators.joins import lookup_join
-from rimelake.operators.proximity import Neighbourhoods, in_areas
+from rimelake.operators.proximity import locate, nearest_neighbours
 from rimelake.shipping import ship_with_tasks
-from rimelake.sources.scratch import materialize
-from rimelake.weather.climate import temperature_trends
-from rimelake.weather.daily import STATION_MONTH, days_of, temperature_sheets
-from rimelake.weather.neighbours import AREA_MONTH, NEIGHBOUR_RADIUS_M
-from rimelake.weather.steps import StepRules, fit_levels
+from rimelake.sources.datasets import from_rows
+from rimelake.sources.scratch import materialize, release
+from rimelake.weather.climate import MIN_MONTHS_FOR_TREND
+from rimelake.weather.daily import MIN_DAYS_PER_MONTH, STATION_MONTH, days_of, temperature_sheets
+from rimelake.weather.steps import StepRules, find_steps
 
 ship_with_tasks(__name__)
 
-# A station's offset in each of its months, and its steps. Months are named by their first day.
-FIT_SCHEMA = (
-    "offsets array<double>,"
-    " steps array<struct<last_before: int, first_after: int, before: double, after: double,"
-    " score: double>>"
+# Months are counted from the year 0. A witness's ``midpoint`` lies between its two levels.
+STEP_SCHEMA = (
+    "station_id string, last_before int, first_after int, shift double, score double,"
+    " witnesses array<struct<neighbour_id: string, midpoint: double>>"
 )
-# A day further than this from its month's median is a faulty reading rather than weather.
-SPIKE = 150
+LEVEL_MONTHS = 3
 
 
 @dataclass(frozen=True)
 class BreakRules(StepRules):
-    """What counts as a step, and how stations are compared with their areas."""
+    """What counts as a step, and the nearest ``neighbours`` that a station is compared with."""
 
-    min_days_per_month: int = 24
-    # With a single neighbour there is no telling which of the two stations shifted.
-    min_neighbours: int = 2
-    # After an area has had too few stations for longer, nothing ties its new level to the old.
-    max_area_gap_months: int = 6
-    radius_m: int = NEIGHBOUR_RADIUS_M
-    comparisons: int = 3
+    neighbours: int = 12
+    radius_m: int = 100_000
+    comparisons: int = 2
 
 
 def detect_breaks(
@@ -63,111 +55,148 @@ def detect_breaks(
 
     Adding ``delta`` to the station's temperatures from ``start_date`` to ``end_date``, the stretch
     that the break ends, brings them to the station's latest level.
+
+    Every day that a station shares with a neighbour counts, however noisy or patchy its record. A
+    break goes unseen only where fewer than ``min_neighbours`` reported on both sides of it.
     """
-    if rules.comparisons < 2:
-        raise ValueError("one comparison is needed for the levels and at least one for the steps")
-    areas = Neighbourhoods(stations, "station_id", rules.radius_m).points
-    areas = areas.select("station_id", "home", "areas")
-    sheets = temperature_sheets(observations, F.min("date").alias("first_date"))
-    sheets = materialize(sheets.join(areas, "station_id"), "sheets")
-    series = _monthly_series(sheets, rules).join(areas, "station_id")
-    no_offsets = F.array_repeat(F.lit(0.0), F.size("month"))
-    series = materialize(series.withColumn("offsets", no_offsets), "series")
-    series = materialize(_compare(series, replace(rules, min_score=math.inf)), "series")
-    for _ in range(rules.comparisons - 1):
-        series = materialize(_compare(series, rules), "series")
-    return _corrections(_date_steps(series, sheets), sheets)
+    return _breaks_in(_sheets(observations), stations, rules)
 
 
 def homogenise(observations: DataFrame, breaks: DataFrame) -> DataFrame:
     """All observations, with each break's ``delta`` added to the temperatures of its stretch."""
-    stretch = F.struct("start_date", "end_date", "delta")
-    stretches = breaks.groupBy("station_id").agg(F.collect_list(stretch).alias("stretches"))
-    date = F.col("date")
-    current = F.filter("stretches", lambda each: date.between(each["start_date"], each["end_date"]))
-    delta = F.coalesce(F.get(current, 0)["delta"], F.lit(0))
-    joined = lookup_join(observations, stretches, ["station_id"])
-    return joined.withColumn("tempAvg", F.col("tempAvg") + delta).drop("stretches")
-
-
-def trends_without_breaks(observations: DataFrame, breaks: DataFrame) -> DataFrame:
-    """For stations with ``breaks``, the trend per decade as observed and once homogenised."""
-    breaks = materialize(breaks, "breaks")
-    result = breaks.groupBy("station_id").agg(F.count("*").alias("breaks"))
-    observed = lookup_join(observations, breaks, ["station_id"], "semi")
-    for name, rows in {"observed": observed, "homogenised": homogenise(observed, breaks)}.items():
-        trend = F.col("trend_per_decade").alias(f"{name}_trend")
-        result = result.join(temperature_trends(rows).select("station_id", trend), "station_id")
-    return result
-
-
-def _monthly_series(sheets: DataFrame, rules: BreakRules) -> DataFrame:
-    """Per station, each ``month`` with enough days and its ``mean`` without spikes."""
-    middle = F.floor(F.size(F.array_compact("temp")) / 2).cast("int")
-    centred = sheets.withColumn("median", F.get(F.sort_array("temp", asc=False), middle))
+    joined = lookup_join(observations, _stretches(breaks), ["station_id"])
+    return joined.withColumn("tempAvg", checked_add("tempAvg", _delta_of_day())).drop("stretches")
+
+
+def trends_without_breaks(
+    observations: DataFrame, stations: DataFrame, rules: BreakRules = BreakRules()
+) -> DataFrame:
+    """For every station with ``breaks``, its trend per decade as observed and once homogenised.
+
+    The trends are fitted as in ``temperature_trends``, and are null if ``n_months`` is too few.
+    """
+    sheets = _sheets(observations)
+    stretches = materialize(_stretches(_breaks_in(sheets, stations, rules)), "stretches")
+    series = {"observed": F.col("temp"), "homogenised": F.col("temp") + _delta_of_day()}
     months = (
-        days_of(centred, "temp", keep=F.abs(F.col("temp") - F.col("median")) <= SPIKE)
-        .groupBy("station_id", F.unix_date("month_start").alias("month"))
-        .agg(F.avg("temp").alias("mean"), F.count("*").alias("days"))
-        .where(F.col("days") >= rules.min_days_per_month)
+        days_of(sheets.join(stretches, "station_id"), "temp")
+        .groupBy(*STATION_MONTH, F.size("stretches").cast("bigint").alias("breaks"))
+        .agg(F.count("*").alias("days"), *(F.avg(series[name]).alias(name) for name in series))
+    )
+    year = F.when(F.col("days") >= MIN_DAYS_PER_MONTH, F.year("month_start"))
+    seasons = months.groupBy("station_id", "breaks", F.month("month_start")).agg(
+        F.count(year).alias("months"),
+        F.regr_sxx("observed", year).alias("squares"),
+        *(F.regr_sxy(name, year).alias(name) for name in series),
     )
-    return _as_arrays(months, "station_id", ["month", "mean"])
 
+    def trend(name: str) -> Column:
+        per_decade = snap_to_zero(10 * F.try_divide(F.sum(name), F.sum("squares")))
+        return F.when(F.sum("months") >= MIN_MONTHS_FOR_TREND, per_decade).alias(f"{name}_trend")
 
-def _as_arrays(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """One row per key, with each column's values in the order of the first column."""
-    gathered = rows.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(columns))).alias("all"))
-    return gathered.select(key, *(f"all.{name}" for name in columns))
+    n_months = F.sum("months").cast("int").alias("n_months")
+    return seasons.groupBy("station_id", "breaks").agg(n_months, *map(trend, series))
 
 
-def _compare(series: DataFrame, rules: BreakRules) -> DataFrame:
-    """Fit each station's ``offsets`` and ``steps`` anew against its area's adjusted series."""
+def _sheets(observations: DataFrame) -> DataFrame:
+    sheets = temperature_sheets(observations, F.min("date").alias("first_date"))
+    return materialize(sheets, "sheets")
 
-    @F.pandas_udf(FIT_SCHEMA)
-    def fit(stations: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([_fit_station(station, rules) for station in stations.itertuples()])
 
-    # Rounding bounds the distinct values that the exact median of a crowded area has to hold.
-    adjusted = F.rint((F.col("mean") - F.col("offsets")) * 10) / 10
-    area_months = (
-        in_areas(series)
-        .select("home", F.inline(F.arrays_zip("month", "mean", "offsets")))
-        .groupBy("home", F.col("month").alias("area_month"))
-        .agg(F.median(adjusted).alias("area_mean"), F.count("*").alias("stations"))
-        .where(F.col("stations") > rules.min_neighbours)
-    )
-    area_series = _as_arrays(area_months, "home", ["area_month", "area_mean"])
-    compared = lookup_join(series, area_series, ["home"], "inner")
-    fitted = compared.withColumn("fit", fit(F.struct("month", "mean", "area_month", "area_mean")))
-    return fitted.select("station_id", "home", "areas", "month", "mean", "fit.*")
+def _breaks_in(sheets: DataFrame, stations: DataFrame, rules: BreakRules) -> DataFrame:
+    if rules.comparisons < 1:
+        raise ValueError("at least one comparison is needed")
+    pairs = nearest_neighbours(locate(stations, "station_id"), "station_id", rules.neighbours)
+    pairs = pairs.where(F.col("distance_m") <= rules.radius_m).select("station_id", "neighbour_id")
+    month = (12 * F.year("month_start") + F.month("month_start") - 1).alias("month")
+    own = sheets.select(*STATION_MONTH, month, "temp")
+    near = sheets.select("station_id", month, "temp").toDF("neighbour_id", "month", "near_temp")
 
+    def with_excess(paired_sheets: DataFrame) -> DataFrame:
+        # Sheets are far larger in memory than Spark estimates, so they are never broadcast.
+        both = paired_sheets.join(near.hint("merge"), ["neighbour_id", "month"])
+        excess = F.zip_with("temp", "near_temp", lambda here, there: here - there)
+        return both.withColumn("excess", excess).drop("temp", "near_temp")
 
-def _date_steps(series: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Give each step the day from which the station is most clearly on its new level."""
-    first_days = (F.date_from_unix_date(name) for name in ("last_before", "first_after"))
-    steps = series.select("station_id", "home", F.inline("steps")).withColumn(
-        "month_start", F.explode(F.sequence(*first_days, F.make_ym_interval(months=F.lit(1))))
-    )
-    steps = materialize(steps, "steps")
-    offsets = series.select("station_id", F.inline(F.arrays_zip("month", "offsets"))).select(
-        "station_id", F.date_from_unix_date("month").alias("month_start"), "offsets"
-    )
-    members = lookup_join(in_areas(sheets), steps.select(AREA_MONTH), AREA_MONTH, "semi")
-    area_days = (
-        days_of(members.join(offsets, STATION_MONTH), "temp")
-        .groupBy("home", "date")
-        .agg(F.median(F.rint(F.col("temp") - F.col("offsets"))).alias("area_temp"))
+    series = materialize(_monthly_series(with_excess(own.join(pairs, "station_id"))), "series")
+    steps, stored = from_rows(sheets.sparkSession, [], STEP_SCHEMA), [series]
+    for _ in range(rules.comparisons):
+        stored.append(steps := materialize(_compare(series, steps, rules), "steps"))
+    release(*stored[:-1])
+
+    around = F.explode(F.sequence(F.col("last_before") - 1, F.col("first_after") + 1))
+    nearby = steps.withColumn("month", around).join(own, ["station_id", "month"])
+    witnessed = with_excess(nearby.select("*", F.inline("witnesses")).drop("witnesses"))
+    return _corrections(_date_steps(witnessed), sheets)
+
+
+def _monthly_series(paired: DataFrame) -> DataFrame:
+    """Per pair of stations, each month's shared ``days`` and their median ``excess``.
+
+    A median needs no limit on plausible readings: a spike is just another day.
+    """
+    days = F.size("daily")
+    median = (F.get("daily", F.shiftright(days - 1, 1)) + F.get("daily", F.shiftright(days, 1))) / 2
+    entry = F.when(days > 0, F.struct("month", median.alias("excess"), days.alias("days")))
+    return (
+        paired.withColumn("daily", F.sort_array(F.array_compact("excess")))
+        .groupBy("station_id", "neighbour_id")
+        .agg(F.collect_list(entry).alias("months"))
     )
-    own_days = days_of(steps.join(sheets.select(*STATION_MONTH, "temp"), STATION_MONTH), "temp")
 
+
+def _compare(series: DataFrame, known: DataFrame, rules: BreakRules) -> DataFrame:
+    """Find each station's steps anew, with the ``known`` steps of its neighbours taken out."""
+    schema = to_arrow_schema(StructType.fromDDL(STEP_SCHEMA))
+
+    def fit(pairs: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(_station_steps(pairs.sort_by("neighbour_id"), rules), schema)
+
+    shifts = F.collect_list(F.struct("first_after", "shift")).alias("known")
+    known = known.groupBy(F.col("station_id").alias("neighbour_id")).agg(shifts)
+    pairs = series.where(F.size("months") > 0).join(known, "neighbour_id", "left")
+    return pairs.groupBy("station_id").applyInArrow(fit, STEP_SCHEMA)
+
+
+def _station_steps(pairs: pa.Table, rules: BreakRules) -> list[dict]:
+    """The rows of ``STEP_SCHEMA`` for one station, from a row for each of its neighbours."""
+    lists = pairs["months"].combine_chunks()
+    month, value, count = (field.to_numpy() for field in lists.flatten().flatten())
+    months, columns = np.unique(month, return_inverse=True)
+    cells = np.repeat(np.arange(len(lists)), lists.value_lengths()), columns
+    excess, days, known = np.zeros((3, len(lists), len(months)))
+    excess[cells], days[cells] = value, count
+    for row, steps in enumerate(pairs["known"].to_pylist()):
+        known[row] = sum(step["shift"] * (months >= step["first_after"]) for step in steps or [])
+
+    def witness(row: int, cut: int) -> tuple[str, float]:
+        before, after = np.split(excess[row, days[row] > 0], [np.count_nonzero(days[row, :cut])])
+        levels = np.median(before[-LEVEL_MONTHS:]), np.median(after[:LEVEL_MONTHS])
+        return pairs["neighbour_id"][row].as_py(), np.mean(levels)
+
+    return [
+        {
+            "station_id": pairs["station_id"][0].as_py(),
+            "last_before": months[step.cut - 1],
+            "first_after": months[step.cut],
+            "shift": step.shift,
+            "score": step.score,
+            "witnesses": [witness(row, step.cut) for row in step.witnesses],
+        }
+        for step in find_steps(months, excess + known, days, rules)
+    ]
+
+
+def _date_steps(witnessed: DataFrame) -> DataFrame:
+    """Give each step the day from which the station is most clearly on its new level."""
+    step = ["station_id", "first_after", "shift", "score"]
     # A day's vote runs from minus a half on the old level to plus a half on the new one.
-    shift = F.col("after") - F.col("before")
-    vote = clamp((F.col("temp") - F.col("area_temp") - F.col("before")) / shift - 0.5, 1.0)
-    from_here_on = Window.partitionBy("station_id", "first_after").orderBy(F.desc("date"))
+    vote = clamp((F.col("excess") - F.col("midpoint")) / F.col("shift"), 1.0)
+    from_here_on = Window.partitionBy(step).orderBy(F.desc("date"))
     return (
-        own_days.join(area_days, ["home", "date"])
-        .withColumn("votes", F.sum(vote).over(from_here_on))
-        .groupBy("station_id", "first_after", shift.alias("shift"), "score")
+        days_of(witnessed.repartition("station_id"), "excess")
+        .withColumn("votes", F.sum(vote.cast("decimal(9,6)")).over(from_here_on))
+        .groupBy(step)
         .agg(F.max_by("date", F.struct("votes", "date")).alias("break_date"))
     )
 
@@ -187,22 +216,12 @@ def _corrections(breaks: DataFrame, sheets: DataFrame) -> DataFrame:
     )
 
 
-def _fit_station(station: tuple, rules: BreakRules) -> tuple[np.ndarray, list[tuple]]:
-    """A station's row of ``FIT_SCHEMA``; each unbroken era of its area is fitted on its own."""
-    months, own, area = np.intersect1d(station.month, station.area_month, return_indices=True)
-    if not len(months):
-        return np.zeros(len(station.month)), []
-    excess = station.mean[own] - station.area_mean[area]
-    numbers = station.area_month.astype("datetime64[D]").astype("datetime64[M]").astype(int)
-    eras = np.cumsum(np.diff(numbers, prepend=numbers[0]) - 1 > rules.max_area_gap_months)[area]
-
-    level_from, steps = {}, []
-    for era in np.unique(eras):
-        within = eras == era
-        dates = months[within]
-        cuts, scores, levels = fit_levels(numbers[area][within], excess[within], rules)
-        level_from |= zip(dates[[0, *cuts]], levels)
-        for cut, before, after, score in zip(cuts, levels, levels[1:], scores):
-            steps.append((int(dates[cut - 1]), int(dates[cut]), before, after, score))
-    offsets = pd.Series(level_from).reindex(station.month).ffill().bfill()
-    return offsets.to_numpy(), steps
+def _stretches(breaks: DataFrame) -> DataFrame:
+    stretch = F.struct("start_date", "end_date", "delta")
+    return breaks.groupBy("station_id").agg(F.collect_list(stretch).alias("stretches"))
+
+
+def _delta_of_day() -> Column:
+    date = F.col("date")
+    current = F.filter("stretches", lambda each: date.between(each["start_date"], each["end_date"]))
+    return F.coalesce(F.get(current, 0)["delta"], F.lit(0))

@@ -1,12 +1,12 @@
-"""Steps in one station's monthly excess over its area: the part of finding breaks done per row."""
+"""Steps in one station's monthly excess over its neighbours: the per-station part of a search."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 
 from rimelake.shipping import ship_with_tasks
 
@@ -14,6 +14,11 @@ ship_with_tasks(__name__)
 
 # This share of the differences between normal values lies within this many standard deviations.
 NOISE_QUANTILE, SIGMAS_AT_QUANTILE = 0.8, 1.812
+FULL_MONTH = 30
+# A neighbour has a say on a shift that would be so many of its own standard errors.
+VISIBLE = 3.0
+# The months beside a step may lie on both levels, so they count this little for its size.
+BORDER_WEIGHT = 0.1
 
 
 @dataclass(frozen=True)
@@ -22,67 +27,127 @@ class StepRules:
 
     min_shift: float = 10.0
     min_score: float = 5.0
-    # A short series can look calmer than any station is.
+    # A short series can look calmer than any pair of stations is.
     min_noise: float = 2.5
-    # A station that is noisier than this doesn't share its area's weather.
-    max_noise: float = 10.0
-    # The months needed on either side of a step, and between two steps.
+    # With a single neighbour there is no telling which of the two stations shifted.
+    min_neighbours: int = 2
+    # The months needed on either side of a step.
     min_months: int = 2
+    # A shift that is undone sooner than this was a passing fault.
     lasting_months: int = 12
 
 
-class Levels(NamedTuple):
-    """The positions at which a series steps, their scores, and the levels around them."""
-
-    cuts: list[int]
-    scores: list[float]
-    levels: np.ndarray
-
-
-def fit_levels(months: np.ndarray, excess: np.ndarray, rules: StepRules) -> Levels:
-    """Describe a series of one or more values as levels; ``months`` are rising month numbers."""
-    changes = np.abs(np.diff(excess))
-    noise = np.quantile(changes, NOISE_QUANTILE) / SIGMAS_AT_QUANTILE if len(changes) else 0.0
-    scores = {}
-    if noise <= rules.max_noise:
-        scores = _find_steps(excess, max(noise, rules.min_noise), rules)
-    while doubtful := _doubtful_steps(months, excess, sorted(scores), rules):
-        del scores[min(doubtful, key=scores.get)]
-    cuts = sorted(scores)
-    levels = np.array([np.median(part) for part in np.split(excess, cuts)])
-    return Levels(cuts, [scores[cut] for cut in cuts], levels)
-
-
-def _find_steps(values: np.ndarray, noise: float, rules: StepRules) -> dict[int, float]:
-    """Scores of steps by position, from splitting at the clearest one and searching both sides."""
-    before = np.arange(rules.min_months, len(values) - rules.min_months + 1)
-    if not len(before):
-        return {}
-    after, sums = len(values) - before, np.cumsum(values)[before - 1]
-    shifts = np.abs((values.sum() - sums) / after - sums / before)
-    scores = shifts / (noise * np.sqrt(1 / before + 1 / after))
-    if scores.max() < rules.min_score:
-        return {}
-    cut = int(before[scores.argmax()])
-    later = {cut + at: score for at, score in _find_steps(values[cut:], noise, rules).items()}
-    return _find_steps(values[:cut], noise, rules) | {cut: scores.max()} | later
-
-
-def _doubtful_steps(
-    months: np.ndarray, excess: np.ndarray, cuts: list[int], rules: StepRules
-) -> list[int]:
-    """Steps that don't last, that barely move the median, or that only follow the seasons."""
-
-    def by_season(part: slice) -> pd.Series:
-        return pd.Series(excess[part]).groupby(months[part] % 12).median()
-
-    doubtful = []
-    for start, cut, end in zip([0, *cuts], cuts, [*cuts[1:], len(excess)]):
-        before, after = slice(start, cut), slice(cut, end)
-        shift = np.median(excess[after]) - np.median(excess[before])
-        same_season_shift = (by_season(after) - by_season(before)).dropna().median()
-        is_fleeting = np.sum(np.abs(months[cuts] - months[cut]) < rules.lasting_months) > 1
-        is_seasonal = same_season_shift * np.sign(shift) < abs(shift) / 2
-        if is_fleeting or is_seasonal or abs(shift) < rules.min_shift:
-            doubtful.append(cut)
-    return doubtful
+class Step(NamedTuple):
+    """The position of the first month on a new level, and which neighbours show the shift."""
+
+    cut: int
+    shift: float
+    score: float
+    witnesses: np.ndarray
+
+
+def find_steps(
+    months: np.ndarray, excess: np.ndarray, days: np.ndarray, rules: StepRules
+) -> list[Step]:
+    """The lasting steps, given rising month numbers and a row of values for each neighbour.
+
+    A month counts by its ``days``, which are 0 where it is missing, and a neighbour by how steady
+    the excess over it is. Each neighbour is compared only with itself, so neither its climate nor
+    its joining or leaving looks like a step.
+    """
+    weights = np.array([_precision(*series, rules) for series in zip(excess, days)])
+    comparison = _Comparison(months, excess, weights, rules)
+    cuts = comparison.search(0, len(months))
+    while True:
+        steps = list(map(comparison.measure, [0, *cuts], cuts, [*cuts[1:], len(months)]))
+        weak = [s for s in steps if s.score < rules.min_score or abs(s.shift) < rules.min_shift]
+        if weak:
+            cuts.remove(min(weak, key=lambda step: step.score).cut)
+        elif fault := next(filter(comparison.is_passing_fault, pairwise(steps)), None):
+            cuts = [cut for cut in cuts if cut not in (fault[0].cut, fault[1].cut)]
+        else:
+            return steps
+
+
+def _precision(excess: np.ndarray, days: np.ndarray, rules: StepRules) -> np.ndarray:
+    """One over each month's variance, judged by the changes from month to month."""
+    shares = days[days > 0] / FULL_MONTH
+    if len(shares) < 2:
+        return np.zeros(len(days))
+    changes = np.abs(np.diff(excess[days > 0])) / np.sqrt((1 / shares[1:] + 1 / shares[:-1]) / 2)
+    noise = np.quantile(changes, NOISE_QUANTILE) / SIGMAS_AT_QUANTILE * (1 + 2 / len(changes))
+    return days / FULL_MONTH / max(noise, rules.min_noise) ** 2
+
+
+def _ratio(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
+    return numerator / np.where(denominator > 0, denominator, np.inf)
+
+
+def _contrast(before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From each side's weights and weighted sums, the shift between them and its precision."""
+    shift = _ratio(after[1], after[0]) - _ratio(before[1], before[0])
+    return shift, _ratio(before[0] * after[0], before[0] + after[0])
+
+
+class _Comparison:
+    def __init__(
+        self, months: np.ndarray, excess: np.ndarray, weights: np.ndarray, rules: StepRules
+    ) -> None:
+        self.months, self.rules = months, rules
+        self.sums = np.array([weights, weights * excess, weights > 0])
+
+    def search(self, start: int, end: int) -> list[int]:
+        """Likely steps, from splitting at the clearest one and searching both sides."""
+        if end - start < 2 * self.rules.min_months:
+            return []
+        running = np.cumsum(self.sums[..., start:end], axis=-1)
+        before, after = running[..., :-1], running[..., -1:] - running[..., :-1]
+        shifts, precisions = _contrast(before, after)
+        covered = np.minimum(before[2], after[2]) >= self.rules.min_months
+        _, scores, _ = self._consensus(shifts, precisions * covered)
+        if scores.max() < self.rules.min_score:
+            return []
+        cut = start + 1 + int(scores.argmax())
+        return [*self.search(start, cut), cut, *self.search(cut, end)]
+
+    def measure(self, start: int, cut: int, end: int) -> Step:
+        """A step as shown by the same seasons on both sides or, failing that, right beside it."""
+        positions = np.arange(start, end)
+        seasons = self.months[positions, None] % 12 == np.arange(12)
+        beside = np.abs(positions - cut + 0.5)[:, None] < self.rules.min_months
+        borders = np.isin(positions, [start, cut - 1, cut, end - 1])[:, None]
+
+        def compare(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            sides = (groups * side[:, None] for side in (positions < cut, positions >= cut))
+            shifts, precisions = _contrast(*(self.sums[..., start:end] @ side for side in sides))
+            return _ratio((shifts * precisions).sum(1), precisions.sum(1)), precisions.sum(1)
+
+        damping = np.where(borders, BORDER_WEIGHT, 1.0)
+        seasonal, local = (compare(groups)[1] for groups in (seasons, beside))
+        sizes = (compare(groups * damping)[0] for groups in (seasons, beside))
+        shifts, precisions = np.where(seasonal >= local, *sizes), np.maximum(seasonal, local)
+        shift, score, witnesses = self._consensus(shifts[:, None], precisions[:, None])
+        return Step(cut, shift.item(), score.item(), np.flatnonzero(witnesses))
+
+    def is_passing_fault(self, steps: tuple[Step, Step]) -> bool:
+        """Whether the second step soon undoes the first."""
+        first, second = steps
+        is_soon = self.months[second.cut] - self.months[first.cut] < self.rules.lasting_months
+        rest = abs(first.shift + second.shift)
+        return is_soon and rest < max(self.rules.min_shift, abs(first.shift) / 4)
+
+    def _consensus(self, shifts: np.ndarray, precisions: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each column, the neighbours' weighted median shift, its score and its witnesses.
+
+        The score is what ``min_neighbours`` witnesses reach, and 0 unless they are a majority of
+        the neighbours that could see such a shift.
+        """
+        order, columns = np.argsort(shifts, axis=0), np.arange(shifts.shape[1])
+        running = np.cumsum(precisions[order, columns], axis=0)
+        shift = shifts[order[np.argmax(2 * running >= running[-1], axis=0), columns], columns]
+        could_see = np.abs(shift) * np.sqrt(precisions) >= VISIBLE
+        witnesses = could_see & (2 * shifts * shift > shift**2)
+        scores = np.sort(witnesses * np.abs(shifts) * np.sqrt(precisions), axis=0)
+        needed = np.maximum(could_see.sum(0) // 2 + 1, self.rules.min_neighbours)
+        score = scores[-self.rules.min_neighbours :][0] * (witnesses.sum(0) >= needed)
+        return shift, score, witnesses

@@ -194,8 +194,30 @@ def rain_systems(result: DataFrame, data_dir: str) -> None:
     assert_rows(result, systems)
 
 
+def assert_plain_shifts_are_covered(stations: set[str], data_dir: str) -> None:
+    """A plain shift parts a record's first and last sixths by 1.5 degrees against most neighbours."""
+    shifted = fetch(
+        data_dir,
+        f"""WITH {DAYS}, {DISTANCES},
+        differences AS (
+            SELECT a.station_id, neighbour_id, a.temp - b.temp AS excess,
+                   ntile(6) OVER (PARTITION BY a.station_id, neighbour_id ORDER BY a.date) AS part
+            FROM station_days a
+            JOIN distances n ON n.station_id = a.station_id AND distance_m < 100000
+            JOIN station_days b ON b.station_id = neighbour_id AND b.date = a.date
+            WHERE excess IS NOT NULL),
+        pairs AS (
+            SELECT station_id,
+                   median(excess) FILTER (part = 6) - median(excess) FILTER (part = 1) AS shift
+            FROM differences GROUP BY station_id, neighbour_id HAVING count(*) >= 360)
+        SELECT station_id FROM pairs GROUP BY station_id
+        HAVING count(*) >= 3 AND abs(median(shift)) >= 15""",
+    )
+    assert sum(station in stations for (station,) in shifted) >= 0.85 * len(shifted)
+
+
 def detect_station_breaks(result: DataFrame, data_dir: str) -> None:
-    """Every break must show in the station's median difference from its single neighbours."""
+    """Nearly all plain shifts are found, and every break shows against single neighbours."""
     assert_columns(
         result,
         "station_id string, break_date date, shift double, score double,"
@@ -208,7 +230,9 @@ def detect_station_breaks(result: DataFrame, data_dir: str) -> None:
         FROM station_days a JOIN distances n ON n.station_id = a.station_id AND distance_m < 100000
         JOIN station_days b ON b.station_id = neighbour_id AND b.date = a.date""",
     ).to_pandas()
-    for station, break_date, shift, _, start_date, end_date, _ in rows_of(result):
+    breaks = rows_of(result)
+    assert_plain_shifts_are_covered({row[0] for row in breaks}, data_dir)
+    for station, break_date, shift, _, start_date, end_date, _ in breaks:
         assert start_date <= end_date and (break_date - end_date).days == 1
         own = differences[(differences.station_id == station) & (differences.date >= start_date)]
         levels = own.groupby(["neighbour_id", own.date >= break_date]).excess.median().unstack()
@@ -218,15 +242,18 @@ def detect_station_breaks(result: DataFrame, data_dir: str) -> None:
 def homogenised_temperature_trend(result: DataFrame, data_dir: str) -> None:
     """A step shows as a false trend, so taking the steps out must flatten the trends overall."""
     assert_columns(
-        result, "station_id string, breaks bigint, observed_trend double, homogenised_trend double"
+        result,
+        "station_id string, breaks bigint, n_months int,"
+        " observed_trend double, homogenised_trend double",
     )
     trends = {row[0]: row[-1] for row in fetch(data_dir, STATION_TEMPERATURE_TREND_SQL)}
     stations = rows_of(result)
-    for station, breaks, observed, homogenised in stations:
-        assert breaks >= 1 and math.isfinite(homogenised)
-        assert math.isclose(observed, trends[station], abs_tol=1e-6)
-    if len(stations) >= 5:
-        assert sum(abs(row[3]) for row in stations) < sum(abs(row[2]) for row in stations)
+    assert_plain_shifts_are_covered({row[0] for row in stations}, data_dir)
+    for station, breaks, months, observed, homogenised in stations:
+        assert breaks >= 1 and (station in trends) == (months >= 24) == (homogenised is not None)
+        assert math.isclose(observed or 0, trends.get(station, 0), abs_tol=1e-6)
+    if len(fitted := [row for row in stations if row[0] in trends]) >= 3:
+        assert sum(abs(row[4]) for row in fitted) < sum(abs(row[3]) for row in fitted)
 
 
 def rain_tomorrow_model(result: DataFrame, data_dir: str) -> None:

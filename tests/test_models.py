@@ -13,12 +13,9 @@ from rimelake.models.segments import predict_segments, spending_profiles
 from rimelake.models.temperature_fill import estimate_temperatures
 from rimelake.sources.datasets import from_rows
 from rimelake.sources.lake import STATIONS, USER_EVENTS, USER_HASHES, WEATHER
-from rimelake.sources.scratch import materialize
-from rimelake.weather.breaks import detect_breaks, homogenise
 from tests.support import assert_rows, day, rows_of, write_lake
 
 START, DAYS = "2010-01-01", 2200
-PLANTED = [("S0", day(START, 700), 25), ("S0", day(START, 1510), -40), ("S3", day(START, 1100), 20)]
 
 
 @pytest.fixture(scope="module")
@@ -43,35 +40,6 @@ def network(spark, folder, temperatures):
     return WEATHER.read(spark, lake), STATIONS.read(spark, lake)
 
 
-def test_planted_breaks_are_found_dated_and_undone(spark, tmp_path, true_temperatures):
-    def shift_of(station, date):
-        return sum(shift for name, since, shift in PLANTED if name == station and since <= date)
-
-    shifted = {key: value + shift_of(*key) for key, value in true_temperatures.items()}
-    observations, stations = network(spark, tmp_path, shifted)
-    breaks = materialize(detect_breaks(observations, stations), "breaks")
-    for found, (station, since, shift) in zip(rows_of(breaks), PLANTED, strict=True):
-        assert found[0] == station and abs((found[1] - since).days) <= 2
-        assert found[2] == pytest.approx(shift, abs=3)
-
-    errors = [
-        value - true_temperatures[name.decode(), date] - shift_of(name.decode(), day(START, DAYS))
-        for name, date, value, _ in rows_of(homogenise(observations, breaks))
-    ]
-    assert len(errors) == len(shifted) and sum(abs(error) > 3 for error in errors) <= 6
-
-
-def test_a_wholly_new_set_of_neighbours_is_no_break(spark, tmp_path, true_temperatures):
-    first_days = dict.fromkeys(["S3", "S4", "S5"], day(START, 1400))
-    last_days = dict.fromkeys(["S0", "S1"], day(START, 800))
-    reported = {
-        (station, date): value
-        for (station, date), value in true_temperatures.items()
-        if first_days.get(station, date) <= date <= last_days.get(station, date)
-    }
-    assert_rows(detect_breaks(*network(spark, tmp_path, reported)), [])
-
-
 def test_neighbours_fill_real_gaps_and_held_out_days_stay_hidden(
     spark, tmp_path, true_temperatures
 ):

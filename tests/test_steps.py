@@ -1,12 +1,13 @@
-"""Which changes in a made-up monthly series count as steps."""
+"""Which changes in made-up monthly series count as steps."""
 
 import numpy as np
 import pytest
 
-from rimelake.weather.steps import StepRules, fit_levels
+from rimelake.weather.steps import StepRules, find_steps
 
 MONTHS = np.arange(72)
-NOISE = np.random.default_rng(0).normal(0, 2, len(MONTHS))
+NOISE = np.random.default_rng(0).normal(0, 2, (4, len(MONTHS)))
+DAYS = np.full(NOISE.shape, 30)
 
 
 @pytest.mark.parametrize(
@@ -15,16 +16,21 @@ NOISE = np.random.default_rng(0).normal(0, 2, len(MONTHS))
         pytest.param(0, [], id="noise"),
         pytest.param(20 * (MONTHS >= 30), [30], id="one step"),
         pytest.param(20 * (MONTHS >= 20) - 35 * (MONTHS >= 45), [20, 45], id="two steps"),
+        pytest.param(40 * (MONTHS >= 20) + 40 * (MONTHS >= 24), [20, 24], id="two close steps"),
         pytest.param(25 * (MONTHS >= 69), [69], id="a recent step"),
         pytest.param(6 * (MONTHS >= 30), [], id="a small step"),
         pytest.param(60 * ((MONTHS >= 10) & (MONTHS < 14)), [], id="a passing fault"),
         pytest.param(15 * ((MONTHS + 3) % 12 < 4), [], id="mild winters"),
-        pytest.param(15 * NOISE + 100 * (MONTHS >= 30), [], id="unrelated weather"),
+        pytest.param(15 * NOISE[0], [], id="unrelated weather"),
+        pytest.param(15 * NOISE[0] + 200 * (MONTHS >= 30), [30], id="a step amid much noise"),
+        pytest.param(np.outer([1, 0, 0, 0], 50 * (MONTHS >= 30)), [], id="a neighbour's step"),
     ],
 )
 def test_only_lasting_shifts_are_steps(signal, cuts):
-    assert fit_levels(MONTHS, signal + NOISE, StepRules()).cuts == cuts
+    assert [step.cut for step in find_steps(MONTHS, signal + NOISE, DAYS, StepRules())] == cuts
 
 
-def test_a_single_month_is_its_own_level():
-    assert fit_levels(MONTHS[:1], np.array([7.0]), StepRules()).levels == [7.0]
+def test_one_month_or_one_neighbour_shows_no_step():
+    stepped = NOISE + 50 * (MONTHS >= 30)
+    assert find_steps(MONTHS[:1], stepped[:, :1], DAYS[:, :1], StepRules()) == []
+    assert find_steps(MONTHS, stepped[:1], DAYS[:1], StepRules()) == []
