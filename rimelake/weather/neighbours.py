@@ -6,6 +6,7 @@ Where they crowd together, the same answers come from searches over whole cells
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +16,13 @@ from rimelake.operators.crowds import cover_crowds, nearest_in_crowds
 from rimelake.operators.joins import lookup_join, union_all
 from rimelake.operators.proximity import CROWD, Neighbourhoods, in_areas
 from rimelake.sources.scratch import materialize
-from rimelake.weather.daily import STATION_DAY, days_of, month_sheets, temperature_sheets
+from rimelake.weather.daily import (
+    STATION_DAY,
+    STATION_MONTH,
+    days_of,
+    month_sheets,
+    temperature_sheets,
+)
 
 NEIGHBOUR_RADIUS_M = 50_000
 AREA_MONTH = ["home", "month_start"]
@@ -96,22 +103,36 @@ def _donors_in_crowds(near: Neighbourhoods, gaps: DataFrame, sheets: DataFrame)
 def _medians_by_pairs(
     near: Neighbourhoods, sheets: DataFrame, tolerance: float, min_neighbours: int
 ) -> DataFrame:
-    # Spark would infer this filter for one join only, and then not let both share a shuffle.
-    sheets = sheets.where(F.isnotnull("temp"))
+    """Medians for the suspects outside crowds; only they are paired with their neighbours.
 
-    def with_neighbours(seekers: DataFrame) -> DataFrame:
-        pairs = near.pairs(seekers, sheets, ["month_start"], near_id="station_id", near_temp="temp")
-        return pairs.where(F.col("near_id") != F.col("station_id"))
+    At least half of a suspect's neighbours are far off on one side. They are all in its area, and
+    the rest of its tile are neighbours for certain, so sorting each area's days finds the suspects.
+    """
+    in_area = sheets.withColumn("area", F.explode("sparse_areas"))
+    in_area = in_area.select(*STATION_MONTH, "area", "home", "tile", "temp")
+    # Numbers sort faster than names. Areas with equal hashes would merely yield more suspects.
+    area_day = ["area_hash", "month_start", "slot"]
+    days = days_of(
+        in_area.withColumn("area_hash", F.xxhash64("area")).repartition(*area_day[:2]), "temp"
+    )
+    rising, gap = Window.partitionBy(area_day).orderBy("temp"), math.ceil(tolerance) - 1
 
-    near_temp = F.col("near_temp")[F.col("slot")]
+    def readings_up_to(offset: int) -> Column:
+        return F.count("*").over(rising.rangeBetween(Window.unboundedPreceding, offset))
+
+    above = readings_up_to(Window.unboundedFollowing) - readings_up_to(gap)
+    days = days.withColumn("far", F.greatest(readings_up_to(-gap), above))
+    certain = F.count("*").over(Window.partitionBy(*area_day, "area", "tile")) - 1
     suspects = (
-        days_of(with_neighbours(sheets), "temp", keep=F.abs(near_temp - F.col("temp")) > tolerance)
-        .groupBy(*STATION_DAY, "temp", *AREA_MONTH, "slot", "place", "crowded")
-        .agg(F.count("*").alias("disputes"))
-        .where(2 * F.col("disputes") >= min_neighbours)
+        days.withColumn("certain", F.greatest(certain, F.lit(min_neighbours)))
+        .where("area = home AND 2 * far >= certain")
+        .select(*STATION_DAY, "month_start", "slot", "temp")
+        .join(near.points, "station_id")
     )
+    near_temp = F.col("near_temp")[F.col("slot")]
     return (
-        with_neighbours(suspects)
+        near.pairs(suspects, sheets, ["month_start"], near_id="station_id", near_temp="temp")
+        .where(F.col("near_id") != F.col("station_id"))
         .groupBy(*STATION_DAY, "temp")
         .agg(F.count(near_temp).alias("neighbours"), F.median(near_temp).alias("neighbour_median"))
     )

@@ -10,9 +10,13 @@ the last day of the month before. All joins on the way to the graph are therefor
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rimelake.functions import geo
 from rimelake.operators.components import connected_components
 from rimelake.operators.crowds import shared_in_crowds
 from rimelake.operators.joins import lookup_join
@@ -22,6 +26,8 @@ from rimelake.weather.daily import DAY_SLOTS, days_of, is_rain, month_sheets
 from rimelake.weather.neighbours import NEIGHBOUR_RADIUS_M
 
 TILE_MONTH = ["tile", "month_start"]
+# The graph is first merged within regions of this side and single months.
+REGION_SIDE_M = 2_000_000
 
 
 def find_rain_systems(
@@ -43,7 +49,7 @@ def find_rain_systems(
     wet = _with_eves(sheets.drop("rain"))
     spells = _number_spells(wet)
     edges = _links_between_tiles(_contacts(near, wet), spells).unionByName(_links_over_eves(spells))
-    systems = connected_components(edges, locality=["month_start"]).toDF("spell", "system")
+    systems = connected_components(edges, ["region", "month_start"]).toDF("spell", "system")
 
     sheets = lookup_join(sheets.select("station_id", *TILE_MONTH, "rain"), spells, TILE_MONTH)
     spell = _spell_of(F.col("spells"), F.col("slot") + 1)
@@ -64,9 +70,10 @@ def _number_spells(wet: DataFrame) -> DataFrame:
 
     The numbers are arbitrary, so writing them down fixes them.
     """
-    months = wet.groupBy(TILE_MONTH).agg(_run_starts(F.bit_or("bits")).alias("starts"))
+    region = F.min(F.hash(geo.cell_of(F.col("place"), F.lit(REGION_SIDE_M)))).alias("region")
+    months = wet.groupBy(TILE_MONTH).agg(_run_starts(F.bit_or("bits")).alias("starts"), region)
     base = (F.monotonically_increasing_id() * DAY_SLOTS).alias("base")
-    numbered = months.select(*TILE_MONTH, F.struct("starts", base).alias("spells"))
+    numbered = months.select(*TILE_MONTH, F.struct("starts", base, "region").alias("spells"))
     return materialize(numbered, "spells")
 
 
@@ -79,16 +86,46 @@ def _spell_of(spells: Column, day: Column) -> Column:
 def _contacts(near: Neighbourhoods, wet: DataFrame) -> DataFrame:
     """The days on which rain in a ``tile`` has rain of that day or the last in a ``near_tile``."""
     damp = wet.withColumn("bits", F.expr("bits | shiftleft(bits, 1)"))
-    contacts = (
-        near.pairs(wet, damp, ["month_start"], near_tile="tile", near_bits="bits")
-        .where(F.col("tile") != F.col("near_tile"))
-        .select(*TILE_MONTH, "near_tile", F.expr("bits & near_bits AS bits"))
-    )
+    contacts = _contacts_outside_crowds(near, wet.where(~F.col("crowded")), damp)
     if near.has_crowds():
         contacts = contacts.unionByName(shared_in_crowds(near, wet, damp, ["month_start"]))
     return contacts.groupBy(*TILE_MONTH, "near_tile").agg(F.bit_or("bits").alias("bits"))
 
 
+def _contacts_outside_crowds(near: Neighbourhoods, wet: DataFrame, damp: DataFrame) -> DataFrame:
+    """Pairs of tiles are settled by the boxes around their stations, where those tell.
+
+    Only the others have their stations paired, of which a sparse area has a bounded number.
+    """
+
+    def tiles(sheets: DataFrame) -> DataFrame:
+        return sheets.groupBy("home", *TILE_MONTH).agg(
+            geo.bounding_box(F.col("place")).alias("box"),
+            F.bit_or("bits").alias("bits"),
+            F.collect_list(F.struct("place", "bits")).alias("members"),
+        )
+
+    def any_of(members: str, bits_of: Callable[[Column], Column]) -> Column:
+        none = F.lit(0).cast("bigint")
+        return F.aggregate(members, none, lambda bits, member: bits.bitwiseOR(bits_of(member)))
+
+    def shared(here: Column, there: Column) -> Column:
+        is_near = geo.distance_m(here["place"], there["place"]) <= near.radius_m
+        return F.when(is_near, here["bits"].bitwiseAND(there["bits"])).otherwise(0)
+
+    as_near = {name: f"near_{name}" for name in ("tile", "box", "bits", "members")}
+    others = tiles(damp.withColumn("home", F.explode("sparse_areas"))).withColumnsRenamed(as_near)
+    least, greatest = geo.distance_bounds(F.col("box"), F.col("near_box"))
+    by_stations = any_of("members", lambda here: any_of("near_members", partial(shared, here)))
+    bits = F.when(greatest <= near.radius_m, F.expr("bits & near_bits")).otherwise(by_stations)
+    return (
+        tiles(wet)
+        .join(others.hint("merge"), ["home", "month_start"])
+        .where((F.col("tile") != F.col("near_tile")) & (least <= near.radius_m))
+        .select(*TILE_MONTH, "near_tile", bits.alias("bits"))
+    )
+
+
 def _links_between_tiles(contacts: DataFrame, spells: DataFrame) -> DataFrame:
     """One edge per unbroken contact; a tile has few neighbours, so no key of the joins is hot."""
     near_spells = spells.withColumnsRenamed({"tile": "near_tile", "spells": "near_spells"})
@@ -100,6 +137,7 @@ def _links_between_tiles(contacts: DataFrame, spells: DataFrame) -> DataFrame:
         .select(
             _spell_of(F.col("spells"), F.col("day")).alias("src"),
             _spell_of(F.col("near_spells"), F.col("day")).alias("dst"),
+            "spells.region",
             "month_start",
         )
     )
@@ -114,6 +152,7 @@ def _links_over_eves(spells: DataFrame) -> DataFrame:
         .select(
             _spell_of(F.col("spells"), F.lit(0)).alias("src"),
             _spell_of(F.col("month_before"), F.lit(DAY_SLOTS)).alias("dst"),
+            "spells.region",
             "month_start",
         )
     )
