@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimelake.functions.columns import named
-from rimelake.operators.joins import lookup_join
+from rimelake.operators.joins import fits_broadcast, hot_keys
 from rimelake.operators.ranking import top_k_per_group
 from rimelake.sources.scratch import materialize
 
@@ -28,14 +28,11 @@ def sample_per_group(rows: DataFrame, key: str, size: int, seed: int) -> DataFra
     if size < 1:
         raise ValueError("the sample size must be at least 1")
     columns = [named(name) for name in rows.columns]
-    keyed = rows.dropna(subset=[key])
-    totals = materialize(keyed.groupBy(key).agg(F.count("*").alias("group_rows")), "totals")
-    counted = keyed.groupBy(columns).agg(F.count("*").alias("_copies"))
 
     # The hash skips nulls, so their places are hashed as well.
     identity = F.xxhash64(F.lit(seed), *columns, *(column.isNull() for column in columns))
     hopeful = (
-        lookup_join(counted, totals, [key], "inner", shaped_like=keyed)
+        _count_copies(rows.dropna(subset=[key]), key)
         .withColumn("_identity", identity)
         .where(_gap(F.lit(1)) <= _cutoff(size))
     )
@@ -46,6 +43,26 @@ def sample_per_group(rows: DataFrame, key: str, size: int, seed: int) -> DataFra
     return top_k_per_group(waiting, [key], ["_wait"], size).select(*columns, "group_rows")
 
 
+def _count_copies(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct rows with their ``_copies`` and ``group_rows``, by one shuffle of each row.
+
+    Rows of ordinary keys are counted where the join with their totals has brought them. Those of
+    hot keys are counted first, and then meet their few totals in a broadcast.
+    """
+
+    def counted(some: DataFrame) -> DataFrame:
+        return some.groupBy(*map(named, some.columns)).agg(F.count("*").alias("_copies"))
+
+    totals = materialize(rows.groupBy(key).agg(F.count("*").alias("group_rows")), "totals")
+    if fits_broadcast(totals):
+        return counted(rows).join(F.broadcast(totals), key)
+    hot = hot_keys(totals, F.xxhash64(key), F.col("group_rows"))
+    is_hot = hot.hash.isin(*hot.shares)
+    ordinary = counted(rows.where(~is_hot).join(totals, key))
+    busy = counted(rows.where(is_hot)).join(F.broadcast(totals.where(is_hot)), key)
+    return ordinary.unionByName(busy)
+
+
 def _cutoff(size: int) -> Column:
     """A wait that at least ``size`` rows of the group stay under, by Chernoff's bound."""
     expected = size + SAFETY + math.sqrt(SAFETY**2 + 2 * size * SAFETY)

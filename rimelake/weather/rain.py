@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rimelake.functions.dates import DateLike, day_bit, day_block, parse_date, strict_date
 from rimelake.operators.joins import lookup_join, prefilter
+from rimelake.sources.scratch import materialize
 from rimelake.weather.daily import (
     STATION_DAY,
     STATION_MONTH,
@@ -76,7 +77,8 @@ def answer_requests(requests: DataFrame, observations: DataFrame) -> DataFrame:
         "station_id",
         F.explode_outer(F.when(F.col("ok"), F.array_distinct(days))).alias("date"),
     )
-    relevant = prefilter(observations, asked.select(STATION_DAY))
+    asked = materialize(asked, "asked")
+    relevant = prefilter(observations, asked.select(STATION_DAY), asked.count())
     counts = per_station_day(relevant, matched_rows=F.count("*"), rain_days=F.count_if(is_rain()))
     totals = [
         F.when(F.col("ok"), F.coalesce(F.sum(name), F.lit(0))).alias(name)

@@ -50,13 +50,20 @@ def table(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def small_lake():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def sample_lakes():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_lake():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_lake(sample_lakes):
+    return str(sample_lakes / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_lake(sample_lakes):
+    return str(sample_lakes / "sf0.01")
 
 
 @pytest.fixture(scope="session")

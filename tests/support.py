@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime
 import io
+import json
 import math
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -101,6 +102,35 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_moved(spark: SparkSession, folder: Path, query: Callable[[], DataFrame]) -> Counter:
+    """The rows ``read`` and ``shuffled`` in building and computing a query, from an event log."""
+    context = spark.sparkContext
+    jvm, scala_context = context._jvm, context._jsc.sc()
+    settings = scala_context.conf().clone().set("spark.eventLog.compress", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        settings.set("spark.eventLog.rolling.enabled", "false"),
+        context._jsc.hadoopConfiguration(),
+    )
+    scala_context.listenerBus().waitUntilEmpty()
+    log.start()
+    scala_context.addSparkListener(log)
+    try:
+        query().write.format("noop").mode("append").save()
+        scala_context.listenerBus().waitUntilEmpty()
+    finally:
+        scala_context.removeSparkListener(log)
+        log.stop()
+    moved = Counter()
+    for line in (folder / "events").read_text().splitlines():
+        if task := json.loads(line).get("Task Metrics"):
+            moved["read"] += task["Input Metrics"]["Records Read"]
+            moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+    return moved
+
+
 def largest_share_of_a_task(rows: DataFrame) -> float:
     tasks = Counter(rows.select(F.spark_partition_id(), "*").toArrow().column(0).to_pylist())
     return max(tasks.values()) / tasks.total()

@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from rimelake.plans import profiling, rain, temperature, users
-from tests.support import physical_plan
+from rimelake.plans import neighbours, profiling, rain, temperature, users, versions
+from rimelake.sources.lake import WEATHER
+from tests.support import assert_rows, day, physical_plan, rows_moved, write_lake
 
 
 def shuffles(plan):
@@ -50,3 +51,32 @@ def test_queries_read_and_shuffle_little(spark, small_lake, query, unread, most_
 @pytest.mark.parametrize("query", [temperature.coldest_days_by_year, users.top_users_by_segment])
 def test_rankings_are_cut_short_ahead_of_the_shuffle(spark, small_lake, query):
     assert re.search(r"row_number\(\), 10, Partial", physical_plan(query(spark, small_lake)))
+
+
+@pytest.mark.parametrize(
+    ("query", "most_reads", "most_shuffles"),
+    [
+        (versions.apply_correction_batches, 4.7, 1.3),
+        (versions.merge_late_reports, 4.5, 1.4),
+        (versions.delete_unregistered_stations, 5.1, 1.1),
+        (profiling.sample_station_rows, 3.1, 1.2),
+        (neighbours.homogenised_temperature_trend, 1.3, 1.0),
+    ],
+)
+def test_without_broadcasts_the_archive_is_shuffled_once(
+    spark, medium_lake, as_if_large, tmp_path, query, most_reads, most_shuffles
+):
+    """The limits are multiples of the archive, and include loading it and reading the result."""
+    archive = WEATHER.read(spark, medium_lake).count()
+    moved = rows_moved(spark, tmp_path, lambda: query(spark, medium_lake))
+    assert 1 <= moved["read"] / archive <= most_reads
+    assert moved["shuffled"] / archive <= most_shuffles
+
+
+def test_the_days_of_year_long_requests_are_not_broadcast(spark, tmp_path):
+    year = [str(day("2021-01-01", n)) for n in range(365)]
+    requests = [(n, f"S{n}", year) for n in range(600)]
+    lake = write_lake(tmp_path, rain_requests=requests, weather=[(b"S1", day(year[9]), 0, 3)])
+    answers = rain.rain_days_for_requests(spark, lake)
+    assert "LeftSemi" not in physical_plan(answers)
+    assert_rows(answers, [(n, "ok", int(n == 1), int(n == 1)) for n in range(600)])
