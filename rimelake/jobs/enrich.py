@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rimelake.functions.keys import USER_KEYS
 from rimelake.jobs.base import Job, Parameters, location
 from rimelake.jobs.stores import declare_store, open_store
 from rimelake.reporting import log_preview
@@ -35,6 +36,7 @@ def run(
     dump: str | None = None,
     upserts: Hashes = UPSERTS,
     fields: Sequence[str] = ATTRIBUTES,
+    prefix: str = USER_KEYS.prefix,
 ) -> DataFrame:
     """Load the dump, if any, and the upserts into the store; log and return the enriched events."""
     rows = read_dataset(spark, events, EVENT_SCHEMA).select("event_id", "user_id", "amount")
@@ -42,7 +44,7 @@ def run(
         store.upsert(read_dataset(spark, dump, USER_HASHES.schema))
     if upserts:
         store.upsert(hash_entries(spark, upserts))
-    enriched = enrich_from_store(rows, store, fields)
+    enriched = enrich_from_store(rows, store, fields, prefix)
     log_preview("Enriched events", enriched)
     return enriched
 
@@ -65,12 +67,15 @@ def _declare(parameters: Parameters) -> None:
     add("--dump", type=location, help="keys, fields and values to load into the store first")
     add("--upserts", type=hashes, default=UPSERTS, help="hashes to set, as JSON; {} for none")
     add("--fields", nargs="+", default=ATTRIBUTES, help="fields to attach; the first is counted")
+    add("--prefix", default=USER_KEYS.prefix, help="what precedes a user's id in their key")
     add("--output", type=location, help="folder for the enriched events")
 
 
 def _work(spark: SparkSession, options: Namespace) -> int:
     store = open_store(spark, options)
-    enriched = run(spark, options.events, store, options.dump, options.upserts, options.fields)
+    enriched = run(
+        spark, options.events, store, options.dump, options.upserts, options.fields, options.prefix
+    )
     if options.output:
         enriched = write_dataset(enriched, options.output)
     return enriched.where(F.isnotnull(options.fields[0])).count()

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from rimelake.functions.keys import USER_KEYS
 from rimelake.jobs import enrich
 from rimelake.operators.hashes import latest_writes
 from rimelake.plans.fragments import LOOKUPS, WRITTEN_STORE
 from rimelake.sources.datasets import write_dataset
+from rimelake.sources.hash_files import export_hashes
+from rimelake.sources.hash_server import Connect, ServerHashStore
 from rimelake.sources.hash_store import HashStore, TableHashStore
 from rimelake.sources.lake import HASH_WRITES, USER_EVENTS, USER_HASHES
 from rimelake.sources.scratch import materialize, scratch_location
@@ -43,6 +48,27 @@ WITH {LOOKUPS} SELECT event_id, user_id, amount, country, segment FROM lookups
 """
 
 
+def kv_enrich_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    prefix: str = USER_KEYS.prefix,
+    fields: Sequence[str] = enrichment.ATTRIBUTES,
+    connect: Connect | None = None,
+) -> DataFrame:
+    """Every event with its user's fields, for which the tasks ask a client of the store.
+
+    ``connect`` makes that client. By default it reads the user hashes from shared files.
+    """
+    if connect is None:
+        dump = USER_HASHES.read(spark, data_dir)
+        connect = export_hashes(dump, scratch_location(spark, "hashes"))
+    events, store = USER_EVENTS.location(data_dir), ServerHashStore(connect)
+    return enrich.run(spark, events, store, upserts={}, fields=fields, prefix=prefix)
+
+
+KV_ENRICH_LOOKUP_SQL = KV_ENRICH_FROM_DUMP_SQL
+
+
 def kv_upsert_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after the log of writes was applied, with the write that won each field."""
     store = TableHashStore.from_dump(USER_HASHES.read(spark, data_dir))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rimelake.functions.keys import USER_KEYS
+from rimelake.functions.keys import USER_KEYS, KeyScheme
 from rimelake.operators.hashes import field_tables, owned_fields, value_of
 from rimelake.operators.joins import lookup_join
 from rimelake.operators.sequences import Cuts, as_of, value_periods
@@ -27,17 +27,23 @@ def distinct_events(events: DataFrame) -> DataFrame:
 
 
 def enrich_from_store(
-    rows: DataFrame, store: HashStore, fields: Sequence[str] = ATTRIBUTES
+    rows: DataFrame,
+    store: HashStore,
+    fields: Sequence[str] = ATTRIBUTES,
+    prefix: str = USER_KEYS.prefix,
 ) -> DataFrame:
-    """Add the fields of each row's user, as the store has them."""
-    return store.attach(rows, USER_KEYS, fields)
+    """Add the fields that the store has under the prefix and each row's ``user_id``."""
+    return store.attach(rows, KeyScheme(prefix, "user_id"), fields)
 
 
 def enrich_from_dump(
-    rows: DataFrame, dump: DataFrame, fields: Sequence[str] = ATTRIBUTES
+    rows: DataFrame,
+    dump: DataFrame,
+    fields: Sequence[str] = ATTRIBUTES,
+    prefix: str = USER_KEYS.prefix,
 ) -> DataFrame:
     """Add the fields of each row's user from a dump, which puts no load on the store."""
-    return lookup_join(rows, field_tables(dump, USER_KEYS, fields), ["user_id"])
+    return lookup_join(rows, field_tables(dump, KeyScheme(prefix, "user_id"), fields), ["user_id"])
 
 
 def enrich_totals(
