@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from rimelake.jobs import (
+    curate,
     enrich,
     extreme_cold,
     land,
@@ -19,10 +20,8 @@ from rimelake.jobs import (
 )
 from rimelake.jobs.base import EXIT_USAGE, UsageError
 
-JOBS = {
-    module.JOB.name: module.JOB
-    for module in (land, profile_dataset, rain_days, extreme_cold, enrich, table, stream, query)
-}
+MODULES = (land, profile_dataset, rain_days, extreme_cold, enrich, curate, table, stream, query)
+JOBS = {module.JOB.name: module.JOB for module in MODULES}
 
 
 def submit(name: str, arguments: Sequence[str], spark: SparkSession | None = None) -> int:

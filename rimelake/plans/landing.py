@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rimelake.plans.fragments import DATED
+from rimelake.jobs import curate
+from rimelake.plans.fragments import DATED, ISSUED
 from rimelake.sources.datasets import land_dataset, write_dataset
 from rimelake.sources.lake import LATE_REPORTS, WEATHER
 from rimelake.sources.scratch import scratch_location
@@ -111,3 +112,40 @@ SELECT station_id, date, count(*) AS n_rows, avg(tempAvg) AS temp_mean,
        count(DISTINCT tempAvg) > 1 OR count(DISTINCT precipitation) > 1 AS conflicting
 FROM dated GROUP BY ALL
 """
+
+
+def curate_daily_archive(
+    spark: SparkSession,
+    data_dir: str,
+    daily: str | None = None,
+    quarantine: str | None = None,
+    **limits: int,
+) -> DataFrame:
+    """The published daily table: the archive with late reports and corrections, less bad rows."""
+    daily = daily or scratch_location(spark, "daily")
+    quarantine = quarantine or scratch_location(spark, "quarantine")
+    return curate.run(spark, data_dir, daily, quarantine, Limits(**limits))
+
+
+CURATE_DAILY_ARCHIVE_SQL = f"""
+WITH {DATED}, {ISSUED},
+reported AS (
+    SELECT decode(station_id) AS station_id, date, tempAvg, precipitation, report_id
+    FROM late_reports WHERE date <= received_at::DATE
+    QUALIFY row_number() OVER (
+        PARTITION BY station_id, date ORDER BY received_at DESC, report_id DESC) = 1
+),
+merged AS (
+    SELECT * FROM reported
+    UNION ALL SELECT *, NULL FROM dated ANTI JOIN reported USING (station_id, date)
+),
+corrected AS (
+    SELECT *, coalesce(delta, 0) AS delta_sum, tempAvg + coalesce(delta, 0) AS temp
+    FROM merged LEFT JOIN net USING (station_id, date)
+    WHERE station_id IN (SELECT station_id FROM stations)
+)
+SELECT station_id, date, count(*) AS n_rows, avg(temp) AS temp_mean,
+       max(precipitation) AS precipitation, report_id, delta_sum
+FROM corrected
+WHERE (temp BETWEEN -950 AND 600 AND precipitation BETWEEN 0 AND 20000) IS NOT FALSE GROUP BY ALL
+"""

@@ -27,6 +27,12 @@ class Limits:
     min_precipitation: int = 0
     max_precipitation: int = 20_000
 
+    def breach(self) -> Column:
+        """Which reading of a row is beyond its limits, the temperature first; else null."""
+        temperature = F.col("tempAvg").between(self.min_temperature, self.max_temperature)
+        rain = F.col("precipitation").between(self.min_precipitation, self.max_precipitation)
+        return F.when(~temperature, "bad_temperature").when(~rain, "bad_precipitation")
+
 
 class Landed(NamedTuple):
     """The two outputs of a validated landing, as read back from storage."""
@@ -38,14 +44,10 @@ class Landed(NamedTuple):
 def verdict(limits: Limits) -> Column:
     """The first rule that an observation breaks, or ``ok``; missing readings break none."""
     well_formed = F.col("station_id").cast("string").rlike(STATION_ID_PATTERN)
-    temperature = F.col("tempAvg").between(limits.min_temperature, limits.max_temperature)
-    rain = F.col("precipitation").between(limits.min_precipitation, limits.max_precipitation)
     return (
         F.when(F.isnull("station_id") | ~well_formed, "bad_station")
         .when(F.isnull("date"), "no_date")
-        .when(~temperature, "bad_temperature")
-        .when(~rain, "bad_precipitation")
-        .otherwise("ok")
+        .otherwise(F.coalesce(limits.breach(), F.lit("ok")))
     )
 
 

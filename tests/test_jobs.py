@@ -6,8 +6,10 @@ from rimelake import session
 from rimelake.jobs import base
 from rimelake.jobs.base import EXIT_FAILED, EXIT_USAGE, UsageError
 from rimelake.jobs.catalog import JOBS, main, submit
+from rimelake.jobs.enrich import EVENT_SCHEMA
 from rimelake.reporting import PREFIX, PREVIEW_ROWS
 from rimelake.sources.lake import CORRECTIONS, LATE_REPORTS, STATIONS, WEATHER
+from rimelake.sources.versioned import VersionedTable
 from tests.support import assert_rows, at, day, files_below, write_lake, write_parquet
 
 DAY = day("2022-07-30")
@@ -152,3 +154,36 @@ def test_storage_settings_come_from_the_environment():
     assert found["fs.s3a.connection.ssl.enabled"] == "false"
     assert (found["fs.s3a.access.key"], found["fs.s3a.secret.key"]) == ("made-up-user", "made-up")
     assert session.object_store_settings({}) == {}
+
+
+def test_curating_again_replaces_both_tables_and_corrects_once(spark, tmp_path):
+    noon, eve, tomorrow = at("2022-07-30 12:00"), day("2022-07-29"), day("2022-07-31")
+    lake = write_lake(
+        tmp_path / "lake",
+        weather=[(b"A", DAY, 10, 1), (b"A", DAY, 96, 2), (b"A", eve, 0, 0), (b"a", DAY, 0, 0)],
+        late_reports=[(1, noon, b"A", eve, 0, -1), (2, noon, b"A", tomorrow, 0, 0)] * 2,
+        corrections=[(1, 1, "A", DAY, 5, None)] * 2,
+        stations=[("A", None, None, None, None, None)],
+    )
+    daily, quarantine = tmp_path / "daily", tmp_path / "quarantine"
+    arguments = ["--data", lake, "--daily", daily, "--quarantine", quarantine]
+    for _ in range(2):
+        assert submit("curate", [*arguments, "--max-temperature", 100], spark) == 1
+    assert_rows(VersionedTable(spark, daily).read(), [("A", DAY, 1, 15.0, 1, None, 5)])
+    assert_rows(
+        VersionedTable(spark, quarantine).read().select("reason", "date", "tempAvg"),
+        [
+            ("bad_precipitation", eve, 0),
+            ("bad_temperature", DAY, 101),
+            ("future_date", tomorrow, 0),
+            ("unregistered_station", DAY, 0),
+        ],
+    )
+
+
+def test_enriching_under_another_key_prefix(spark, tmp_path):
+    events = write_parquet(tmp_path / "events.parquet", [(1, 5, 1.0), (2, 6, 1.0)], EVENT_SCHEMA)
+    upserts = '{"shop.5": {"tier": "a"}, "shop.6": {"tier": "b"}, "user:5": {"tier": "c"}}'
+    arguments = ["--events", events, "--store", tmp_path / "store", "--upserts", upserts]
+    assert submit("enrich", [*arguments, "--fields", "tier", "--prefix", "shop."], spark) == 2
+    assert submit("enrich", [*arguments, "--fields", "tier"], spark) == 1
