@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rimelake.operators.crowds import cover_crowds, nearest_in_crowds
 from rimelake.operators.joins import lookup_join, union_all
+from rimelake.operators.middles import middle_values
 from rimelake.operators.proximity import CROWD, Neighbourhoods, in_areas
 from rimelake.sources.scratch import materialize
 from rimelake.weather.daily import (
@@ -22,11 +23,11 @@ from rimelake.weather.daily import (
     days_of,
     month_sheets,
     temperature_sheets,
+    with_slots,
 )
 
 NEIGHBOUR_RADIUS_M = 50_000
 AREA_MONTH = ["home", "month_start"]
-VIEW_DAY = ["view", "date"]
 # In a crowd, temperatures are counted in bands, of which this many span the tolerance.
 BANDS = 8
 
@@ -143,19 +144,24 @@ def _medians_in_crowds(near: Neighbourhoods, sheets: DataFrame, tolerance: float
     cover, sheets = cover_crowds(near), sheets.where("near_crowd")
     suspects = _far_from_many(days_of(sheets, "temp"), tolerance)
     suspects = lookup_join(suspects, cover.views, ["site"], "inner", shaped_like=sheets)
-    suspects = materialize(suspects, "suspects")
-
-    in_cells = days_of(sheets.join(cover.members, "station_id"), "temp")
-    tallies = in_cells.groupBy("cell", "date", "temp").count()
-    wanted = _join_unpacked(suspects.select(VIEW_DAY).distinct(), cover.cells, ["view"])
-    around = _join_unpacked(wanted, tallies, ["cell", "date"])
-
-    def without_own(middle: Column) -> Column:
-        return F.when(middle["value"] < F.col("temp"), middle["value"]).otherwise(middle["next"])
-
-    median = (without_own(F.col("lower")) + without_own(F.col("upper"))) / 2
-    compared = lookup_join(suspects, _middle_readings(around), VIEW_DAY, "inner")
-    return compared.select(*STATION_DAY, "temp", "neighbours", median.alias("neighbour_median"))
+    suspects = materialize(with_slots(suspects), "suspects")
+
+    in_cells = sheets.select(*STATION_MONTH, "temp").join(cover.members, "station_id")
+    readings = days_of(in_cells, "temp").withColumnRenamed("temp", "value")
+    middles = middle_values(suspects, cover.cells, readings)
+
+    def without_own(rank: Column) -> Column:
+        """The value at a rank of all readings, or the next if the suspect's own isn't above it."""
+        value = F.get("middles", rank)
+        return F.when(value < F.col("temp"), value).otherwise(F.get("middles", rank + 1))
+
+    median = (without_own(F.lit(0)) + without_own((F.col("readings") % 2).cast("int"))) / 2
+    return _join_unpacked(suspects, middles, ["view", "month_start", "slot"]).select(
+        *STATION_DAY,
+        "temp",
+        (F.col("readings") - 1).alias("neighbours"),
+        median.alias("neighbour_median"),
+    )
 
 
 def _far_from_many(days: DataFrame, tolerance: float) -> DataFrame:
@@ -173,29 +179,4 @@ def _far_from_many(days: DataFrame, tolerance: float) -> DataFrame:
     crowded = days.where("crowded").select(*STATION_DAY, "temp", "band", "site", "tile", "home")
     counted = _join_unpacked(crowded, bands, ["home", "date", "band"])
     counted = _join_unpacked(counted, tiles, ["tile", "date"], shaped_like=crowded)
-    return counted.where(2 * F.col("far") >= F.col("certain")).select(*STATION_DAY, "temp", "site")
-
-
-def _middle_readings(tallies: DataFrame) -> DataFrame:
-    """Per view and day, the ``lower`` and ``upper`` middle of all readings but one.
-
-    Each is the ``value`` at its rank if the reading left out lies above that, else the ``next``.
-    """
-    view_day = Window.partitionBy(VIEW_DAY)
-    ranked = (
-        tallies.groupBy(*VIEW_DAY, "temp")
-        .agg(F.sum("count").alias("count"))
-        .withColumn("last_rank", F.sum("count").over(view_day.orderBy("temp")))
-        .withColumn("half", F.sum("count").over(view_day) / 2)
-    )
-
-    def readings_at(rank: Column) -> Column:
-        value = F.min(F.when(F.col("last_rank") >= rank, F.col("temp")))
-        following = F.min(F.when(F.col("last_rank") > rank, F.col("temp")))
-        return F.struct(value.alias("value"), following.alias("next"))
-
-    return ranked.groupBy(VIEW_DAY).agg(
-        (F.sum("count") - 1).alias("neighbours"),
-        readings_at(F.floor("half")).alias("lower"),
-        readings_at(F.ceil("half")).alias("upper"),
-    )
+    return counted.where("2 * far >= certain").select(*STATION_DAY, "temp", "site", "home")
