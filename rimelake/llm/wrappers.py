@@ -55,7 +55,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
     hosts = pages.groupBy("host").agg(F.ceil(needed).alias("cohorts")).where("cohorts > 1")
     pages = lookup_join(pages, materialize(hosts, "hosts"), ["host"])
 
-    # Identical rows would all fall into one cohort, so they travel as one row with a count.
+    # Identical rows all fall into one cohort, which therefore holds them as one row with a count.
     cohort = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("cohorts", F.lit(1)))
     rows = pages.withColumn("cohort", cohort).repartition("host", "cohort")
     rows = rows.groupBy("host", "cohort", "page_id", "url", "html").count()

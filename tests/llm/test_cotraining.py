@@ -26,7 +26,7 @@ def test_metadata_teaches_the_text_view_a_kind_of_junk_that_nobody_labelled(spar
     new_junk = [(n, f"{prose(n)} {junk(n, 'numbers')}", "en", "farm") for n in range(700, 1000)]
     docs = documents(spark, good + labelled_junk + new_junk)
     known = labels(spark, [(n, int(n < 600)) for n in range(400, 700)])
-    unseen = [(n, prose(n) + f" {junk(n, 'numbers')}" * (n % 2), "en", "new") for n in range(-100, 0)]
+    unseen = [(n, prose(n) + f" {junk(n, 'numbers')}" * (n % 2)) for n in range(-100, 0)]
 
     def accuracy(classifier):
         scored = records(classifier.score(documents(spark, unseen)))
@@ -54,7 +54,8 @@ def test_odd_rows_and_labels_with_useless_metadata(spark, as_if_large):
             assert row["kept"] == ("###" not in row["text"])
     kept = classifier.keep(docs)
     assert kept.columns == docs.columns
-    assert_rows(kept.select("doc_id", "score"), [(r["doc_id"], "mine") for r in scored if r["kept"]])
+    expected = [(row["doc_id"], "mine") for row in scored if row["kept"]]
+    assert_rows(kept.select("doc_id", "score"), expected)
 
 
 @pytest.mark.parametrize("known", [[], [(1, 0)]])

@@ -47,7 +47,11 @@ def test_a_bad_host_loses_its_good_documents_but_one_bad_page_condemns_nobody(sp
 def test_shrunk_rates_are_nearer_the_truth_than_raw_ones(spark):
     draw = random.Random(2)
     truth = {str(n): draw.betavariate(2, 8) for n in range(600)}
-    rows = [(h, draw.random() < rate) for h, rate in truth.items() for _ in range(draw.randint(1, 30))]
+    rows = [
+        (host, draw.random() < rate)
+        for host, rate in truth.items()
+        for _ in range(draw.randint(1, 30))
+    ]
     hosts = records(judge_hosts(from_rows(spark, rows, "host string, rule_failed boolean")))
     raw = sum((row["failures"] / row["documents"] - truth[row["host"]]) ** 2 for row in hosts)
     assert sum((row["host_rate"] - truth[row["host"]]) ** 2 for row in hosts) < raw / 2

@@ -81,10 +81,10 @@ def test_odd_rows_are_documents_of_their_own(spark):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     twins = [(None, prose("twins"), "en", "a"), (None, prose("twins"), "en", "b")]
-    odd = odd_documents()
-    docs = with_clashes(documents(spark, [*odd, *twins, (7, prose("no id") + " more", "en", "web")]))
+    odd, with_id = odd_documents(), (7, prose("no id") + " more", "en", "web")
+    docs = with_clashes(documents(spark, [*odd, *twins, with_id]))
     kept = drop_near_duplicates(docs)
-    expected = {*odd, twins[0], (7, prose("no id") + " more", "en", "web")}
+    expected = {*odd, twins[0], with_id}
     assert kept.columns == docs.columns
     assert_rows(kept.select(docs.columns[:4]), expected - {(None, prose("no id"), "en", "web")})
 

@@ -31,7 +31,8 @@ def assert_fair_mix(rows):
     targets = fair_targets(sizes, {source: 1 + n % 3 for n, source in enumerate(order)})
     for row in rows:
         source = row["source"]
-        assert (row["source_size"], row["target"]) == (sizes[source], pytest.approx(targets[source]))
+        assert row["source_size"] == sizes[source]
+        assert row["target"] == pytest.approx(targets[source])
         assert abs(taken[source] - targets[source]) <= max(units[source].values()) / 2 + 1e-6
         assert row["taken"] == row["copies"] * row["size"] <= 3 * row["size"]
         assert not row["size"] or abs(row["copies"] - targets[source] / sizes[source]) < 1

@@ -21,7 +21,8 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest_alone(spark, tmp_p
     )
     docs = with_clashes(DOCUMENTS.read(spark, lake))
     *filters, (_, mix) = corpus_pipeline.STAGES
-    for (name, stage), dropped in zip(filters, [range(160, 200), [200, 201], [202], []], strict=True):
+    planted = [range(160, 200), [200, 201], [202], []]
+    for (name, stage), dropped in zip(filters, planted, strict=True):
         result = materialize(stage(spark, docs, lake), name)
         assert result.dtypes == docs.dtypes
         docs, texts = result, {n: text for n, text in texts.items() if n not in dropped}

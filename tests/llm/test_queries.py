@@ -71,7 +71,8 @@ def test_archived_payloads_have_the_pages_digests(spark, medium_lake, pages):
         (page, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode())
         for page, payload in payloads.items()
     ]
-    assert_rows(queries.warc_round_trip(spark, medium_lake).drop("record_type", "refers_to"), expected)
+    found = queries.warc_round_trip(spark, medium_lake)
+    assert_rows(found.drop("record_type", "refers_to"), expected)
 
 
 def test_token_counts_equal_the_librarys(spark, medium_lake, texts):
@@ -96,7 +97,8 @@ def test_held_out_languages_are_identified(spark, medium_lake):
 def test_quality_is_predicted_for_documents_whose_labels_are_withheld(spark, medium_lake, tmp_path):
     truth = column(medium_lake, "labels", "doc_id", "quality")
     docs = rows_of(corpus_sql(medium_lake, "FROM documents"))
-    lake = write_corpus(tmp_path, documents=docs, labels=[row for row in truth.items() if row[0] % 2])
+    given = [(doc, quality) for doc, quality in truth.items() if doc % 2]
+    lake = write_corpus(tmp_path, documents=docs, labels=given)
     kept = dict(rows_of(queries.quality_scores(spark, lake).select("doc_id", "kept")))
     withheld = [doc for doc in truth if doc % 2 == 0]
     assert sum(kept[doc] == truth[doc] for doc in withheld) >= 0.97 * len(withheld)

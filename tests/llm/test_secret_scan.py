@@ -15,6 +15,7 @@ from tests.support import assert_rows, physical_plan
 
 # Every credential in this file is made up for the test.
 MIXED, HEX = string.ascii_letters + string.digits, "0123456789abcdef"
+KEY_FILE = "-----BEGIN RSA PRIVATE KEY-----\n{}\n-----END RSA PRIVATE KEY-----"
 
 
 def made_up(seed, alphabet, length):
@@ -34,7 +35,7 @@ def test_unseen_secrets_are_masked_and_look_alikes_are_not(spark, scanner):
             ("export SERVICE_SECRET_ACCESS_KEY={}", made_up(n, MIXED + "+/", 40)),
             ("use {} to log in", "ghp_" + made_up(n, MIXED, 36)),
             ("mysql://root:{}@host/db", made_up(n, MIXED + string.digits, 14)),
-            ("{}", f"-----BEGIN RSA PRIVATE KEY-----\n{made_up(n, MIXED, 64)}\n-----END RSA PRIVATE KEY-----"),
+            ("{}", KEY_FILE.format(made_up(n, MIXED, 64))),
         ]
         harmless += [
             f"fixed in commit {made_up(n, HEX, 40)}",
@@ -60,11 +61,13 @@ def test_odd_rows_pass_through_and_the_end_of_a_long_text_is_searched(spark, sca
     redacted = scanner.redact(with_clashes(docs))
     assert redacted.columns == with_clashes(docs).columns
     assert "Exchange" not in physical_plan(redacted)
-    assert_rows(redacted.select(docs.columns), [*odd_documents(), (1, long.format(MASK), None, None)])
+    expected = [*odd_documents(), (1, long.format(MASK), None, None)]
+    assert_rows(redacted.select(docs.columns), expected)
 
 
 def test_reviewed_findings_teach_the_forest(spark, scanner):
-    rows = [(n, f"token={made_up(n, MIXED, 30)}", "en", ["tests/a.py", ".env"][n % 2]) for n in range(3000)]
+    paths = ["tests/a.py", ".env"]
+    rows = [(n, f"token={made_up(n, MIXED, 30)}", "en", paths[n % 2]) for n in range(3000)]
     docs = documents(spark, rows)
     reviewed = list_candidates(docs.where("doc_id >= 20"))
     retrained = train_scanner(docs, reviewed.withColumn("is_secret", F.col("path") == ".env"))
@@ -77,6 +80,7 @@ def test_the_exported_forest_predicts_as_the_model_does(spark):
     points = np.random.default_rng(0).random((200, 3))
     rows = [(float(a * b > c / 2), [a, b, c]) for a, b, c in points.tolist()]
     examples = from_rows(spark, rows, "label double, x array<double>")
-    model = RandomForestClassifier(numTrees=5).fit(examples.withColumn("features", array_to_vector("x")))
+    examples = examples.withColumn("features", array_to_vector("x"))
+    model = RandomForestClassifier(numTrees=5).fit(examples)
     expected = [model.predictProbability(Vectors.dense(point))[1] for point in points[:30]]
     assert forest_of(spark, model).predict(points[:30]) == pytest.approx(expected)

@@ -38,8 +38,8 @@ def test_pages_come_back_as_they_were_written(spark, tmp_path, as_if_large):
     kinds = found.records.select("page_id", "record_type", "refers_to", "payload_bytes")
     assert_rows(
         kinds.where("page_id IS NULL OR page_id < 6"),
-        [(1, "revisit", 3, 7), (None, "revisit", 3, 7), (4, "revisit", 5, 0), (5, "response", None, 0)]
-        + [(3, "response", None, 7)] * 2,
+        [(1, "revisit", 3, 7), (None, "revisit", 3, 7), (4, "revisit", 5, 0)]
+        + [(3, "response", None, 7), (3, "response", None, 7), (5, "response", None, 0)],
     )
     assert_rows(found.pages().drop("url"), [(page, html or "") for page, _, html in rows])
     unpacked = b"".join(gzip.decompress(f.read_bytes()) for f in Path(location).glob("*.warc.gz"))
@@ -68,7 +68,8 @@ def test_records_after_damage_are_saved_and_the_gaps_logged(spark, tmp_path, cap
     found = read_warc(spark, str(tmp_path))
     assert_rows(found.pages().drop("url"), [(n, prose(n)) for n in (0, 2, 4, 6, 7)] * 2)
     assert_rows(found.gaps.select("offset", "length"), gaps)
-    assert {"digest mismatch", "truncated gzip member"} < {g["problem"] for g in records(found.gaps)}
+    problems = {gap["problem"] for gap in records(found.gaps)}
+    assert {"digest mismatch", "truncated gzip member"} < problems
     assert "in 8 gaps" in caplog.text
 
 

@@ -34,7 +34,8 @@ def texts_of(pages):
 
 
 def test_the_template_is_learned_from_the_host_in_bounded_cohorts(spark, as_if_large):
-    rows = [(n, f"https://{'hot' if n > 7 else 'small'}.test/{n}", unmarked_page(n)) for n in range(300)]
+    hosts = ["small"] * 8 + ["hot"] * 292
+    rows = [(n, f"https://{host}.test/{n}", unmarked_page(n)) for n, host in enumerate(hosts)]
     found = records(extract_main_text(from_rows(spark, rows, PAGES.schema)))
     assert {row["page_id"]: row["text"] for row in found} == {
         n: "\n\n".join(article(n)) for n in range(300)
@@ -71,7 +72,8 @@ def test_odd_pages(spark):
     ],
 )
 def test_a_lone_page_loses_what_its_markup_declares_as_furniture(frame):
-    body = "<h1>Head</h1><p>One <b>bo</b>ld\n <a href=x>link</a>.<br>Two<p><b>Open<ul><li>A<li>B</ul>"
+    body = "<h1>Head</h1><p>One <b>bo</b>ld\n <a href=x>link</a>.<br>Two"
+    body += "<p><b>Open<ul><li>A<li>B</ul>"
     assert texts_of([frame.format(body)]) == [["Head", "One bold link. Two", "Open", "A", "B"]]
 
 
