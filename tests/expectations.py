@@ -195,7 +195,7 @@ def rain_systems(result: DataFrame, data_dir: str) -> None:
 
 
 def assert_plain_shifts_are_covered(stations: set[str], data_dir: str) -> None:
-    """A plain shift parts a record's first and last sixths by 1.5 degrees against most neighbours."""
+    """A plain shift parts a record's first and last sixths by 1.5 degrees against neighbours."""
     shifted = fetch(
         data_dir,
         f"""WITH {DAYS}, {DISTANCES},

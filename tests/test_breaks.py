@@ -40,7 +40,7 @@ def reports_on(group, number, offset):
 
 
 def true_temperatures():
-    """Each group shares its weather and a warming, but half of the mixed one has another climate."""
+    """Each group shares its weather and a warming; half of the mixed one has another climate."""
     chance, truth = random.Random(0), {}
     for group in GROUPS:
         weather, scatter = [0.0, 0.0], 0.0
@@ -65,7 +65,7 @@ def network(spark, folder, temperatures):
     places = [(f"{g}{n}", 5.0 * row + n / 50) for row, g in enumerate(GROUPS) for n in range(6)]
     lake = write_lake(
         folder,
-        weather=[(s.encode(), day(START, n), value, None) for (s, n), value in temperatures.items()],
+        weather=[(s.encode(), day(START, n), temp, None) for (s, n), temp in temperatures.items()],
         stations=[(station, None, None, latitude, 8.0, None) for station, latitude in places],
     )
     return WEATHER.read(spark, lake), STATIONS.read(spark, lake)

@@ -131,7 +131,7 @@ def test_a_lost_checkpoint_does_not_double_the_table(spark, feed, table, tmp_pat
 
 def test_a_delivery_for_one_month_leaves_other_months_files_alone(feed, table, as_if_large):
     def deliver(name, months, first_id):
-        days = [(f"S{n}".encode(), day(f"2022-{month:02}-05")) for month in months for n in range(30)]
+        days = [(b"S%d" % n, day(f"2022-{month:02}-05")) for month in months for n in range(30)]
         reports = [(first_id + n, NOON, *key, 0, first_id) for n, key in enumerate(days)]
         write_parquet(Path(feed.inbox, f"{name}.parquet"), reports, LATE_REPORTS.schema)
         weather.count_monthly_rain(feed, table).awaitTermination()
