@@ -126,17 +126,22 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     Rows without words belong to no component and all stay.
     """
     surplus = jaccard_join(docs, width, threshold).surplus()
-    digest, place = spare_name(docs, "digest"), spare_name(docs, "place")
+    key, place = spare_name(docs, "key"), spare_name(docs, "place")
     doubtful, others = _sieve(docs, surplus)
-    keyed = doubtful.withColumn(digest, digest_of(text_of()))
-    listed = keyed["doc_id"].eqNullSafe(surplus["doc_id"]) & (keyed[digest] == surplus["digest"])
-    kept = keyed.join(surplus, listed, "anti")
-    if not (repeated_heads := surplus.where("is_head")).isEmpty():
+    keyed = doubtful.withColumn(key, _row_key(digest_of(text_of())))
+    listed = _row_key(F.col("digest")).alias(key)
+    kept = keyed.join(surplus.select(listed), key, "anti")
+    if not (repeated_heads := surplus.where("is_head").select(listed)).isEmpty():
         content = F.to_json(F.struct(*map(named, docs.columns)))
-        position = F.row_number().over(Window.partitionBy(digest).orderBy(content))
-        repeats = keyed.join(repeated_heads, listed, "semi").withColumn(place, position)
+        position = F.row_number().over(Window.partitionBy(key).orderBy(content))
+        repeats = keyed.join(repeated_heads, key, "semi").withColumn(place, position)
         kept = kept.union(repeats.where(F.col(place) == 1).drop(place))
-    return others.union(kept.drop(digest))
+    return others.union(kept.drop(key))
+
+
+def _row_key(digest: Column) -> Column:
+    """Joins a row by id and text. Null ids match, and copies of a text don't meet in one task."""
+    return F.struct("doc_id", digest.alias("digest"))
 
 
 def _sieve(docs: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -199,9 +204,9 @@ def _screen(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFra
 
 def _distinct_texts(docs: DataFrame, suspects: DataFrame) -> DataFrame:
     """The suspects' texts, each with a ``node`` number and its ``weight`` as a share of a block."""
-    # Joining on the id as well keeps the copies of one text from meeting in one task.
-    same_row = [docs["doc_id"].eqNullSafe(suspects["doc_id"]), docs["digest"] == suspects["digest"]]
-    texts = docs.join(suspects, same_row).select(suspects["*"], "text").dropDuplicates(["digest"])
+    key = _row_key(F.col("digest")).alias("key")
+    doubtful = _sieve(docs, suspects)[0].select(key, "text")
+    texts = doubtful.join(suspects.select("*", key), "key").drop("key").dropDuplicates(["digest"])
     weight = F.greatest(F.octet_length("text") / BLOCK_BYTES, F.lit(1 / BLOCK_TEXTS))
     texts = texts.withColumns({"node": F.monotonically_increasing_id(), "weight": weight})
     return materialize(texts, "texts")
