@@ -13,7 +13,7 @@ from rimelake.session import settings
 from rimelake.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[str, str] = {}
 _table_locations: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -45,11 +45,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage like a checkpoint. Unlike one, it leaves later steps column pruning,
     filter pushdown and a true size to choose their joins by. The shuffles that led to the table are
-    freed as soon as it is written.
+    freed as soon as it is written, unless the session says otherwise.
     """
     spark = rows.sparkSession
     location = scratch_location(spark, label)
-    with settings(spark, FREE_SHUFFLES):
+    is_decided = spark.conf.get(FREE_SHUFFLES_SETTING, None) is not None
+    with settings(spark, {} if is_decided else {FREE_SHUFFLES_SETTING: "true"}):
         rows.write.parquet(location)
     table = spark.read.schema(rows.schema).parquet(location)
     _table_locations[table] = location
