@@ -61,7 +61,8 @@ class QualityClassifier:
 
         A document is ``kept`` if its score is at least the threshold. A text that is null or has no
         words scores 0, and a long one is read whole. Null metadata is a value like any other.
-        Repeated rows score alike. The documents are not shuffled.
+        Repeated rows score alike, no rows give none, and input columns named like the new ones are
+        replaced. The documents are not shuffled.
         """
         rows, held = self._with_scores(docs, threshold)
         return with_fields(rows, F.col(held)).drop(held)

@@ -61,7 +61,8 @@ def find_contamination(
 
     Null and empty texts have no words on either side, and an empty benchmark hits nothing. Texts of
     any length are scanned whole. Repeated documents each get their result, and repeated items count
-    once. An item without an id hits words but isn't listed.
+    once. An item without an id hits words but isn't listed. No documents give no rows, and input
+    columns named like the new ones are replaced.
 
     A benchmark whose windows exceed ``max_broadcast_bytes`` is split into parts of that size. Each
     part costs a scan of the documents, and the result is the same.

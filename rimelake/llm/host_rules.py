@@ -47,7 +47,8 @@ def apply_host_rules(docs: DataFrame, address: str = "source", rules: Rules = Ru
 
     A null or empty text has no words, so it fails. Texts of any length are measured whole. Rows
     without an address share the empty host. Repeated rows each count, a value exactly on a limit
-    passes, and no documents give no rows. The texts are read once and never shuffled.
+    passes, and no documents give no rows. Input columns named like the new ones are replaced. The
+    texts are read once and never shuffled.
     """
     words = F.col("n_words")
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words

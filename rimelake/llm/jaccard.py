@@ -100,7 +100,8 @@ def jaccard_join(
     Words are split at ASCII white space, with A-Z lower-cased. A document's set is its distinct
     runs of ``width`` words, or the whole sequence if it has fewer. A text that is null or has no
     words has the empty set and is linked with nothing. Texts of any length are compared whole.
-    Every row is a document of its own, whatever its id; other columns are ignored.
+    Every row is a document of its own, whatever its id, and no rows give no rows. Other columns are
+    ignored.
 
     By default, links that connect nothing new are left out. The components are the same, and a
     group of near copies costs time in proportion to its size. ``every_link`` keeps them all, at a
@@ -123,7 +124,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     """Keep one row of each component of ``jaccard_join``, with all its columns.
 
     That is the row with the least ``doc_id``, nulls last; ties are broken by the rows' content.
-    Rows without words belong to no component and all stay.
+    Of repeated rows one stays. Rows without words belong to no component and all stay.
     """
     surplus = jaccard_join(docs, width, threshold).surplus()
     key, place = spare_name(docs, "key"), spare_name(docs, "place")

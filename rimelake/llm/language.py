@@ -48,7 +48,8 @@ class LanguageProfiles:
         n-grams, as a share of the greatest possible one. A text that is null or has no letter is
         ``und`` with score 0, and so is every text if no language was learned. Equally frequent
         n-grams rank by length and code point, and of equally near languages the first by name wins.
-        Repeated rows each get their result.
+        Repeated rows each get their result, no rows give none, and input columns named like the
+        new ones are replaced.
         """
         returns = "struct<lang_pred: string, score: double>"
         matcher = partial(_Matcher, self.ranked, self.size, min(document_size, self.size))

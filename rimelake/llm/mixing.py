@@ -55,7 +55,8 @@ def allocate_mix(
     A null source is a source like any other, and one without a weight gets nothing. A null or empty
     text has size 0 and is never taken; long texts are counted whole. Draws depend only on the seed,
     ``doc_id`` and the text, so reruns agree, and repeated rows tie and are taken or left together,
-    like one larger document. No documents give no rows.
+    like one larger document. No documents give no rows, and input columns named like the new ones
+    are replaced.
     """
     if isinstance(weights, Mapping):
         pairs = [(source, float(weight)) for source, weight in weights.items()]

@@ -87,7 +87,8 @@ class SecretScanner:
         the column that says where a document came from; null there is the empty path.
 
         A null text has no candidates and stays null, and texts of any length are searched whole.
-        Repeated rows each get their result.
+        Repeated rows each get their result, no rows give none, and input columns named like the
+        new ones are replaced.
         """
         found = with_fields(docs, self._findings(docs.sparkSession, path, threshold))
         return found.withColumn("redacted", replace_spans(F.col("text"), F.col("secrets"), MASK))

@@ -49,7 +49,8 @@ def count_tokens(
 
     Texts beyond ``chunk_chars`` are encoded in chunks that share ``overlap_chars``. An overlap with
     no stable boundary is widened until it has one, if need be to the end of the text. Null counts
-    as the empty text, with no tokens, and repeated rows each get their count.
+    as the empty text, with no tokens, and repeated rows each get their count. No rows give none,
+    and input columns named like the new ones are replaced.
     """
     path = Path(tokenizer_file)
     kinds = {".json": _PretokenizedModel, ".model": _SentencePieceModel}

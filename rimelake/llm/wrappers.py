@@ -45,7 +45,8 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
 
     Null or empty html gives the empty text, and html of any length is read whole. Pages without a
     URL form one host. A page that is alone in its host has no template. Copies of a page count once
-    as evidence, and repeated rows each get their result. Other columns are ignored.
+    as evidence, and repeated rows each get their result. No pages give no rows, and other columns
+    are ignored.
     """
     bound_batches(pages.sparkSession)
     html = F.make_valid_utf8(text_of("html")).alias("html")
