@@ -1,7 +1,8 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, redact and mix.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the documents' own columns.
+but the last return the documents' own columns, further ones included, whatever they are called.
+Every stage reads texts of any length whole, and gives no rows for no rows.
 
     spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
@@ -25,22 +26,36 @@ from rimelake.sources.scratch import materialize, release
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier co-trained on these documents rejects, and texts without words."""
+    """Drop what a classifier co-trained on these documents rejects.
+
+    Texts that are null or have no words go too. A null id, language or source is a value like any
+    other, and repeated rows stay or go together.
+    """
     return cotrain(docs, LABELS.read(spark, sf_dir)).keep(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    """Keep the first of each group of documents that share 80% of their five-word shingles.
+
+    That is the one with the least id, nulls last and ties by content. Of repeated rows one stays,
+    but rows without words all do.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which benchmark passages make up 5% or more."""
+    """Drop the documents of which benchmark passages make up 5% or more.
+
+    The others stay unchanged, null and empty texts among them. Repeated rows stay or go together.
+    """
     return decontaminate(docs, BENCHMARK.read(spark, sf_dir), remove="documents")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials, and correct ``n_chars`` of the documents that had any."""
+    """Mask credentials, and correct ``n_chars`` of the documents that had any.
+
+    Every row stays, and a null text stays null.
+    """
     original = spare_name(docs, "original")
     redacted = train_scanner(docs).redact(docs.withColumn(original, F.col("text")))
     if "n_chars" in docs.columns:
@@ -51,7 +66,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """As many words as came in, with the sources weighing 1, 2 and 3 in turn; a row per copy."""
+    """As many words as came in, with the sources weighing 1, 2 and 3 in turn; a row per copy.
+
+    The null source comes last. Texts without words are never taken, and repeated rows are taken
+    alike. The columns that ``mix_sources`` adds replace any of the same names.
+    """
     return mix_sources(docs, cyclic_weights(docs))
 
 
