@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rimelake.functions.slots import fill_slots
 from rimelake.operators.joins import lookup_join
 from rimelake.shipping import ship_with_tasks
-from rimelake.sources.scratch import materialize
+from rimelake.sources.scratch import materialize, release
 
 ship_with_tasks(__name__)
 
@@ -124,7 +124,7 @@ def _clip_by_aggregation(blocks: DataFrame, keys: Sequence[str], sigmas: int) ->
     )
     weighted = F.col("value").cast("decimal(10, 0)") * F.col("count")
     low, high = F.col("range.low"), F.col("range.high")
-    states = None
+    states, stored = None, []
     while states is None or not histogram.isEmpty():
         sums = histogram.groupBy(*keys).agg(
             F.sum("count").alias("kept"),
@@ -139,6 +139,8 @@ def _clip_by_aggregation(blocks: DataFrame, keys: Sequence[str], sigmas: int) ->
         ranged = lookup_join(histogram, unsettled.select(*keys, "range"), keys, "inner")
         inside = ranged.where(F.col("value").between(low, high)).drop("range")
         histogram = materialize(inside, "histogram")
+        release(*stored)
+        stored = [histogram]
 
     return states.groupBy(*keys).agg(
         F.min("kept").alias("kept"),
