@@ -38,16 +38,19 @@ def estimate_temperatures(
     stations: DataFrame,
     held_out_day: int,
     radius_m: int = NEIGHBOUR_RADIUS_M,
+    max_temperature: float = MAX_TEMPERATURE,
+    max_anomaly: float = MAX_ANOMALY,
 ) -> DataFrame:
     """An ``estimate`` for each reported day without a temperature, and for each held-out day.
 
     The temperatures of every month's ``held_out_day`` are hidden from the model at all stations,
     and returned as ``observed`` to measure it by. Real gaps are easier: there, neighbours can help.
+    The model's inputs are clamped to ``max_temperature`` and ``max_anomaly``; no day is dropped.
     """
     reported = F.expr("bit_or(shiftleft(1, slot)) AS reported")
     sheets = month_sheets(observations, reported, temp="avg(tempAvg)")
     areas = Neighbourhoods(stations, "station_id", radius_m).points
-    sheets = _with_anomalies(sheets, held_out_day).join(
+    sheets = _with_anomalies(sheets, held_out_day, max_temperature, max_anomaly).join(
         areas.select("station_id", "home", "areas"), "station_id", "left"
     )
     days = _featured_days(materialize(sheets, "sheets"), held_out_day)
@@ -58,17 +61,19 @@ def estimate_temperatures(
     return days.dropna(subset=["date"]).select(*STATION_DAY, "observed", estimate.alias("estimate"))
 
 
-def _with_anomalies(sheets: DataFrame, held_out_day: int) -> DataFrame:
+def _with_anomalies(
+    sheets: DataFrame, held_out_day: int, max_temperature: float, max_anomaly: float
+) -> DataFrame:
     """Add the ``normal`` and the training days' ``anomaly``, for stations with enough of those."""
     known = F.transform(
-        "temp", lambda temp, slot: F.when(slot != held_out_day - 1, clamp(temp, MAX_TEMPERATURE))
+        "temp", lambda temp, slot: F.when(slot != held_out_day - 1, clamp(temp, max_temperature))
     )
     total = F.aggregate(F.array_compact("known"), F.lit(0.0), lambda so_far, temp: so_far + temp)
     station = Window.partitionBy("station_id")
     month = Window.partitionBy("station_id", F.month("month_start"))
     means = [F.try_divide(F.sum("total").over(w), F.sum("days").over(w)) for w in (month, station)]
     # Whole tenths are as exact as the readings, and compress far better than fractions.
-    anomaly = F.transform("known", lambda temp: F.rint(clamp(temp - F.col("normal"), MAX_ANOMALY)))
+    anomaly = F.transform("known", lambda temp: F.rint(clamp(temp - F.col("normal"), max_anomaly)))
     return (
         by_station(sheets)
         .withColumn("known", known)

@@ -23,10 +23,12 @@ def rain_tomorrow_model(
     return rain_tomorrow.score(examples.where(~is_training), model)
 
 
-def temperature_fill_model(spark: SparkSession, data_dir: str, held_out_day: int = 15) -> DataFrame:
+def temperature_fill_model(
+    spark: SparkSession, data_dir: str, held_out_day: int = 15, **limits: float
+) -> DataFrame:
     """Estimates of missing daily temperatures, and of held-out ones to measure them by."""
     observations, stations = WEATHER.read(spark, data_dir), STATIONS.read(spark, data_dir)
-    return temperature_fill.estimate_temperatures(observations, stations, held_out_day)
+    return temperature_fill.estimate_temperatures(observations, stations, held_out_day, **limits)
 
 
 def station_climate_clusters(spark: SparkSession, data_dir: str, types: int = 4) -> DataFrame:
