@@ -283,23 +283,32 @@ def _allocate(index: DataFrame) -> DataFrame:
 def _neighbourhoods(index: DataFrame, texts: DataFrame) -> DataFrame:
     """Groups of nodes, named by a ``leader``, such that every candidate pair shares a group.
 
-    A list is led by the prober with the greatest load, which tends to be the centre of a group of
-    near copies. A set therefore joins few neighbourhoods, however many lists it is on.
+    A list is led by the prober with the greatest load, which tends to be central in a group of near
+    copies. Each leader then hands its lists to the best leader that it follows itself, so such a
+    group is verified once rather than once per leader. It is a single step, which keeps chains of
+    slight resemblances from growing into one neighbourhood.
     """
     probes = materialize(_allocate(index), "probes")
-    leaders = probes.groupBy("list").agg(F.max(F.struct("load", "node"))["node"].alias("leader"))
+    leaders = probes.groupBy("list").agg(F.max(F.struct("load", "node")).alias("head"))
     leaders = materialize(leaders, "leaders")
     own_list = F.when(F.col("deleted"), F.bitwise_not("key")).otherwise(F.col("key"))
     listed = index.where("n_subsets + n_deletions > 1").select("node", own_list, F.lit(False))
     present = probes.select("node", "list", F.lit(True).alias("probing")).union(listed)
+    probing = F.max("probing").alias("probing")
+    followers = lookup_join(present, leaders, ["list"], "inner").groupBy("head", "node")
+    followers = materialize(followers.agg(probing), "followers")
+
+    best = followers.groupBy("node").agg(F.max("head")["node"]).toDF("head", "leader")
+    handed_on = lookup_join(followers.withColumn("head", F.col("head.node")), best, ["head"])
+    its_leader = F.struct(F.col("leader").alias("node"), F.lit(False).alias("probing"))
     members = (
-        lookup_join(present, leaders, ["list"], "inner")
+        handed_on.select("leader", F.inline(F.array(F.struct("node", "probing"), its_leader)))
         .groupBy("leader", "node")
-        .agg(F.max("probing").alias("probing"))
+        .agg(probing)
         .join(texts.select("node", "weight"), "node")
     )
     members = materialize(members, "members")
-    release(probes, leaders)
+    release(probes, leaders, followers)
     return members
 
 
