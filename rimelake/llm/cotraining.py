@@ -29,6 +29,7 @@ CALIBRATION_EVERY = 4
 # All pseudo-labels together weigh at most this much against the true labels.
 PSEUDO_WEIGHT = 0.5
 RIDGE = 1.0
+ROWS_PER_STEP = 1024
 
 
 @dataclass(frozen=True)
@@ -200,10 +201,12 @@ class _Trainer:
         weights = np.ones(len(labels))
         weights[known:] = min(1.0, PSEUDO_WEIGHT * known / max(len(labels) - known, 1))
         # Only the statistics are standardised, so the ridge holds back the many hashed features.
-        centre, spread = features[:known].mean(axis=0), np.ones(features.shape[1])
+        centre, spread = features[:known].mean(axis=0, dtype=float), np.ones(features.shape[1])
         if view == "content":
             spread[:STATISTICS] = features[:known, :STATISTICS].std(axis=0) + 0.01
-        fitted = _logistic((features - centre) / spread, labels, weights, Linear(0 * centre, 0.0))
+        features -= centre
+        features /= spread
+        fitted = _logistic(features, labels, weights, Linear(0 * centre, 0.0))
         raw = Linear(fitted.weights / spread, fitted.intercept - centre @ (fitted.weights / spread))
 
         scaling = self._calibrate({view: raw}, Linear(np.ones(1), 0.0))
@@ -217,7 +220,7 @@ class _Trainer:
 
     def _matrix(self, parts: list[pa.Table], view: str) -> np.ndarray:
         values = np.concatenate([pc.list_flatten(part[view]).to_numpy() for part in parts])
-        return values.astype(float).reshape(-1, len(self.training[view][0]))
+        return values.reshape(-1, len(self.training[view][0]))
 
 
 def _logistic(
@@ -235,8 +238,12 @@ def _logistic(
     for _ in range(50):
         chances = (1 + np.tanh(design @ fitted / 2)) / 2
         slope = design.T @ (weights * (chances - labels)) + RIDGE * (fitted - centre)
-        scaled = design * np.sqrt(weights * chances * (1 - chances))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + RIDGE * np.eye(len(fitted)), slope)
+        curvature, spreads = RIDGE * np.eye(len(fitted)), np.sqrt(weights * chances * (1 - chances))
+        for start in range(0, len(design), ROWS_PER_STEP):
+            rows = slice(start, start + ROWS_PER_STEP)
+            scaled = design[rows] * spreads[rows, None]
+            curvature += scaled.T @ scaled
+        step = np.linalg.solve(curvature, slope)
         while loss(fitted - step) > loss(fitted):
             step /= 2
         fitted = fitted - step
