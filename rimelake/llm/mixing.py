@@ -18,8 +18,9 @@ from rimelake.operators.joins import lookup_join
 from rimelake.sources.datasets import from_rows
 from rimelake.sources.scratch import materialize, release
 
-# The logarithm of a rank has a density of at most 1/4, so a bin holds under 1/16,000 of a source.
-BINS_PER_UNIT = 4096
+# The logarithm of a rank has a density of at most 1/4. With bins this wide, over the root of a
+# source's documents, both their number and the documents in one are a few times that root.
+BIN_WIDTH = 16
 
 
 @dataclass(frozen=True, eq=False)
@@ -134,6 +135,7 @@ def _targets(units: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
     """
     weights = weights.groupBy(_source_key().alias("key")).agg(F.max("weight").alias("weight"))
     sizes = units.groupBy("key").agg(
+        F.count("*").alias("documents"),
         F.sum("size").alias("source_size"),
         # Decimals add up alike in any order.
         F.sum((F.col("size") * F.col("preference")).cast("decimal(38,12)")).alias("mass"),
@@ -172,12 +174,11 @@ def _cutoffs(units: DataFrame, sources: DataFrame) -> DataFrame:
 
     A histogram of the ranks finds the bin in which the sample ends, and only that bin is sorted.
     """
-    sampled = sources.where("rest > 0").select("key", "rest", "scale")
+    sampled = sources.where("rest > 0").select("key", "rest", "scale", "documents")
     rank = _rank(F.col("draw"), F.col("preference") * F.col("scale"))
-    ranked = lookup_join(units.where("size > 0"), sampled, ["key"], "inner").select(
-        "key", "rest", "size", rank.alias("rank"),
-        F.floor(F.log(rank + 1e-300) * BINS_PER_UNIT).alias("bin"),
-    )
+    own_bin = F.floor(F.log(rank + 1e-300) * F.sqrt("documents") / BIN_WIDTH)
+    ranked = lookup_join(units.where("size > 0"), sampled, ["key"], "inner")
+    ranked = ranked.select("key", "rest", "size", rank.alias("rank"), own_bin.alias("bin"))
     order = Window.partitionBy("key").orderBy("rank")
     before = F.sum("size").over(order) - F.col("size")
     last_bins = (

@@ -51,7 +51,7 @@ def test_sources_meet_their_targets_however_the_work_is_divided(spark, as_if_lar
     mix = allocate_mix(docs, cyclic_weights(docs))
     assert_fair_mix(records(mix))
     assert set(docs.columns) <= set(mix.columns)
-    monkeypatch.setattr(mixing, "BINS_PER_UNIT", 1)
+    monkeypatch.setattr(mixing, "BIN_WIDTH", 0.01)
     assert_rows(allocate_mix(docs.repartition(5), cyclic_weights(docs)), rows_of(mix))
 
 
