@@ -21,7 +21,12 @@ INFLATE_STEP = 16 << 10
 BLANK_LINE = b"\r\n\r\n"
 VERSION_LINE = rb"WARC/1\.[01]\r\n"
 RECORD_START = re.compile(re.escape(GZIP_MAGIC) + b"|" + VERSION_LINE)
-HEAD = re.compile(VERSION_LINE + rb"((?:(?:[\w.-]+:|[ \t])[^\r\n]*\r\n)+)\r\n")
+FIELD_LINE = rb"(?:[\w.-]+:|[ \t])[^\r\n]*\r\n"
+PLAIN_LINES = rb"(?:%b(?<!%b))*" % (FIELD_LINE, VERSION_LINE)
+# Only a header's two URIs can end like a version line. Stopping at a third keeps the search through
+# a run of cut headers linear.
+FIELD_LINES = rb"%b(?:%b(?<=%b)%b){0,2}" % (PLAIN_LINES, FIELD_LINE, VERSION_LINE, PLAIN_LINES)
+HEAD = re.compile(rb"%b(%b)\r\n" % (VERSION_LINE, FIELD_LINES))
 FOLD = re.compile(r"\r\n[ \t]+")
 HTTP_LENGTH = re.compile(rb"(?i)\r\ncontent-length: *(\d{1,18})\r\n")
 REQUIRED = ("warc-type", "warc-record-id", "warc-date", "content-length")
@@ -116,7 +121,10 @@ def _parse(data: memoryview, at: int) -> tuple[dict, int]:
     if not (head := HEAD.match(data, at)):
         raise Damage("no record header")
     lines = FOLD.sub(" ", head[1].decode(errors="replace")).split("\r\n")
-    fields = {name.lower(): value.strip() for name, _, value in (x.partition(":") for x in lines)}
+    pairs = [(name.lower(), value.strip()) for name, _, value in (x.partition(":") for x in lines)]
+    if sum(name in REQUIRED for name, _ in pairs) > len(REQUIRED):
+        raise Damage("header runs into the next record")
+    fields = dict(pairs)
     length = _number(fields.get("content-length"))
     if not all(map(fields.get, REQUIRED)) or length is None or length < 0:
         raise Damage("incomplete record header")

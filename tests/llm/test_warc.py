@@ -91,3 +91,26 @@ def test_an_archive_that_is_one_gzip_member_is_read_unless_it_is_too_large():
     packed = memoryview(gzip.compress(b"junk".join(stored(2, packed=False))))
     assert [entry.get("page_id") for entry in salvage(packed, 1 << 20)] == [0, None, 1]
     assert [entry["problem"] for entry in salvage(packed, 100)] == ["oversized gzip member"]
+
+
+def test_a_cut_header_is_a_gap_and_lends_no_field_to_the_next_record():
+    # The damage is made up for the test: a writer that stopped at each byte of a revisit.
+    revisit = page_record(1, b"http://a.test/", b"same", {"page_id": 2, "url": None}, DATE)
+    [whole] = stored(1, packed=False)
+    for cut in range(1, revisit.index(b"\r\n\r\n")):
+        gap, record = salvage(memoryview(revisit[:cut] + whole), None)
+        assert (gap["offset"], gap["length"], record["offset"]) == (0, cut, cut)
+        assert (record["page_id"], record["refers_to"]) == (0, None)
+
+
+def test_a_long_run_of_cut_headers_is_one_gap():
+    damage = b"WARC/1.0\r\nWARC-Type: " * 3000
+    gap, record = salvage(memoryview(damage + stored(1, packed=False)[0]), None)
+    assert (gap["length"], record["payload"]) == (len(damage), prose(0).encode())
+
+
+def test_addresses_may_end_like_a_version_line():
+    url = b"http://a.test/WARC/1.1"
+    revisit = page_record(1, url, b"same", {"page_id": 2, "url": url}, DATE)
+    [record] = salvage(memoryview(revisit), None)
+    assert (record["url"], record["refers_to"]) == (url.decode(), 2)
