@@ -23,12 +23,19 @@ ISSUED_TOKEN = (
     r"|glpat-[\w-]{20,}|xox[abprs]-[\w-]{15,}|[sr]k[_-](?:live|test)[_-]\w{16,}|sk-[\w-]{20,}"
     r"|eyJ[\w-]{17,2000}\.[\w-]{8,}\.[\w-]{8,}"
 )
+# A key block runs to its end marker. One that was cut short ends with its last line of base 64.
+LINE_BREAK = r"(?:\s|\\[nr])+"
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+    rf"(?:{LINE_BREAK}(?:Proc-Type|DEK-Info|Version|Comment): [^\n\\]{{0,80}}(?=[\n\\]))*"
+    r"(?:[\w\s+/=:,\\]*(?:-(?=\w)[\w\s+/=:,\\]*)*-----END [A-Z ]{0,40}-----"
+    rf"|(?:{LINE_BREAK}(?:[A-Za-z0-9+/=]{{20,}}|[A-Za-z0-9+/=]+(?=[\r\n\\]|$)))*)"
+)
 # Each rule's first group is the candidate. The rules are generous; the forest does the judging.
 RULES = {
     kind: re.compile(pattern.encode())
     for kind, pattern in {
-        "private_key": r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
-        r"(?:[\w\s+/=:,\\]+|-(?=\w))*(?:-----END [A-Z ]{0,40}-----)?)",
+        "private_key": f"({PRIVATE_KEY})",
         "issued_token": rf"\b({ISSUED_TOKEN})",
         "url_password": r"://[^\s/:@]*:([^\s/@]{4,})@",
         "assignment": rf"""{CREDENTIAL_NAME}["']?[ \t]*(?:=>|:=|[:=])[ \t]*"""

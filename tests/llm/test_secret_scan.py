@@ -65,6 +65,22 @@ def test_odd_rows_pass_through_and_the_end_of_a_long_text_is_searched(spark, sca
     assert_rows(redacted.select(docs.columns), expected)
 
 
+def test_a_key_block_is_masked_whole_and_the_prose_after_a_cut_one_stays(spark, scanner):
+    lines = [made_up(n, MIXED + "+/", length) for n, length in enumerate([64, 64, 11])]
+    body, opening = "\n".join(lines), KEY_FILE.partition("\n")[0]
+    armour = "Version: Example v2.0.1 (Linux)\n\n"
+    blocks = [
+        f"{opening}\n{body}",
+        r"\n".join([opening, *lines]),
+        KEY_FILE.format(f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n{body}"),
+        KEY_FILE.format(body).replace("\n", " "),
+        KEY_FILE.replace("RSA PRIVATE KEY", "PGP PRIVATE KEY BLOCK").format(armour + body),
+    ]
+    frame = "The log shows\n{}\n\nand then the report goes on, line\nafter line"
+    found = scanner.redact(documents(spark, list(enumerate(map(frame.format, blocks)))))
+    assert_rows(found.select("text"), [(frame.format(MASK),)] * len(blocks))
+
+
 def test_reviewed_findings_teach_the_forest(spark, scanner):
     paths = ["tests/a.py", ".env"]
     rows = [(n, f"token={made_up(n, MIXED, 30)}", "en", paths[n % 2]) for n in range(3000)]
