@@ -114,6 +114,22 @@ def in_areas(rows: DataFrame) -> DataFrame:
     return rows.withColumn("home", F.explode("areas"))
 
 
+def neighbours_within(located: DataFrame, id_column: str, radius_m: int) -> DataFrame:
+    """Each point's id with the ``neighbour_id`` of every other point within the radius."""
+    if radius_m < 0:
+        raise ValueError("the radius must not be negative")
+    place, side = F.col("place"), F.lit(2.0 * (radius_m + 1))
+    seekers = located.withColumn("cell", F.explode(geo.cells_within(place, F.lit(radius_m), side)))
+    residents = located.select(id_column, place, geo.cell_of(place, side))
+    residents = residents.toDF("neighbour_id", "near_place", "cell")
+    return (
+        lookup_join(seekers, residents, ["cell"], "inner")
+        .where(F.col(id_column) != F.col("neighbour_id"))
+        .where(geo.distance_m(place, F.col("near_place")) <= radius_m)
+        .select(id_column, "neighbour_id")
+    )
+
+
 def nearest_neighbours(located: DataFrame, id_column: str, k: int) -> DataFrame:
     """Each point's ``k`` nearest others, however far: ``position``, id and ``distance_m``.
 

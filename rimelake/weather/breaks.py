@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from rimelake.functions.numbers import checked_add, clamp, snap_to_zero
 from rimelake.operators.joins import lookup_join
-from rimelake.operators.proximity import locate, nearest_neighbours
+from rimelake.operators.proximity import locate, neighbours_within
 from rimelake.shipping import ship_with_tasks
 from rimelake.sources.datasets import from_rows
 from rimelake.sources.scratch import materialize, release
@@ -41,9 +41,8 @@ LEVEL_MONTHS = 3
 
 @dataclass(frozen=True)
 class BreakRules(StepRules):
-    """What counts as a step, and the nearest ``neighbours`` that a station is compared with."""
+    """What counts as a step, and the radius within which all stations are neighbours."""
 
-    neighbours: int = 12
     radius_m: int = 100_000
     comparisons: int = 2
 
@@ -106,8 +105,8 @@ def _sheets(observations: DataFrame) -> DataFrame:
 def _breaks_in(sheets: DataFrame, stations: DataFrame, rules: BreakRules) -> DataFrame:
     if rules.comparisons < 1:
         raise ValueError("at least one comparison is needed")
-    pairs = nearest_neighbours(locate(stations, "station_id"), "station_id", rules.neighbours)
-    pairs = pairs.where(F.col("distance_m") <= rules.radius_m).select("station_id", "neighbour_id")
+    pairs = neighbours_within(locate(stations, "station_id"), "station_id", rules.radius_m)
+    pairs = materialize(pairs, "pairs")
     month = (12 * F.year("month_start") + F.month("month_start") - 1).alias("month")
     own = sheets.select(*STATION_MONTH, month, "temp")
     near = sheets.select("station_id", month, "temp").toDF("neighbour_id", "month", "near_temp")
@@ -119,7 +118,7 @@ def _breaks_in(sheets: DataFrame, stations: DataFrame, rules: BreakRules) -> Dat
         return both.withColumn("excess", excess).drop("temp", "near_temp")
 
     series = materialize(_monthly_series(with_excess(own.join(pairs, "station_id"))), "series")
-    steps, stored = from_rows(sheets.sparkSession, [], STEP_SCHEMA), [series]
+    steps, stored = from_rows(sheets.sparkSession, [], STEP_SCHEMA), [pairs, series]
     for _ in range(rules.comparisons):
         stored.append(steps := materialize(_compare(series, steps, rules), "steps"))
     release(*stored[:-1])

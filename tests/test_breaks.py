@@ -108,3 +108,25 @@ def test_every_station_with_a_break_gets_its_true_trend_back(spark, tmp_path, sh
     for station, (breaks, _, observed, homogenised) in found.items():
         assert breaks == len(PLANTED[station])
         assert abs(homogenised - true_trends[station]) < abs(observed - true_trends[station]) / 5
+
+
+def test_a_shift_is_found_when_the_nearest_stations_share_no_readings(spark, tmp_path, truth):
+    working = {"clean3": 0.0, "clean1": 0.5, "clean2": 0.89}
+    idle = {f"idle{n}": (n + 1) / 1000 for n in range(14)}
+    # The same shift has one witness only where the other lies just beyond the radius.
+    apart = {"CLEAN3": 20.0, "CLEAN1": 20.5, "CLEAN2": 20.91}
+    weather = [
+        (name.encode(), day(START, n), truth[name.lower(), n] + shift_of(name.lower(), n), None)
+        for name in working | apart
+        for n in range(DAYS)
+    ]
+    for number, name in enumerate(idle):
+        first, temp = (-400, 50) if number % 2 else (1000, None)
+        weather += [(name.encode(), day(START, first + n), temp, 0) for n in range(200)]
+    places = working | idle | apart
+    stations = [(name, None, None, latitude, 8.0, None) for name, latitude in places.items()]
+    lake = write_lake(tmp_path, weather=weather, stations=stations)
+    found = rows_of(detect_breaks(WEATHER.read(spark, lake), STATIONS.read(spark, lake)))
+    assert [row[0] for row in found] == ["clean3"]
+    assert abs((found[0][1] - day(START, 1100)).days) <= 2
+    assert found[0][2] == pytest.approx(20, abs=3)
