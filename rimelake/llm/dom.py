@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 from rimelake.shipping import ship_with_tasks
 
@@ -53,6 +54,14 @@ MAX_CHILDREN = 64
 MAX_DEPTH = 64
 
 
+class Mark(NamedTuple):
+    """What stands for a block when pages are compared; ``position`` counts through the page."""
+
+    key: int
+    chars: int
+    position: int
+
+
 class Node:
     """An element with ``children``, or a run of prose with ``blocks``."""
 
@@ -60,6 +69,9 @@ class Node:
         self.tag, self.label, self.is_furniture = tag, label or tag, is_furniture
         self.children: list[Node] = []
         self.blocks: list[str] = []
+        self.marks: list[Mark] = []
+        # Shared by siblings with one label: a key of their place and their number.
+        self.group_key = 0
         self.chars = self.link_chars = 0
         self.landmarks = {tag} & {"h1", "article", "main"}
         # The landmarks within children that may yet be dropped as furniture.

@@ -9,17 +9,19 @@ article; the others are its changing surroundings.
 from __future__ import annotations
 
 from collections import Counter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rimelake.llm.batches import bound_batches
-from rimelake.llm.columns import host_of, text_of
-from rimelake.llm.dom import FLOW, PROSE, Node, parse
+from rimelake.llm.batches import batch_function
+from rimelake.llm.columns import digest_of, host_of, text_of
+from rimelake.llm.dom import FLOW, PROSE, Mark, Node, parse
+from rimelake.llm.outlines import blocks_of, mark_blocks, read_outline, run_sizes, write_outline
 from rimelake.operators.joins import lookup_join
 from rimelake.shipping import ship_with_tasks
-from rimelake.sources.scratch import materialize
+from rimelake.sources.scratch import materialize, release
 
 ship_with_tasks(__name__)
 
@@ -29,6 +31,9 @@ TEMPLATE_SHARE = 0.6
 # Articles share single lines by chance, so a block amid varying ones needs more evidence.
 EMBEDDED_SHARE, EMBEDDED_PAGES = 0.9, 5
 
+OUTLINED = "struct<outline: string, text_key: bigint, runs: array<struct<key: long, chars: long>>>"
+CHOICES = "host string, outline_digest binary, positions array<int>, n_aligned int"
+
 Pairs = list[tuple[int, int, "Pairs"]]
 
 
@@ -38,54 +43,134 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
     Character references are decoded, white space inside a block becomes one space, and blocks are
     joined in page order by blank lines. Besides the template, what the markup itself declares as a
     menu, advert, form or comment is left out, since such parts vary from page to page too.
-    ``n_aligned`` is the number of different pages that the page's wrapper was induced from.
+    ``n_aligned`` is the number of different pages whose trees were aligned in the page's cohort.
 
-    Each host is dealt into cohorts of about ``cohort_pages`` pages, fewer if they are large, and
-    each cohort induces its own wrapper. So every page takes part, and no task holds a whole host.
+    What is template is counted over all different pages of the host. To find the main region, these
+    are dealt as outlines into cohorts of about ``cohort_pages``, fewer if the outlines are large,
+    and aligned there. So every page takes part, copies take no room, and no task holds a host.
 
     Null or empty html gives the empty text, and html of any length is read whole. Pages without a
     URL form one host. A page that is alone in its host has no template. Copies of a page count once
     as evidence, and repeated rows each get their result. No pages give no rows, and other columns
     are ignored.
     """
-    bound_batches(pages.sparkSession)
+    spark, url = pages.sparkSession, F.col("url").cast("string")
     html = F.make_valid_utf8(text_of("html")).alias("html")
-    url = F.col("url").cast("string")
     pages = pages.select("page_id", url, html, host_of(url).alias("host"))
-    needed = F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / COHORT_BYTES)
-    hosts = pages.groupBy("host").agg(F.ceil(needed).alias("cohorts")).where("cohorts > 1")
-    pages = lookup_join(pages, materialize(hosts, "hosts"), ["host"])
-
-    # Identical rows all fall into one cohort, which therefore holds them as one row with a count.
-    cohort = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("cohorts", F.lit(1)))
-    rows = pages.withColumn("cohort", cohort).repartition("host", "cohort")
-    rows = rows.groupBy("host", "cohort", "page_id", "url", "html").count()
-    id_type = pages.schema["page_id"].dataType.simpleString()
-    returns = f"page_id {id_type}, url string, count bigint, text string, n_aligned int"
-    extracted = rows.groupBy("host", "cohort").applyInArrow(_extract_cohort, returns)
-    repeats = F.explode(F.array_repeat(F.lit(True), F.col("count").cast("int")))
+    pages = pages.withColumn("digest", digest_of(F.col("html")))
+
+    outline = batch_function(spark, lambda: _outline_pages, OUTLINED)(F.col("html"))
+    outlined = pages.select("host", "digest", outline.alias("page"))
+    outlined = outlined.select("host", "digest", "page.*")
+    outlined = outlined.withColumn("outline_digest", digest_of(F.col("outline")))
+    outlined, same_outline = materialize(outlined, "outlined"), ["host", "outline_digest"]
+    outlines = materialize(outlined.drop("digest").dropDuplicates(same_outline), "outlines")
+    hosts = materialize(_host_templates(outlines, cohort_pages), "hosts")
+
+    dealt = lookup_join(outlines.drop("runs"), hosts, ["host"])
+    dealt = dealt.withColumn("cohort", F.pmod(F.xxhash64("outline_digest"), F.col("cohorts")))
+    choices = dealt.groupBy("host", "cohort").applyInArrow(_align_cohort, CHOICES)
+    variants = outlined.select(*same_outline, "digest").distinct()
+    choices = lookup_join(
+        variants, choices, same_outline, shaped_like=outlined, may_broadcast=False
+    )
+    choices = materialize(choices.drop("outline_digest"), "choices")
+
+    # Lists of positions are far larger in memory than in their files, so they are never broadcast.
+    pages = lookup_join(
+        pages, choices, ["host", "digest"], shaped_like=outlined, may_broadcast=False
+    )
+    release(outlined, outlines, hosts)
+    text = batch_function(spark, lambda: _chosen_texts, "string")(F.col("html"), F.col("positions"))
     n_chars = F.length("text").cast("long").alias("n_chars")
-    extracted = extracted.withColumn("repeat", repeats)
-    return extracted.select("page_id", "url", "text", n_chars, "n_aligned")
+    return pages.withColumn("text", text).select("page_id", "url", "text", n_chars, "n_aligned")
+
+
+def _outline_pages(htmls: pa.Array) -> list[tuple]:
+    pages, found = htmls.to_pylist(), {}
+    for html in set(pages):
+        text_key = mark_blocks(tree := parse(html))
+        found[html] = write_outline(tree), text_key, list(run_sizes(tree).items())
+    return [found[html] for html in pages]
 
 
-def _extract_cohort(pages: pa.Table) -> pa.Table:
-    pages = pages.sort_by("html")
-    trees = [parse(html) for html in pages["html"].to_pylist()]
-    wrapper = Wrapper(trees)
-    texts = pa.array(["\n\n".join(wrapper.article(tree)) for tree in trees], pa.string())
+def _host_templates(outlines: DataFrame, cohort_pages: int) -> DataFrame:
+    """Per host: its ``cohorts``, its ``pages`` of different text, and their ``common`` blocks.
+
+    A common block is on over half the pages, so they number less than twice an average page's.
+    """
+    size = F.sum(F.octet_length("outline"))
+    has_text = F.size("runs") > 0
+    hosts = outlines.groupBy("host").agg(
+        F.ceil(F.greatest(F.count("*") / cohort_pages, size / COHORT_BYTES)).alias("cohorts"),
+        F.count_distinct(F.when(has_text, F.col("text_key"))).alias("pages"),
+    )
+    repeated = (
+        outlines.groupBy("host", "text_key")
+        .agg(F.min_by("runs", "outline_digest").alias("runs"))
+        .select("host", F.inline("runs"))
+        .groupBy("host", "key")
+        .agg(F.count("*").alias("count"), F.sum("chars").alias("chars"))
+        .where("count > 1")
+    )
+    common = (
+        lookup_join(repeated, hosts, ["host"], shaped_like=outlines)
+        .where(F.col("count") >= TEMPLATE_SHARE * F.col("pages"))
+        .groupBy("host")
+        .agg(F.collect_list(F.struct("key", "count", "chars")).alias("common"))
+    )
+    return hosts.join(common, "host", "left")
+
+
+def _align_cohort(pages: pa.Table) -> pa.Table:
+    pages = pages.sort_by("outline")
+    evidence = Evidence(pages["pages"][0].as_py(), Counter(), Counter())
+    for block in pages["common"][0].as_py() or []:
+        evidence.counts[block["key"]] = block["count"]
+        evidence.run_chars[block["key"]] = block["chars"]
+    trees = [read_outline(outline) for outline in pages["outline"].to_pylist()]
+    wrapper = Wrapper(trees, pages["text_key"].to_pylist(), evidence)
+    positions = pa.array([wrapper.positions(tree) for tree in trees], pa.list_(pa.int32()))
     aligned = pa.repeat(pa.scalar(wrapper.root.pages, pa.int32()), len(trees))
-    own = pages.select(["page_id", "url", "count"])
-    return own.append_column("text", texts).append_column("n_aligned", aligned)
+    own = pages.select(["host", "outline_digest"])
+    return own.append_column("positions", positions).append_column("n_aligned", aligned)
+
+
+def _chosen_texts(htmls: pa.Array, positions: pa.Array) -> list[str]:
+    pages = htmls.to_pylist()
+    blocks = {html: blocks_of(parse(html)) for html in set(pages)}
+    chosen = zip(pages, positions.to_pylist())
+    return ["\n\n".join(blocks[html][at] for at in wanted) for html, wanted in chosen]
+
+
+def _chars(marks: list[Mark]) -> int:
+    return sum(mark.chars for mark in marks)
+
+
+class Evidence(NamedTuple):
+    """A host's different pages; by block key, how many have it and the size of its runs in them."""
+
+    pages: int
+    counts: Counter[int]
+    run_chars: Counter[int]
+
+
+def _evidence_in(trees: list[Node], text_keys: list[int]) -> Evidence:
+    pages = {key: sizes for key, sizes in zip(text_keys, map(run_sizes, trees)) if sizes}
+    evidence = Evidence(len(pages), Counter(), Counter())
+    for sizes in pages.values():
+        evidence.counts.update(sizes.keys())
+        evidence.run_chars.update(sizes)
+    return evidence
 
 
 class Slot:
     """A place in a host's layout: the pages that fill it, and their blocks."""
 
     def __init__(self, label: str) -> None:
-        self.label, self.pages, self.chars, self.content_chars = label, 0, 0, 0
+        self.label, self.pages, self.content_chars = label, 0, 0
         self.children: list[Slot] = []
-        self.blocks: Counter[str] = Counter()
+        self.keys: set[int] = set()
 
 
 def match_trees(slot: Slot, node: Node) -> tuple[int, Pairs]:
@@ -104,37 +189,52 @@ def match_trees(slot: Slot, node: Node) -> tuple[int, Pairs]:
                     best = (above[j][0] + size, [*above[j][1], (i, j, inner)])
             row.append(best)
     size, pairs = row[-1]
-    return size + 1 + bool(node.blocks and node.blocks[0] in slot.blocks), pairs
+    return size + 1 + bool(node.marks and node.marks[0].key in slot.keys), pairs
 
 
 class Wrapper:
-    """The merged layout of some pages, and what is content in each of them."""
+    """The merged layout of some pages, and what is content in each of them.
+
+    Parsed trees are taken to be a whole host. Outlines come with the keys of their texts and with
+    the evidence of the host that they are part of.
+    """
 
-    def __init__(self, trees: list[Node]) -> None:
+    def __init__(
+        self,
+        trees: list[Node],
+        text_keys: list[int] | None = None,
+        evidence: Evidence | None = None,
+    ) -> None:
+        text_keys = text_keys or [mark_blocks(tree) for tree in trees]
+        self.evidence = evidence or _evidence_in(trees, text_keys)
         self.root = Slot("body")
         self.slots: dict[Node, Slot] = {}
-        self.content: dict[Node, list[str]] = {}
-        seen = {()}
-        for tree in trees:
-            text = tuple(block for leaf in tree.leaves() for block in leaf.blocks)
-            self._merge(self.root, tree, match_trees(self.root, tree)[1], text not in seen)
-            seen.add(text)
+        self.content: dict[Node, list[Mark]] = {}
+        seen = set()
+        for tree, key in zip(trees, text_keys):
+            is_evidence = key not in seen and any(tree.leaves())
+            self._merge(self.root, tree, match_trees(self.root, tree)[1], is_evidence)
+            seen.add(key)
         for tree in trees:
             self._find_content(tree)
 
-    def article(self, node: Node) -> list[str]:
-        """The content blocks of the page's main region."""
+    def positions(self, node: Node) -> list[int]:
+        """Where in the page the content blocks of its main region stand."""
         while (inner := self._main_child(node)) is not None:
             node = inner
-        return self.content[node]
+        return [mark.position for mark in self.content[node]]
+
+    def article(self, tree: Node) -> list[str]:
+        """The content blocks of a parsed page's main region."""
+        blocks = blocks_of(tree)
+        return [blocks[position] for position in self.positions(tree)]
 
     def _merge(self, slot: Slot, node: Node, pairs: Pairs, is_evidence: bool) -> None:
         """Record the node in its slot, and give each child that matched nothing a new slot."""
         self.slots[node] = slot
         if is_evidence:
             slot.pages += 1
-            slot.chars += sum(map(len, node.blocks))
-            slot.blocks.update(set(node.blocks))
+            slot.keys.update(mark.key for mark in node.marks)
         matched = {j: (slot.children[i], inner) for i, j, inner in pairs}
         position = 0
         for j, child in enumerate(node.children):
@@ -144,27 +244,29 @@ class Wrapper:
             position = slot.children.index(place, position) + 1
             self._merge(place, child, inner, is_evidence)
 
-    def _find_content(self, node: Node) -> list[str]:
+    def _find_content(self, node: Node) -> list[Mark]:
         if node.tag == PROSE:
-            blocks = self._varying(self.slots[node], node.blocks)
+            marks = self._varying(node.marks)
         else:
-            blocks = [block for child in node.children for block in self._find_content(child)]
-        if not blocks and node.tag == "article" and "h1" in node.landmarks:
+            marks = [mark for child in node.children for mark in self._find_content(child)]
+        if not marks and node.tag == "article" and "h1" in node.landmarks:
             # One article that is published on most pages is still their content.
-            blocks = [block for leaf in node.leaves() for block in leaf.blocks]
-        self.content[node] = blocks
-        self.slots[node].content_chars += sum(map(len, blocks))
-        return blocks
+            marks = [mark for leaf in node.leaves() for mark in leaf.marks]
+        self.content[node] = marks
+        self.slots[node].content_chars += _chars(marks)
+        return marks
 
-    def _varying(self, slot: Slot, blocks: list[str]) -> list[str]:
-        if all(slot.blocks[block] >= max(2, TEMPLATE_SHARE * self.root.pages) for block in blocks):
+    def _varying(self, marks: list[Mark]) -> list[Mark]:
+        pages, counts, run_chars = self.evidence
+        if all(counts[mark.key] >= max(2, TEMPLATE_SHARE * pages) for mark in marks):
             return []
-        needed = max(EMBEDDED_PAGES, EMBEDDED_SHARE * self.root.pages)
-        constant = {block for block in blocks if slot.blocks[block] >= needed}
-        # A slot that is mostly constant, but not wholly, holds near copies of one article.
-        if 2 * sum(map(len, constant)) * slot.pages > slot.chars:
-            return blocks
-        return [block for block in blocks if block not in constant]
+        needed = max(EMBEDDED_PAGES, EMBEDDED_SHARE * pages)
+        constant = {mark.key: mark.chars for mark in marks if counts[mark.key] >= needed}
+        usual_chars = max((run_chars[key] / counts[key] for key in constant), default=0)
+        # A run that is mostly constant, but not wholly, holds near copies of one article.
+        if 2 * sum(constant.values()) > usual_chars:
+            return marks
+        return [mark for mark in marks if mark.key not in constant]
 
     def _main_child(self, node: Node) -> Node | None:
         """The child that holds the whole article, unless the article is spread over several."""
@@ -185,6 +287,8 @@ class Wrapper:
         """Whether a sibling is the headline, loose prose or another section of the main region."""
         if "h1" in main.landmarks:
             return other.label == main.label and other.tag == "section"
-        is_layout = 1 < self.slots[other].pages == self.slots[main].pages
+        pages, host = self.slots[main].pages, self.evidence
+        recurs = pages > 1 or host.counts[main.group_key] >= max(2, TEMPLATE_SHARE * host.pages)
+        is_layout = recurs and self.slots[other].pages == pages
         is_section = other.label == main.label and (other.tag == "section" or not is_layout)
         return "h1" in other.landmarks or is_section or bool({other.tag, main.tag} & {PROSE, *FLOW})

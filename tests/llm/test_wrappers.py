@@ -44,6 +44,20 @@ def test_the_template_is_learned_from_the_host_in_bounded_cohorts(spark, as_if_l
     assert "Sign up for more!" in texts_of([unmarked_page(0)])[0]
 
 
+def test_copies_of_one_page_do_not_thin_out_the_evidence(spark, as_if_large):
+    seeds = [*range(12), *[1] * 3000]
+    rows = [(n, f"https://a.test/{n}", unmarked_page(seed)) for n, seed in enumerate(seeds)]
+    found = extract_main_text(from_rows(spark, rows, PAGES.schema))
+    expected = [(n, "\n\n".join(article(seed)), 12) for n, seed in enumerate(seeds)]
+    assert_rows(found.select("page_id", "text", "n_aligned"), expected)
+
+
+def test_the_whole_host_decides_the_template_however_small_its_cohorts(spark):
+    rows = [(n, f"https://a.test/{n}", unmarked_page(n)) for n in range(20)]
+    found = extract_main_text(from_rows(spark, rows, PAGES.schema), cohort_pages=1)
+    assert_rows(found.select("page_id", "text"), [(n, "\n\n".join(article(n))) for n in range(20)])
+
+
 def test_odd_pages(spark):
     long = [line(n, 6) for n in range(20_000)]
     cases = [
