@@ -49,8 +49,7 @@ IMPLIED_ENDS = {
 FRAMES = {"div", "section", "article", "form"}
 LINK_LISTS = {"ul", "ol", "div", "section", "table"}
 MAX_LINK_SHARE = 0.75
-# Wider or deeper elements become one run of blocks, which bounds the cost of matching trees.
-MAX_CHILDREN = 64
+# The runs of deeper elements become siblings, which bounds the recursion over a tree.
 MAX_DEPTH = 64
 
 
@@ -109,6 +108,13 @@ def _drop_furniture(node: Node, page_chars: int) -> None:
         node.landmarks |= child.landmarks
 
 
+def _paragraph(element: Node, run: Node) -> Node:
+    """A run as a paragraph with its element's label, which keeps it apart from the runs around."""
+    paragraph = Node("p", element.label)
+    paragraph.children.append(run)
+    return paragraph
+
+
 class _Builder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -203,7 +209,9 @@ class _Builder(HTMLParser):
         else:
             parent.landmarks |= node.landmarks
         is_plain = node.label in FLOW and all(child.tag == PROSE for child in node.children)
-        if is_plain or len(self.path) > MAX_DEPTH or len(parent.children) >= MAX_CHILDREN:
+        if is_plain:
             parent.add_blocks([block for leaf in node.leaves() for block in leaf.blocks])
+        elif len(self.path) > MAX_DEPTH:
+            parent.children += [_paragraph(node, c) if c.tag == PROSE else c for c in node.children]
         else:
             parent.children.append(node)

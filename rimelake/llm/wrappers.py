@@ -9,6 +9,7 @@ article; the others are its changing surroundings.
 from __future__ import annotations
 
 from collections import Counter
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,6 +27,8 @@ from rimelake.sources.scratch import materialize, release
 ship_with_tasks(__name__)
 
 COHORT_BYTES = 4 << 20
+# Long lists of siblings are matched so many at a time, which keeps the cost linear.
+WINDOW = 64
 # A whole run of blocks is template if this share of the pages, and two at least, have it.
 TEMPLATE_SHARE = 0.6
 # Articles share single lines by chance, so a block amid varying ones needs more evidence.
@@ -49,6 +52,9 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
     are dealt as outlines into cohorts of about ``cohort_pages``, fewer if the outlines are large,
     and aligned there. So every page takes part, copies take no room, and no task holds a host.
 
+    Template is removed at any width and depth, but the main region is narrowed down only within the
+    outer ``MAX_DEPTH`` levels of a page.
+
     Null or empty html gives the empty text, and html of any length is read whole. Pages without a
     URL form one host. A page that is alone in its host has no template. Copies of a page count once
     as evidence, and repeated rows each get their result. No pages give no rows, and other columns
@@ -176,20 +182,40 @@ class Slot:
 def match_trees(slot: Slot, node: Node) -> tuple[int, Pairs]:
     """The size of the largest matching that keeps order and ancestry, and its pairs of children.
 
-    Equal text counts as one more match, which tells apart siblings that have the same label.
+    Equal text counts as one more match, which tells apart siblings that have the same label. If
+    both have over two windows of children, these are matched window by window from both ends.
     """
-    row: list[tuple[int, Pairs]] = [(0, [])] * (len(node.children) + 1)
-    for i, place in enumerate(slot.children):
-        above, row = row, row[:1]
-        for j, child in enumerate(node.children):
-            best = above[j + 1] if above[j + 1][0] >= row[j][0] else row[j]
-            if place.label == child.label:
-                size, inner = match_trees(place, child)
-                if above[j][0] + size > best[0]:
-                    best = (above[j][0] + size, [*above[j][1], (i, j, inner)])
+    size, pairs = 1 + bool(node.marks and node.marks[0].key in slot.keys), []
+    if not (fewest := min(len(slot.children), len(node.children))):
+        return size, pairs
+    per_end = (fewest - 1) // (2 * WINDOW)
+    windows = _windows(len(slot.children), per_end), _windows(len(node.children), per_end)
+    for places, children in zip(*windows):
+        more, matched = _match_children(slot, node, places, children)
+        size += more
+        pairs += matched
+    return size, pairs
+
+
+def _windows(count: int, per_end: int) -> list[range]:
+    """So many full windows at either end of a list, and what lies between them."""
+    reach = per_end * WINDOW
+    bounds = [*range(0, reach + 1, WINDOW), *range(count - reach, count + 1, WINDOW)]
+    return [range(*ends) for ends in pairwise(bounds)]
+
+
+def _match_children(slot: Slot, node: Node, places: range, children: range) -> tuple[int, Pairs]:
+    row: list[tuple[int, Pairs]] = [(0, [])] * (len(children) + 1)
+    for i in places:
+        above, row, place = row, row[:1], slot.children[i]
+        for at, j in enumerate(children):
+            best = above[at + 1] if above[at + 1][0] >= row[at][0] else row[at]
+            if place.label == node.children[j].label:
+                size, inner = match_trees(place, node.children[j])
+                if above[at][0] + size > best[0]:
+                    best = (above[at][0] + size, [*above[at][1], (i, j, inner)])
             row.append(best)
-    size, pairs = row[-1]
-    return size + 1 + bool(node.marks and node.marks[0].key in slot.keys), pairs
+    return row[-1]
 
 
 class Wrapper:

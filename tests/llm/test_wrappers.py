@@ -105,3 +105,16 @@ def test_text_that_articles_share_is_not_template(articles):
         for n, (title, *rest) in enumerate(articles)
     ]
     assert texts_of(pages) == articles
+
+
+@pytest.mark.parametrize("depth", [1, 80])
+@pytest.mark.parametrize("paragraph", ["<div>{}</div>", "<p class=text>{}</p>"])
+def test_a_constant_footer_goes_however_wide_or_deep_the_page(paragraph, depth):
+    lengths = [3, 70, 4, 300, 5, 450, 6]
+    articles = [[line(f"{length} {n}", 8) for n in range(length)] for length in lengths]
+    footers = ["<div>Printed on bytes</div>"] * 6 + [""]
+    pages = [
+        "<div>" * depth + "".join(map(paragraph.format, blocks)) + footer
+        for blocks, footer in zip(articles, footers)
+    ]
+    assert texts_of(pages) == articles
