@@ -31,6 +31,9 @@ PRIVATE_KEY = (
     r"(?:[\w\s+/=:,\\]*(?:-(?=\w)[\w\s+/=:,\\]*)*-----END [A-Z ]{0,40}-----"
     rf"|(?:{LINE_BREAK}(?:[A-Za-z0-9+/=]{{20,}}|[A-Za-z0-9+/=]+(?=[\r\n\\]|$)))*)"
 )
+ASSIGNED = rf"""{CREDENTIAL_NAME}["']?[ \t]*(?:=>|:=|[:=])[ \t]*"""
+# From an opening quote to the closing one on its line, which is not escaped.
+QUOTED = "|".join(rf"(?<={quote})(?:[^{quote}\\\n]|\\.)+(?={quote})" for quote in "\"'")
 # Each rule's first group is the candidate. The rules are generous; the forest does the judging.
 RULES = {
     kind: re.compile(pattern.encode())
@@ -38,8 +41,9 @@ RULES = {
         "private_key": f"({PRIVATE_KEY})",
         "issued_token": rf"\b({ISSUED_TOKEN})",
         "url_password": r"://[^\s/:@]*:([^\s/@]{4,})@",
-        "assignment": rf"""{CREDENTIAL_NAME}["']?[ \t]*(?:=>|:=|[:=])[ \t]*"""
-        r"""["']?([^\s"',;]{8,})""",
+        "assignment": rf"""{ASSIGNED}["']?([^\s"',;]+)""",
+        # Looking ahead leaves an assignment within the quotes to be found as well.
+        "quoted_assignment": rf"""{ASSIGNED}["'](?=({QUOTED}))""",
         "long_token": r"([\w+/-]{20,}={0,2})",
     }.items()
 }
@@ -54,6 +58,7 @@ CREDENTIAL_WORDS = frozenset(
     "password passwd passphrase pwd secret token credential credentials key apikey auth"
     " authorization bearer".split()
 )
+PASSWORD_WORDS = frozenset("password passwd passphrase pwd".split())
 IDENTIFIER_WORDS = frozenset(
     "commit sha md hash digest checksum etag revision uuid id trace request build integrity"
     " public cache sort primary".split()
@@ -100,6 +105,7 @@ def features(value: str, before: str, after: str, path: str, dictionary: frozens
     shares = [count / size for count in Counter(value).values()]
     line = before.rpartition("\n")[2]
     earlier, later = _words(line)[-3:], _words(after.partition("\n")[0])[:3]
+    is_password = not PASSWORD_WORDS.isdisjoint(earlier[-1:])
     return [
         len(value),
         -sum(share * math.log2(share) for share in shares),
@@ -114,6 +120,9 @@ def features(value: str, before: str, after: str, path: str, dictionary: frozens
         any(word in value.lower() for word in EXAMPLE_WORDS if word not in ("test", "tests")),
         not CREDENTIAL_WORDS.isdisjoint(earlier[-1:]),
         not CREDENTIAL_WORDS.isdisjoint(earlier),
+        not CREDENTIAL_WORDS.isdisjoint(_words(value)),
+        is_password,
+        is_password and line.endswith(('"', "'")) and after.startswith(line[-1]),
         not IDENTIFIER_WORDS.isdisjoint(earlier[-2:]),
         not EXAMPLE_WORDS.isdisjoint(earlier + later),
         bool(re.search(r"""[:=>]\s*["']?$""", line)),

@@ -26,11 +26,15 @@ ISSUED = (
 # Names of settings that hold credentials, and of those that hold harmless random strings.
 SECRET_NAMES = "token api_key apiKey secret client_secret access_token password db_passwd".split()
 HARMLESS_NAMES = "commit sha256 md5 checksum etag request_id uuid cache_key public_key".split()
+PASSWORD_NAMES = "password passwd passphrase pwd db_password adminPassword".split()
+LABEL_NAMES = "key token sort_key cache_key".split()
 ASSIGNMENTS = (('{} = "', '"'), ("{}=", ""), ("{}: ", ""), ('"{}": "', '",'), ("{} = '", "'"))
 PLACEHOLDERS = (
     "your_{}_here", "<insert-{}>", "${{{}}}", "{{{{{}}}}}", "example-{}-123", "dummy_{}",
     "settings.{}", "get_{}()", "os.environ[", "changeme", "[REDACTED]",
 )
+LITERALS = "true false None null nil str string 0 1 42 -1 { [ ( | = > - ... *** x".split()
+PROMPTS = ("Enter your {}", "{} is required", "Wrong {}, try again", " + {} + ", "New {}")
 FILLERS = ("X", "x", "0", "*", "1234567890", "EXAMPLE", "abcdefgh")
 SETTINGS_PATHS = (".env", "config/production.yml", "deploy/secrets.json", "app/settings.py")
 EXAMPLE_PATHS = ("README.md", "docs/tutorial.html", "tests/user.json", "examples/client.py")
@@ -59,7 +63,7 @@ class _Maker:
 
     def secret(self) -> tuple[str, str, str]:
         """What stands before a credential, the credential, and what follows it."""
-        match self.random.randrange(10):
+        match self.random.randrange(13):
             case 0 | 1:
                 prefix, alphabet, length = self.random.choice(ISSUED)
                 return self._anywhere(prefix + self._draw(alphabet, length, length))
@@ -76,11 +80,19 @@ class _Maker:
                 return lead_in, self._token(), ""
             case 5:
                 return self._assigned(SECRET_NAMES, self._password())
+            case 6:
+                return self._assigned(PASSWORD_NAMES, self._short_password())
+            case 7:
+                return self._quoted(PASSWORD_NAMES, self._phrase())
+            case 8:
+                parts = self._password(), self._draw(LETTERS_AND_DIGITS, 1, 8)
+                value = self.random.choice(",; ").join(self.random.sample(parts, 2))
+                return self._quoted(SECRET_NAMES + PASSWORD_NAMES, value)
         return self._assigned(SECRET_NAMES, self._token())
 
     def false_alarm(self) -> tuple[str, str, str]:
         """The same for a string that a rule finds although it is no credential."""
-        match self.random.randrange(10):
+        match self.random.randrange(13):
             case 0 | 1:
                 return self._assigned(HARMLESS_NAMES, self._token())
             case 2:
@@ -97,6 +109,18 @@ class _Maker:
                 return self._assigned(SECRET_NAMES, self.random.choice((value, value.upper())))
             case 6:
                 return self._assigned(SECRET_NAMES, self._compound(8))
+            case 7:
+                value = self.random.choice(self.random.choice((LITERALS, self.words)))
+                name = self.random.choice(SECRET_NAMES + PASSWORD_NAMES + LABEL_NAMES)
+                return name + self.random.choice((": ", " = ", "=")), value, ""
+            case 8:
+                return self._quoted(LABEL_NAMES, self._phrase())
+            case 9:
+                prompt = self.random.choice(PROMPTS).format(self.random.choice(PASSWORD_NAMES))
+                before, _, after = self._quoted(PASSWORD_NAMES, prompt)
+                # The first word within the quotes is a candidate too.
+                value = self.random.choice((prompt, prompt.partition(" ")[0] or prompt))
+                return before, value, prompt.removeprefix(value) + after
         return "", self._compound(20), ""
 
     def prose(self) -> str:
@@ -109,6 +133,10 @@ class _Maker:
         opening, closing = self.random.choice(ASSIGNMENTS)
         return opening.format(self.random.choice(names)), value, closing
 
+    def _quoted(self, names: Sequence[str], value: str) -> tuple[str, str, str]:
+        opening, closing = self.random.choice([pair for pair in ASSIGNMENTS if pair[1]])
+        return opening.format(self.random.choice(names)), value, closing
+
     def _token(self) -> str:
         if self.random.random() < 0.1:
             return str(uuid.UUID(int=self.random.getrandbits(128), version=4))
@@ -118,6 +146,16 @@ class _Maker:
     def _password(self) -> str:
         return self._draw(LETTERS_AND_DIGITS + string.digits + "!#%&*_-", 8, 20)
 
+    def _short_password(self) -> str:
+        numbered = self.random.choice(self.words) + self._draw(string.digits, 1, 4)
+        return self.random.choice((numbered, self._password()[: self.random.randint(4, 7)]))
+
+    def _phrase(self) -> str:
+        """A few words, some of which are in no dictionary."""
+        words = self.random.choices(self.words, k=4)
+        words += [self._draw(string.ascii_lowercase, 3, 8) for _ in range(4)]
+        return " ".join(self.random.sample(words, self.random.randint(1, 6)))
+
     def _compound(self, least: int) -> str:
         """An identifier, a path or a long word."""
         joint, parts = self.random.choice(("", "", "_", "-", "/")), []

@@ -55,6 +55,31 @@ def test_unseen_secrets_are_masked_and_look_alikes_are_not(spark, scanner):
     assert np.mean(right[: len(secrets)]) >= 0.98 and np.mean(right[len(secrets) :]) >= 0.98
 
 
+def test_short_and_quoted_passwords_are_masked_whole(spark, scanner):
+    # These passwords are made up for the test.
+    secrets = [
+        ('password = "{}"', "hunter2"),
+        ("pwd={}", "x7Qp2"),
+        ('passphrase = "{}"', "correct horse battery"),
+        ('password = "{}"', "Xk29fhs1,Qz7"),
+        ("secret: '{}', user: 'ann'", 'Xk2;9f"hs1 Qz7'),
+        ('"password": "{}"', r"Xk29\"fhs1Qz7"),
+        ('password = "{} and no closing quote', "Xk29fhs1Qz7"),
+    ]
+    harmless = [
+        'password = ""',
+        "password = None",
+        "if token == 5:",
+        "the key: it works",
+        'sort_key = "last name"',
+        '"password": "Please type your password"',
+    ]
+    cases = [(frame.format(value), frame.format(MASK)) for frame, value in secrets]
+    cases += [(text, text) for text in harmless]
+    found = scanner.redact(documents(spark, [(n, text) for n, (text, _) in enumerate(cases)]))
+    assert_rows(found.select("doc_id", "text"), [(n, text) for n, (_, text) in enumerate(cases)])
+
+
 def test_odd_rows_pass_through_and_the_end_of_a_long_text_is_searched(spark, scanner):
     long = prose("long", 50_000) + ' token = "{}"'
     docs = documents(spark, [*odd_documents(), (1, long.format(made_up(1, HEX, 40)), None, None)])
