@@ -1,14 +1,15 @@
 """Using nearby stations to fill and to check a station's readings.
 
-Where stations are sparse, a station's days are joined with the month sheets of those around it.
+Where stations are sparse, a station's days are compared with the month sheets of those around it.
 Where they crowd together, the same answers come from searches over whole cells of stations.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +17,10 @@ from rimelake.operators.crowds import cover_crowds, nearest_in_crowds
 from rimelake.operators.joins import lookup_join, union_all
 from rimelake.operators.middles import middle_values
 from rimelake.operators.proximity import CROWD, Neighbourhoods, in_areas
+from rimelake.operators.sizing import in_small_tasks, small_tasks
+from rimelake.shipping import ship_with_tasks
 from rimelake.sources.scratch import materialize
+from rimelake.weather.blocks import Block, day_numbers, deal_blocks, map_blocks
 from rimelake.weather.daily import (
     STATION_DAY,
     STATION_MONTH,
@@ -26,10 +30,13 @@ from rimelake.weather.daily import (
     with_slots,
 )
 
+ship_with_tasks(__name__)
+
 NEIGHBOUR_RADIUS_M = 50_000
 AREA_MONTH = ["home", "month_start"]
 # In a crowd, temperatures are counted in bands, of which this many span the tolerance.
 BANDS = 8
+MEDIANS = "station_id string, date date, temp double, neighbours bigint, neighbour_median double"
 
 _join_unpacked = partial(lookup_join, how="inner", may_broadcast=False)
 
@@ -82,14 +89,18 @@ def suspect_temperatures(
     if tolerance <= 0:
         raise ValueError("the tolerance must be above zero")
     near = Neighbourhoods(stations, "station_id", radius_m, crowd)
-    sheets = materialize(temperature_sheets(observations).join(near.points, "station_id"), "sheets")
-    medians = _medians_by_pairs(near, sheets, tolerance, min_neighbours)
-    if near.has_crowds():
-        medians = medians.unionByName(_medians_in_crowds(near, sheets, tolerance))
-    return (
+    with small_tasks(observations):
+        sheets = materialize(temperature_sheets(observations), "sheets")
+        medians = _medians_by_pairs(near, sheets, tolerance, min_neighbours)
+        if near.has_crowds():
+            placed = sheets.join(near.points.where("near_crowd"), "station_id")
+            placed = materialize(placed, "sheets")
+            medians = medians.unionByName(_medians_in_crowds(near, placed, tolerance))
+    return in_small_tasks(
         medians.withColumn("neighbours", F.col("neighbours").cast("int"))
         .withColumn("delta", F.col("neighbour_median") - F.col("temp"))
-        .where((F.col("neighbours") >= min_neighbours) & (F.abs("delta") > tolerance))
+        .where((F.col("neighbours") >= min_neighbours) & (F.abs("delta") > tolerance)),
+        "suspects",
     )
 
 
@@ -104,39 +115,24 @@ def _donors_in_crowds(near: Neighbourhoods, gaps: DataFrame, sheets: DataFrame)
 def _medians_by_pairs(
     near: Neighbourhoods, sheets: DataFrame, tolerance: float, min_neighbours: int
 ) -> DataFrame:
-    """Medians for the suspects outside crowds; only they are paired with their neighbours.
-
-    At least half of a suspect's neighbours are far off on one side. They are all in its area, and
-    the rest of its tile are neighbours for certain, so sorting each area's days finds the suspects.
-    """
-    in_area = sheets.withColumn("area", F.explode("sparse_areas"))
-    in_area = in_area.select(*STATION_MONTH, "area", "home", "tile", "temp")
-    # Numbers sort faster than names. Areas with equal hashes would merely yield more suspects.
-    area_day = ["area_hash", "month_start", "slot"]
-    days = days_of(
-        in_area.withColumn("area_hash", F.xxhash64("area")).repartition(*area_day[:2]), "temp"
-    )
-    rising, gap = Window.partitionBy(area_day).orderBy("temp"), math.ceil(tolerance) - 1
-
-    def readings_up_to(offset: int) -> Column:
-        return F.count("*").over(rising.rangeBetween(Window.unboundedPreceding, offset))
-
-    above = readings_up_to(Window.unboundedFollowing) - readings_up_to(gap)
-    days = days.withColumn("far", F.greatest(readings_up_to(-gap), above))
-    certain = F.count("*").over(Window.partitionBy(*area_day, "area", "tile")) - 1
-    suspects = (
-        days.withColumn("certain", F.greatest(certain, F.lit(min_neighbours)))
-        .where("area = home AND 2 * far >= certain")
-        .select(*STATION_DAY, "month_start", "slot", "temp")
-        .join(near.points, "station_id")
-    )
-    near_temp = F.col("near_temp")[F.col("slot")]
-    return (
-        near.pairs(suspects, sheets, ["month_start"], near_id="station_id", near_temp="temp")
-        .where(F.col("near_id") != F.col("station_id"))
-        .groupBy(*STATION_DAY, "temp")
-        .agg(F.count(near_temp).alias("neighbours"), F.median(near_temp).alias("neighbour_median"))
-    )
+    """Medians for the suspects outside crowds, where a station's neighbours are bounded."""
+
+    def suspects_of(block: Block) -> Iterator[tuple]:
+        for station in block.stations():
+            around = block.temps[station.near_rows]
+            counts = np.count_nonzero(~np.isnan(around), axis=0)
+            far = np.count_nonzero(np.abs(around - station.temps) > tolerance, axis=0)
+            months, slots = np.nonzero((2 * far >= counts) & (counts >= max(min_neighbours, 1)))
+            rising, counts = np.sort(around[:, months, slots], axis=0), counts[months, slots]
+            low, high = rising[[(counts - 1) // 2, counts // 2], np.arange(len(counts))]
+            dates = day_numbers(station.months[months], slots)
+            columns = dates, station.temps[months, slots], counts, (low + high) / 2
+            for row in zip(*(column.tolist() for column in columns)):
+                yield station.number, *row
+
+    pairs = near.pairs(near.points, near.points, [], neighbour_id="station_id")
+    pairs = pairs.where("neighbour_id != station_id").select("station_id", "neighbour_id")
+    return map_blocks(deal_blocks(near.points, pairs), sheets, suspects_of, MEDIANS)
 
 
 def _medians_in_crowds(near: Neighbourhoods, sheets: DataFrame, tolerance: float) -> DataFrame:

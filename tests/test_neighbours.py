@@ -13,7 +13,7 @@ from rimelake.weather.neighbours import borrow_precipitation, suspect_temperatur
 from rimelake.weather.systems import find_rain_systems
 from tests import expectations
 from tests.awkward import PLACES
-from tests.support import assert_matches_sql, assert_rows, day, write_lake
+from tests.support import assert_matches_sql, assert_rows, day, rows_moved, write_lake
 
 # So low that the town of the lake below is a crowd, while its outskirts and other places aren't.
 SMALL_CROWD = 60
@@ -86,3 +86,22 @@ def test_a_radius_of_zero_pairs_only_equal_places(spark):
     near = Neighbourhoods(from_rows(spark, points, POINT_SCHEMA), "id", 0)
     pairs = near.pairs(near.points, near.points, [], other="id").where("id < other")
     assert_rows(pairs.select("id", "other", "distance_m"), [(1, 2, 0)])
+
+
+def test_suspect_days_are_judged_without_being_shuffled(spark, tmp_path, as_if_large):
+    chance = random.Random(2)
+    stations = [(f"S{n}", None, None, 10 + n / 40, 20.0, None) for n in range(24)]
+    weather = [
+        (station[0].encode(), day("1969-01-01", n), chance.randrange(600), 0)
+        for station in stations
+        for n in range(900)
+    ]
+    lake = write_lake(tmp_path / "lake", weather=weather, stations=stations)
+    moved = rows_moved(spark, tmp_path, lambda: neighbours.propose_corrections(spark, lake))
+    assert moved["shuffled"] < len(weather) / 4
+    found = neighbours.propose_corrections(spark, lake)
+    assert_matches_sql(found, lake, neighbours.PROPOSE_CORRECTIONS_SQL)
+
+
+def test_medians_where_neighbours_lie_in_several_blocks(town, town_lake):
+    assert_matches_sql(suspect_temperatures(*town), town_lake, neighbours.PROPOSE_CORRECTIONS_SQL)
