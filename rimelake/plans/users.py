@@ -61,8 +61,11 @@ def kv_enrich_lookup(
     """
     if connect is None:
         dump = USER_HASHES.read(spark, data_dir)
-        connect = export_hashes(dump, scratch_location(spark, "hashes"))
-    events, store = USER_EVENTS.location(data_dir), ServerHashStore(connect)
+        files = export_hashes(dump, scratch_location(spark, "hashes"))
+        store = ServerHashStore(files, in_key_order=True)
+    else:
+        store = ServerHashStore(connect)
+    events = USER_EVENTS.location(data_dir)
     return enrich.run(spark, events, store, upserts={}, fields=fields, prefix=prefix)
 
 

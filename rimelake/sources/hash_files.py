@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.dataset as ds
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from rimelake.shipping import ship_with_tasks
@@ -22,7 +25,8 @@ ROW_GROUP_BYTES = 1 << 20
 def export_hashes(dump: DataFrame, location: str) -> Connect:
     """Write a dump to a new location that PyArrow can read, and return how to connect to it.
 
-    The files are ordered by key, so their statistics lead a lookup to a few small row groups.
+    The files are ordered by key, so their statistics lead a key to one small row group. Keys
+    that are asked for in order share those reads.
     """
     entries = dump.select("key", "field", "value").dropna().orderBy("key")
     entries.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(location)
@@ -30,10 +34,15 @@ def export_hashes(dump: DataFrame, location: str) -> Connect:
 
 
 class FileClient:
-    """Answers a pipeline of ``hmget`` commands with one filtered read; it keeps nothing."""
+    """Answers a pipeline of ``hmget`` commands from the row groups that can hold their keys.
+
+    It holds the files' footers and one row group at a time, however large the store is.
+    """
 
     def __init__(self, uri: str) -> None:
-        self._files = ds.dataset(uri, format="parquet")
+        store = ds.dataset(uri, format="parquet")
+        self._open = partial(pq.ParquetFile, filesystem=store.filesystem)
+        self._footers = {file.path: file.metadata for file in store.get_fragments()}
         self._requests: list[tuple[str, Sequence[str]]] = []
 
     def pipeline(self, transaction: bool) -> FileClient:
@@ -44,12 +53,26 @@ class FileClient:
 
     def execute(self) -> list[list[str | None]]:
         requests, self._requests = self._requests, []
-        keys = pa.array([key for key, _ in requests], pa.string())
-        found = self._files.to_table(filter=ds.field("key").isin(keys), use_threads=False)
         hashes = defaultdict(dict)
-        for key, field, value in zip(*found.to_pydict().values()):
+        for key, field, value in self._entries(sorted({key.encode() for key, _ in requests})):
             hashes[key][field] = value
         return [[hashes[key].get(field) for field in fields] for key, fields in requests]
 
     def close(self) -> None:
         self._requests.clear()
+
+    def _entries(self, keys: list[bytes]) -> Iterator[tuple[str, str, str]]:
+        for path, footer in self._footers.items():
+            for number in range(footer.num_row_groups):
+                if wanted := _within(keys, footer.row_group(number).column(0).statistics):
+                    with self._open(path, metadata=footer) as file:
+                        group = file.read_row_group(number, use_threads=False)
+                    found = group.filter(pc.is_in(group["key"], pa.array(wanted, pa.string())))
+                    yield from zip(*found.to_pydict().values())
+
+
+def _within(keys: list[bytes], bounds: pq.Statistics | None) -> list[bytes]:
+    """Those of the sorted keys that a row group can hold; one with very long keys has no bounds."""
+    if bounds is None or not bounds.has_min_max:
+        return keys
+    return keys[bisect_left(keys, bounds.min_raw) : bisect_right(keys, bounds.max_raw)]

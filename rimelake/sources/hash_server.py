@@ -1,7 +1,7 @@
 """A key-value store on a server that speaks the Redis protocol, used from the executors.
 
 Each task opens one connection and sends one pipeline per Arrow batch, asking for each key of the
-batch once. The rows are never shuffled, and a hot key costs one command per batch.
+batch once. A hot key costs one command per batch, and the rows are shuffled only on request.
 """
 
 from __future__ import annotations
@@ -16,8 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from rimelake.functions.columns import spare_name
 from rimelake.functions.keys import KeyScheme
 from rimelake.operators.hashes import FIELD_LIST_TYPE
+from rimelake.operators.joins import row_salt
+from rimelake.operators.sizing import spread_by
 from rimelake.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -27,6 +30,8 @@ GROUP_VARIABLE = "HASH_STORE_GROUP"
 PASSWORD_VARIABLE = "HASH_STORE_PASSWORD"
 DISCOVERY_TIMEOUT_S = 0.5
 PIPELINE_TIMEOUT_S = 30.0
+# In key order, the rows of one key can be divided among this many tasks.
+KEY_SLICES = 4096
 
 Connect = Callable[[], Any]
 
@@ -59,13 +64,21 @@ class ServerHashStore:
 
     Reads use the same connection as writes unless ``connect_reader`` is given. A replica takes load
     off the primary, but may not have the latest upserts yet.
+
+    ``in_key_order`` is for a store that reads ranges of keys from disk. Rows are then sorted before
+    their fields are attached, so that a batch asks for one short range, not for some of each.
     """
 
     def __init__(
-        self, connect: Connect = connect_through_monitors, connect_reader: Connect | None = None
+        self,
+        connect: Connect = connect_through_monitors,
+        connect_reader: Connect | None = None,
+        *,
+        in_key_order: bool = False,
     ) -> None:
         self._connect = connect
         self._connect_reader = connect_reader or connect
+        self._in_key_order = in_key_order
 
     def upsert(self, entries: DataFrame) -> None:
         """Send the entries from all tasks at once."""
@@ -81,7 +94,7 @@ class ServerHashStore:
         valid.mapInArrow(send, "sent bigint").write.format("noop").mode("append").save()
 
     def attach(self, rows: DataFrame, scheme: KeyScheme, fields: Sequence[str]) -> DataFrame:
-        """Look up only the wanted fields, where the rows are."""
+        """Look up only the wanted fields, from the tasks that hold the rows."""
         connect, wanted = self._connect_reader, list(fields)
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +110,13 @@ class ServerHashStore:
                     yield enriched
 
         schema = StructType([*rows.schema, *(StructField(name, StringType()) for name in wanted)])
-        return rows.withColumn("_key", scheme.key()).mapInArrow(look_up, schema)
+        keyed = rows.withColumn("_key", scheme.key())
+        if self._in_key_order:
+            salt = spare_name(keyed, "salt")
+            salted = keyed.withColumn(salt, row_salt(rows, F.lit(KEY_SLICES)))
+            ranges = spread_by(salted, "_key", salt, ranges=True)
+            keyed = ranges.drop(salt).sortWithinPartitions("_key")
+        return keyed.mapInArrow(look_up, schema)
 
     def read_hashes(self, keys: DataFrame) -> DataFrame:
         """Fetch whole hashes."""

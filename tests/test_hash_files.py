@@ -4,6 +4,8 @@ import json
 import uuid
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
@@ -14,7 +16,7 @@ from rimelake.sources.hash_files import FileClient, export_hashes
 from rimelake.sources.hash_server import ServerHashStore
 from rimelake.sources.hash_store import hash_entries
 from rimelake.users.enrichment import enrich_from_store
-from tests.support import assert_rows, write_lake
+from tests.support import assert_rows, largest_share_of_a_task, write_lake
 
 ship_with_tasks(__name__)
 
@@ -61,3 +63,35 @@ def test_prefix_and_fields_are_parameters(spark, lake):
 def test_a_store_that_cannot_be_reached_fails_the_job(spark, lake, tmp_path):
     with pytest.raises(PythonException, match="FileNotFoundError"):
         kv_enrich_lookup(spark, lake, connect=partial(FileClient, str(tmp_path / "missing")))
+
+
+def test_only_row_groups_that_can_hold_a_key_are_read_one_by_one(tmp_path, monkeypatch):
+    # The last key is too long for a row group's statistics.
+    keys = [*(f"user:{n:03}" for n in range(100)), "üser:1", "ü" * 5000]
+    entries = pa.table({"key": keys, "field": ["name"] * len(keys), "value": keys})
+    pq.write_table(entries, tmp_path / "store.parquet", row_group_size=10)
+    groups, read = [], pq.ParquetFile.read_row_group
+
+    def noted(file, number, **options):
+        groups.append(number)
+        return read(file, number, **options)
+
+    monkeypatch.setattr(pq.ParquetFile, "read_row_group", noted)
+    client, wanted = FileClient(str(tmp_path)), ["user:079", "user:010", *keys[-2:]]
+    for key in [*wanted, "user:0105"]:
+        client.hmget(key, ["name"])
+    assert client.execute() == [*([key] for key in wanted), [None]]
+    assert groups == [1, 7, 10]
+
+
+def test_in_key_order_batches_share_few_keys_and_a_hot_key_is_spread(spark, tmp_path, as_if_large):
+    hashes, uri = {f"user:{n}": {"country": f"C{n}"} for n in range(100)}, str(tmp_path / "store")
+    export_hashes(hash_entries(spark, hashes), uri)
+    store = ServerHashStore(partial(RecordingClient, uri, tmp_path), in_key_order=True)
+    events = spark.range(0, 4000, 1, 2).selectExpr("id", "if(id < 2000, id % 100, 7) AS user_id")
+    users = [n % 100 if n < 2000 else 7 for n in range(4000)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        enriched = enrich_from_store(events, store, ["country"])
+        assert_rows(enriched, [(n, user, f"C{user}") for n, user in enumerate(users)])
+    assert sum(len(json.loads(file.read_text())) for file in tmp_path.glob("*.json")) < 150
+    assert largest_share_of_a_task(enriched) < 0.3
