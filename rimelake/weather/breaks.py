@@ -5,38 +5,38 @@ the daily difference between a station and a neighbour, a break is a step. It is
 if most of its neighbours show it. The comparison is then repeated with the steps found so far taken
 out of the neighbours' series. Last, the daily readings pin each step to a day.
 
-The months of a pair of stations travel as an array in one row, which the calendar bounds.
+The differences are taken inside blocks of nearby stations, so no series of a pair is ever shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from rimelake.functions.numbers import checked_add, clamp, snap_to_zero
+from rimelake.functions.numbers import checked_add, snap_to_zero
 from rimelake.operators.joins import lookup_join
 from rimelake.operators.proximity import locate, neighbours_within
+from rimelake.operators.sizing import in_small_tasks, small_tasks
 from rimelake.shipping import ship_with_tasks
 from rimelake.sources.datasets import from_rows
 from rimelake.sources.scratch import materialize, release
+from rimelake.weather.blocks import Block, Station, day_numbers, deal_blocks, map_blocks
 from rimelake.weather.climate import MIN_MONTHS_FOR_TREND
 from rimelake.weather.daily import MIN_DAYS_PER_MONTH, STATION_MONTH, days_of, temperature_sheets
 from rimelake.weather.steps import StepRules, find_steps
 
 ship_with_tasks(__name__)
 
-# Months are counted from the year 0. A witness's ``midpoint`` lies between its two levels.
-STEP_SCHEMA = (
-    "station_id string, last_before int, first_after int, shift double, score double,"
-    " witnesses array<struct<neighbour_id: string, midpoint: double>>"
-)
+# Months are counted from 1970. A step has no date if no witness reported around it.
+STEP_SCHEMA = "station_id string, first_after int, shift double, score double, break_date date"
 LEVEL_MONTHS = 3
+# Votes are counted in whole parts of one, so that equal sums are exactly equal.
+VOTE_PARTS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -94,110 +94,97 @@ def trends_without_breaks(
         return F.when(F.sum("months") >= MIN_MONTHS_FOR_TREND, per_decade).alias(f"{name}_trend")
 
     n_months = F.sum("months").cast("int").alias("n_months")
-    return seasons.groupBy("station_id", "breaks").agg(n_months, *map(trend, series))
+    trends = seasons.groupBy("station_id", "breaks").agg(n_months, *map(trend, series))
+    return in_small_tasks(trends, "trends")
 
 
 def _sheets(observations: DataFrame) -> DataFrame:
-    sheets = temperature_sheets(observations, F.min("date").alias("first_date"))
-    return materialize(sheets, "sheets")
+    with small_tasks(observations):
+        sheets = temperature_sheets(observations, F.min("date").alias("first_date"))
+        return materialize(sheets, "sheets")
 
 
 def _breaks_in(sheets: DataFrame, stations: DataFrame, rules: BreakRules) -> DataFrame:
     if rules.comparisons < 1:
         raise ValueError("at least one comparison is needed")
-    pairs = neighbours_within(locate(stations, "station_id"), "station_id", rules.radius_m)
-    pairs = materialize(pairs, "pairs")
-    month = (12 * F.year("month_start") + F.month("month_start") - 1).alias("month")
-    own = sheets.select(*STATION_MONTH, month, "temp")
-    near = sheets.select("station_id", month, "temp").toDF("neighbour_id", "month", "near_temp")
-
-    def with_excess(paired_sheets: DataFrame) -> DataFrame:
-        # Sheets are far larger in memory than Spark estimates, so they are never broadcast.
-        both = paired_sheets.join(near.hint("merge"), ["neighbour_id", "month"])
-        excess = F.zip_with("temp", "near_temp", lambda here, there: here - there)
-        return both.withColumn("excess", excess).drop("temp", "near_temp")
-
-    series = materialize(_monthly_series(with_excess(own.join(pairs, "station_id"))), "series")
-    steps, stored = from_rows(sheets.sparkSession, [], STEP_SCHEMA), [pairs, series]
-    for _ in range(rules.comparisons):
-        stored.append(steps := materialize(_compare(series, steps, rules), "steps"))
+    located = locate(stations, "station_id")
+    with small_tasks(sheets):
+        rosters = deal_blocks(located, neighbours_within(located, "station_id", rules.radius_m))
+        steps, stored = from_rows(sheets.sparkSession, [], STEP_SCHEMA), [rosters]
+        for _ in range(rules.comparisons):
+            stored.append(steps := materialize(_compare(rosters, sheets, steps, rules), "steps"))
     release(*stored[:-1])
+    return _corrections(steps.dropna(subset=["break_date"]), sheets)
 
-    around = F.explode(F.sequence(F.col("last_before") - 1, F.col("first_after") + 1))
-    nearby = steps.withColumn("month", around).join(own, ["station_id", "month"])
-    witnessed = with_excess(nearby.select("*", F.inline("witnesses")).drop("witnesses"))
-    return _corrections(_date_steps(witnessed), sheets)
 
-
-def _monthly_series(paired: DataFrame) -> DataFrame:
-    """Per pair of stations, each month's shared ``days`` and their median ``excess``.
-
-    A median needs no limit on plausible readings: a spike is just another day.
-    """
-    days = F.size("daily")
-    median = (F.get("daily", F.shiftright(days - 1, 1)) + F.get("daily", F.shiftright(days, 1))) / 2
-    entry = F.when(days > 0, F.struct("month", median.alias("excess"), days.alias("days")))
-    return (
-        paired.withColumn("daily", F.sort_array(F.array_compact("excess")))
-        .groupBy("station_id", "neighbour_id")
-        .agg(F.collect_list(entry).alias("months"))
-    )
-
-
-def _compare(series: DataFrame, known: DataFrame, rules: BreakRules) -> DataFrame:
+def _compare(
+    rosters: DataFrame, sheets: DataFrame, known: DataFrame, rules: BreakRules
+) -> DataFrame:
     """Find each station's steps anew, with the ``known`` steps of its neighbours taken out."""
-    schema = to_arrow_schema(StructType.fromDDL(STEP_SCHEMA))
-
-    def fit(pairs: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(_station_steps(pairs.sort_by("neighbour_id"), rules), schema)
+    shifts = F.sort_array(F.collect_list(F.struct("first_after", "shift"))).alias("known")
+    rosters = rosters.join(known.groupBy("station_id").agg(shifts), "station_id", "left")
+    return map_blocks(rosters, sheets, partial(_block_steps, rules=rules), STEP_SCHEMA)
+
+
+def _block_steps(block: Block, rules: BreakRules) -> Iterator[tuple]:
+    known = block.roster["known"].to_pylist()
+    for station in block.stations():
+        yield from _station_steps(block, station, known, rules)
+
+
+def _station_steps(
+    block: Block, station: Station, known_steps: list[list[dict] | None], rules: BreakRules
+) -> Iterator[tuple]:
+    """The rows of ``STEP_SCHEMA`` for one station."""
+    excess, days = _monthly_series(block, station)
+    partners, shared = np.flatnonzero(days.any(axis=1)), np.flatnonzero(days.any(axis=0))
+    if not len(partners):
+        return
+    excess, days = excess[np.ix_(partners, shared)], days[np.ix_(partners, shared)]
+    own_months = station.months.astype(np.int64)
+    months, known = own_months[shared], np.zeros_like(excess)
+    for row, neighbour in enumerate(station.neighbours[partners]):
+        steps = known_steps[neighbour] or []
+        known[row] = sum(step["shift"] * (months >= step["first_after"]) for step in steps)
+
+    def midpoint(row: int, cut: int) -> float:
+        before, after = np.split(excess[row, days[row] > 0], [np.count_nonzero(days[row, :cut])])
+        return np.mean([np.median(before[-LEVEL_MONTHS:]), np.median(after[:LEVEL_MONTHS])])
 
-    shifts = F.collect_list(F.struct("first_after", "shift")).alias("known")
-    known = known.groupBy(F.col("station_id").alias("neighbour_id")).agg(shifts)
-    pairs = series.where(F.size("months") > 0).join(known, "neighbour_id", "left")
-    return pairs.groupBy("station_id").applyInArrow(fit, STEP_SCHEMA)
+    for cut, shift, score, witnesses in find_steps(months, excess + known, days, rules):
+        around = (own_months >= months[cut - 1] - 1) & (own_months <= months[cut] + 1)
+        near_temps = block.temps[station.near_rows[np.ix_(partners[witnesses], around)]]
+        midpoints = np.array([midpoint(row, cut) for row in witnesses])[:, None, None]
+        # A day's vote runs from minus a half on the old level to plus a half on the new one.
+        votes = (station.temps[around] - near_temps - midpoints) / shift
+        date = _first_day_of_level(station.months[around], np.clip(votes, -1, 1))
+        yield station.number, int(months[cut]), shift, score, date
 
 
-def _station_steps(pairs: pa.Table, rules: BreakRules) -> list[dict]:
-    """The rows of ``STEP_SCHEMA`` for one station, from a row for each of its neighbours."""
-    lists = pairs["months"].combine_chunks()
-    month, value, count = (field.to_numpy() for field in lists.flatten().flatten())
-    months, columns = np.unique(month, return_inverse=True)
-    cells = np.repeat(np.arange(len(lists)), lists.value_lengths()), columns
-    excess, days, known = np.zeros((3, len(lists), len(months)))
-    excess[cells], days[cells] = value, count
-    for row, steps in enumerate(pairs["known"].to_pylist()):
-        known[row] = sum(step["shift"] * (months >= step["first_after"]) for step in steps or [])
+def _monthly_series(block: Block, station: Station) -> tuple[np.ndarray, np.ndarray]:
+    """By neighbour and month, the station's median excess on their shared days, and those days.
 
-    def witness(row: int, cut: int) -> tuple[str, float]:
-        before, after = np.split(excess[row, days[row] > 0], [np.count_nonzero(days[row, :cut])])
-        levels = np.median(before[-LEVEL_MONTHS:]), np.median(after[:LEVEL_MONTHS])
-        return pairs["neighbour_id"][row].as_py(), np.mean(levels)
-
-    return [
-        {
-            "station_id": pairs["station_id"][0].as_py(),
-            "last_before": months[step.cut - 1],
-            "first_after": months[step.cut],
-            "shift": step.shift,
-            "score": step.score,
-            "witnesses": [witness(row, step.cut) for row in step.witnesses],
-        }
-        for step in find_steps(months, excess + known, days, rules)
-    ]
-
-
-def _date_steps(witnessed: DataFrame) -> DataFrame:
-    """Give each step the day from which the station is most clearly on its new level."""
-    step = ["station_id", "first_after", "shift", "score"]
-    # A day's vote runs from minus a half on the old level to plus a half on the new one.
-    vote = clamp((F.col("excess") - F.col("midpoint")) / F.col("shift"), 1.0)
-    from_here_on = Window.partitionBy(step).orderBy(F.desc("date"))
-    return (
-        days_of(witnessed.repartition("station_id"), "excess")
-        .withColumn("votes", F.sum(vote.cast("decimal(9,6)")).over(from_here_on))
-        .groupBy(step)
-        .agg(F.max_by("date", F.struct("votes", "date")).alias("break_date"))
-    )
+    A median needs no limit on plausible readings: a spike is just another day.
+    """
+    cells = np.nonzero(station.near_rows >= 0)
+    daily = station.temps[cells[1]]
+    daily -= block.temps[station.near_rows[cells]]
+    daily.sort(axis=1)
+    counts = np.count_nonzero(~np.isnan(daily), axis=1)
+    low, high = daily[np.arange(len(daily)), [(counts - 1) // 2, counts // 2]]
+    excess, days = np.zeros((2, *station.near_rows.shape))
+    excess[cells], days[cells] = np.where(counts > 0, (low + high) / 2, 0), counts
+    return excess, days
+
+
+def _first_day_of_level(months: np.ndarray, votes: np.ndarray) -> int | None:
+    """The last day from which the votes, by witness, month and slot, add up to the most."""
+    rows, slots = np.nonzero(~np.isnan(votes).all(axis=0))
+    if not len(rows):
+        return None
+    parts = np.sign(votes) * np.floor(np.round(np.abs(votes) * VOTE_PARTS, 9) + 0.5)
+    from_here_on = np.cumsum(np.nansum(parts, axis=0)[rows, slots][::-1])
+    return int(day_numbers(months[rows], slots)[::-1][from_here_on.argmax()])
 
 
 def _corrections(breaks: DataFrame, sheets: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from rimelake.sources.lake import STATIONS, WEATHER
 from rimelake.sources.scratch import materialize
 from rimelake.weather.breaks import detect_breaks, homogenise, trends_without_breaks
 from rimelake.weather.climate import temperature_trends
-from tests.support import day, rows_of, write_lake
+from tests.support import day, rows_moved, rows_of, write_lake
 
 START, DAYS = "2010-01-01", 2200
 GROUPS = ("clean", "noisy", "gappy", "double", "short", "mixed", "turnover", "trio")
@@ -130,3 +130,27 @@ def test_a_shift_is_found_when_the_nearest_stations_share_no_readings(spark, tmp
     assert [row[0] for row in found] == ["clean3"]
     assert abs((found[0][1] - day(START, 1100)).days) <= 2
     assert found[0][2] == pytest.approx(20, abs=3)
+
+
+def shuffles_per_sheet(spark, folder, truth, operator):
+    """How often a station's month is shuffled where each of 24 stations neighbours all others."""
+    names, months = [f"dense{n}" for n in range(24)], 48
+    weather = [
+        (name.encode(), day(START, n), truth["clean0", n] + 40 * (name == names[0] and n >= 700), 0)
+        for name in names
+        for n in range(1461)
+    ]
+    stations = [(name, None, None, n / 100, 8.0, None) for n, name in enumerate(names)]
+    lake = write_lake(folder / "lake", weather=weather, stations=stations)
+
+    def query():
+        tables = WEATHER.read(spark, lake), STATIONS.read(spark, lake)
+        found = materialize(operator(*tables), "found")
+        assert [row[0] for row in rows_of(found)] == names[:1]
+        return found
+
+    return rows_moved(spark, folder, query)["shuffled"] / (len(names) * months)
+
+
+def test_trends_do_not_shuffle_sheets_once_per_neighbour(spark, tmp_path, truth, as_if_large):
+    assert shuffles_per_sheet(spark, tmp_path, truth, trends_without_breaks) < 10
