@@ -7,6 +7,7 @@ import pytest
 
 from rimelake.sources.lake import STATIONS, WEATHER
 from rimelake.sources.scratch import materialize
+from rimelake.weather import blocks
 from rimelake.weather.breaks import detect_breaks, homogenise, trends_without_breaks
 from rimelake.weather.climate import temperature_trends
 from tests.support import day, rows_moved, rows_of, write_lake
@@ -154,3 +155,13 @@ def shuffles_per_sheet(spark, folder, truth, operator):
 
 def test_trends_do_not_shuffle_sheets_once_per_neighbour(spark, tmp_path, truth, as_if_large):
     assert shuffles_per_sheet(spark, tmp_path, truth, trends_without_breaks) < 10
+
+
+def test_detection_does_not_shuffle_sheets_once_per_neighbour(spark, tmp_path, truth, as_if_large):
+    assert shuffles_per_sheet(spark, tmp_path, truth, detect_breaks) < 10
+
+
+def test_breaks_are_the_same_when_neighbours_lie_in_other_blocks(shifted, monkeypatch):
+    together = rows_of(detect_breaks(*shifted))
+    monkeypatch.setattr(blocks, "BLOCK_STATIONS", 2)
+    assert rows_of(detect_breaks(*shifted)) == together
