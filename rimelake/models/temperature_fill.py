@@ -15,6 +15,7 @@ from rimelake.functions.slots import merge_slots
 from rimelake.models.least_squares import LeastSquares
 from rimelake.operators.joins import lookup_join
 from rimelake.operators.proximity import Neighbourhoods, in_areas
+from rimelake.operators.sizing import small_tasks
 from rimelake.sources.scratch import materialize
 from rimelake.weather.daily import DAY_SLOTS, STATION_DAY, by_station, days_of, month_sheets
 from rimelake.weather.neighbours import AREA_MONTH, NEIGHBOUR_RADIUS_M
@@ -48,13 +49,14 @@ def estimate_temperatures(
     The model's inputs are clamped to ``max_temperature`` and ``max_anomaly``; no day is dropped.
     """
     reported = F.expr("bit_or(shiftleft(1, slot)) AS reported")
-    sheets = month_sheets(observations, reported, temp="avg(tempAvg)")
     areas = Neighbourhoods(stations, "station_id", radius_m).points
-    sheets = _with_anomalies(sheets, held_out_day, max_temperature, max_anomaly).join(
-        areas.select("station_id", "home", "areas"), "station_id", "left"
-    )
-    days = _featured_days(materialize(sheets, "sheets"), held_out_day)
-    days = materialize(_fold_training_days(days), "days")
+    with small_tasks(observations):
+        sheets = month_sheets(observations, reported, temp="avg(tempAvg)")
+        sheets = _with_anomalies(sheets, held_out_day, max_temperature, max_anomaly).join(
+            areas.select("station_id", "home", "areas"), "station_id", "left"
+        )
+        days = _featured_days(materialize(sheets, "sheets"), held_out_day)
+        days = materialize(_fold_training_days(days), "days")
 
     sums = days.agg(*(F.sum(name).alias(name) for name in _products())).first().asDict()
     estimate = F.col("normal") + F.coalesce(*(model.prediction(sums) for model in REGRESSIONS))
@@ -96,7 +98,7 @@ def _featured_days(sheets: DataFrame, held_out_day: int) -> DataFrame:
     total = merge_slots("sum", "anomaly", DAY_SLOTS).alias("area_total")
     count = merge_slots("count", "anomaly", DAY_SLOTS).alias("area_count")
     areas = in_areas(sheets).groupBy(AREA_MONTH).agg(total, count)
-    compared = lookup_join(sheets, areas, AREA_MONTH).withColumn(
+    compared = lookup_join(sheets, areas, AREA_MONTH, may_broadcast=False).withColumn(
         "area_anomaly", F.transform("anomaly", mean_of_others)
     )
     days = days_of(by_station(compared), "anomaly", keep=F.getbit("reported", "slot") == 1).select(

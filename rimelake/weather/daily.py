@@ -16,12 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimelake.functions.slots import fill_slots
+from rimelake.operators.sizing import in_small_tasks, spread_by
 from rimelake.sources.versioned import KeyGroups
 
 STATION_DAY = ["station_id", "date"]
 STATION_MONTH = ["station_id", "month_start"]
 DAY_SLOTS = 31
 MIN_DAYS_PER_MONTH = 20
+# A stored byte of sheets holds up to about this many times the days of one of the archive.
+SHEET_DENSITY = 4
 
 
 def is_station(station: str) -> Column:
@@ -78,10 +81,12 @@ def month_sheets(observations: DataFrame, *whole_month: Column, **per_day: str)
     """Sheets of the rows that have a station and a date.
 
     Each SQL aggregate in ``per_day`` fills an array; those of the ``whole_month`` are added as is.
+    The sheets of a large archive are computed at once, in tasks of a fixed size.
     """
     identified = with_text_ids(observations.dropna(subset=STATION_DAY))
     arrays = (fill_slots(sql, "slot", DAY_SLOTS).alias(name) for name, sql in per_day.items())
-    return with_slots(identified).groupBy(STATION_MONTH).agg(*arrays, *whole_month)
+    sheets = with_slots(identified).groupBy(STATION_MONTH).agg(*arrays, *whole_month)
+    return in_small_tasks(sheets, "sheets")
 
 
 def temperature_sheets(observations: DataFrame, *whole_month: Column) -> DataFrame:
@@ -111,7 +116,8 @@ def days_of(sheets: DataFrame, reading: str, keep: Column | None = None) -> Data
 
 def by_station(sheets: DataFrame) -> DataFrame:
     """Line up each station's sheets, so that windows over their days need no further shuffle."""
-    return sheets.repartition("station_id").sortWithinPartitions(STATION_MONTH)
+    spread = spread_by(sheets, "station_id", density=SHEET_DENSITY)
+    return spread.sortWithinPartitions(STATION_MONTH)
 
 
 def monthly_temperature(observations: DataFrame, min_days: int = MIN_DAYS_PER_MONTH) -> DataFrame:

@@ -103,7 +103,10 @@ def physical_plan(rows: DataFrame) -> str:
 
 
 def rows_moved(spark: SparkSession, folder: Path, query: Callable[[], DataFrame]) -> Counter:
-    """The rows ``read`` and ``shuffled`` in building and computing a query, from an event log."""
+    """The rows ``read`` and ``shuffled`` in building and computing a query, from an event log.
+
+    ``most held`` is the most that one task which sorts or aggregates got from or gave to a shuffle.
+    """
     context = spark.sparkContext
     jvm, scala_context = context._jvm, context._jsc.sc()
     settings = scala_context.conf().clone().set("spark.eventLog.compress", "false")
@@ -127,7 +130,11 @@ def rows_moved(spark: SparkSession, folder: Path, query: Callable[[], DataFrame]
     for line in (folder / "events").read_text().splitlines():
         if task := json.loads(line).get("Task Metrics"):
             moved["read"] += task["Input Metrics"]["Records Read"]
-            moved["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            written = task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            moved["shuffled"] += written
+            if task["Peak Execution Memory"]:
+                fetched = task["Shuffle Read Metrics"]["Total Records Read"]
+                moved["most held"] = max(moved["most held"], written, fetched)
     return moved
 
 
