@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimelake.operators.joins import lookup_join, union_all
+from rimelake.operators.sizing import small_tasks
 from rimelake.sources import storage
 from rimelake.sources.datasets import lies_within
 from rimelake.sources.scratch import materialize, release
@@ -16,6 +17,9 @@ from rimelake.weather.daily import STATION_DAY, with_text_ids
 from rimelake.weather.landing import Limits
 from rimelake.weather.revisions import READINGS, winning_reports
 
+# Equal quarantined rows are unfolded in runs of this many, so no array grows with their number.
+COPIES_PER_RUN = 4096
+
 
 def curate_daily(
     observations: DataFrame,
@@ -38,21 +42,43 @@ def curate_daily(
     uris = [storage.full_uri(table.spark, table.location) for table in (daily, quarantine)]
     if lies_within(*uris) or lies_within(*reversed(uris)):
         raise ValueError("the daily table and the quarantine need separate locations")
-    rows = _reconcile(with_text_ids(observations), with_text_ids(reports), corrections, stations)
-    rows = materialize(rows.withColumn("reason", F.coalesce("reason", limits.breach())), "judged")
-    quarantine.replace(rows.where(F.isnotnull("reason")).hint("rebalance"))
-    days = rows.where(F.isnull("reason")).groupBy(STATION_DAY)
-    published = daily.replace(
-        days.agg(
-            F.count("*").alias("n_rows"),
-            F.avg("tempAvg").alias("temp_mean"),
-            *(F.max(name).alias(name) for name in ("precipitation", "report_id", "delta_sum")),
-        )
-    )
-    release(rows)
+    with small_tasks(observations):
+        rows = _reconcile(*map(with_text_ids, (observations, reports)), corrections, stations)
+        rows = rows.withColumn("reason", F.coalesce("reason", limits.breach()))
+        judged = materialize(_fold(rows), "judged")
+    quarantine.replace(_unfold(judged.where(F.isnotnull("reason"))))
+    figures = ["n_rows", "temp_mean", "precipitation", "report_id", "delta_sum"]
+    published = daily.replace(judged.where(F.isnull("reason")).select(*STATION_DAY, *figures))
+    release(judged)
     return published
 
 
+def _fold(rows: DataFrame) -> DataFrame:
+    """One row for the usable rows of a day, and one for each set of equal rows with a ``reason``.
+
+    The join with the amendments left each day's rows together, so they aren't shuffled again.
+    """
+    rejected = (F.when(F.isnotnull("reason"), F.col(n)).alias(f"rejected_{n}") for n in READINGS)
+    return rows.groupBy(*STATION_DAY, "report_id", "delta_sum", "reason", *rejected).agg(
+        F.count("*").alias("n_rows"),
+        F.avg("tempAvg").alias("temp_mean"),
+        F.max("precipitation").alias("precipitation"),
+    )
+
+
+def _unfold(rejected: DataFrame) -> DataFrame:
+    """Each quarantined row as often as it came."""
+    firsts = F.sequence(F.lit(1), "n_rows", F.lit(COPIES_PER_RUN))
+    run = F.sequence("first", F.least("n_rows", F.col("first") + COPIES_PER_RUN - 1))
+    readings = (F.col(f"rejected_{name}").alias(name) for name in READINGS)
+    return (
+        rejected.withColumn("first", F.explode(firsts))
+        .hint("rebalance")
+        .withColumn("copy", F.explode(run))
+        .select(*STATION_DAY, *readings, "report_id", "reason", "delta_sum")
+    )
+
+
 def _reconcile(
     observations: DataFrame, reports: DataFrame, corrections: DataFrame, stations: DataFrame
 ) -> DataFrame:
@@ -70,12 +96,13 @@ def _reconcile(
         )
         return lookup_join(rows, strangers, ["station_id"]).withColumn("reason", reason)
 
-    reports = identified(reports.distinct(), F.col("date") > F.to_date("received_at"))
+    # Copies can't change which report wins, so only those set aside need to be made distinct.
+    reports = identified(reports, F.col("date") > F.to_date("received_at"))
     winners = materialize(winning_reports(reports.where(F.isnull("reason"))), "winners")
     columns = [*STATION_DAY, *READINGS, "report_id", "reason"]
     parts = [
         identified(observations, F.lit(False)).withColumn("report_id", F.lit(None)),
-        reports.where(F.isnotnull("reason")),
+        reports.where(F.isnotnull("reason")).distinct(),
         winners.withColumn("reason", F.lit(None)),
     ]
     amendments = [winners.select(*STATION_DAY, F.col("report_id").alias("winner"))]
