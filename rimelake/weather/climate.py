@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rimelake.functions.numbers import snap_to_zero
+from rimelake.operators.sizing import spread_by
 from rimelake.sources.scratch import materialize
 from rimelake.weather.daily import monthly_temperature, with_text_ids
 
@@ -24,7 +25,7 @@ def monthly_anomalies(observations: DataFrame) -> DataFrame:
     }
     figures = ("mean_temp", "normal", "anomaly")
     return (
-        monthly_temperature(observations)
+        spread_by(monthly_temperature(observations), "station_id")
         .withColumns(normals)
         .withColumn("anomaly", F.col("mean_temp") - F.col("normal"))
         .withColumns({name: snap_to_zero(F.col(name)) for name in figures})

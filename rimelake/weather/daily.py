@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimelake.functions.slots import fill_slots
-from rimelake.operators.sizing import in_small_tasks, spread_by
+from rimelake.operators.sizing import in_small_tasks, small_tasks, spread_by
 from rimelake.sources.versioned import KeyGroups
 
 STATION_DAY = ["station_id", "date"]
@@ -122,13 +122,13 @@ def by_station(sheets: DataFrame) -> DataFrame:
 
 def monthly_temperature(observations: DataFrame, min_days: int = MIN_DAYS_PER_MONTH) -> DataFrame:
     """``mean_temp`` and ``n_days`` of each station, year and month with enough days."""
-    return (
-        days_of(temperature_sheets(observations), "temp")
-        .groupBy(STATION_MONTH)
-        .agg(F.count("*").cast("int").alias("n_days"), F.avg("temp").alias("mean_temp"))
-        .where(F.col("n_days") >= min_days)
-        .select("station_id", *year_and_month(), "n_days", "mean_temp")
-    )
+    # Inside the block the sheets stay a plan, so that only their means are ever stored.
+    with small_tasks(observations):
+        sheets = temperature_sheets(observations).withColumn("temp", F.array_compact("temp"))
+    total = F.aggregate("temp", F.lit(0.0), lambda so_far, temp: so_far + temp)
+    figures = F.size("temp").alias("n_days"), (total / F.size("temp")).alias("mean_temp")
+    months = in_small_tasks(sheets.select("station_id", *year_and_month(), *figures), "months")
+    return months.where(F.col("n_days") >= min_days)
 
 
 def year_and_month() -> list[Column]:

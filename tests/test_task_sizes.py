@@ -18,6 +18,7 @@ ONE_TASK = {
 }
 QUERIES = [
     "temperature_fill_model",
+    "monthly_temperature_anomalies",
 ]
 
 
