@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rimelake.functions.numbers import snap_to_zero
-from rimelake.operators.sizing import spread_by
+from rimelake.operators.sizing import small_tasks, spread_by
 from rimelake.sources.scratch import materialize
 from rimelake.weather.daily import monthly_temperature, with_text_ids
 
@@ -74,10 +74,13 @@ def network_series(observations: DataFrame, iterations: int) -> DataFrame:
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
+    with small_tasks(observations):
+        return _network_series(monthly_temperature(observations), iterations)
+
+
+def _network_series(months: DataFrame, iterations: int) -> DataFrame:
     series = materialize(
-        monthly_temperature(observations)
-        .groupBy("station_id", "month")
-        .agg(
+        months.groupBy("station_id", "month").agg(
             F.sort_array(F.collect_list(F.struct("year", "mean_temp"))).alias("values"),
             F.avg("mean_temp").alias("normal"),
         ),

@@ -19,6 +19,7 @@ ONE_TASK = {
 QUERIES = [
     "temperature_fill_model",
     "monthly_temperature_anomalies",
+    "network_temperature_series",
 ]
 
 
