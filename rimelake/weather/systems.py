@@ -21,6 +21,7 @@ from rimelake.operators.components import connected_components
 from rimelake.operators.crowds import shared_in_crowds
 from rimelake.operators.joins import lookup_join
 from rimelake.operators.proximity import CROWD, Neighbourhoods
+from rimelake.operators.sizing import in_small_tasks, small_tasks
 from rimelake.sources.scratch import materialize
 from rimelake.weather.daily import DAY_SLOTS, days_of, is_rain, month_sheets
 from rimelake.weather.neighbours import NEIGHBOUR_RADIUS_M
@@ -43,19 +44,22 @@ def find_rain_systems(
     """
     near = Neighbourhoods(stations, "station_id", radius_m, crowd)
     bits = F.expr("bit_or(shiftleft(2L, slot)) AS bits")
-    sheets = month_sheets(observations.where(is_rain()), bits, rain="max(precipitation)")
-    sheets = materialize(sheets.join(near.points, "station_id"), "sheets")
+    with small_tasks(observations):
+        sheets = month_sheets(observations.where(is_rain()), bits, rain="max(precipitation)")
+        sheets = materialize(sheets.join(near.points, "station_id"), "sheets")
 
-    wet = _with_eves(sheets.drop("rain"))
-    spells = _number_spells(wet)
-    edges = _links_between_tiles(_contacts(near, wet), spells).unionByName(_links_over_eves(spells))
-    systems = connected_components(edges, ["region", "month_start"]).toDF("spell", "system")
+        wet = _with_eves(sheets.drop("rain"))
+        spells = _number_spells(wet)
+        edges = _links_between_tiles(_contacts(near, wet), spells)
+        edges = edges.unionByName(_links_over_eves(spells))
+        systems = connected_components(edges, ["region", "month_start"]).toDF("spell", "system")
 
     sheets = lookup_join(sheets.select("station_id", *TILE_MONTH, "rain"), spells, TILE_MONTH)
     spell = _spell_of(F.col("spells"), F.col("slot") + 1)
     days = days_of(sheets, "rain").select("station_id", "date", "rain", spell.alias("spell"))
     labelled = lookup_join(days, systems, ["spell"])
-    return _sum_up(labelled.withColumn("system", F.coalesce("system", "spell")))
+    labelled = labelled.withColumn("system", F.coalesce("system", "spell"))
+    return in_small_tasks(_sum_up(labelled), "systems")
 
 
 def _with_eves(sheets: DataFrame) -> DataFrame:
@@ -99,7 +103,9 @@ def _contacts_outside_crowds(near: Neighbourhoods, wet: DataFrame, damp: DataFra
     """
 
     def tiles(sheets: DataFrame) -> DataFrame:
-        return sheets.groupBy("home", *TILE_MONTH).agg(
+        # Tiles are formed where the join needs them, which saves each side a second shuffle.
+        in_place = sheets.repartition("home", "month_start")
+        return in_place.groupBy("home", *TILE_MONTH).agg(
             geo.bounding_box(F.col("place")).alias("box"),
             F.bit_or("bits").alias("bits"),
             F.collect_list(F.struct("place", "bits")).alias("members"),

@@ -20,6 +20,7 @@ QUERIES = [
     "temperature_fill_model",
     "monthly_temperature_anomalies",
     "network_temperature_series",
+    "rain_systems",
 ]
 
 
