@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rimelake.operators.joins import lookup_join
 from rimelake.sources.datasets import read_dataset, write_dataset
 from rimelake.weather.daily import by_station, days_of, is_rain, precipitation_sheets
 
@@ -63,5 +62,6 @@ def score(examples: DataFrame, model_location: str) -> DataFrame:
     """The truth and the saved model's ``probability``; a state it never met gets its wetness."""
     model = read_dataset(examples.sparkSession, model_location, MODEL_SCHEMA)
     probability = F.coalesce("probability", (F.col("wetness") + 0.5) / WETNESS_STEPS)
-    scored = lookup_join(examples, model, FEATURES)
+    # The model has a row per state, under a hundred, so the examples need never be sorted for it.
+    scored = examples.join(F.broadcast(model), FEATURES, "left")
     return scored.select("station_id", "date", "wet", probability.alias("probability"))

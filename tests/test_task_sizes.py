@@ -21,6 +21,7 @@ QUERIES = [
     "monthly_temperature_anomalies",
     "network_temperature_series",
     "rain_systems",
+    "rain_tomorrow_model",
 ]
 
 
