@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rimelake.functions.dates import parse_date
 from rimelake.models import climate_types, rain_tomorrow, segments, temperature_fill
+from rimelake.operators.sizing import small_tasks
 from rimelake.sources.lake import STATIONS, USER_EVENTS, USER_HASHES, WEATHER
 from rimelake.sources.scratch import materialize, scratch_location
 
@@ -33,8 +34,9 @@ def temperature_fill_model(
 
 def station_climate_clusters(spark: SparkSession, data_dir: str, types: int = 4) -> DataFrame:
     """Stations grouped into climate types by warmth, variability and share of rain days."""
-    climates = climate_types.station_climates(WEATHER.read(spark, data_dir))
-    return climate_types.cluster_climates(climates, types)
+    observations = WEATHER.read(spark, data_dir)
+    with small_tasks(observations):
+        return climate_types.cluster_climates(climate_types.station_climates(observations), types)
 
 
 def predict_user_segment(spark: SparkSession, data_dir: str, hold_out_every: int = 5) -> DataFrame:

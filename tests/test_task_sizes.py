@@ -22,6 +22,7 @@ QUERIES = [
     "network_temperature_series",
     "rain_systems",
     "rain_tomorrow_model",
+    "station_climate_clusters",
 ]
 
 
