@@ -23,6 +23,7 @@ QUERIES = [
     "rain_systems",
     "rain_tomorrow_model",
     "station_climate_clusters",
+    "station_temperature_trend",
 ]
 
 
