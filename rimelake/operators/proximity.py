@@ -114,8 +114,13 @@ def in_areas(rows: DataFrame) -> DataFrame:
     return rows.withColumn("home", F.explode("areas"))
 
 
-def neighbours_within(located: DataFrame, id_column: str, radius_m: int) -> DataFrame:
-    """Each point's id with the ``neighbour_id`` of every other point within the radius."""
+def neighbours_within(
+    located: DataFrame, id_column: str, radius_m: int, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Each point's id with the ``neighbour_id`` of every other point within the radius.
+
+    The point's columns in ``keep`` come along, which spares the pairs a join to get them.
+    """
     if radius_m < 0:
         raise ValueError("the radius must not be negative")
     place, side = F.col("place"), F.lit(2.0 * (radius_m + 1))
@@ -126,7 +131,7 @@ def neighbours_within(located: DataFrame, id_column: str, radius_m: int) -> Data
         lookup_join(seekers, residents, ["cell"], "inner")
         .where(F.col(id_column) != F.col("neighbour_id"))
         .where(geo.distance_m(place, F.col("near_place")) <= radius_m)
-        .select(id_column, "neighbour_id")
+        .select(id_column, "neighbour_id", *keep)
     )
 
 

@@ -1,12 +1,15 @@
 """Comparing stations with all their neighbours without shuffling readings once per pair.
 
 Stations that lie together share most of their neighbours. They are therefore dealt into blocks, and
-a block is sent the sheets of its stations and of their neighbours once. Only ids travel per pair.
+a block is sent the sheets of its stations and of their neighbours once, as compressed parcels. Who
+neighbours whom travels as a bitmap of fixed size, so nothing is shuffled or stored per pair.
 A task holds one block at a time: a fixed number of stations and those within their reach.
 """
 
 from __future__ import annotations
 
+import math
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -19,15 +22,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rimelake.functions import geo
+from rimelake.functions.slots import fill_slots
 from rimelake.shipping import ship_with_tasks
 from rimelake.sources.scratch import materialize
 from rimelake.weather.daily import DAY_SLOTS, STATION_MONTH
 
 ship_with_tasks(__name__)
 
-BLOCK_STATIONS = 128
+# A block must be wide compared with the radius, or most of what it is sent is its surroundings.
+BLOCK_STATIONS = 1024
 # Ordering stations by cubes that halve in side keeps those that lie together in one block.
 NESTED_SIDES_M = [2**level for level in range(21, 14, -1)]
+WORD_BITS = 64
+PARCEL_SCHEMA = "station_id string, blocks array<bigint>, months array<date>, temps binary"
 
 
 class Station(NamedTuple):
@@ -50,21 +57,28 @@ class Block:
     A missing sheet has the row -1, which is all NaN.
     """
 
-    def __init__(self, roster: pa.Table, sheets: pa.Table) -> None:
+    def __init__(self, roster: pa.Table, parcels: pa.Table) -> None:
         self.roster = roster.sort_by("station_id")
         self._ids = self.roster["station_id"].combine_chunks()
-        temps = pc.list_flatten(sheets["temp"]).to_numpy().reshape(-1, DAY_SLOTS)
-        self.temps = np.vstack([temps, np.full(DAY_SLOTS, np.nan)])
-        months = sheets["month_start"].to_numpy().astype("datetime64[M]")
+        counts = pc.list_value_length(parcels["months"]).to_numpy()
+        months = pc.list_flatten(parcels["months"]).to_numpy().astype("datetime64[M]")
+        self.temps = np.full((len(months) + 1, DAY_SLOTS), np.nan)
+        for sheets, packed in zip(np.split(self.temps, np.cumsum(counts)), parcels["temps"]):
+            sheets[:] = _unpack(packed.as_py())
         self._months, columns = np.unique(months, return_inverse=True)
         self._rows = np.full((len(self._ids), len(self._months)), -1, np.int32)
-        self._rows[self._numbers(sheets["station_id"]), columns] = np.arange(len(sheets))
+        owners = np.repeat(self._numbers(parcels["station_id"]), counts)
+        self._rows[owners, columns] = np.arange(len(months))
 
     def stations(self) -> Iterator[Station]:
         """The block's own stations, each with the neighbours that share a month with it, if any."""
-        lists = self.roster["neighbours"].combine_chunks()
-        numbers = np.split(self._numbers(lists.flatten()), np.cumsum(lists.value_lengths())[:-1])
-        for number, neighbours in enumerate(map(np.sort, numbers)):
+        words = pc.list_flatten(self.roster["near_seats"]).fill_null(0).to_numpy()
+        words = words.reshape(len(self._ids), -1)
+        for number, seat in enumerate(self.roster["seat"].to_pylist()):
+            if seat is None:
+                continue
+            word, bit = divmod(seat, WORD_BITS)
+            neighbours = np.flatnonzero((words[:, word] >> bit) & 1)
             columns = np.flatnonzero(self._rows[number] >= 0)
             near_rows = self._rows[np.ix_(neighbours, columns)]
             if (shares := (near_rows >= 0).any(axis=1)).any():
@@ -75,23 +89,39 @@ class Block:
         return pc.index_in(ids, value_set=self._ids).to_numpy()
 
 
-def deal_blocks(located: DataFrame, pairs: DataFrame) -> DataFrame:
+def deal_blocks(located: DataFrame, pairs_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """A scratch table of rosters: each ``station_id`` that a ``block`` needs.
 
-    A station with a ``neighbour_id`` in ``pairs`` lists its ``neighbours`` in exactly one block,
-    its own. In the others, where it only serves as a neighbour, that list is empty.
+    ``pairs_of`` is given the located stations, each with its ``block`` and its ``seat`` there, and
+    repeats them for every ``neighbour_id``. The pairs are folded up in the tasks that form them.
+
+    A station with neighbours has a ``seat`` in exactly one roster, that of its own block. In every
+    roster, the bits of its ``near_seats`` tell whose neighbour it is.
     """
     region, *cubes = (geo.cell_of(F.col("place"), F.lit(side)) for side in NESTED_SIDES_M)
-    position = F.row_number().over(Window.partitionBy(region).orderBy(*cubes, "station_id"))
-    block = F.xxhash64(region, F.ceil(position / BLOCK_STATIONS)).alias("block")
-    dealt = pairs.join(located.select("station_id", block), "station_id")
-    ends = dealt.selectExpr("block", "stack(2, station_id, neighbour_id, neighbour_id, NULL)")
-    members = ends.toDF("block", "station_id", "neighbour_id").groupBy("block", "station_id")
-    return materialize(members.agg(F.collect_list("neighbour_id").alias("neighbours")), "rosters")
+    position = F.row_number().over(Window.partitionBy(region).orderBy(*cubes, "station_id")) - 1
+    block = F.xxhash64(region, F.floor(position / BLOCK_STATIONS))
+    pairs = pairs_of(located.withColumns({"block": block, "seat": position % BLOCK_STATIONS}))
+    ends = pairs.selectExpr("block", "stack(2, station_id, seat, NULL, neighbour_id, NULL, seat)")
+    members = ends.toDF("block", "station_id", "seat", "near").groupBy("block", "station_id")
+    bits, word = f"bit_or(shiftleft(1L, near % {WORD_BITS}))", f"near DIV {WORD_BITS}"
+    near_seats = fill_slots(bits, word, math.ceil(BLOCK_STATIONS / WORD_BITS)).alias("near_seats")
+    return materialize(members.agg(F.max("seat").alias("seat"), near_seats), "rosters")
+
+
+def pack_sheets(rosters: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Parcels, each with sheets of one station and the ``blocks`` that need them.
+
+    Once stored, they can be sent to their blocks any number of times without another join.
+    """
+    wanted = rosters.groupBy("station_id").agg(F.collect_list("block").alias("blocks"))
+    # The merge lines up each station's sheets, which a broadcast would leave scattered.
+    addressed = sheets.select(*STATION_MONTH, "temp").join(wanted.hint("merge"), "station_id")
+    return addressed.mapInArrow(_parcels, PARCEL_SCHEMA)
 
 
 def map_blocks(
-    rosters: DataFrame, sheets: DataFrame, rows_of: Callable[[Block], Iterable[tuple]], schema: str
+    rosters: DataFrame, parcels: DataFrame, rows_of: Callable[[Block], Iterable[tuple]], schema: str
 ) -> DataFrame:
     """The rows that ``rows_of`` gives for each block; further columns of a roster reach it too.
 
@@ -108,11 +138,31 @@ def map_blocks(
         arrays = (pa.array(values, field.type) for values, field in zip(columns, fields))
         return pa.table([ids, *arrays], schema=arrow_schema)
 
-    wanted = rosters.select("station_id", F.col("block").alias("wanted_by"))
-    sent = sheets.select(*STATION_MONTH, "temp").join(wanted, "station_id")
+    sent = parcels.select(F.explode("blocks").alias("wanted_by"), "station_id", "months", "temps")
     return rosters.groupBy("block").cogroup(sent.groupBy("wanted_by")).applyInArrow(apply, schema)
 
 
 def day_numbers(months: np.ndarray, slots: np.ndarray) -> np.ndarray:
     """Slots of months as days since 1970, the form in which a row gives a date."""
     return months.astype("datetime64[D]").astype(np.int64) + slots
+
+
+def _parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A parcel for each run of one station's sheets; a station that spans batches has several."""
+    for batch in filter(len, batches):
+        bounds = np.insert(pc.run_end_encode(batch["station_id"]).run_ends.to_numpy(), 0, 0)
+        temps = batch["temp"].flatten().to_numpy(zero_copy_only=False).reshape(-1, DAY_SLOTS)
+        months = pa.ListArray.from_arrays(bounds, batch["month_start"])
+        packed = pa.array(map(_pack, np.split(temps, bounds[1:-1])), pa.binary())
+        addresses = batch.select(["station_id", "blocks"]).take(bounds[:-1])
+        yield addresses.append_column("months", months).append_column("temps", packed)
+
+
+def _pack(temps: np.ndarray) -> bytes:
+    """Compress without loss. Most bytes of a reading are zero, so like bytes are put together."""
+    return zlib.compress(temps.astype("<f8").view(np.uint8).reshape(-1, 8).T.tobytes(), level=1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(8, -1)
+    return planes.T.copy().view("<f8").reshape(-1, DAY_SLOTS)

@@ -25,7 +25,14 @@ from rimelake.operators.sizing import in_small_tasks, small_tasks
 from rimelake.shipping import ship_with_tasks
 from rimelake.sources.datasets import from_rows
 from rimelake.sources.scratch import materialize, release
-from rimelake.weather.blocks import Block, Station, day_numbers, deal_blocks, map_blocks
+from rimelake.weather.blocks import (
+    Block,
+    Station,
+    day_numbers,
+    deal_blocks,
+    map_blocks,
+    pack_sheets,
+)
 from rimelake.weather.climate import MIN_MONTHS_FOR_TREND
 from rimelake.weather.daily import MIN_DAYS_PER_MONTH, STATION_MONTH, days_of, temperature_sheets
 from rimelake.weather.steps import StepRules, find_steps
@@ -107,23 +114,27 @@ def _sheets(observations: DataFrame) -> DataFrame:
 def _breaks_in(sheets: DataFrame, stations: DataFrame, rules: BreakRules) -> DataFrame:
     if rules.comparisons < 1:
         raise ValueError("at least one comparison is needed")
-    located = locate(stations, "station_id")
+
+    def pairs_of(seated: DataFrame) -> DataFrame:
+        return neighbours_within(seated, "station_id", rules.radius_m, keep=["block", "seat"])
+
     with small_tasks(sheets):
-        rosters = deal_blocks(located, neighbours_within(located, "station_id", rules.radius_m))
-        steps, stored = from_rows(sheets.sparkSession, [], STEP_SCHEMA), [rosters]
+        rosters = deal_blocks(locate(stations, "station_id"), pairs_of)
+        parcels = materialize(pack_sheets(rosters, sheets), "parcels")
+        steps, stored = from_rows(sheets.sparkSession, [], STEP_SCHEMA), [rosters, parcels]
         for _ in range(rules.comparisons):
-            stored.append(steps := materialize(_compare(rosters, sheets, steps, rules), "steps"))
+            stored.append(steps := materialize(_compare(rosters, parcels, steps, rules), "steps"))
     release(*stored[:-1])
     return _corrections(steps.dropna(subset=["break_date"]), sheets)
 
 
 def _compare(
-    rosters: DataFrame, sheets: DataFrame, known: DataFrame, rules: BreakRules
+    rosters: DataFrame, parcels: DataFrame, known: DataFrame, rules: BreakRules
 ) -> DataFrame:
     """Find each station's steps anew, with the ``known`` steps of its neighbours taken out."""
     shifts = F.sort_array(F.collect_list(F.struct("first_after", "shift"))).alias("known")
     rosters = rosters.join(known.groupBy("station_id").agg(shifts), "station_id", "left")
-    return map_blocks(rosters, sheets, partial(_block_steps, rules=rules), STEP_SCHEMA)
+    return map_blocks(rosters, parcels, partial(_block_steps, rules=rules), STEP_SCHEMA)
 
 
 def _block_steps(block: Block, rules: BreakRules) -> Iterator[tuple]:

@@ -20,7 +20,7 @@ from rimelake.operators.proximity import CROWD, Neighbourhoods, in_areas
 from rimelake.operators.sizing import in_small_tasks, small_tasks
 from rimelake.shipping import ship_with_tasks
 from rimelake.sources.scratch import materialize
-from rimelake.weather.blocks import Block, day_numbers, deal_blocks, map_blocks
+from rimelake.weather.blocks import Block, day_numbers, deal_blocks, map_blocks, pack_sheets
 from rimelake.weather.daily import (
     STATION_DAY,
     STATION_MONTH,
@@ -130,9 +130,12 @@ def _medians_by_pairs(
             for row in zip(*(column.tolist() for column in columns)):
                 yield station.number, *row
 
-    pairs = near.pairs(near.points, near.points, [], neighbour_id="station_id")
-    pairs = pairs.where("neighbour_id != station_id").select("station_id", "neighbour_id")
-    return map_blocks(deal_blocks(near.points, pairs), sheets, suspects_of, MEDIANS)
+    def pairs_of(seated: DataFrame) -> DataFrame:
+        pairs = near.pairs(seated, near.points, [], neighbour_id="station_id")
+        return pairs.where("neighbour_id != station_id")
+
+    rosters = deal_blocks(near.points, pairs_of)
+    return map_blocks(rosters, pack_sheets(rosters, sheets), suspects_of, MEDIANS)
 
 
 def _medians_in_crowds(near: Neighbourhoods, sheets: DataFrame, tolerance: float) -> DataFrame:

@@ -2,13 +2,15 @@
 
 import math
 import random
+from functools import partial
 
 import pytest
 
+from rimelake.session import settings
 from rimelake.sources.lake import STATIONS, WEATHER
 from rimelake.sources.scratch import materialize
 from rimelake.weather import blocks
-from rimelake.weather.breaks import detect_breaks, homogenise, trends_without_breaks
+from rimelake.weather.breaks import BreakRules, detect_breaks, homogenise, trends_without_breaks
 from rimelake.weather.climate import temperature_trends
 from tests.support import day, rows_moved, rows_of, write_lake
 
@@ -165,3 +167,26 @@ def test_breaks_are_the_same_when_neighbours_lie_in_other_blocks(shifted, monkey
     together = rows_of(detect_breaks(*shifted))
     monkeypatch.setattr(blocks, "BLOCK_STATIONS", 2)
     assert rows_of(detect_breaks(*shifted)) == together
+
+
+def test_breaks_are_the_same_when_a_station_fills_several_parcels(spark, shifted):
+    whole = rows_of(detect_breaks(*shifted))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert rows_of(detect_breaks(*shifted)) == whole
+
+
+def test_further_comparisons_do_not_shuffle_the_sheets_again(spark, tmp_path, truth, as_if_large):
+    four_times = partial(detect_breaks, rules=BreakRules(comparisons=4))
+    assert shuffles_per_sheet(spark, tmp_path, truth, four_times) < 3
+
+
+def test_shuffles_grow_with_the_stations_and_not_with_their_pairs(spark, tmp_path, as_if_large):
+    def shuffled_per_station(count):
+        folder = tmp_path / str(count)
+        stations = [(f"S{n}", None, None, n / count / 2, 8.0, None) for n in range(count)]
+        weather = [(station[0].encode(), day(START), 50, 0) for station in stations]
+        lake = write_lake(folder / "lake", weather=weather, stations=stations)
+        tables = WEATHER.read(spark, lake), STATIONS.read(spark, lake)
+        return rows_moved(spark, folder, lambda: detect_breaks(*tables))["shuffled"] / count
+
+    assert shuffled_per_station(400) < 1.1 * shuffled_per_station(100)

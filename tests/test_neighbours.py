@@ -9,6 +9,7 @@ from rimelake.operators.proximity import Neighbourhoods
 from rimelake.plans import neighbours
 from rimelake.sources.datasets import from_rows
 from rimelake.sources.lake import STATIONS, WEATHER
+from rimelake.weather import blocks
 from rimelake.weather.neighbours import borrow_precipitation, suspect_temperatures
 from rimelake.weather.systems import find_rain_systems
 from tests import expectations
@@ -103,5 +104,10 @@ def test_suspect_days_are_judged_without_being_shuffled(spark, tmp_path, as_if_l
     assert_matches_sql(found, lake, neighbours.PROPOSE_CORRECTIONS_SQL)
 
 
-def test_medians_where_neighbours_lie_in_several_blocks(town, town_lake):
+def test_medians_where_neighbours_lie_in_several_blocks(town, town_lake, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_STATIONS", 128)
+    assert_matches_sql(suspect_temperatures(*town), town_lake, neighbours.PROPOSE_CORRECTIONS_SQL)
+
+
+def test_medians_where_one_block_holds_the_whole_town(town, town_lake):
     assert_matches_sql(suspect_temperatures(*town), town_lake, neighbours.PROPOSE_CORRECTIONS_SQL)
