@@ -6,6 +6,7 @@ from functools import partial
 
 import pytest
 
+from rimelake.operators import joins
 from rimelake.session import settings
 from rimelake.sources.lake import STATIONS, WEATHER
 from rimelake.sources.scratch import materialize
@@ -175,12 +176,18 @@ def test_breaks_are_the_same_when_a_station_fills_several_parcels(spark, shifted
         assert rows_of(detect_breaks(*shifted)) == whole
 
 
-def test_further_comparisons_do_not_shuffle_the_sheets_again(spark, tmp_path, truth, as_if_large):
+@pytest.fixture
+def unsalted(as_if_large, monkeypatch):
+    """A sample of so few stations finds hot cells by chance, which would blur the row counts."""
+    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 0.0)
+
+
+def test_further_comparisons_do_not_shuffle_the_sheets_again(spark, tmp_path, truth, unsalted):
     four_times = partial(detect_breaks, rules=BreakRules(comparisons=4))
     assert shuffles_per_sheet(spark, tmp_path, truth, four_times) < 3
 
 
-def test_shuffles_grow_with_the_stations_and_not_with_their_pairs(spark, tmp_path, as_if_large):
+def test_shuffles_grow_with_the_stations_and_not_with_their_pairs(spark, tmp_path, unsalted):
     def shuffled_per_station(count):
         folder = tmp_path / str(count)
         stations = [(f"S{n}", None, None, n / count / 2, 8.0, None) for n in range(count)]
